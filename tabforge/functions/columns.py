@@ -44,9 +44,11 @@ def flag(condition: Column) -> Column:
 
 def finite(value: ColumnOrName) -> Column:
     """A number as a double, with NaN and the infinities turned into null."""
-    number = col(value).cast("double")
     # Spark orders NaN above infinity, so one comparison rules out all three.
-    return F.when(F.abs(number) < math.inf, number)
+    if isinstance(value, str):
+        number = f"double({quoted(value)})"
+        return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
+    return F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
 
 
 def is_floating(field: StructField) -> bool:

@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import ColumnOrName, col
 
 # Day, month and year in ASCII digits with nothing around them. The calendar has no year zero.
-DAY_MONTH_YEAR_SHAPE = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
-DAY_MONTH_YEAR_FORMAT = "d-M-yyyy"
-
-
-def parse_date(
-    text: ColumnOrName, fmt: str = DAY_MONTH_YEAR_FORMAT, shape: str = DAY_MONTH_YEAR_SHAPE
-) -> Column:
-    """The date that a text names; null unless it matches ``shape`` and is a real day."""
-    return F.when(col(text).rlike(shape), F.try_to_date(col(text), fmt))
+DAY_MONTH_YEAR = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
+
+
+def parse_date(text: ColumnOrName, fmt: str | None = None) -> Column:
+    """The real day that a text names, else null.
+
+    The text must be strict day-month-year, such as 1-2-2019 or 01-02-2019, unless ``fmt`` gives
+    another of Spark's date patterns.
+    """
+    text = col(text)
+    if fmt:
+        return F.try_to_date(text, fmt)
+    # Reordering the parts for a cast costs a fraction of parsing them by pattern.
+    month = F.substring_index(F.substring_index(text, "-", 2), "-", -1)
+    iso = F.concat_ws("-", F.substring_index(text, "-", -1), month, F.substring_index(text, "-", 1))
+    return F.when(text.rlike(DAY_MONTH_YEAR), iso.try_cast("date"))
 
 
 def duration_days(start: ColumnOrName, end: ColumnOrName) -> Column:

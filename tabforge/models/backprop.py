@@ -13,6 +13,8 @@ import numpy as np
 
 # Adam's decay rates and stabiliser (Kingma and Ba, 2015).
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
+# The weights of dead units decay without end, and arithmetic on subnormal numbers is very slow.
+NEGLIGIBLE, STEPS_PER_FLUSH = 1e-20, 32
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
@@ -71,7 +73,7 @@ def backward(layers: Layers, slopes: Layers, x: np.ndarray, y: np.ndarray, how:
         error.sum(axis=0, out=bias_slopes)
         if seen is not x:
             error = (error @ weights.T) * (seen > 0)
-    return loss
+    return float(loss)
 
 
 def run_epoch(
@@ -94,4 +96,6 @@ def run_epoch(
         square += (1 - BETA_2) * (gradient * gradient - square)
         rate = how.step_size * math.sqrt(1 - BETA_2**step) / (1 - BETA_1**step)
         parameters -= rate * mean / (np.sqrt(square) + EPSILON)
+        if step % STEPS_PER_FLUSH == 0:
+            state[np.abs(state) < NEGLIGIBLE] = 0
     return loss

@@ -6,6 +6,7 @@ update, and Spark adds the measurements up. Tasks keep nothing between passes, s
 be retried anywhere with the same result.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -28,7 +29,6 @@ from tabforge.runtime import checkpoint
 Block = dict[str, np.ndarray]
 Measure = Callable[[int, Block], Iterable[tuple[int, np.ndarray]]]
 
-MIN_BLOCK_ROWS = 4_000
 MAX_BLOCK_ROWS = 250_000
 # No task, and not the application itself, adds up more measurements per key than this.
 FAN_IN = 64
@@ -41,15 +41,17 @@ _RECORDS_PER_BATCH = 32
 class Blocks:
     """A packed table. Use it in a ``with`` statement, which frees the cache afterwards."""
 
-    def __init__(self, df: DataFrame, unique_key: Sequence[str]) -> None:
-        """Pack ``df``, which is read twice. Rows lie in each block in the order of the key."""
+    def __init__(self, df: DataFrame, unique_key: Sequence[str], rows_per_task: int = 4_000) -> None:
+        """Pack ``df``, which is read twice. Rows lie in each block in the order of the key.
+
+        A small table gets another block, up to one per core, for every ``rows_per_task`` rows.
+        """
         rows = df.count()
         if not rows:
             raise NoTrainingRows()
         self._cores = df.sparkSession.sparkContext.defaultParallelism
-        self._count = max(
-            math.ceil(rows / MAX_BLOCK_ROWS), min(self._cores, math.ceil(rows / MIN_BLOCK_ROWS)), 2
-        )
+        worthwhile = min(self._cores, 1 + math.ceil(rows / rows_per_task))
+        self._count = max(worthwhile, math.ceil(rows / MAX_BLOCK_ROWS))
         dealt = df.repartition(self._count, *cols(unique_key))
         packed = dealt.sortWithinPartitions(*cols(unique_key)).mapInArrow(
             _pack, from_arrow_schema(_RECORD)
@@ -100,6 +102,10 @@ def _map_records(
     table: DataFrame, step: Callable[[Iterator[_Record]], Iterator[_Record]]
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after each task, and walking its imported modules takes longer
+        # than a short pass does.
+        if not gc.get_freeze_count():
+            gc.freeze()
         return _batches(step(row for batch in batches for row in zip(*batch.to_pydict().values())))
 
     return table.mapInArrow(run, from_arrow_schema(_RECORD))
@@ -160,5 +166,5 @@ def _total(parts: Iterable[_Record]) -> np.ndarray:
     for _, _, payload in parts:
         shape, places, values = pickle.loads(payload)
         total = np.zeros(shape) if total is None else total
-        np.add.at(total.reshape(-1), places, values)
+        total.reshape(-1)[places.astype(np.intp)] += values
     return total

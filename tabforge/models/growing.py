@@ -31,11 +31,12 @@ class Tree(NamedTuple):
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The node at which each row of a rows-by-features matrix of bins ends."""
+        feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
         row_starts = np.arange(0, bins.size, bins.shape[1])
         nodes = np.zeros(len(bins), np.intp)
-        for _ in range(self.depth):
-            goes_right = bins.take(row_starts + self.feature.take(nodes)) > self.cut.take(nodes)
-            nodes = np.add(self.left.take(nodes), goes_right, dtype=np.intp)
+        for level in range(self.depth):
+            tested = bins.take(row_starts + feature.take(nodes)) if level else bins[:, feature[0]]
+            nodes = left.take(nodes) + (tested > self.cut.take(nodes))
         return nodes
 
     def places_among(self, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -82,14 +83,20 @@ class GrowingTree:
 
 
 def histogram(
-    places: np.ndarray, n_nodes: int, bins: np.ndarray, n_bins: int, amounts: Sequence[np.ndarray]
+    nodes: np.ndarray,
+    n_nodes: int,
+    features: Sequence[np.ndarray],
+    n_bins: int,
+    amounts: Sequence[np.ndarray],
 ) -> np.ndarray:
     """Add each row's amounts to its node's bin of every feature."""
-    n_features = bins.shape[1]
-    slots = ((places[:, None] * n_features + np.arange(n_features)) * n_bins + bins).ravel()
-    size = n_nodes * n_features * n_bins
-    sums = [np.bincount(slots, np.repeat(amount, n_features), size) for amount in amounts]
-    return np.reshape(sums, (len(amounts), n_nodes, n_features, n_bins))
+    sums = np.empty((len(amounts), n_nodes, len(features), n_bins))
+    first_slots = nodes * n_bins
+    for place, bins in enumerate(features):
+        slots = first_slots + bins
+        for amount_sums, amount in zip(sums, amounts):
+            amount_sums[:, place] = np.bincount(slots, amount, n_nodes * n_bins).reshape(-1, n_bins)
+    return sums
 
 
 def best_splits(sums: np.ndarray, min_leaf_weight: float) -> Splits:

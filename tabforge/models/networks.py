@@ -76,7 +76,7 @@ class _Run:
     """One network's progress."""
 
     replica: _Replica
-    kept: np.ndarray | None = None
+    best_parameters: np.ndarray | None = None
     losses: list[float] = field(default_factory=list)
     validation_scores: list[float] = field(default_factory=list)
     best: float = -math.inf
@@ -94,7 +94,8 @@ class _NetworkLearner(Learner):
     """Training stops when more than ``patience`` epochs running gain less than ``tolerance``.
 
     With a ``validation`` share, those rows only judge the epochs and the best one is kept. With
-    none, the training loss judges them and the last one is kept. ``key`` must be unique.
+    none, the training loss judges them and the last one is kept; the blocks may then also
+    run several ``epochs_per_pass`` between averagings, which saves jobs. ``key`` must be unique.
     """
 
     key: str
@@ -106,9 +107,15 @@ class _NetworkLearner(Learner):
     validation: float = 0.2
     patience: int = 10
     tolerance: float = 0.0001
+    epochs_per_pass: int = 1
     seed: int = 42
     is_classifier: ClassVar[bool]
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.validation and self.epochs_per_pass > 1:
+            raise ValueError("validation needs the averaged network after every epoch")
+
     def fit_nested(self, df: DataFrame, first_sample: Column, steps: int) -> list[Network]:
         """One network per nested sample k, of the rows whose ``first_sample`` is at most k."""
         return self._train(df, first_sample, [(self.hidden, k) for k in range(1, steps + 1)])
@@ -137,17 +144,18 @@ class _NetworkLearner(Learner):
         runs = [_Run(self._new_replica(hidden, sample_no)) for hidden, sample_no in variants]
         how = Descent(self.is_classifier, self.l2, self.batch_size, self.step_size)
         with Blocks(examples, ["key"]) as blocks:
-            active, epoch = dict(enumerate(runs)), 0
+            active, done = dict(enumerate(runs)), 0
             while active:
+                epochs = range(done, min(done + self.epochs_per_pass, self.max_epochs))
                 replicas = {place: run.replica for place, run in active.items()}
-                sums = blocks.sums(partial(_train_replicas, replicas, how, self.seed, epoch))
+                sums = blocks.sums(partial(_train_replicas, replicas, how, self.seed, epochs))
                 active = {p: run for p, run in active.items() if self._advance(run, sums[p])}
-                epoch += 1
+                done = epochs.stop
         return [
             Network(
                 self.features,
                 run.replica.widths,
-                run.kept,
+                run.best_parameters if run.validation_scores else run.replica.state[0],
                 self.is_classifier,
                 center,
                 spread,
@@ -173,22 +181,21 @@ class _NetworkLearner(Learner):
         return _Replica(widths, sample_no, np.stack([parameters, 0 * parameters, 0 * parameters]))
 
     def _advance(self, run: _Run, sums: np.ndarray) -> bool:
-        """Judge the epoch before and adopt the new one. Returns whether training should go on."""
-        trained_rows, loss, validated_rows, validation_error = sums[:4].tolist()
-        if run.kept is None:
-            run.kept = run.replica.state[0]
+        """Judge the epoch before and adopt the new ones. Returns whether training should go on."""
+        trained_rows, validated_rows, validation_error = sums[:3].tolist()
         if validated_rows and run.losses:
             run.validation_scores.append(1 - validation_error / validated_rows)
             if run.judge(run.validation_scores[-1], self.tolerance):
-                run.kept = run.replica.state[0]
+                run.best_parameters = run.replica.state[0]
         if not trained_rows or self._is_over(run):
             return False
-        run.replica = run.replica._replace(state=sums[4:].reshape(3, -1) / trained_rows)
-        run.losses.append(loss / trained_rows)
+        state, losses = np.split(sums[3:] / trained_rows, [run.replica.state.size])
+        run.replica = run.replica._replace(state=state.reshape(run.replica.state.shape))
+        run.losses += losses.tolist()
         if validated_rows:
             return True
-        run.judge(-run.losses[-1], self.tolerance)
-        run.kept = run.replica.state[0]
+        for loss in losses:
+            run.judge(-loss, self.tolerance)
         return not self._is_over(run)
 
     def _is_over(self, run: _Run) -> bool:
@@ -212,20 +219,27 @@ class NetworkRegressor(_NetworkLearner):
 
 
 def _train_replicas(
-    replicas: Mapping[int, _Replica], how: Descent, seed: int, epoch: int, block_no: int, block: Block
+    replicas: Mapping[int, _Replica],
+    how: Descent,
+    seed: int,
+    epochs: range,
+    block_no: int,
+    block: Block,
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Per network: rows trained, loss, rows validated, their error, and the row-weighted state."""
-    x, y = block["x"], block["y"]
+    """Per network: rows trained and validated, the latter's error, weighted state, and losses."""
+    x, y = block["x"].astype(np.float32), block["y"].astype(np.float32)
     for place, (widths, sample_no, state) in replicas.items():
         in_sample = block["sample"] <= sample_no
+        trained = np.flatnonzero(in_sample & ~block["validates"])
         held = np.flatnonzero(in_sample & block["validates"])
         output, _ = forward(layers_of(state[0], widths), x[held])
-        error = ((output > 0 if how.is_classifier else output) - y[held]) ** 2
-        random = np.random.default_rng([seed, epoch, block_no])
-        order = random.permutation(np.flatnonzero(in_sample & ~block["validates"]))
-        state = state.copy()
-        loss = run_epoch(state, widths, x[order], y[order], epoch, how)
-        yield place, np.append([len(order), loss, len(held), error.sum()], len(order) * state)
+        errors = ((output > 0 if how.is_classifier else output) - y[held]) ** 2
+        state, losses = state.astype(np.float32), []
+        for epoch in epochs:
+            order = np.random.default_rng([seed, epoch, block_no]).permutation(trained)
+            losses.append(run_epoch(state, widths, x[order], y[order], epoch, how))
+        counts = [len(trained), len(held), errors.sum(dtype=float)]
+        yield place, np.concatenate([counts, len(trained) * state.ravel(), losses])
 
 
 def _repeatable_output(layers: Sequence, matrix: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ slice's edge are carried over separately.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ class OrderedGroups:
 
     rows: DataFrame
     by: Sequence[str]
+    is_dealt: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
@@ -77,7 +78,7 @@ class OrderedGroups:
             running = F.zeroifnull(f"_earlier_{name}") + F.sum(amount).over(so_far)
             total = F.coalesce(f"_all_{name}", F.sum(amount).over(_whole(self._within_slice())))
             totals += [running.alias(f"{name}_so_far"), total.alias(f"{name}_total")]
-        return replace(self, rows=carried.select(*cols(self.rows.columns), *totals))
+        return self._adding(carried, totals)
 
     def with_neighbours(self, names: Sequence[str]) -> "OrderedGroups":
         """Add ``<name>_previous`` and ``<name>_next``, which are null at the ends of a group."""
@@ -90,18 +91,26 @@ class OrderedGroups:
                 across[f"_{output}"] = shift(col(f"_edge_{output}")).over(self._across_slices())
                 inside = shift(col(name)).over(self._within_slice())
                 neighbours.append(F.when(at_edge, col(f"_{output}")).otherwise(inside).alias(output))
-        carried = self._carry(per_piece, across)
-        return replace(self, rows=carried.select(*cols(self.rows.columns), *neighbours))
+        return self._adding(self._carry(per_piece, across), neighbours)
 
     def with_local(self, name: str, aggregate: Column) -> "OrderedGroups":
         """Add an aggregate over just the part of the row's group that lies in its slice."""
         local = aggregate.over(_whole(self._within_slice()))
-        return replace(self, rows=self.rows.withColumn(name, local))
+        return self._adding(self._dealt(), [local.alias(name)])
 
     def table(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.rows.drop(SLICE, POSITION)
 
+    def _adding(self, source: DataFrame, columns: Sequence[Column]) -> "OrderedGroups":
+        return OrderedGroups(source.select(*cols(self.rows.columns), *columns), self.by, True)
+
+    def _dealt(self) -> DataFrame:
+        """The rows with one slice per task. Left to hashing, several would land in the same one."""
+        if self.is_dealt:
+            return self.rows
+        return self.rows.repartitionById(max(self.rows.rdd.getNumPartitions(), 1), SLICE)
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(SLICE, *cols(self.by)).orderBy(POSITION)
 
@@ -125,7 +134,7 @@ class OrderedGroups:
             .select(*[col(name).alias(alias) for name, alias in key.items()], *across)
         )
         same_piece = all_of(col(name).eqNullSafe(col(alias)) for name, alias in key.items())
-        return self.rows.join(F.broadcast(continued), same_piece, "left")
+        return self._dealt().join(F.broadcast(continued), same_piece, "left")
 
 
 def _slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

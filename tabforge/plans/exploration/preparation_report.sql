@@ -12,11 +12,13 @@ WITH dated AS (
 derived AS (
     SELECT end_date - start_date AS duration_days, year(start_date) AS start_year,
         month(start_date) AS start_month, isodow(start_date) - 1 AS start_weekday,
-        length(game) AS name_length
+        length(game) AS name_length, true AS is_listing
     FROM dated
+    -- A row of nulls lets an empty table list its features.
+    UNION ALL BY NAME SELECT NULL AS is_listing
 )
-SELECT feature, count(*) - count(x) AS missing_before,
-    if(count(x) = 0, count(*), 0) AS missing_after,
+SELECT feature, count(is_listing) - count(x) AS missing_before,
+    if(count(x) = 0, count(is_listing), 0) AS missing_after,
     median(x) AS fill_value, min(x)::DOUBLE AS min_value, max(x)::DOUBLE AS max_value
-FROM derived UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(*)))
+FROM derived UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE is_listing)))
 GROUP BY feature

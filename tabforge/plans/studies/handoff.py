@@ -10,9 +10,8 @@ from tabforge.operators.imputation import MedianImputer
 from tabforge.plans import catalogue
 from tabforge.plans.catalogue import KEY
 from tabforge.runtime import materialize
-from tabforge.sources.csv import read_csv, write_csv
 from tabforge.sources.outputs import JobOutput, is_finished
-from tabforge.sources.schemas import CATALOGUE, UnusableInput, conform
+from tabforge.sources.schemas import CATALOGUE, UnusableInput
 from tabforge.sources.tables import read_input, table_path
 
 log = logging.getLogger(__name__)
@@ -20,6 +19,7 @@ log = logging.getLogger(__name__)
 # The label is defined by the duration, so the duration must not be a feature.
 MEASURES = [name for name in catalogue.MEASURES if name != "duration"]
 FEATURES = [KEY, *MEASURES, *catalogue.GENRE_FLAGS]
+PREPARED_FILES = "prepared.csv"
 PREPARED = {
     KEY: "bigint",
     **dict.fromkeys(MEASURES, "double"),
@@ -38,28 +38,28 @@ def prepare_then_train(
 def run(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
     """Prepare and train. A rerun into the same folder resumes from finished ``prepared`` files."""
     output = JobOutput.of(spark, "prepare_then_train", output_dir)
-    prepared_path = output.path("prepared.csv")
-    if is_finished(spark, prepared_path):
-        log.info("Resuming from %s", prepared_path)
+    if is_finished(spark, output.path(PREPARED_FILES)):
+        log.info("Resuming from %s", output.path(PREPARED_FILES))
     else:
-        prepare(spark, input_path, prepared_path)
-    return train(spark, prepared_path, output.folder)
+        prepare(spark, input_path, output.folder)
+    return train(spark, output.path(PREPARED_FILES), output.folder)
 
 
 def prepare(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Write a catalogue's filled features and label as a CSV folder."""
+    """Write a catalogue's filled features and label as ``prepared.csv``."""
     listings = catalogue.with_features(read_input(spark, input_path, CATALOGUE))
     derived = listings.withColumns(catalogue.genre_flags()).select(
         *FEATURES, catalogue.is_popular_genre().alias("label")
     )
-    return write_csv(MedianImputer(MEASURES).fit(derived).transform(derived), output_dir)
+    filled = MedianImputer(MEASURES).fit(derived).transform(derived)
+    return JobOutput(spark, output_dir).csv("prepared", filled)
 
 
 def train(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Fit logistic regression on a prepared folder, and write the held-out ``predictions``."""
+    """Fit logistic regression on a ``prepared.csv``, and write the held-out ``predictions``."""
     if not is_finished(spark, input_path):
         raise UnusableInput(f"{input_path} is absent or was not written to the end")
-    prepared = materialize(conform(read_csv(spark, input_path), PREPARED))
+    prepared = materialize(read_input(spark, input_path, PREPARED))
     task = Task.classification(prepared, KEY, FEATURES, "label").standardised()
     model = BinaryLogistic(task.features, task.label).fit(task.train)
     predictions = task.test.select(KEY, task.label, model.score().alias("probability"))

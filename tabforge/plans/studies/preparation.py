@@ -1,19 +1,18 @@
 """From the raw catalogue to filled, scaled and encoded files that are ready for training."""
 
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.metrics.comparison import combine_named
+from tabforge.functions.columns import cols
 from tabforge.operators.encoding import OneHotEncoder, RareLevelGrouper
 from tabforge.operators.imputation import Fill, MedianImputer, ModeImputer
 from tabforge.operators.profiling import class_balance, per_column
-from tabforge.operators.relational import filter_equals, project_columns
 from tabforge.operators.scaling import MinMaxScaler
 from tabforge.operators.splits import SPLIT, TEST, TRAIN, split_random, split_stratified
 from tabforge.plans import catalogue
 from tabforge.plans.catalogue import KEY
-from tabforge.runtime import materialize
+from tabforge.runtime import checkpoint, materialize
 from tabforge.sources.outputs import JobOutput
 from tabforge.sources.schemas import CATALOGUE
 from tabforge.sources.tables import read_input, table_path
@@ -48,14 +47,15 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
     prepared = split_stratified(prepared, KEY, LABEL).withColumnRenamed(SPLIT, "clf_split")
     prepared = split_random(prepared, KEY).withColumnRenamed(SPLIT, "reg_split")
 
-    encoded = OneHotEncoder("genre_group").fit(prepared).transform(prepared)
-    tables = {"prepared": encoded, **_task_files(encoded)}
+    counts = checkpoint(prepared.groupBy("genre_group", LABEL, "clf_split", "reg_split").count())
+    encoded = OneHotEncoder("genre_group").fit(counts).transform(prepared)
+    files = _files(encoded.columns)
     fill = Fill({**fitted.stages[0].values, **fitted.stages[1].values})
     JobOutput.of(spark, "prepare_dataset", output_dir).csvs(
-        **tables,
+        **{name: encoded.where(rows).select(cols(columns)) for name, (rows, columns) in files.items()},
         missing_values=per_column(derived, derived.columns, fill.null_counts),
-        table_sizes=combine_named("table_name", {n: _shape(t) for n, t in tables.items()}),
-        class_counts=class_balance(prepared, LABEL, "clf_split"),
+        table_sizes=_sizes(counts, files),
+        class_counts=class_balance(counts, LABEL, "clf_split", rows=F.col("count")),
     )
     return prepared
 
@@ -67,16 +67,25 @@ def _derive(listings: DataFrame) -> DataFrame:
     return derived.select(KEY, "game", "genre", *SCALED, catalogue.is_popular_genre())
 
 
-def _task_files(encoded: DataFrame) -> dict[str, DataFrame]:
-    """Each task's two parts, with its own target last and without the title or the other target."""
-    not_features = ["game", *[name for columns in TASKS.values() for name in columns]]
-    features = project_columns(encoded, drop=not_features).columns
-    return {
-        f"{part}_{task}": project_columns(filter_equals(encoded, split, part), [*features, target])
+def _files(columns: list[str]) -> dict[str, tuple[Column, list[str]]]:
+    """Each file's rows and columns. A task's files hold neither the title nor the other target."""
+    not_features = {"game", *[name for roles in TASKS.values() for name in roles]}
+    features = [name for name in columns if name not in not_features]
+    parts = {
+        f"{part}_{task}": (F.col(split) == part, [*features, target])
         for task, (split, target) in TASKS.items()
         for part in (TRAIN, TEST)
     }
+    return {"prepared": (F.lit(True), columns), **parts}
 
 
-def _shape(table: DataFrame) -> DataFrame:
-    return table.agg(F.count("*").alias("n_rows"), F.lit(len(table.columns)).alias("n_columns"))
+def _sizes(counts: DataFrame, files: dict[str, tuple[Column, list[str]]]) -> DataFrame:
+    sizes = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.zeroifnull(F.sum(F.when(rows, F.col("count")))).alias("n_rows"),
+            F.lit(len(columns)).alias("n_columns"),
+        )
+        for name, (rows, columns) in files.items()
+    ]
+    return counts.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))

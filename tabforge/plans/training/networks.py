@@ -67,4 +67,5 @@ def _without_validation(task: Task, max_epochs: int) -> NetworkClassifier:
         l2=0.0001,
         batch_size=200,
         max_epochs=max_epochs,
+        epochs_per_pass=5,
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.operators.joins import join_lookup
+from tabforge.runtime import spread
 from tabforge.sources.schemas import CATALOGUE, CATALOGUE_HEADER
 
 FILE_KEY = ["delivery_id", "file_no"]
@@ -40,7 +41,7 @@ def parse_catalogue(lines: DataFrame, files: DataFrame) -> DataFrame:
     unless the first is a plain whole number, and ``ok`` otherwise. Only ``ok`` rows have values.
     """
     records = lines.where((F.col("line_no") > 1) & ~F.col("raw_line").isin("", "\r"))
-    records = join_lookup(records, files, FILE_KEY, "left_semi")
+    records = join_lookup(spread(records), files, FILE_KEY, "left_semi")
     status = (
         F.when(~F.size("fields").eqNullSafe(len(CATALOGUE)), "malformed")
         .when(_unquoted(F.get("fields", 0)).rlike(SERIAL_NUMBER), "ok")
@@ -62,7 +63,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """
     column_key = [*FILE_KEY, "width", "place"]
     headers = _cells(lines.where(F.col("line_no") == 1), _header_text())
-    cells = _cells(lines.where(F.col("line_no") > 1), _line_text())
+    cells = _cells(spread(lines.where(F.col("line_no") > 1)), _line_text())
     value = F.col("value")
     type_no = F.coalesce(
         *[F.when(value.rlike(pattern), i) for i, pattern in enumerate(NUMBER_TYPES.values())],
@@ -90,13 +91,18 @@ def _line_text() -> Column:
 
 
 def _header_text() -> Column:
-    return F.regexp_replace(_line_text(), r"\A﻿", "")
+    """A file's first line may start with a byte-order mark."""
+    return F.regexp_replace(_line_text(), r"\A\x{FEFF}", "")
 
 
 def _fields(text: Column) -> Column:
     """A line's fields as written; null if the line is empty or badly quoted."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({FIELD})"))
-    return F.when((text != "") & text.rlike(WELL_FORMED_LINE), fields)
+    return (
+        F.when(text == "", None)
+        .when(~text.contains('"'), F.split(text, ","))
+        .when(text.rlike(WELL_FORMED_LINE), fields)
+    )
 
 
 def _unquoted(field: Column) -> Column:
@@ -111,8 +117,8 @@ def _cells(lines: DataFrame, text: Column) -> DataFrame:
         lines.select(*FILE_KEY, _fields(text).alias("fields"))
         .select(
             *FILE_KEY,
-            F.size("fields").alias("width"),
-            # The inner form would add a filter that matches every line a second time.
+            # A null width or an inner explode would add a filter that matches every line again.
+            F.coalesce(F.size("fields"), F.lit(0)).alias("width"),
             F.posexplode_outer("fields").alias("place", "field"),
         )
         .where(F.col("place").isNotNull())
