@@ -54,7 +54,7 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
             found |= {
                 name: function
                 for name, function in members
-                if not name.startswith("_") and _is_query(function)
+                if function.__module__ == module.name and _is_query(function)
             }
     return dict(sorted(found.items()))
 
@@ -102,7 +102,8 @@ def _parser() -> argparse.ArgumentParser:
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_folder and signature.return_annotation is DataFrame
+    is_public = not function.__name__.startswith("_")
+    return is_public and takes_folder and signature.return_annotation is DataFrame
 
 
 def _summary(function: Callable) -> str:

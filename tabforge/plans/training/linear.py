@@ -1,6 +1,6 @@
 """Linear and logistic models of ratings, price categories and big-budget games."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from tabforge.plans import tasks
 from tabforge.plans.tasks import PRICE_CATEGORIES, RATING_FEATURES
 from tabforge.sources.outputs import JobOutput
 from tabforge.sources.tables import read_table
-from tabforge.stages import load_model, save_model
+from tabforge.stages import load_model
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,23 +71,22 @@ def logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a rating ``model``, load it again, and write its ``predictions`` for every game."""
+    """Save a ``rating`` model, load it again, and write its ``predictions`` for every game."""
     output = JobOutput.of(spark, "score_saved_model", output_dir)
     games = read_table(spark, data_dir, "game_ratings")
-    save_rating_model(games, output.path("model"))
+    model_path = output.model("rating", fit_rating_model(games))
     was_used = is_complete(games, [*RATING_FEATURES, "user_rating"]).alias("used_in_training")
-    scored = score_ratings(games, output.path("model"))
+    scored = score_ratings(games, model_path)
     return output.parquet("predictions", scored.select("game_id", "predicted_rating", was_used))
 
 
-def save_rating_model(games: DataFrame, model_path: str) -> None:
-    """Fit a scaler and a ridge model on all complete games, and save the two together."""
+def fit_rating_model(games: DataFrame) -> PipelineModel:
+    """A scaler and a ridge model, both fitted on all complete games."""
     scaled = [f"{name}_scaled" for name in RATING_FEATURES]
     pipeline = Pipeline(
         stages=[StandardScaler(RATING_FEATURES, suffix="_scaled"), Ridge(scaled, "user_rating")]
     )
-    fitted = pipeline.fit(drop_missing(games, [*RATING_FEATURES, "user_rating"]))
-    save_model(games.sparkSession, fitted, model_path)
+    return pipeline.fit(drop_missing(games, [*RATING_FEATURES, "user_rating"]))
 
 
 def score_ratings(games: DataFrame, model_path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tabforge.sources.schemas import Schema, ddl
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -35,8 +36,10 @@ def read_csv(
     return reader.csv(path, inferSchema=infer_types)
 
 
-def write_csv(df: DataFrame, path: str, decimals: int | None = None) -> DataFrame:
-    """Write a CSV folder, replacing an earlier one, and return a table that reads it.
+def write_csv(
+    df: DataFrame, path: str, decimals: int | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write a CSV folder in one of Spark's save modes, and return a table that reads it.
 
     With ``decimals``, floating-point columns get exactly that many decimals, and their NaN and
     infinite values become empty fields.
@@ -50,5 +53,5 @@ def write_csv(df: DataFrame, path: str, decimals: int | None = None) -> DataFram
             }
         )
     writer = df.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    writer.csv(path, mode=mode)
     return read_csv(df.sparkSession, path, dict(df.dtypes))

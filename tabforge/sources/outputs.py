@@ -5,10 +5,12 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforge.runtime import concurrently, fresh_folder, small_table
 from tabforge.sources.csv import write_csv
+from tabforge.stages import save_model
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +35,7 @@ class JobOutput:
         """Write ``<name>.csv`` and return a table that reads it."""
         path = self.path(f"{name}.csv")
         log.info("Writing %s", path)
-        return write_csv(df, path, decimals)
+        return write_csv(df, path, decimals, mode="overwrite")
 
     def csvs(self, **tables: DataFrame) -> None:
         """Write several independent tables as CSV, side by side."""
@@ -53,6 +55,13 @@ class JobOutput:
         text = small_table(self.spark, [(json.dumps(document, indent=2),)], "value string")
         text.write.mode("overwrite").text(path)
 
+    def model(self, name: str, model: Transformer) -> str:
+        """Save a fitted model as ``<name>.model`` and return its path."""
+        path = self.path(f"{name}.model")
+        log.info("Writing %s", path)
+        save_model(self.spark, model, path, mode="overwrite")
+        return path
+
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders matching a path or glob that Spark has finished writing."""

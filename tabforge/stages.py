@@ -39,7 +39,9 @@ class PortableStage(FittedStage):
         PortableStage.kinds[cls.__name__] = cls
 
 
-def save_model(spark: SparkSession, model: Transformer, path: str) -> None:
+def save_model(
+    spark: SparkSession, model: Transformer, path: str, mode: str = "errorifexists"
+) -> None:
     """Write a portable stage, or a ``PipelineModel`` of them, as one JSON document."""
     stages = model.stages if isinstance(model, PipelineModel) else [model]
     described = []
@@ -49,7 +51,7 @@ def save_model(spark: SparkSession, model: Transformer, path: str) -> None:
         state = {field.name: getattr(stage, field.name) for field in fields(stage)}
         described.append({"kind": type(stage).__name__, "state": state})
     document = json.dumps(described, default=np.ndarray.tolist)
-    small_table(spark, [(document,)], "value string").write.mode("overwrite").text(path)
+    small_table(spark, [(document,)], "value string").write.mode(mode).text(path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

@@ -23,7 +23,7 @@ from tabforge.runtime import concurrently, materialize
 from tabforge.sources.outputs import JobOutput, is_finished
 from tabforge.sources.schemas import CATALOGUE, TABLES
 from tabforge.sources.tables import read_input, table_path
-from tabforge.stages import load_model, save_model
+from tabforge.stages import load_model
 from tabforge.streaming.files import catch_up, read_stream
 from tabforge.streaming.sinks import InsertOnceTable, UpsertTable
 
@@ -82,7 +82,7 @@ def prepare_features(
 ) -> DataFrame:
     """Add the new changes to ``listings`` as prepared features, and return all of them.
 
-    The first run saves the catalogue's statistics as ``model``, and every run applies those.
+    The first run saves the catalogue's statistics as ``fitted.model``, and every run applies those.
     """
 
     def fit() -> Transformer:
@@ -109,7 +109,7 @@ def score_listings(
 ) -> DataFrame:
     """Add the new changes to ``listings`` with their scores, and return all of them.
 
-    The first run trains 200 boosted stumps and saves them as ``model``; every run applies those.
+    The first run saves 200 boosted stumps as ``fitted.model``, and every run applies those.
     """
 
     def fit() -> Transformer:
@@ -139,9 +139,9 @@ def _apply_to_feed(
     fit: Callable[[], Transformer],
     apply: Callable[[Transformer, DataFrame], DataFrame],
 ) -> DataFrame:
-    spark, model_path = output.spark, output.path("model")
+    spark, model_path = output.spark, output.path("fitted.model")
     if not is_finished(spark, model_path):
-        save_model(spark, fit(), model_path)
+        output.model("fitted", fit())
     model = load_model(spark, model_path)
     feed = read_stream(spark, feed_path, FEED)
     schema = apply(model, feed).schema

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tabforge.runtime import small_table
 from tabforge.sources.schemas import TABLES
 from tabforge.sources.tables import table_path
+from tabforge.stages import load_model, save_model
 
 NAN, INF = math.nan, math.inf
 
@@ -31,6 +32,12 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=_sort_key)
 
 
+def saved_and_loaded(spark, model, folder: Path):
+    """A model after a round trip through its saved form."""
+    save_model(spark, model, str(folder / "saved"))
+    return load_model(spark, str(folder / "saved"))
+
+
 def plan_of(df: DataFrame) -> str:
     """A table's physical plan as text."""
     with redirect_stdout(StringIO()) as printed:

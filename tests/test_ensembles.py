@@ -13,9 +13,9 @@ from tabforge.models.grid import BINS, FeatureGrid, to_bins
 from tabforge.plans.tasks import PROFILE_FEATURES
 from tabforge.plans.training import ensembles
 from tabforge.sources.tables import read_table
-from tabforge.stages import load_model, save_model
+from tabforge.stages import load_model
 from tests import local_models
-from tests.support import NAN, pairwise_auc, read_csv_folder, rows_of, table
+from tests.support import NAN, pairwise_auc, read_csv_folder, rows_of, saved_and_loaded, table
 
 FEATURES = ["a", "b", "c"]
 SCHEMA = "id int, a double, b double, c double, y int"
@@ -90,8 +90,8 @@ def test_models_depend_on_the_seed_but_not_on_the_partitioning(spark, examples,
     expected = probabilities(model, examples)
     assert (probabilities(learner.fit(examples.repartition(11, "b")), examples) == expected).all()
     assert (probabilities(replace(learner, seed=1).fit(examples), examples) != expected).any()
-    save_model(spark, model, str(tmp_path))
-    assert (probabilities(load_model(spark, str(tmp_path)), examples) == expected).all()
+    loaded = saved_and_loaded(spark, model, tmp_path)
+    assert (probabilities(loaded, examples) == expected).all()
 
 
 @pytest.mark.parametrize(
@@ -153,7 +153,7 @@ def test_the_out_of_bag_report_describes_the_saved_forest(spark, small_dir, tmp_
     assert 36 <= scores.oob_trees.mean() <= 38 and 0.76 <= accuracy <= 0.84
     report = read_csv_folder(tmp_path / "accuracy.csv").iloc[0]
     assert (report.accuracy, report.error) == pytest.approx((accuracy, 1 - accuracy))
-    (forest,) = load_model(spark, str(tmp_path / "forest")).stages
+    (forest,) = load_model(spark, str(tmp_path / "forest.model")).stages
     used = read_table(spark, small_dir, "game_profiles").dropna(subset=[*PROFILE_FEATURES, "is_aaa"])
     assert rows_of(forest.out_of_bag(used).select(result.columns)) == rows_of(result)
 

@@ -9,8 +9,7 @@ from tabforge.operators.splits import held_out_rows, split_stratified
 from tabforge.plans.tasks import PROFILE_FEATURES
 from tabforge.plans.training import networks
 from tabforge.sources.tables import read_table
-from tabforge.stages import load_model, save_model
-from tests.support import pairwise_auc, r_squared, read_csv_folder, rows_of
+from tests.support import pairwise_auc, r_squared, read_csv_folder, rows_of, saved_and_loaded
 
 LEARNER = NetworkClassifier(["a", "b"], "y", key="id", hidden=(16, 8), max_epochs=25)
 
@@ -42,9 +41,9 @@ def test_gradients_equal_finite_differences(is_classifier):
 
 def test_averaged_blocks_learn_xor_and_keep_the_best_epoch(spark, xor, tmp_path):
     network = LEARNER.fit(xor)
-    save_model(spark, network, str(tmp_path))
+    loaded = saved_and_loaded(spark, network, tmp_path)
     validation = held_out_rows(split_stratified(xor, "id", "y", 0.2, "42:validation"))
-    scored = load_model(spark, str(tmp_path)).transform(validation).toPandas()
+    scored = loaded.transform(validation).toPandas()
     accuracy = (scored.predicted_label == scored.y).mean()
     assert accuracy == pytest.approx(max(network.validation_scores))
     assert accuracy > 0.97

@@ -1,10 +1,12 @@
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from tabforge.plans.exchange.deliveries import read_catalogue_csv
+from tabforge.runtime import fresh_folder
 from tabforge.sources.csv import write_csv
-from tabforge.sources.outputs import is_finished
+from tabforge.sources.outputs import JobOutput, is_finished
 from tabforge.sources.schemas import CATALOGUE, UnusableInput
 from tabforge.sources.tables import read_first_usable, read_input, read_table
 from tests.awkward_tables import BOM, HEADER
@@ -14,29 +16,35 @@ TRICKY_TEXT = st.none() | st.text('a ,"\\\r\n\t#\0\x85' + BOM + "\N{GAME DIE}",
 
 
 @given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=60, max_size=120))
-@example([('""', '"'), ("\r", "a\r\nb"), ("#", "\\"), (" ", 'x" '), (None, ""), ("x" * 90_000, "null")])
-def test_text_survives_a_csv_round_trip(spark, tmp_path, texts):
+@example([('""', '"'), ("\r", "a\r\nb"), ("#", "\\"), (" ", 'x" '), ('"\0', "\0\n")])
+@example([(None, ""), ("x" * 90_000, "null")])
+def test_text_survives_a_csv_round_trip(spark, texts):
     rows = [(first, place, last) for place, (first, last) in enumerate(texts)]
-    written = write_csv(table(spark, rows, "a string, n int, b string"), str(tmp_path / "t.csv"))
+    df = table(spark, rows, "a string, n int, b string")
+    written = write_csv(df, fresh_folder(spark, "texts"))
     read_back = sorted(map(tuple, written.collect()), key=lambda row: row[1])
     assert read_back == [(first or None, place, last or None) for first, place, last in rows]
 
 
 def test_fixed_decimals_and_empty_fields(spark, tmp_path):
     rows = [(1, 4.0), (2, 1e12), (3, 0.00004), (4, NAN), (5, INF), (6, None)]
-    write_csv(table(spark, rows, "id int, x double", 1), str(tmp_path), decimals=4)
-    (file,) = tmp_path.glob("part-*")
+    write_csv(table(spark, rows, "id int, x double", 1), str(tmp_path / "t.csv"), decimals=4)
+    (file,) = tmp_path.glob("t.csv/part-*")
     lines = sorted(file.read_text().splitlines())
     assert lines == ["1,4.0000", "2,1000000000000.0000", "3,0.0000", "4,", "5,", "6,", "id,x"]
 
 
-def test_writing_again_replaces_the_folder(spark, tmp_path):
-    path = tmp_path / "t.csv"
-    assert not is_finished(spark, str(path))
-    write_csv(spark.range(0, 100, numPartitions=4), str(path))
-    write_csv(spark.range(2), str(path))
-    assert is_finished(spark, str(path))
-    assert sorted(read_csv_folder(path)["id"]) == [0, 1]
+def test_a_rerun_replaces_its_own_table_and_nothing_else(spark, tmp_path):
+    output = JobOutput(spark, str(tmp_path))
+    (tmp_path / "notes.txt").write_text("keep")
+    assert not is_finished(spark, output.path("t.csv"))
+    output.csv("t", spark.range(0, 100, numPartitions=4))
+    output.csv("t", spark.range(2))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_csv(spark.range(3), str(tmp_path))
+    assert is_finished(spark, output.path("t.csv"))
+    assert sorted(read_csv_folder(tmp_path / "t.csv")["id"]) == [0, 1]
+    assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
 def test_a_desktop_export_loads_into_the_catalogue_schema(spark, tmp_path):

@@ -13,8 +13,7 @@ from tabforge.operators.imputation import Fill, MedianImputer, ModeImputer
 from tabforge.operators.scaling import MinMaxScaler, StandardScaler
 from tabforge.plans.features import preprocessing, sampling
 from tabforge.sources.schemas import UnusableInput
-from tabforge.stages import load_model, save_model
-from tests.support import INF, NAN, rows_of, table
+from tests.support import INF, NAN, rows_of, saved_and_loaded, table
 
 
 def fit_and_apply(stage, df):
@@ -98,8 +97,8 @@ def test_a_saved_pipeline_transforms_exactly_as_before(spark, tmp_path):
     df = table(spark, [(0.1, "a"), (None, "a"), (0.7, "b\n"), (1 / 3, None)], "x double, s string")
     stages = [MedianImputer(["x"]), StandardScaler(["x"]), RareLevelGrouper("s", "s", top=1)]
     model = Pipeline(stages=[*stages, OneHotEncoder("s")]).fit(df)
-    save_model(spark, model, str(tmp_path))
-    assert rows_of(load_model(spark, str(tmp_path)).transform(df)) == rows_of(model.transform(df))
+    loaded = saved_and_loaded(spark, model, tmp_path)
+    assert rows_of(loaded.transform(df)) == rows_of(model.transform(df))
 
 
 def test_encoding_and_splitting_jobs_deliver_their_tables(spark, tiny_dir, tmp_path):

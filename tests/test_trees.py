@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from tabforge.models.trees import TreeClassifier, TreeRegressor
 from tabforge.plans.tasks import duration_task
 from tabforge.plans.training import trees
-from tabforge.stages import load_model, save_model
-from tests.support import NAN, pairwise_auc, r_squared, rows_of, table
+from tests.support import NAN, pairwise_auc, r_squared, rows_of, saved_and_loaded, table
 
 
 def test_leaves_predict_the_mean_of_their_training_rows(spark, small_dir):
@@ -63,5 +62,5 @@ def test_a_single_class_gives_a_single_leaf(spark):
 def test_a_saved_tree_scores_as_before(spark, tmp_path):
     df = spark.range(200).selectExpr("id * 1e-9 AS x", "sin(id / 9) * 1e12 AS y")
     tree = TreeRegressor(["x"], "y").fit(df)
-    save_model(spark, tree, str(tmp_path))
-    assert rows_of(load_model(spark, str(tmp_path)).transform(df)) == rows_of(tree.transform(df))
+    loaded = saved_and_loaded(spark, tree, tmp_path)
+    assert rows_of(loaded.transform(df)) == rows_of(tree.transform(df))
