@@ -64,6 +64,11 @@ class GrowingTree:
         self.amounts = np.empty((0, 0))
         self.gains = np.zeros(n_features)
 
+    @property
+    def gain_shares(self) -> np.ndarray:
+        """The gains scaled to add up to 1, unless there are none."""
+        return self.gains / (self.gains.sum() or 1)
+
     def grow(self, splits: Splits) -> None:
         """Split the open nodes that gain from it, and open their children instead."""
         if not self.tree.depth:

@@ -6,7 +6,7 @@ slice's edge are carried over separately.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -54,12 +54,14 @@ class OrderedGroups:
 
     rows: DataFrame
     by: Sequence[str]
+    n_slices: int
     is_dealt: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
         """Lay out ``df`` by group. ``order`` must tell every two rows of a group apart."""
-        return cls(_slices(df, [*by, *order]), by)
+        rows = _slices(df, [*by, *order])
+        return cls(rows, by, max(rows.rdd.getNumPartitions(), 1))
 
     def with_running_totals(self, amounts: Mapping[str, Column]) -> "OrderedGroups":
         """Add ``<name>_so_far``, the sum up to and including the row, and ``<name>_total``."""
@@ -103,13 +105,11 @@ class OrderedGroups:
         return self.rows.drop(SLICE, POSITION)
 
     def _adding(self, source: DataFrame, columns: Sequence[Column]) -> "OrderedGroups":
-        return OrderedGroups(source.select(*cols(self.rows.columns), *columns), self.by, True)
+        return replace(self, rows=source.select(*cols(self.rows.columns), *columns), is_dealt=True)
 
     def _dealt(self) -> DataFrame:
         """The rows with one slice per task. Left to hashing, several would land in the same one."""
-        if self.is_dealt:
-            return self.rows
-        return self.rows.repartitionById(max(self.rows.rdd.getNumPartitions(), 1), SLICE)
+        return self.rows if self.is_dealt else self.rows.repartitionById(self.n_slices, SLICE)
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(SLICE, *cols(self.by)).orderBy(POSITION)
@@ -123,6 +123,8 @@ class OrderedGroups:
         A piece is the part of a group in one slice. Only a slice's first and last group can
         continue elsewhere, so at most two rows per slice are broadcast.
         """
+        if self.n_slices == 1:
+            return self._dealt().withColumns(dict.fromkeys(across, F.lit(None)))
         key = {name: f"_piece_key_{place}" for place, name in enumerate([SLICE, *self.by])}
         pieces = self.rows.groupBy(*cols(key)).agg(
             *[value.alias(name) for name, value in per_piece.items()]

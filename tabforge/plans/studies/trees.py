@@ -1,7 +1,6 @@
 """A duration tree and a big-budget classifier tree, fitted straight from the raw catalogue."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabforge.metrics.classification import accuracy, classification_report, confusion_matrix
 from tabforge.metrics.comparison import combine_named, rank_features

@@ -5,14 +5,16 @@ with each other and with MLlib's own stages in a ``Pipeline``.
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import fields
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tabforge.runtime import small_table
+from tabforge.runtime import concurrently, small_table
 
 
 class Stage(Estimator):
@@ -39,6 +41,11 @@ class PortableStage(FittedStage):
         PortableStage.kinds[cls.__name__] = cls
 
 
+def fit_all(df: DataFrame, stages: Iterable[Estimator]) -> list[Model]:
+    """Fit stages that do not depend on each other on the same rows, side by side."""
+    return concurrently(df.sparkSession, *[partial(stage.fit, df) for stage in stages])
+
+
 def save_model(
     spark: SparkSession, model: Transformer, path: str, mode: str = "errorifexists"
 ) -> None:

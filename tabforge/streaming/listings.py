@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tabforge.models.base import PREDICTED_LABEL, PROBABILITY
 from tabforge.models.boosting import AdaBoost
-from tabforge.models.experiments import fit_all
 from tabforge.operators.encoding import RareLevelGrouper
 from tabforge.operators.imputation import MedianImputer, ModeImputer
 from tabforge.operators.relational import is_complete
@@ -23,7 +22,7 @@ from tabforge.runtime import concurrently, materialize
 from tabforge.sources.outputs import JobOutput, is_finished
 from tabforge.sources.schemas import CATALOGUE, TABLES
 from tabforge.sources.tables import read_input, table_path
-from tabforge.stages import load_model
+from tabforge.stages import fit_all, load_model
 from tabforge.streaming.files import catch_up, read_stream
 from tabforge.streaming.sinks import InsertOnceTable, UpsertTable
 
@@ -88,13 +87,13 @@ def prepare_features(
     def fit() -> Transformer:
         measured = catalogue.with_measures(read_input(spark, catalogue_path, CATALOGUE))
         # Filling changes neither the ranges nor the commonest genres, so no fit waits for another.
-        stages = {
-            "medians": MedianImputer(MEASURES),
-            "mode": ModeImputer(["genre"]),
-            "ranges": MinMaxScaler(MEASURES),
-            "groups": RareLevelGrouper("genre", "genre_group"),
-        }
-        return PipelineModel(list(fit_all(measured, stages).values()))
+        stages = [
+            MedianImputer(MEASURES),
+            ModeImputer(["genre"]),
+            MinMaxScaler(MEASURES),
+            RareLevelGrouper("genre", "genre_group"),
+        ]
+        return PipelineModel(fit_all(measured, stages))
 
     def apply(model: Transformer, changes: DataFrame) -> DataFrame:
         prepared = model.transform(catalogue.with_measures(changes))

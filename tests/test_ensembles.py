@@ -44,7 +44,7 @@ def probabilities(model, df):
 @pytest.mark.parametrize(("depth", "paired_up_to"), [(1, 10), (3, 10), (3, 0)])
 def test_adaboost_equals_the_row_by_row_algorithm(local, examples, monkeypatch, depth, paired_up_to):
     monkeypatch.setattr(boosting, "MAX_PAIRED_FEATURES", paired_up_to)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 5)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
     model = AdaBoost(FEATURES, "y", n_trees=12, max_depth=depth).fit(examples)
     expected = local_models.sigmoid(local_models.adaboost_margins(*local, 12, depth))
     np.testing.assert_allclose(probabilities(model, examples), expected)
