@@ -59,7 +59,7 @@ def best_model(
 
 
 def rank_models(metrics: DataFrame, metric: str, models: Sequence[str], name: str) -> DataFrame:
-    """Rank the listed models' rows from 1 by a metric, highest first; ties keep the list's order."""
+    """Rank the listed models from 1 by a metric, highest first; ties keep the list's order."""
     order = [col(metric).desc_nulls_last(), _place_in(models)]
     return top_k(metrics, order, len(models), name)
 
@@ -121,7 +121,8 @@ def merge_importances(tables: Mapping[str, DataFrame], top: int) -> DataFrame:
         for name, table in zip(names, tables.values())
     ]
     merged = reduce(lambda left, right: left.join(right, "feature"), renamed)
-    return rank_features(merged.withColumn("mean_importance", row_mean(names)), top, "mean_importance")
+    averaged = merged.withColumn("mean_importance", row_mean(names))
+    return rank_features(averaged, top, by="mean_importance")
 
 
 def _place_in(models: Sequence[str]) -> Column:

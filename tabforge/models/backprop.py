@@ -62,12 +62,14 @@ def backward(layers: Layers, slopes: Layers, x: np.ndarray, y: np.ndarray, how:
     """Return a batch's summed loss plus the L2 penalty, and write its gradient into ``slopes``."""
     output, inputs = forward(layers, x)
     if how.is_classifier:
-        loss, error = np.logaddexp(0, output).sum() - output @ y, 0.5 + np.tanh(output / 2) / 2 - y
+        error = 0.5 + 0.5 * np.tanh(output / 2) - y
+        loss = np.logaddexp(0, output).sum() - output @ y
     else:
         error = output - y
         loss = error @ error / 2
     error = error[:, None]
-    for (weights, _), (weight_slopes, bias_slopes), seen in reversed([*zip(layers, slopes, inputs)]):
+    last_to_first = reversed(list(zip(layers, slopes, inputs)))
+    for (weights, _), (weight_slopes, bias_slopes), seen in last_to_first:
         loss += how.l2 / 2 * np.vdot(weights, weights)
         np.add(seen.T @ error, how.l2 * weights, out=weight_slopes)
         error.sum(axis=0, out=bias_slopes)

@@ -41,7 +41,9 @@ _RECORDS_PER_BATCH = 32
 class Blocks:
     """A packed table. Use it in a ``with`` statement, which frees the cache afterwards."""
 
-    def __init__(self, df: DataFrame, unique_key: Sequence[str], rows_per_task: int = 4_000) -> None:
+    def __init__(
+        self, df: DataFrame, unique_key: Sequence[str], rows_per_task: int = 4_000
+    ) -> None:
         """Pack ``df``, which is read twice. Rows lie in each block in the order of the key.
 
         A small table gets another block, up to one per core, for every ``rows_per_task`` rows.

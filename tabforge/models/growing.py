@@ -83,7 +83,8 @@ class GrowingTree:
         left[parents] = children[::2]
         self.tree = Tree(feature, cut, left, self.tree.depth + bool(len(parents)))
         self.open_nodes = children
-        self.amounts = np.vstack([self.amounts, splits.sides[made].reshape(-1, len(self.amounts[0]))])
+        in_children = splits.sides[made].reshape(-1, self.amounts.shape[1])
+        self.amounts = np.vstack([self.amounts, in_children])
         np.add.at(self.gains, splits.feature, splits.gain)
 
 
@@ -111,8 +112,9 @@ def best_splits(sums: np.ndarray, min_leaf_weight: float) -> Splits:
     with np.errstate(divide="ignore", invalid="ignore"):
         gap = left[TARGET] / left[WEIGHT] - right[TARGET] / right[WEIGHT]
         gains = gap * gap * left[WEIGHT] * right[WEIGHT] / (left[WEIGHT] + right[WEIGHT])
-    allowed = (np.minimum(left[WEIGHT], right[WEIGHT]) >= min_leaf_weight) & (abs(gap) > MIN_MEAN_GAP)
-    gains = np.where(allowed, gains, 0).reshape(len(gains), -1)
-    nodes, (feature, cut) = np.arange(len(gains)), np.divmod(gains.argmax(axis=1), sums.shape[3])
+    is_large_enough = np.minimum(left[WEIGHT], right[WEIGHT]) >= min_leaf_weight
+    gains = np.where(is_large_enough & (abs(gap) > MIN_MEAN_GAP), gains, 0).reshape(len(gains), -1)
+    feature, cut = np.divmod(gains.argmax(axis=1), sums.shape[3])
+    nodes = np.arange(len(gains))
     sides = np.stack([side[:, nodes, feature, cut].T for side in (left, right)], axis=1)
     return Splits(feature, cut, gains.max(axis=1), sides)

@@ -37,7 +37,12 @@ class Task:
 
     @classmethod
     def classification(
-        cls, df: DataFrame, key: str, features: Sequence[str], label: str, classes: Sequence = (0, 1)
+        cls,
+        df: DataFrame,
+        key: str,
+        features: Sequence[str],
+        label: str,
+        classes: Sequence = (0, 1),
     ) -> "Task":
         """Hold out 30% of each class's rows with finite features; other labels are left out."""
         rows = _usable(df, key, features, label).where(col(label).isin(list(classes)))

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from tabforge.runtime import checkpoint
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 24
 FIELD_BYTES = 8
+# Frequent keys are cut into pieces this much smaller than a task, so that they hash evenly.
+PIECES_PER_PARTITION = 8
 
 
 def join_lookup(
@@ -29,27 +31,11 @@ def join_lookup(
     """
     keys = {name: f"_lookup_key_{place}" for place, name in enumerate(on)}
     lookup = checkpoint(lookup.withColumnsRenamed(keys))
-    same_key = all_of(col(name).eqNullSafe(col(alias)) for name, alias in keys.items())
     if _size_in_bytes(lookup) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(lookup), same_key, how).drop(*keys.values())
-
-    row_key = F.xxhash64(*cols(keys))
-    lookup_key = F.xxhash64(*[col(keys[name]).cast(rows.schema[name].dataType) for name in on])
-    hot_keys = F.broadcast(_hot_keys(rows, row_key))
-    ways = F.coalesce("_ways", F.lit(1))
-    # Copies of one row must part too, so the salt comes from the row's position. The checkpoint
-    # fixes positions, which lets a retried task deal its rows out exactly as the lost one did.
-    salted = (
-        checkpoint(rows)
-        .withColumn("_position", F.monotonically_increasing_id())
-        .join(hot_keys, row_key == F.col("_key_hash"), "left")
-        .select(*cols(rows.columns), F.pmod(F.xxhash64("_position"), ways).alias("_salt"))
-    )
-    replicated = lookup.join(hot_keys, lookup_key == F.col("_key_hash"), "left").select(
-        *cols(lookup.columns), F.explode(F.sequence(F.lit(0), ways - 1)).alias("_lookup_salt")
-    )
-    joined = salted.join(replicated, same_key & (F.col("_salt") == F.col("_lookup_salt")), how)
-    return joined.drop("_salt", "_lookup_salt", *keys.values())
+        joined = rows.join(F.broadcast(lookup), _same_key(keys), how)
+    else:
+        joined = _salted_join(rows, lookup, keys, how)
+    return joined.drop(*keys.values())
 
 
 def align_rows(df: DataFrame, survivors: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -88,13 +74,41 @@ def _size_in_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(sum(variable, fixed))).first()[0] or 0
 
 
+def _same_key(keys: Mapping[str, str]) -> Column:
+    return all_of(col(name).eqNullSafe(col(alias)) for name, alias in keys.items())
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Mapping[str, str], how: str
+) -> DataFrame:
+    """Split each frequent key's rows several ways, and repeat its lookup row for each of them."""
+    row_key = F.xxhash64(*cols(keys))
+    lookup_key = F.xxhash64(*[col(keys[name]).cast(rows.schema[name].dataType) for name in keys])
+    hot_keys = F.broadcast(_hot_keys(rows, row_key))
+    ways = F.coalesce("_ways", F.lit(1))
+    # Copies of one row must part too, so the salt comes from the row's position. Sorting first
+    # fixes the positions, which lets a retried task deal its rows out as the lost one did.
+    salt = F.pmod(F.xxhash64("_position"), ways)
+    salted = (
+        rows.sortWithinPartitions(F.xxhash64(*cols(rows.columns)))
+        .withColumn("_position", F.monotonically_increasing_id())
+        .join(hot_keys, row_key == F.col("_key_hash"), "left")
+        .select(*cols(rows.columns), salt.alias("_salt"))
+    )
+    repeated = lookup.join(hot_keys, lookup_key == F.col("_key_hash"), "left").select(
+        *cols(lookup.columns), F.explode(F.sequence(F.lit(0), ways - 1)).alias("_lookup_salt")
+    )
+    joined = salted.join(repeated.hint("merge"), _same_key({**keys, "_salt": "_lookup_salt"}), how)
+    return joined.drop("_salt", "_lookup_salt")
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The keys that would fill over a quarter of a task, and how many ways to split each.
+    """The keys with more rows than one piece should hold, and how many ways to split each.
 
-    By that definition there are fewer than four per shuffle partition, whatever the data.
+    By that definition there are fewer of them than pieces, whatever the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = max(rows.count() / (4 * partitions), 1)
-    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
-    hot = counts.where(F.col("count") > fair_share)
-    return checkpoint(hot.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_ways")))
+    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = checkpoint(rows.groupBy(key_hash.alias("_key_hash")).count())
+    piece_size = max(counts.agg(F.zeroifnull(F.sum("count"))).first()[0] / pieces, 1)
+    hot = counts.where(F.col("count") > piece_size)
+    return hot.select("_key_hash", F.ceil(F.col("count") / piece_size).alias("_ways"))

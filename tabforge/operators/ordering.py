@@ -92,7 +92,8 @@ class OrderedGroups:
                 per_piece[f"_edge_{output}"] = facing_row(col(name), POSITION)
                 across[f"_{output}"] = shift(col(f"_edge_{output}")).over(self._across_slices())
                 inside = shift(col(name)).over(self._within_slice())
-                neighbours.append(F.when(at_edge, col(f"_{output}")).otherwise(inside).alias(output))
+                outside = col(f"_{output}")
+                neighbours.append(F.when(at_edge, outside).otherwise(inside).alias(output))
         return self._adding(self._carry(per_piece, across), neighbours)
 
     def with_local(self, name: str, aggregate: Column) -> "OrderedGroups":

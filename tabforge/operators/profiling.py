@@ -6,7 +6,7 @@ Every profile covers all of its columns in the same passes over the table.
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -14,14 +14,16 @@ from tabforge.functions.columns import col, finite, nan_to_null
 from tabforge.operators.ordering import with_rank
 from tabforge.operators.quantiles import quantiles
 from tabforge.operators.relational import columns_of_type
-from tabforge.runtime import small_table
+from tabforge.runtime import checkpoint, small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# A frequent-items sketch with this many counters miscounts by at most 0.02% of the rows.
-FREQUENT_ITEMS_TRACKED = 20_000
+# Frequent-items sketches of this size miscount a value by under 0.04% of the rows in total.
+SKETCHES = 512
+COUNTERS_PER_SKETCH = 20_000
+LEADERS_PER_SKETCH = 5_000
 
 
 def per_column(
@@ -120,7 +122,8 @@ def distinct_counts_approx(df: DataFrame, columns: Sequence[str] | None = None)
     def estimate(field: StructField) -> dict[str, Column]:
         value = nan_to_null(field)
         # Hashing first lets the sketch take any type, and count the empty text it would skip.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
         return {
             "n_present": F.count(value),
             "n_distinct": F.least(F.hll_sketch_estimate(sketch), F.count(value)),
@@ -141,14 +144,24 @@ def commonest_values(df: DataFrame, column: str, k: int) -> dict:
 
 
 def commonest_values_approx(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Estimate the ``k`` commonest values from a sketch, without shuffling the vocabulary.
+    """Estimate the ``k`` commonest values from sketches, without shuffling the vocabulary.
 
-    The sketch names only values that stand out from its error. If those are too few, the column
-    has no clear leaders and they are counted exactly instead.
+    Groups of partitions each name their own leaders, whose counts are then added up, so no task
+    merges a sketch from every partition. A sketch names only values that stand out from its
+    error. If those are too few, the column has no clear leaders and is counted exactly instead.
     """
-    sketch = F.call_function("approx_top_k", col(column), F.lit(k), F.lit(FREQUENT_ITEMS_TRACKED))
-    total, leaders = df.where(col(column).isNotNull()).agg(F.count("*"), sketch).first()
-    counts = dict(leaders)
+    sketch = F.call_function(
+        "approx_top_k", F.col("value"), F.lit(LEADERS_PER_SKETCH), F.lit(COUNTERS_PER_SKETCH)
+    )
+    groups = checkpoint(
+        df.where(col(column).isNotNull())
+        .select(col(column).alias("value"), (F.spark_partition_id() % SKETCHES).alias("group"))
+        .groupBy("group")
+        .agg(F.count("*").alias("n"), sketch.alias("leaders"))
+    )
+    total = groups.agg(F.zeroifnull(F.sum("n"))).first()[0]
+    estimates = groups.select(F.inline("leaders")).groupBy("item").agg(F.sum("count").alias("n"))
+    counts = dict(estimates.orderBy(F.desc("n"), "item").limit(k).collect())
     if len(counts) < k and sum(counts.values()) != total:
         counts = commonest_values(df, column, k)
     ranked = sorted(counts.items(), key=lambda item: (-item[1], item[0]))
@@ -173,8 +186,9 @@ def class_balance(
         .groupBy(F.col("_subset").alias("subset"), col(label).alias("label"))
         .agg((F.count("*") if rows is None else F.sum(rows)).alias("n_rows"))
     )
-    total = F.sum("n_rows").over(Window.partitionBy("subset"))
-    return sizes.withColumn("percentage", 100 * F.col("n_rows") / total)
+    totals = sizes.groupBy("subset").agg(F.sum("n_rows").alias("total"))
+    percentage = 100 * F.col("n_rows") / F.col("total")
+    return sizes.join(totals, "subset", "left").withColumn("percentage", percentage).drop("total")
 
 
 def _frequencies(df: DataFrame, column: str) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import finite, stack
 
-BINS_PER_PASS = 8192
+# The first pass has a bin for each whole number up to this size, which covers years.
+WHOLE_NUMBER_REACH = 2500
+FINER_BINS_PER_PASS = 2048
 
 
 class _Bin(NamedTuple):
@@ -41,7 +43,7 @@ def quantiles(
         if not bin_numbers:
             return {name: _interpolate(bins[name], fractions) for name in columns}
         for name, finer in _count_bins(df, bin_numbers).items():
-            bins[name] = sorted({*bins[name]} - {*too_wide[name]} | {*finer})
+            bins[name] = sorted([*set(bins[name]).difference(too_wide[name]), *finer])
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -51,13 +53,13 @@ def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 def _whole_number_bin(value: Column) -> Column:
     """One bin per whole number near zero, and one for everything beyond on either side."""
-    reach = BINS_PER_PASS // 2
+    reach = WHOLE_NUMBER_REACH
     return F.floor(F.when(value > reach, reach).when(value < -reach, -reach).otherwise(value))
 
 
 def _finer_bin(value: Column, wide: Sequence[_Bin]) -> Column:
     """Equal-width bins within each of the wide ones; null for values outside them."""
-    steps = max(BINS_PER_PASS // len(wide), 2)
+    steps = max(FINER_BINS_PER_PASS // len(wide), 2)
     return F.coalesce(
         *[
             F.when(

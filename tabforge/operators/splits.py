@@ -15,9 +15,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import all_of, any_of, col, cols, flag, nan_to_null, quoted
+from tabforge.functions.columns import any_of, col, cols, flag, nan_to_null, quoted
 from tabforge.operators.joins import join_lookup
 from tabforge.operators.ordering import OrderedGroups, with_rank
+from tabforge.operators.relational import filter_equals
 from tabforge.runtime import checkpoint, small_table
 
 SPLIT = "split"
@@ -70,14 +71,16 @@ def split_stratified(
     )
 
 
-def stratified_sizes(df: DataFrame, label: str, test_size: float = 0.3) -> DataFrame:
-    """The ``n_rows`` that :func:`split_stratified` gives each of a few classes in each part.
+def stratified_sizes(df: DataFrame, key: str, label: str, test_size: float = 0.3) -> DataFrame:
+    """The ``n_rows`` that :func:`split_stratified` gives each class in each part.
 
-    The sizes follow from the class counts alone, so no row needs to be placed.
+    With few classes the sizes follow from the class counts alone, and no row is placed.
     """
-    sizes = dict(df.groupBy(nan_to_null(df.schema[label])).count().take(MAX_INLINE_CLASSES + 1))
+    stratum = nan_to_null(df.schema[label]).alias(label)
+    sizes = dict(df.groupBy(stratum).count().take(MAX_INLINE_CLASSES + 1))
     if len(sizes) > MAX_INLINE_CLASSES:
-        raise ValueError(f"{label} has many classes; split the rows and count them instead")
+        split = split_stratified(df, key, label, test_size)
+        return split.groupBy(stratum, SPLIT).agg(F.count("*").alias("n_rows"))
     quotas = _quotas(sizes, _test_rows(sum(sizes.values()), test_size))
     parts = [(value, TEST, quota) for value, quota in quotas.items()]
     parts += [(value, TRAIN, sizes[value] - quota) for value, quota in quotas.items()]
@@ -102,12 +105,12 @@ def with_nested_samples(
 
 def train_rows(df: DataFrame) -> DataFrame:
     """The training part of a split table."""
-    return df.where(F.col(SPLIT) == TRAIN)
+    return filter_equals(df, SPLIT, TRAIN)
 
 
 def held_out_rows(df: DataFrame) -> DataFrame:
     """The test part of a split table."""
-    return df.where(F.col(SPLIT) == TEST)
+    return filter_equals(df, SPLIT, TEST)
 
 
 @dataclass
@@ -124,6 +127,7 @@ class _Cut:
     undecided: int = 0
 
     def narrow(self, counts: _PrefixCounts) -> None:
+        """Move on to the longer prefix within which the cut falls."""
         for prefix, size in counts[self.stratum]:
             if not prefix.startswith(self.prefix):
                 continue
@@ -134,9 +138,8 @@ class _Cut:
         self.prefix, self.ahead = self.prefix + ABOVE_ALL_TOKENS, 0
 
     def covers(self) -> Column:
-        return all_of(
-            [F.col("stratum").eqNullSafe(self.stratum), F.col("token").startswith(self.prefix)]
-        )
+        """Whether a token is among the undecided ones."""
+        return F.col("stratum").eqNullSafe(self.stratum) & F.col("token").startswith(self.prefix)
 
 
 @dataclass(frozen=True)

@@ -92,7 +92,9 @@ def _all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     classifiers = classification.weighted_scores(
         _known_categories(spark, data_dir), "actual_code", "predicted_code", RUN
     ).withColumns({"model_name": F.lit("logistic"), "f1": F.col("weighted_f1")})
-    both = comparison.combine_named("task", {"regression": regressors, "classification": classifiers})
+    both = comparison.combine_named(
+        "task", {"regression": regressors, "classification": classifiers}
+    )
     return both.select(*RUN_AND_MODEL, "task", "n", "mse", "r2", "accuracy", "f1")
 
 

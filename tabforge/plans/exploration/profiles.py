@@ -48,7 +48,8 @@ def preparation_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "max_value": F.max(finite(field.name)),
         }
 
-    return profiling.per_column(derived, features, report).withColumnRenamed("column_name", "feature")
+    per_feature = profiling.per_column(derived, features, report)
+    return per_feature.withColumnRenamed("column_name", "feature")
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,8 @@ def top_genres_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings are of a popular genre, overall and in each half of a stratified split."""
-    labels = read_table(spark, data_dir, "giveaways").select(catalogue.is_popular())
-    sizes = stratified_sizes(labels, "is_popular")
+    labels = read_table(spark, data_dir, "giveaways").select(catalogue.KEY, catalogue.is_popular())
+    sizes = stratified_sizes(labels, catalogue.KEY, "is_popular")
     return profiling.class_balance(sizes, "is_popular", SPLIT, rows=F.col("n_rows"))
 
 

@@ -97,7 +97,7 @@ def one_hot_top_genres(
     output = JobOutput.of(spark, "one_hot_top_genres", output_dir)
     listings = read_table(spark, data_dir, "giveaways")
     pooled = RareLevelGrouper("genre", "genre").fit(listings).transform(listings)
-    encoder = OneHotEncoder("genre").fit(pooled.withColumn("genre_group", F.col("genre")))
+    encoder = OneHotEncoder("genre").fit(pooled)
     wide = encoder.transform(pooled.withColumn("genre_group", F.col("genre")))
     output.parquet("genre_indicators", wide.drop("genre_group"))
     indicators = F.array(*cols(encoder.levels["genre"])).cast("array<int>")

@@ -19,7 +19,7 @@ def split_random(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def split_stratified(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the priced games 70/30 within each category. Writes ``games`` with a folder per part."""
+    """Split the priced games 70/30 per category. Writes ``games`` with a folder per part."""
     output = JobOutput.of(spark, "split_stratified", output_dir)
     priced = drop_missing(read_table(spark, data_dir, "game_ratings"), ["price_category"])
     games = splits.split_stratified(priced, "game_id", "price_category")

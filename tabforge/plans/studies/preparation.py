@@ -1,13 +1,15 @@
 """From the raw catalogue to filled, scaled and encoded files that are ready for training."""
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import cols
 from tabforge.operators.encoding import OneHotEncoder, RareLevelGrouper
 from tabforge.operators.imputation import Fill, MedianImputer, ModeImputer
 from tabforge.operators.profiling import class_balance, per_column
+from tabforge.operators.relational import project_columns
 from tabforge.operators.scaling import MinMaxScaler
 from tabforge.operators.splits import SPLIT, TEST, TRAIN, split_random, split_stratified
 from tabforge.plans import catalogue
@@ -23,6 +25,11 @@ SCALED = ["serial_scaled", *catalogue.MEASURES, *catalogue.GENRE_FLAGS]
 TASKS = {"classification": ("clf_split", LABEL), "regression": ("reg_split", "duration")}
 
 
+class _File(NamedTuple):
+    rows: Column
+    columns: list[str]
+
+
 def prepare_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the catalogue for a popular-offer classifier and a duration regressor."""
     return run(spark, table_path(data_dir, "giveaways"), output_dir)
@@ -52,7 +59,7 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
     files = _files(encoded.columns)
     fill = Fill({**fitted.stages[0].values, **fitted.stages[1].values})
     JobOutput.of(spark, "prepare_dataset", output_dir).csvs(
-        **{name: encoded.where(rows).select(cols(columns)) for name, (rows, columns) in files.items()},
+        **{name: project_columns(encoded.where(f.rows), f.columns) for name, f in files.items()},
         missing_values=per_column(derived, derived.columns, fill.null_counts),
         table_sizes=_sizes(counts, files),
         class_counts=class_balance(counts, LABEL, "clf_split", rows=F.col("count")),
@@ -67,19 +74,19 @@ def _derive(listings: DataFrame) -> DataFrame:
     return derived.select(KEY, "game", "genre", *SCALED, catalogue.is_popular_genre())
 
 
-def _files(columns: list[str]) -> dict[str, tuple[Column, list[str]]]:
+def _files(columns: list[str]) -> dict[str, _File]:
     """Each file's rows and columns. A task's files hold neither the title nor the other target."""
     not_features = {"game", *[name for roles in TASKS.values() for name in roles]}
     features = [name for name in columns if name not in not_features]
     parts = {
-        f"{part}_{task}": (F.col(split) == part, [*features, target])
+        f"{part}_{task}": _File(F.col(split) == part, [*features, target])
         for task, (split, target) in TASKS.items()
         for part in (TRAIN, TEST)
     }
-    return {"prepared": (F.lit(True), columns), **parts}
+    return {"prepared": _File(F.lit(True), columns), **parts}
 
 
-def _sizes(counts: DataFrame, files: dict[str, tuple[Column, list[str]]]) -> DataFrame:
+def _sizes(counts: DataFrame, files: dict[str, _File]) -> DataFrame:
     sizes = [
         F.struct(
             F.lit(name).alias("table_name"),

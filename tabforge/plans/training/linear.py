@@ -35,7 +35,7 @@ def lasso_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def coefficient_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each standardised feature's weight in the three rating models; written as ``coefficients``."""
+    """Each standardised feature's weight in the three rating models. Writes ``coefficients``."""
     models = tasks.fit_rating_models(tasks.rating_task(read_table(spark, data_dir, "game_ratings")))
     coefficients = tasks.rating_coefficients(spark, models)
     JobOutput.of(spark, "coefficient_table", output_dir).csv("coefficients", coefficients)

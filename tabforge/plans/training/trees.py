@@ -28,15 +28,20 @@ def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of both trees: its split, its training rows and their mean target."""
-    segments = _explain_both(spark, data_dir, lambda task, tree: tree.segments(task.train, task.label))
-    return segments.drop("rule")
+
+    def explain(task: Task, tree: DecisionTree) -> DataFrame:
+        return tree.segments(task.train, task.label).drop("rule")
+
+    return _explain_both(spark, data_dir, explain)
 
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of both trees, ranked by their share of the impurity decrease."""
-    return _explain_both(
-        spark, data_dir, lambda task, tree: rank_features(tree.importances(spark), len(task.features))
-    )
+
+    def explain(task: Task, tree: DecisionTree) -> DataFrame:
+        return rank_features(tree.importances(spark), len(task.features))
+
+    return _explain_both(spark, data_dir, explain)
 
 
 def _duration_tree(spark: SparkSession, data_dir: str) -> tuple[Task, DecisionTree]:

@@ -18,7 +18,7 @@ from tabforge.operators.relational import is_complete
 from tabforge.operators.scaling import MinMaxScaler
 from tabforge.plans import catalogue
 from tabforge.plans.catalogue import KEY, MEASURES, POPULARITY_FEATURES
-from tabforge.runtime import concurrently, materialize
+from tabforge.runtime import materialize
 from tabforge.sources.outputs import JobOutput, is_finished
 from tabforge.sources.schemas import CATALOGUE, TABLES
 from tabforge.sources.tables import read_input, table_path
@@ -64,12 +64,11 @@ def upsert_catalogue(
         spark, output.path("catalogue"), feed.schema, [KEY], order=["changed_at", "change_id"]
     )
     quarantine = InsertOnceTable(spark, output.path("quarantine.parquet"), feed.schema, "change_id")
-    listings = read_input(spark, catalogue_path, CATALOGUE)
-    concurrently(spark, lambda: stored.seed(listings), quarantine.create)
+    stored.seed(read_input(spark, catalogue_path, CATALOGUE))
     applies = is_complete(feed, [KEY, "changed_at"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        quarantine.append(quarantine.unseen(batch.where(~applies)))
+        quarantine.insert(quarantine.unseen(batch.where(~applies), batch_no), batch_no)
         stored.upsert(batch.where(applies), batch_no)
 
     catch_up(feed, output, store)
@@ -112,7 +111,8 @@ def score_listings(
     """
 
     def fit() -> Transformer:
-        table = materialize(catalogue.popularity_table(read_input(spark, catalogue_path, CATALOGUE)))
+        listings = read_input(spark, catalogue_path, CATALOGUE)
+        table = materialize(catalogue.popularity_table(listings))
         fill = catalogue.popularity_fill(table, POPULARITY_FEATURES)
         booster = AdaBoost(POPULARITY_FEATURES, "is_popular", n_trees=200, max_depth=1)
         return PipelineModel([fill, booster.fit(fill.transform(table))])
@@ -145,8 +145,11 @@ def _apply_to_feed(
     feed = read_stream(spark, feed_path, FEED)
     schema = apply(model, feed).schema
     table = InsertOnceTable(spark, output.path("listings.parquet"), schema, "change_id")
-    table.create()
-    catch_up(feed, output, lambda batch, _: table.append(apply(model, table.unseen(batch))))
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        table.insert(apply(model, table.unseen(batch, batch_no)), batch_no)
+
+    catch_up(feed, output, store)
     return table.read()
 
 

@@ -1,4 +1,8 @@
-"""Parquet tables that a stream can write to again after a crash without harm."""
+"""Parquet tables that a stream can write to again after a crash without harm.
+
+Every write goes to a numbered folder of its own and counts only once it is finished. A batch that
+comes again replaces its own folder, so nothing is ever stored twice or in part.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,100 +13,114 @@ from pyspark.sql.types import StructType
 
 from tabforge.functions.columns import all_of, col
 from tabforge.operators.relational import latest_per_key
-from tabforge.sources.outputs import finished_folders, is_finished
+from tabforge.sources.outputs import finished_folders
 
 
 @dataclass(frozen=True)
-class InsertOnceTable:
-    """Holds the first row that arrives for each non-null key, however late a copy follows.
-
-    The table is its own memory of the keys, so the stream needs no state that grows without end.
-    """
+class _Versions:
+    """The ``version=<n>`` folders below one path."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    key: str
 
-    def create(self) -> None:
-        """Make the table exist, keeping any rows that it has."""
-        if not is_finished(self.spark, self.path):
-            _no_rows(self.spark, self.schema).write.parquet(self.path, mode="append")
+    def finished(self) -> list[int]:
+        names = finished_folders(self.spark, self._folder("*"))
+        return [int(name.partition("=")[2]) for name in names]
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        rows.write.parquet(self._folder(version), mode="overwrite")
+
+    def read(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of these folders, each with its ``version``."""
+        schema = StructType(list(self.schema)).add("version", "long")
+        if not versions:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, versions))
+
+    def _folder(self, version: object) -> str:
+        return f"{self.path}/version={version}"
+
+
+class InsertOnceTable:
+    """Holds one row for each non-null key, however late a copy follows.
+
+    The table is its own memory of the keys, so the stream needs no state that grows without end.
+    """
 
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        """One row for each of the batch's keys that the table lacks.
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
+        self._batches = _Versions(spark, path, schema)
+        self._key = key
+
+    def unseen(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """One row for each of the batch's keys that no earlier batch brought.
 
         Only stored keys within the batch's range are read. Keys that grow with arrival let
         Parquet's statistics skip nearly all of the table.
         """
-        low, high = batch.agg(F.min(col(self.key)), F.max(col(self.key))).first()
-        stored = self.read().where(col(self.key).between(low, high))
-        return batch.dropDuplicates([self.key]).join(stored, self.key, "left_anti")
-
-    def append(self, rows: DataFrame) -> None:
-        """Store rows that were made from :meth:`unseen` ones."""
-        rows.write.parquet(self.path, mode="append")
+        distinct = batch.dropDuplicates([self._key])
+        earlier = [version for version in self._batches.finished() if version < batch_no]
+        if not earlier:
+            return distinct
+        low, high = batch.agg(F.min(col(self._key)), F.max(col(self._key))).first()
+        stored = self._batches.read(earlier).where(col(self._key).between(low, high))
+        return distinct.join(stored, self._key, "left_anti")
+
+    def insert(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the rows that were made from a batch's :meth:`unseen` ones."""
+        self._batches.write(rows, batch_no)
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._batches.read(self._batches.finished()).drop("version")
 
 
-@dataclass(frozen=True)
 class UpsertTable:
     """Holds each key's row with the highest ``order``, and of those the last to arrive.
 
-    A batch writes only its own rows, to ``changes/<n>``. Reading merges them into the newest
-    folder under ``snapshots``, and every so many batches the merged table becomes the next
-    snapshot. Folders that a snapshot has absorbed are never read again and may be archived.
+    A batch writes only its own rows, below ``changes``. Reading merges them into the newest folder
+    below ``snapshots``, and every so many batches the merged table becomes the next snapshot.
+    Folders that a snapshot has absorbed are never read again and may be archived.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: StructType
-    key: Sequence[str]
-    order: Sequence[str] = ()
-    batches_per_snapshot: int = 32
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        batches_per_snapshot: int = 32,
+    ) -> None:
+        self._snapshots = _Versions(spark, f"{path}/snapshots", schema)
+        self._changes = _Versions(spark, f"{path}/changes", schema)
+        self._key, self._order = key, order
+        self._batches_per_snapshot = batches_per_snapshot
 
     def seed(self, rows: DataFrame) -> None:
         """Store the table's first content, one row per key, unless it has some already."""
-        if not self._versions("snapshots"):
-            self._write(rows, "snapshots", 0)
+        if not self._snapshots.finished():
+            self._snapshots.write(rows, 0)
 
     def upsert(self, batch: DataFrame, batch_no: int) -> None:
-        """Apply a stream's batch; batches count from 0."""
+        """Apply a batch. Without an ``order``, it must hold at most one row per key."""
         version = batch_no + 1
-        winners = latest_per_key(batch, self.key, self.order) if self.order else batch
-        self._write(winners, "changes", version)
-        if version - max(self._versions("snapshots"), default=0) >= self.batches_per_snapshot:
-            self._write(self.read(), "snapshots", version)
+        winners = latest_per_key(batch, self._key, self._order) if self._order else batch
+        self._changes.write(winners, version)
+        if version - max(self._snapshots.finished(), default=0) >= self._batches_per_snapshot:
+            self._snapshots.write(self.read(), version)
 
     def read(self) -> DataFrame:
         """The current rows. Only the keys that have changed go through the merge."""
-        snapshot_no = max(self._versions("snapshots"), default=None)
-        pending = [n for n in self._versions("changes") if n > (snapshot_no or 0)]
-        stored = self._read("snapshots", [] if snapshot_no is None else [snapshot_no])
-        changes = self._read("changes", pending)
-        changed_keys = changes.select([col(name).alias(f"_changed_{name}") for name in self.key])
-        is_changed = all_of(col(name).eqNullSafe(col(f"_changed_{name}")) for name in self.key)
+        newest = sorted(self._snapshots.finished())[-1:]
+        absorbed = max(newest, default=0)
+        stored = self._snapshots.read(newest)
+        changes = self._changes.read([n for n in self._changes.finished() if n > absorbed])
+        changed_keys = changes.select([col(name).alias(f"_changed_{name}") for name in self._key])
+        is_changed = all_of(col(name).eqNullSafe(col(f"_changed_{name}")) for name in self._key)
+        untouched = stored.join(changed_keys, is_changed, "left_anti")
         contested = stored.join(changed_keys, is_changed, "left_semi").unionByName(changes)
-        merged = latest_per_key(contested, self.key, [*self.order, "_version"])
-        return stored.join(changed_keys, is_changed, "left_anti").unionByName(merged).drop("_version")
-
-    def _versions(self, kind: str) -> list[int]:
-        return [int(name) for name in finished_folders(self.spark, f"{self.folder}/{kind}/*")]
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        versioned = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        versioned.write.parquet(f"{self.folder}/{kind}/{version}", mode="overwrite")
-
-    def _read(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_version", "long")
-        if not versions:
-            return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{kind}/{n}" for n in versions])
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
+        merged = latest_per_key(contested, self._key, [*self._order, "version"])
+        return untouched.unionByName(merged).drop("version")

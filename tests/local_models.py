@@ -60,7 +60,9 @@ def greedy_leaves(x, target, weight, depth, min_leaf=1, rows=None):
     if best is None or sum(map(error, best)) > error(rows) - 1e-12:
         return [rows]
     return [
-        leaf for side in best for leaf in greedy_leaves(x, target, weight, depth - 1, min_leaf, side)
+        leaf
+        for side in best
+        for leaf in greedy_leaves(x, target, weight, depth - 1, min_leaf, side)
     ]
 
 

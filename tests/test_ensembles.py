@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tabforge.models import blocks, boosting
 from tabforge.models.base import NoTrainingRows
 from tabforge.models.boosting import AdaBoost, GradientBoosting
-from tabforge.models.forest import RandomForest, bootstrap_draws
+from tabforge.models.bootstrap import bootstrap_draws
+from tabforge.models.forest import RandomForest
 from tabforge.models.grid import BINS, FeatureGrid, to_bins
 from tabforge.plans.tasks import PROFILE_FEATURES
 from tabforge.plans.training import ensembles
@@ -42,7 +43,7 @@ def probabilities(model, df):
 
 
 @pytest.mark.parametrize(("depth", "paired_up_to"), [(1, 10), (3, 10), (3, 0)])
-def test_adaboost_equals_the_row_by_row_algorithm(local, examples, monkeypatch, depth, paired_up_to):
+def test_adaboost_equals_the_textbook_version(local, examples, monkeypatch, depth, paired_up_to):
     monkeypatch.setattr(boosting, "MAX_PAIRED_FEATURES", paired_up_to)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
     model = AdaBoost(FEATURES, "y", n_trees=12, max_depth=depth).fit(examples)
@@ -50,7 +51,7 @@ def test_adaboost_equals_the_row_by_row_algorithm(local, examples, monkeypatch,
     np.testing.assert_allclose(probabilities(model, examples), expected)
 
 
-def test_gradient_boosting_equals_the_row_by_row_algorithm(local, examples):
+def test_gradient_boosting_equals_the_textbook_version(local, examples):
     model = GradientBoosting(FEATURES, "y", n_trees=25, subsample=1).fit(examples)
     for n_trees in (4, 25):
         expected = local_models.sigmoid(local_models.gradient_boosting_margins(*local, n_trees, 3))
@@ -72,12 +73,14 @@ def test_the_forest_and_its_out_of_bag_scores_equal_brute_force(local, examples)
     np.testing.assert_allclose(probabilities(forest, examples), shares.mean(axis=1))
     found = forest.out_of_bag(usable).toPandas().sort_values("id")
     assert list(found.oob_trees) == list((draws == 0).sum(axis=1)) and found.oob_trees.min() == 0
-    np.testing.assert_allclose(found.oob_probability, pd.DataFrame(shares).where(draws == 0).T.mean())
+    expected = pd.DataFrame(shares).where(draws == 0).mean(axis=1)
+    np.testing.assert_allclose(found.oob_probability, expected)
 
 
 def test_bootstrap_draws_are_independent_poisson_counts(spark):
-    draws = np.array([r[0] for r in spark.range(5000).select(bootstrap_draws("id", 40, 1)).collect()])
-    assert [draws.mean(), draws.var(), (draws == 0).mean()] == pytest.approx([1, 1, 0.368], abs=0.02)
+    draws = np.array(spark.range(5000).select(bootstrap_draws("id", 40, 1)).collect())[:, 0]
+    moments = [draws.mean(), draws.var(), (draws == 0).mean()]
+    assert moments == pytest.approx([1, 1, 0.368], abs=0.02)
     assert abs(np.corrcoef(draws.T) - np.eye(40)).max() < 0.06
 
 
@@ -112,7 +115,9 @@ def test_shared_passes_and_many_blocks_change_nothing(examples, monkeypatch, lea
 
 
 def test_adaboost_stops_at_a_perfect_or_a_useless_tree(spark):
-    df = spark.range(40).selectExpr("id", "id % 4 AS x", "int(id % 4 > 1) AS easy", "id DIV 20 AS coin")
+    df = spark.range(40).selectExpr(
+        "id", "id % 4 AS x", "int(id % 4 > 1) AS easy", "id DIV 20 AS coin"
+    )
     perfect = AdaBoost(["x"], "easy").fit(df)
     assert len(perfect.members) == 1
     assert perfect.transform(df).where("predicted_label != easy").isEmpty()
@@ -131,7 +136,8 @@ def test_cells_are_bounded_and_binned_as_scoring_bins_them(spark):
     df = spark.range(100_000).selectExpr("exp(randn(1) * 4) AS wide", "int(id % 50 = 0) AS rare")
     grid = FeatureGrid.fit(df, df.columns)
     cells = rows_of(grid.cells(df).count())
-    bins, sizes = np.unique(to_bins(grid.edges, df.toPandas().to_numpy()), axis=0, return_counts=True)
+    binned = to_bins(grid.edges, df.toPandas().to_numpy())
+    bins, sizes = np.unique(binned, axis=0, return_counts=True)
     assert cells == [(*cell, size) for cell, size in zip(bins, sizes)]
     assert len(cells) == 2 * BINS and sizes.max() < 1.3 * 100_000 / BINS
 
@@ -154,7 +160,8 @@ def test_the_out_of_bag_report_describes_the_saved_forest(spark, small_dir, tmp_
     report = read_csv_folder(tmp_path / "accuracy.csv").iloc[0]
     assert (report.accuracy, report.error) == pytest.approx((accuracy, 1 - accuracy))
     (forest,) = load_model(spark, str(tmp_path / "forest.model")).stages
-    used = read_table(spark, small_dir, "game_profiles").dropna(subset=[*PROFILE_FEATURES, "is_aaa"])
+    profiles = read_table(spark, small_dir, "game_profiles")
+    used = profiles.dropna(subset=[*PROFILE_FEATURES, "is_aaa"])
     assert rows_of(forest.out_of_bag(used).select(result.columns)) == rows_of(result)
 
 

@@ -64,7 +64,8 @@ def test_the_first_matching_tier_wins(spark):
 @pytest.mark.parametrize("as_expression", [False, True])
 def test_finite_removes_nan_and_infinities(spark, as_expression):
     value = F.col("x") if as_expression else "x"
-    assert evaluate(spark, "double", [NAN, INF, -INF, -1e308], finite(value)) == [None] * 3 + [-1e308]
+    cleaned = evaluate(spark, "double", [NAN, INF, -INF, -1e308], finite(value))
+    assert cleaned == [None, None, None, -1e308]
 
 
 @pytest.mark.parametrize(

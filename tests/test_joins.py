@@ -13,7 +13,8 @@ NO_AUTOMATIC_HELP = {
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_both_strategies_equal_a_plain_join(spark, how, max_broadcast_bytes):
-    rows = table(spark, [(1, "copy")] * 50 + [(None, "a"), (2, "b"), (9, "c")] * 4, "k int, v string")
+    values = [(1, "copy")] * 50 + [(None, "a"), (2, "b"), (9, "c")] * 4
+    rows = table(spark, values, "k int, v string")
     lookup = table(spark, [(1, 10), (2, 20), (3, 30), (None, 0)], "k bigint, w int")
     plain = rows.join(lookup.toDF("j", "w"), F.col("k").eqNullSafe(F.col("j")), how).drop("j")
     joined = join_lookup(rows, lookup, ["k"], how, max_broadcast_bytes)
@@ -22,7 +23,7 @@ def test_both_strategies_equal_a_plain_join(spark, how, max_broadcast_bytes):
 
 
 def test_copies_of_one_row_are_spread_over_the_tasks(spark):
-    rows = spark.range(30_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
+    rows = spark.range(30_000).selectExpr("if(id % 2 = 0, 0, id) AS k")
     lookup = spark.range(30_000).selectExpr("id AS k", "-id AS w")
     with settings_changed(spark, NO_AUTOMATIC_HELP):
         joined = join_lookup(rows, lookup, ["k"], max_broadcast_bytes=1000)

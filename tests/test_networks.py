@@ -79,7 +79,8 @@ def test_the_history_ends_after_eleven_epochs_without_gain(spark, small_dir, tmp
         *rows_of(networks.training_history(spark, small_dir, str(tmp_path)))
     )
     gains = "".join(
-        "+" if score >= max(scores[:n], default=0) + 0.0001 else "-" for n, score in enumerate(scores)
+        "+" if score >= max(scores[:n], default=0) + 0.0001 else "-"
+        for n, score in enumerate(scores)
     )
     assert epochs == tuple(range(1, len(epochs) + 1))
     assert gains.index("-" * 11) == len(gains) - 11

@@ -49,6 +49,7 @@ def test_separate_commands_hand_data_over_through_files(command, tiny_dir, tmp_p
 
 
 def test_an_unusable_input_ends_the_command_with_a_message(command, capsys, tmp_path):
+    absent = [tmp_path / "a.csv", tmp_path / "b.parquet"]
     with pytest.raises(SystemExit) as stop:
-        command("ensemble-study", "--input", tmp_path / "a.csv", tmp_path / "b", "--output", tmp_path)
+        command("ensemble-study", "--input", *absent, "--output", tmp_path)
     assert stop.value.code == 1 and "no usable input" in capsys.readouterr().err

@@ -32,7 +32,7 @@ def test_classes_share_the_test_rows_by_largest_remainder(spark, labels):
     split = splits.split_stratified(df, "id", "label")
     assert held_out(split) == held_out_keys(dict(enumerate(labels)))
     counted = split.groupBy("label", "split").count()
-    assert rows_of(splits.stratified_sizes(df, "label")) == rows_of(counted)
+    assert rows_of(splits.stratified_sizes(df, "id", "label")) == rows_of(counted)
 
 
 def test_many_classes_with_one_huge_class_split_the_same_way(spark):
@@ -42,6 +42,8 @@ def test_many_classes_with_one_huge_class_split_the_same_way(spark):
     assert split.columns == ["id", "label", "split"]
     assert split.count() == 5000
     assert held_out(split) == held_out_keys(dict(df.collect()))
+    counted = split.groupBy("label", "split").count()
+    assert rows_of(splits.stratified_sizes(df, "id", "label")) == rows_of(counted)
 
 
 @pytest.mark.parametrize("rows", [3, 378])

@@ -4,6 +4,7 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,7 +40,7 @@ def run_with_a_stop_and_a_crash(spark, query, arrivals, output_dir, monkeypatch)
     query(spark, arrivals.data_dir, output_dir)
     arrivals.deliver(3)
     with monkeypatch.context() as patch:
-        for sink, method in [(UpsertTable, "upsert"), (InsertOnceTable, "append")]:
+        for sink, method in [(UpsertTable, "upsert"), (InsertOnceTable, "insert")]:
             patch.setattr(sink, method, _then_crash(getattr(sink, method)))
         with pytest.raises(StreamingQueryException, match="crash"):
             query(spark, arrivals.data_dir, output_dir)
@@ -89,7 +90,18 @@ def test_changes_that_cannot_be_applied_are_quarantined_once(spark, awkward_dir,
     listings.stream_catalogue_upsert(spark, awkward_dir, str(tmp_path))
     feed = spark.read.parquet(f"{awkward_dir}/giveaway_feed.parquet")
     expected = feed.where("serial_no IS NULL OR changed_at IS NULL").distinct()
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine.parquet"))) == rows_of(expected)
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine.parquet"))
+    assert rows_of(quarantine.drop("version")) == rows_of(expected)
+
+
+def test_a_half_written_batch_is_invisible_until_it_comes_again(spark, tmp_path):
+    stored = InsertOnceTable(spark, str(tmp_path), spark.range(0).schema, "id")
+    stored.insert(stored.unseen(spark.range(3), 0), 0)
+    (tmp_path / "version=1").mkdir()
+    pq.write_table(pa.table({"id": [3]}), tmp_path / "version=1" / "part-0.parquet")
+    assert stored.read().count() == 3
+    stored.insert(stored.unseen(spark.range(2, 5), 1), 1)
+    assert rows_of(stored.read()) == rows_of(spark.range(5))
 
 
 def test_snapshots_keep_what_a_late_change_must_beat(spark, tmp_path):
@@ -101,5 +113,5 @@ def test_snapshots_keep_what_a_late_change_must_beat(spark, tmp_path):
     batches = [rows((1, 5, "a"), (1, 9, "b")), rows((3, 1, "c")), rows((1, 7, "late"), (3, 1, "d"))]
     for batch_no in (0, 1, 1, 2):
         stored.upsert(batches[batch_no], batch_no)
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["0", "2"]
+    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"version=0", "version=2"}
     assert rows_of(stored.read()) == [(1, 9, "b"), (2, None, "seed"), (3, 1, "d")]

@@ -66,7 +66,8 @@ def test_tree_study(spark, small_dir, tmp_path, written):
     metrics = by_first_column(trees.tree_study(spark, small_dir, str(tmp_path)))
     durations, budgets = written("regression_predictions"), written("classification_predictions")
     r2, area = metrics["regression"].r2, metrics["classification"].roc_auc
-    assert r2 >= 0.5 and r2 == pytest.approx(r_squared(durations.duration_days, durations.prediction))
+    assert r2 >= 0.5
+    assert r2 == pytest.approx(r_squared(durations.duration_days, durations.prediction))
     assert area >= 0.7 and area == pytest.approx(pairwise_auc(budgets.is_aaa, budgets.probability))
     points = written("roc_points").sort_values("point_no")
     nearest = points.threshold[np.hypot(points.fpr, 1 - points.tpr).idxmin()]
@@ -82,7 +83,8 @@ def test_ensemble_study(spark, small_dir, tmp_path, written):
     for name, prefix in ensembles.ENSEMBLE_PREFIXES.items():
         row, label = metrics[name], predictions.is_popular
         assert row.accuracy == (predictions[f"{prefix}_prediction"] == label).mean()
-        assert row.roc_auc == pytest.approx(pairwise_auc(label, predictions[f"{prefix}_probability"]))
+        area = pairwise_auc(label, predictions[f"{prefix}_probability"])
+        assert row.roc_auc == pytest.approx(area)
         assert row.roc_auc >= 0.75
         assert (row.oob_accuracy is None) == (name != "random_forest")
     forest = metrics["random_forest"]
@@ -98,7 +100,8 @@ def test_neural_study(spark, small_dir, tmp_path, written):
     budgets, durations = (predictions.dropna(subset=name) for name in ("is_aaa", "duration_days"))
     area, r2 = metrics["mlp"].roc_auc, metrics["mlp_regressor"].r2
     assert area >= 0.82 and area == pytest.approx(pairwise_auc(budgets.is_aaa, budgets.probability))
-    assert r2 >= 0.7 and r2 == pytest.approx(r_squared(durations.duration_days, durations.prediction))
+    assert r2 >= 0.7
+    assert r2 == pytest.approx(r_squared(durations.duration_days, durations.prediction))
     assert written("comparison").sort_values("accuracy_rank").accuracy.is_monotonic_decreasing
     (file,) = (tmp_path / "summary.json").glob("part-*")
     summary = json.loads(file.read_text())
