@@ -48,11 +48,12 @@ class FeatureGrid(NamedTuple):
 
     def cells(self, df: DataFrame, *keys: ColumnOrName) -> GroupedData:
         """Group complete rows by the keys and by the bins of their features."""
-        values = {f"_value_{place}": finite(name) for place, name in enumerate(self.features)}
+        # Adding zero turns -0.0, which the bucketizer alone would tell from 0.0, into 0.0.
+        values = {f"_value_{place}": finite(name) + 0 for place, name in enumerate(self.features)}
         bucketizer = Bucketizer(
             inputCols=list(values),
             outputCols=self.bin_columns,
-            splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges],
+            splitsArray=[[-math.inf, *[e + 0.0 for e in edges], math.inf] for edges in self.edges],
         )
         bins = [F.col(name).cast("tinyint").alias(name) for name in self.bin_columns]
         return bucketizer.transform(df.withColumns(values)).groupBy(*cols(keys), *bins)

@@ -73,10 +73,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn fitted values, such as one row per feature or epoch, into a table without a job."""
+    """Turn fitted values, such as one row per feature or epoch, into a table of one partition."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    local = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(local, struct).coalesce(1)
 
 
 def single_value(df: DataFrame, name: str) -> Column:

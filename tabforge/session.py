@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each expression was written takes ten extra calls to the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training runs hundreds of short Python tasks, and each waits about 40 ms on a TCP socket.
     "spark.python.unix.domain.socket.enabled": "true",
 }
