@@ -82,7 +82,7 @@ class _Run:
     best: float = -math.inf
     stalled_for: int = 0
 
-    def judge(self, score: float, tolerance: float) -> bool:
+    def record(self, score: float, tolerance: float) -> bool:
         """Record an epoch's score, and return whether it is the best so far."""
         self.stalled_for = 0 if score >= self.best + tolerance else self.stalled_for + 1
         is_best, self.best = score > self.best, max(score, self.best)
@@ -93,8 +93,8 @@ class _Run:
 class _NetworkLearner(Learner):
     """Training stops when more than ``patience`` epochs running gain less than ``tolerance``.
 
-    With a ``validation`` share, those rows only judge the epochs and the best one is kept. With
-    none, the training loss judges them and the last one is kept; the blocks may then also
+    With a ``validation`` share, those rows only rate the epochs and the best one is kept. With
+    none, the training loss rates them and the last one is kept; the blocks may then also
     run several ``epochs_per_pass`` between averagings, which saves jobs. ``key`` must be unique.
     """
 
@@ -181,11 +181,11 @@ class _NetworkLearner(Learner):
         return _Replica(widths, sample_no, np.stack([parameters, 0 * parameters, 0 * parameters]))
 
     def _advance(self, run: _Run, sums: np.ndarray) -> bool:
-        """Judge the epoch before and adopt the new ones. Returns whether training should go on."""
+        """Rate the epoch before and adopt the new ones. Returns whether training should go on."""
         trained_rows, validated_rows, validation_error = sums[:3].tolist()
         if validated_rows and run.losses:
             run.validation_scores.append(1 - validation_error / validated_rows)
-            if run.judge(run.validation_scores[-1], self.tolerance):
+            if run.record(run.validation_scores[-1], self.tolerance):
                 run.best_parameters = run.replica.state[0]
         if not trained_rows or self._is_over(run):
             return False
@@ -195,7 +195,7 @@ class _NetworkLearner(Learner):
         if validated_rows:
             return True
         for loss in losses:
-            run.judge(-loss, self.tolerance)
+            run.record(-loss, self.tolerance)
         return not self._is_over(run)
 
     def _is_over(self, run: _Run) -> bool:

@@ -110,7 +110,9 @@ class OrderedGroups:
 
     def _dealt(self) -> DataFrame:
         """The rows with one slice per task. Left to hashing, several would land in the same one."""
-        return self.rows if self.is_dealt else self.rows.repartitionById(self.n_slices, SLICE)
+        if self.is_dealt or self.n_slices == 1:
+            return self.rows
+        return self.rows.repartitionById(self.n_slices, SLICE)
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(SLICE, *cols(self.by)).orderBy(POSITION)

@@ -45,12 +45,10 @@ def write_csv(
     infinite values become empty fields.
     """
     if decimals is not None:
-        numbers = {field.name: finite(field.name) for field in df.schema if is_floating(field)}
+        pattern = F.lit(f"{0:.{decimals}f}")
+        numbers = [field.name for field in df.schema if is_floating(field)]
         df = df.withColumns(
-            {
-                name: F.when(number.isNotNull(), F.format_string(f"%.{decimals}f", number))
-                for name, number in numbers.items()
-            }
+            {name: F.call_function("format_number", finite(name), pattern) for name in numbers}
         )
     writer = df.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
     writer.csv(path, mode=mode)

@@ -87,6 +87,12 @@ def read_csv_folder(path: Path) -> pd.DataFrame:
     return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
+def complete_rows(data_dir: str, name: str, key: str, columns: list[str]) -> pd.DataFrame:
+    """A table's rows with a usable value in all the columns, indexed by key, read without Spark."""
+    rows = pd.read_parquet(table_path(data_dir, name)).set_index(key, drop=False).sort_index()
+    return rows.replace([INF, -INF], NAN).dropna(subset=columns)
+
+
 def shuffled(keys: Iterable, seed: object = 42) -> list:
     """Keys in the order that splits and samples use."""
     return sorted(keys, key=lambda key: hashlib.md5(f"{seed}:{key}".encode()).hexdigest())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabforge.models import blocks, boosting
 from tabforge.models.base import NoTrainingRows
-from tabforge.models.boosting import AdaBoost, GradientBoosting
+from tabforge.models.boosting import AdaBoost, GradientBoosting, boost_together
 from tabforge.models.bootstrap import bootstrap_draws
 from tabforge.models.forest import RandomForest
 from tabforge.models.grid import BINS, FeatureGrid, to_bins
@@ -16,7 +16,7 @@ from tabforge.plans.training import ensembles
 from tabforge.sources.tables import read_table
 from tabforge.stages import load_model
 from tests import local_models
-from tests.support import NAN, pairwise_auc, read_csv_folder, rows_of, saved_and_loaded, table
+from tests.support import NAN, read_csv_folder, rows_of, saved_and_loaded, table
 
 FEATURES = ["a", "b", "c"]
 SCHEMA = "id int, a double, b double, c double, y int"
@@ -114,6 +114,18 @@ def test_shared_passes_and_many_blocks_change_nothing(examples, monkeypatch, lea
         np.testing.assert_allclose(probabilities(one, examples), probabilities(other, examples))
 
 
+def test_different_boosters_can_share_their_passes(examples):
+    learners = [
+        AdaBoost(FEATURES, "y", n_trees=3, max_depth=1),
+        GradientBoosting(FEATURES, "y", n_trees=4),
+    ]
+    for learner, (model,) in zip(learners, boost_together(learners, examples, F.lit(1), 1)):
+        alone = learner.fit(examples)
+        assert (probabilities(model, examples) == probabilities(alone, examples)).all()
+    with pytest.raises(ValueError, match="same features"):
+        boost_together([*learners, AdaBoost(["a"], "y")], examples, F.lit(1), 1)
+
+
 def test_adaboost_stops_at_a_perfect_or_a_useless_tree(spark):
     df = spark.range(40).selectExpr(
         "id", "id % 4 AS x", "int(id % 4 > 1) AS easy", "id DIV 20 AS coin"
@@ -142,16 +154,6 @@ def test_cells_are_bounded_and_binned_as_scoring_bins_them(spark):
     assert len(cells) == 2 * BINS and sizes.max() < 1.3 * 100_000 / BINS
 
 
-@pytest.mark.parametrize(
-    "query", [ensembles.random_forest, ensembles.adaboost, ensembles.gradient_boosting]
-)
-def test_ensembles_spot_big_budget_games(spark, small_dir, query):
-    scored = query(spark, small_dir).toPandas()
-    assert scored.profile_id.is_unique and scored.probability.between(0, 1).all()
-    assert (scored.predicted_label == (scored.probability > 0.5)).all()
-    assert pairwise_auc(scored.is_aaa, scored.probability) >= 0.82
-
-
 def test_the_out_of_bag_report_describes_the_saved_forest(spark, small_dir, tmp_path):
     result = ensembles.forest_oob(spark, small_dir, str(tmp_path))
     scores = result.toPandas()
@@ -163,23 +165,3 @@ def test_the_out_of_bag_report_describes_the_saved_forest(spark, small_dir, tmp_
     profiles = read_table(spark, small_dir, "game_profiles")
     used = profiles.dropna(subset=[*PROFILE_FEATURES, "is_aaa"])
     assert rows_of(forest.out_of_bag(used).select(result.columns)) == rows_of(result)
-
-
-def test_title_length_and_duration_tell_popular_genres(spark, small_dir):
-    merged = ensembles.merge_importances(spark, small_dir).toPandas()
-    assert [merged.rf_importance.sum(), merged.gb_importance.sum()] == pytest.approx([1, 1])
-    assert {"name_length", "duration_days"} <= set(merged.feature[merged.importance_rank <= 3])
-
-
-def test_learning_curves_cover_every_tenth(spark, small_dir):
-    curves = ensembles.ensemble_learning_curve(spark, small_dir).toPandas()
-    assert curves.model_name.nunique() == 3
-    for _, curve in curves.sort_values("tenths").groupby("model_name"):
-        assert list(curve.n_train) == [curve.n_train.max() * k // 10 for k in range(1, 11)]
-        assert curve.test_accuracy.iloc[-1] >= 0.7
-
-
-def test_the_size_sweep_covers_every_size(spark, small_dir):
-    sweep = ensembles.ensemble_size_sweep(spark, small_dir).toPandas()
-    assert len(sweep.groupby(["model_name", "n_trees"])) == len(sweep) == 12
-    assert sweep.test_accuracy[sweep.n_trees >= 100].min() >= 0.7

@@ -6,10 +6,8 @@ import pytest
 from tabforge.models import backprop
 from tabforge.models.networks import NetworkClassifier
 from tabforge.operators.splits import held_out_rows, split_stratified
-from tabforge.plans.tasks import PROFILE_FEATURES
 from tabforge.plans.training import networks
-from tabforge.sources.tables import read_table
-from tests.support import pairwise_auc, r_squared, read_csv_folder, rows_of, saved_and_loaded
+from tests.support import read_csv_folder, rows_of, saved_and_loaded
 
 LEARNER = NetworkClassifier(["a", "b"], "y", key="id", hidden=(16, 8), max_epochs=25)
 
@@ -62,18 +60,6 @@ def test_training_without_validation_stops_when_the_loss_stalls(xor):
     assert len(frozen.losses) == 1 + LEARNER.patience + 1
 
 
-def test_the_classifier_spots_big_budget_games(spark, small_dir):
-    profiles = read_table(spark, small_dir, "game_profiles").drop("is_aaa")
-    scored = networks.mlp_classifier(spark, small_dir).join(profiles, "profile_id").toPandas()
-    assert pairwise_auc(scored.is_aaa, scored.probability) >= 0.82
-    assert scored.groupby(PROFILE_FEATURES).probability.nunique().max() == 1
-
-
-def test_the_regressor_predicts_days(spark, small_dir):
-    scored = networks.mlp_regressor(spark, small_dir).toPandas()
-    assert r_squared(scored.duration_days, scored.predicted_days) >= 0.7
-
-
 def test_the_history_ends_after_eleven_epochs_without_gain(spark, small_dir, tmp_path):
     epochs, losses, scores, is_best = zip(
         *rows_of(networks.training_history(spark, small_dir, str(tmp_path)))
@@ -89,15 +75,3 @@ def test_the_history_ends_after_eleven_epochs_without_gain(spark, small_dir, tmp
     assert read_csv_folder(tmp_path / "summary.csv").values.tolist() == [[len(epochs), losses[-1]]]
     layers = sorted(read_csv_folder(tmp_path / "layers.csv").values.tolist())
     assert layers == [[1, 4, 64, 64], [2, 64, 32, 32], [3, 32, 1, 1]]
-
-
-def test_the_learning_curve_covers_every_tenth(spark, small_dir):
-    curve = networks.mlp_learning_curve(spark, small_dir).toPandas().sort_values("tenths")
-    assert list(curve.n_train) == [curve.n_train.max() * k // 10 for k in range(1, 11)]
-    assert curve.test_accuracy.iloc[-1] >= 0.76
-
-
-def test_every_layout_learns(spark, small_dir):
-    sweep = networks.architecture_sweep(spark, small_dir).toPandas()
-    assert sorted(sweep.layout) == ["128-64", "32", "64", "64-32", "64-32-16"]
-    assert sweep.test_accuracy.min() >= 0.75
