@@ -9,8 +9,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording where each expression was written takes ten extra calls to the JVM apiece.
+    # Jobs here run many small queries, so fixed costs per expression, plan and class add up.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Training runs hundreds of short Python tasks, and each waits about 40 ms on a TCP socket.
     "spark.python.unix.domain.socket.enabled": "true",
 }
