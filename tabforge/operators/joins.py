@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabforge.functions.columns import all_of, col, cols
-from tabforge.runtime import checkpoint
+from tabforge.operators.skew import frequent_keys
+from tabforge.runtime import checkpoint, small_table
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 24
 FIELD_BYTES = 8
 # Frequent keys are cut into pieces this much smaller than a task, so that they hash evenly.
-PIECES_PER_PARTITION = 8
+PIECES_PER_TASK = 8
 
 
 def join_lookup(
@@ -84,7 +85,8 @@ def _salted_join(
     """Split each frequent key's rows several ways, and repeat its lookup row for each of them."""
     row_key = F.xxhash64(*cols(keys))
     lookup_key = F.xxhash64(*[col(keys[name]).cast(rows.schema[name].dataType) for name in keys])
-    hot_keys = F.broadcast(_hot_keys(rows, row_key))
+    pieces = frequent_keys(rows, row_key, PIECES_PER_TASK).items()
+    hot_keys = F.broadcast(small_table(rows.sparkSession, pieces, "_key_hash bigint, _ways bigint"))
     ways = F.coalesce("_ways", F.lit(1))
     # Copies of one row must part too, so the salt comes from the row's position. Sorting first
     # fixes the positions, which lets a retried task deal its rows out as the lost one did.
@@ -100,15 +102,3 @@ def _salted_join(
     )
     joined = salted.join(repeated.hint("merge"), _same_key({**keys, "_salt": "_lookup_salt"}), how)
     return joined.drop("_salt", "_lookup_salt")
-
-
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The keys with more rows than one piece should hold, and how many ways to split each.
-
-    By that definition there are fewer of them than pieces, whatever the data.
-    """
-    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = checkpoint(rows.groupBy(key_hash.alias("_key_hash")).count())
-    piece_size = max(counts.agg(F.zeroifnull(F.sum("count"))).first()[0] / pieces, 1)
-    hot = counts.where(F.col("count") > piece_size)
-    return hot.select("_key_hash", F.ceil(F.col("count") / piece_size).alias("_ways"))

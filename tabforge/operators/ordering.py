@@ -1,28 +1,33 @@
-"""Ranks and running totals that never put a whole table or group into one task.
+"""Ranking rows without ever putting a whole table into one task."""
 
-A plain window sends each group to a single task. Here the rows are range-partitioned into slices
-of about equal size instead, windows run within a slice, and the few values that must cross a
-slice's edge are carried over separately.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import ColumnOrName, all_of, col, cols
+from tabforge.functions.columns import ColumnOrName, cols
 from tabforge.runtime import checkpoint, small_table
 
 SLICE = "_slice"
 POSITION = "_position"
 
 
+def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort into slices of about equal size, adding each row's ``SLICE`` and ``POSITION``.
+
+    Positions rise throughout and are consecutive within a slice. The slices' edges come from a
+    sample, so a checkpoint pins them down.
+    """
+    ordered = df.repartitionByRange(*cols(order)).sortWithinPartitions(*cols(order))
+    places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return checkpoint(ordered.withColumns(places))
+
+
 def with_rank(
     df: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1
 ) -> DataFrame:
     """Number all rows consecutively. ``order`` must tell every two rows apart."""
-    sliced = _slices(df, order)
+    sliced = sorted_slices(df, order)
     sizes = sliced.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect()
     shifts = []
     for slice_no, first_position, size in sorted(sizes):
@@ -43,111 +48,3 @@ def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, name: str) -> Da
 def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the lowest keys, led by their ``row_no``."""
     return top_k(df, [key], n, "row_no").select("row_no", *cols(df.columns))
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Window calculations over ordered groups of any size.
-
-    Start with :meth:`of`, chain the calculations, and finish with :meth:`table`.
-    """
-
-    rows: DataFrame
-    by: Sequence[str]
-    n_slices: int
-    is_dealt: bool = False
-
-    @classmethod
-    def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
-        """Lay out ``df`` by group. ``order`` must tell every two rows of a group apart."""
-        rows = _slices(df, [*by, *order])
-        return cls(rows, by, max(rows.rdd.getNumPartitions(), 1))
-
-    def with_running_totals(self, amounts: Mapping[str, Column]) -> "OrderedGroups":
-        """Add ``<name>_so_far``, the sum up to and including the row, and ``<name>_total``."""
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._carry(
-            per_piece={f"_sum_{name}": F.sum(amount) for name, amount in amounts.items()},
-            across={
-                f"_{part}_{name}": F.sum(f"_sum_{name}").over(window)
-                for name in amounts
-                for part, window in (("earlier", earlier), ("all", _whole(self._across_slices())))
-            },
-        )
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = []
-        for name, amount in amounts.items():
-            running = F.zeroifnull(f"_earlier_{name}") + F.sum(amount).over(so_far)
-            total = F.coalesce(f"_all_{name}", F.sum(amount).over(_whole(self._within_slice())))
-            totals += [running.alias(f"{name}_so_far"), total.alias(f"{name}_total")]
-        return self._adding(carried, totals)
-
-    def with_neighbours(self, names: Sequence[str]) -> "OrderedGroups":
-        """Add ``<name>_previous`` and ``<name>_next``, which are null at the ends of a group."""
-        per_piece, across, neighbours = {}, {}, []
-        for side, shift, facing_row in (("previous", F.lag, F.max_by), ("next", F.lead, F.min_by)):
-            at_edge = shift(POSITION).over(self._within_slice()).isNull()
-            for name in names:
-                output = f"{name}_{side}"
-                per_piece[f"_edge_{output}"] = facing_row(col(name), POSITION)
-                across[f"_{output}"] = shift(col(f"_edge_{output}")).over(self._across_slices())
-                inside = shift(col(name)).over(self._within_slice())
-                outside = col(f"_{output}")
-                neighbours.append(F.when(at_edge, outside).otherwise(inside).alias(output))
-        return self._adding(self._carry(per_piece, across), neighbours)
-
-    def with_local(self, name: str, aggregate: Column) -> "OrderedGroups":
-        """Add an aggregate over just the part of the row's group that lies in its slice."""
-        local = aggregate.over(_whole(self._within_slice()))
-        return self._adding(self._dealt(), [local.alias(name)])
-
-    def table(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.rows.drop(SLICE, POSITION)
-
-    def _adding(self, source: DataFrame, columns: Sequence[Column]) -> "OrderedGroups":
-        return replace(self, rows=source.select(*cols(self.rows.columns), *columns), is_dealt=True)
-
-    def _dealt(self) -> DataFrame:
-        """The rows with one slice per task. Left to hashing, several would land in the same one."""
-        if self.is_dealt or self.n_slices == 1:
-            return self.rows
-        return self.rows.repartitionById(self.n_slices, SLICE)
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(SLICE, *cols(self.by)).orderBy(POSITION)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*cols(self.by)).orderBy(SLICE)
-
-    def _carry(self, per_piece: Mapping[str, Column], across: Mapping[str, Column]) -> DataFrame:
-        """Give each row values from the other pieces of its group; null if there are none.
-
-        A piece is the part of a group in one slice. Only a slice's first and last group can
-        continue elsewhere, so at most two rows per slice are broadcast.
-        """
-        if self.n_slices == 1:
-            return self._dealt().withColumns(dict.fromkeys(across, F.lit(None)))
-        key = {name: f"_piece_key_{place}" for place, name in enumerate([SLICE, *self.by])}
-        pieces = self.rows.groupBy(*cols(key)).agg(
-            *[value.alias(name) for name, value in per_piece.items()]
-        )
-        continued = (
-            pieces.withColumns(dict(across))
-            .withColumn("_pieces", F.count("*").over(_whole(self._across_slices())))
-            .where(F.col("_pieces") > 1)
-            .select(*[col(name).alias(alias) for name, alias in key.items()], *across)
-        )
-        same_piece = all_of(col(name).eqNullSafe(col(alias)) for name, alias in key.items())
-        return self._dealt().join(F.broadcast(continued), same_piece, "left")
-
-
-def _slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort into slices. Their edges come from a sample, so the checkpoint pins them down."""
-    ordered = df.repartitionByRange(*cols(order)).sortWithinPartitions(*cols(order))
-    places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return checkpoint(ordered.withColumns(places))
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import any_of, col, cols, flag, nan_to_null, quoted
 from tabforge.operators.joins import join_lookup
-from tabforge.operators.ordering import OrderedGroups, with_rank
+from tabforge.operators.ordering import with_rank
 from tabforge.operators.relational import filter_equals
+from tabforge.operators.windows import over_ordered_groups
 from tabforge.runtime import checkpoint, small_table
 
 SPLIT = "split"
@@ -228,8 +229,13 @@ def _split_many_classes(
     quotas = with_rank(shares, [F.desc("remainder"), "_stratum"], "claim_no").select(
         "_stratum", (F.col("whole") + flag(F.col("claim_no") <= left_over)).alias("_quota")
     )
-    ordered = OrderedGroups.of(join_lookup(rows, quotas, ["_stratum"]), ["_stratum"], ["_token"])
-    ranked = ordered.with_running_totals({"_rows": F.lit(1)}).table()
+    ranked = over_ordered_groups(
+        join_lookup(rows, quotas, ["_stratum"]),
+        by=["_stratum"],
+        order=["_token"],
+        calculate=lambda groups: groups.with_running_totals({"_rows": F.lit(1)}),
+        sized_like=rows,
+    )
     split = _with_split(ranked, F.col("_rows_so_far") <= F.col("_quota"))
     return split.select(*cols(dict.fromkeys([*df.columns, SPLIT])))
 

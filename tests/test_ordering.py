@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tabforge.operators.ordering import OrderedGroups, top_k, with_rank
+from tabforge.operators import windows
+from tabforge.operators.ordering import top_k, with_rank
+from tabforge.operators.skew import frequent_keys
 from tests.support import rows_of, table
 
 
@@ -17,7 +19,9 @@ def lopsided(spark):
     )
 
 
-def test_sliced_windows_equal_plain_ones(lopsided):
+@pytest.mark.parametrize("min_sliced_rows", [0, 500, 10_000])
+def test_sliced_windows_equal_plain_ones(lopsided, monkeypatch, min_sliced_rows):
+    monkeypatch.setattr(windows, "MIN_SLICED_ROWS", min_sliced_rows)
     window = Window.partitionBy("g").orderBy(F.desc("id"))
     plain = lopsided.select(
         "*",
@@ -26,15 +30,26 @@ def test_sliced_windows_equal_plain_ones(lopsided):
         F.sum("amount").over(window),
         F.sum("amount").over(Window.partitionBy("g")),
     )
-    groups = OrderedGroups.of(lopsided, ["g"], [F.desc("id")])
-    sliced = groups.with_neighbours(["gappy"]).with_running_totals({"amount": F.col("amount")})
-    assert rows_of(sliced.table()) == rows_of(plain)
 
+    def calculate(groups):
+        return groups.with_neighbours(["gappy"]).with_running_totals({"amount": F.col("amount")})
 
-def test_no_task_gets_a_whole_large_group(lopsided):
-    totals = OrderedGroups.of(lopsided, ["g"], ["id"]).with_running_totals({"n": F.lit(1)}).table()
+    found = windows.over_ordered_groups(lopsided, ["g"], [F.desc("id")], calculate)
+    assert rows_of(found) == rows_of(plain)
+
+
+def test_only_keys_beyond_a_piece_are_frequent(lopsided):
+    assert frequent_keys(lopsided, F.expr("coalesce(g, -1)"), pieces_per_task=1) == {50: 5, -1: 2}
+    assert frequent_keys(lopsided.limit(0), F.col("id"), pieces_per_task=1) == {}
+
+
+def test_no_task_gets_a_whole_large_group(spark):
+    rows = spark.range(100_000).selectExpr("if(id % 2 = 0, -1, id % 999) AS g", "id")
+    totals = windows.over_ordered_groups(
+        rows, ["g"], ["id"], lambda groups: groups.with_running_totals({"n": F.lit(1)})
+    )
     loads = totals.groupBy(F.spark_partition_id()).agg(F.count("n_so_far")).collect()
-    assert max(n for _, n in loads) < 2000 / 4
+    assert max(n for _, n in loads) < 100_000 / 8
 
 
 def test_ranks_run_through_all_slices(spark):
