@@ -18,7 +18,9 @@ from tabforge.functions.columns import ColumnOrName, cols, finite
 from tabforge.models.base import NoTrainingRows
 from tabforge.operators.quantiles import quantiles
 
-BINS = 32
+DEFAULT_BINS = 32
+# Tasks hold a bin in one byte.
+MOST_BINS = 255
 PROBES_PER_BIN = 8
 
 
@@ -29,18 +31,28 @@ class FeatureGrid(NamedTuple):
     edges: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str]) -> "FeatureGrid":
+    def fit(
+        cls, df: DataFrame, features: Sequence[str], max_bins: int = DEFAULT_BINS
+    ) -> "FeatureGrid":
         """A bin per value for features with few values, and equally full bins for the others."""
-        probes = BINS * PROBES_PER_BIN
+        if not 2 <= max_bins <= MOST_BINS:
+            raise ValueError(f"max_bins must lie between 2 and {MOST_BINS}")
+        probes = max_bins * PROBES_PER_BIN
         fractions = [probe / probes for probe in range(probes + 1)]
         edges = []
         for values in quantiles(df, features, fractions, tolerance=1 / probes).values():
             if None in values:
                 raise NoTrainingRows()
-            starts = sorted(set(values if len(set(values)) <= BINS else values[:-1:PROBES_PER_BIN]))
+            has_few_values = len(set(values)) <= max_bins
+            starts = sorted(set(values if has_few_values else values[:-1:PROBES_PER_BIN]))
             edges.append(starts[1:] or starts)
         return cls(features, edges)
 
+    @property
+    def n_bins(self) -> int:
+        """The most bins that any feature has."""
+        return 1 + max(map(len, self.edges))
+
     @property
     def bin_columns(self) -> list[str]:
         """The names under which :meth:`cells` groups by each feature's bin."""
@@ -55,7 +67,7 @@ class FeatureGrid(NamedTuple):
             outputCols=self.bin_columns,
             splitsArray=[[-math.inf, *[e + 0.0 for e in edges], math.inf] for edges in self.edges],
         )
-        bins = [F.col(name).cast("tinyint").alias(name) for name in self.bin_columns]
+        bins = [F.col(name).cast("smallint").alias(name) for name in self.bin_columns]
         return bucketizer.transform(df.withColumns(values)).groupBy(*cols(keys), *bins)
 
 

@@ -10,7 +10,7 @@ from tabforge.models.base import NoTrainingRows
 from tabforge.models.boosting import AdaBoost, GradientBoosting, boost_together
 from tabforge.models.bootstrap import bootstrap_draws
 from tabforge.models.forest import RandomForest
-from tabforge.models.grid import BINS, FeatureGrid, to_bins
+from tabforge.models.grid import DEFAULT_BINS, FeatureGrid, to_bins
 from tabforge.plans.tasks import PROFILE_FEATURES
 from tabforge.plans.training import ensembles
 from tabforge.sources.tables import read_table
@@ -144,6 +144,16 @@ def test_incomplete_rows_neither_train_nor_get_a_score(examples):
         AdaBoost(FEATURES, "y").fit(incomplete)
 
 
+@pytest.mark.parametrize(
+    "learner", [RandomForest(["x"], "y", key="id", n_trees=3), AdaBoost(["x"], "y", n_trees=1)]
+)
+def test_more_bins_find_a_finer_threshold(spark, learner):
+    df = spark.range(4000).selectExpr("id", "id % 200 AS x", "int(id % 200 > 152) AS y")
+    for max_bins, is_perfect in [(8, False), (255, True)]:
+        scored = replace(learner, max_bins=max_bins).fit(df).transform(df)
+        assert scored.where("predicted_label != y").isEmpty() == is_perfect
+
+
 def test_cells_are_bounded_and_binned_as_scoring_bins_them(spark):
     df = spark.range(100_000).selectExpr("exp(randn(1) * 4) AS wide", "int(id % 50 = 0) AS rare")
     grid = FeatureGrid.fit(df, df.columns)
@@ -151,7 +161,7 @@ def test_cells_are_bounded_and_binned_as_scoring_bins_them(spark):
     binned = to_bins(grid.edges, df.toPandas().to_numpy())
     bins, sizes = np.unique(binned, axis=0, return_counts=True)
     assert cells == [(*cell, size) for cell, size in zip(bins, sizes)]
-    assert len(cells) == 2 * BINS and sizes.max() < 1.3 * 100_000 / BINS
+    assert len(cells) == 2 * DEFAULT_BINS and sizes.max() < 1.3 * 100_000 / DEFAULT_BINS
 
 
 def test_the_out_of_bag_report_describes_the_saved_forest(spark, small_dir, tmp_path):
