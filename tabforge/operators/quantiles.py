@@ -8,14 +8,15 @@ five. All columns share the passes, and the result does not depend on how rows a
 
 import math
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import finite, stack
+from tabforge.functions.columns import cols, finite, stack
+from tabforge.runtime import small_table
 
 # The first pass has a bin for each whole number up to this size, which covers years.
 WHOLE_NUMBER_REACH = 2500
@@ -36,14 +37,15 @@ def quantiles(
     A positive ``tolerance`` saves passes by accepting a value up to that share of the rows away.
     A column without finite values gives ``None``.
     """
-    bins = _count_bins(df, {name: _whole_number_bin(finite(name)) for name in columns})
-    while True:
-        too_wide = {name: _too_wide(bins[name], fractions, tolerance) for name in columns}
-        bin_numbers = {name: _finer_bin(finite(name), b) for name, b in too_wide.items() if b}
-        if not bin_numbers:
-            return {name: _interpolate(bins[name], fractions) for name in columns}
-        for name, finer in _count_bins(df, bin_numbers).items():
-            bins[name] = sorted([*set(bins[name]).difference(too_wide[name]), *finer])
+    if not columns:
+        return {}
+    bins = _count_bins(_values(df, columns), columns, F.col("whole"))
+    while too_wide := {
+        name: wide for name in columns if (wide := _too_wide(bins[name], fractions, tolerance))
+    }:
+        for name, finer in _count_finer_bins(df, too_wide).items():
+            bins[name] = sorted({*bins[name], *finer}.difference(too_wide[name]))
+    return {name: _interpolate(bins[name], fractions) for name in columns}
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -51,45 +53,44 @@ def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return {name: values[0] for name, values in quantiles(df, columns, [0.5]).items()}
 
 
-def _whole_number_bin(value: Column) -> Column:
+def _whole_number_bin(name: str) -> Column:
     """One bin per whole number near zero, and one for everything beyond on either side."""
-    reach = WHOLE_NUMBER_REACH
-    return F.floor(F.when(value > reach, reach).when(value < -reach, -reach).otherwise(value))
-
-
-def _finer_bin(value: Column, wide: Sequence[_Bin]) -> Column:
-    """Equal-width bins within each of the wide ones; null for values outside them."""
-    steps = max(FINER_BINS_PER_PASS // len(wide), 2)
-    return F.coalesce(
-        *[
-            F.when(
-                value.between(low, high),
-                place * (steps + 1) + F.floor((value - low) / (high - low) * steps),
-            )
-            for place, (low, high, _) in enumerate(wide)
-        ]
-    )
-
-
-def _count_bins(df: DataFrame, bin_numbers: Mapping[str, Column]) -> dict[str, list[_Bin]]:
-    names = list(bin_numbers)
+    reach = F.lit(float(WHOLE_NUMBER_REACH))
+    return F.floor(F.greatest(F.least(name, reach), -reach)).cast("int")
+
+
+def _values(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per finite value of the named columns, with its ``whole``-number bin."""
+    per_column = [{"column_no": F.lit(n), "value": finite(name)} for n, name in enumerate(names)]
+    values = df.select(stack(per_column)).where(F.col("value").isNotNull())
+    return values.withColumn("whole", _whole_number_bin("value"))
+
+
+def _count_bins(values: DataFrame, names: Sequence[str], *bin_key: Column) -> dict[str, list[_Bin]]:
+    """Each column's non-empty bins in ascending order, narrowed to the values that they hold."""
+    grouped = values.groupBy("column_no", *bin_key)
     bins: dict[str, list[_Bin]] = {name: [] for name in names}
-    if not names:
-        return bins
-    values = df.select(
-        stack(
-            {"column_no": F.lit(place), "bin_no": bin_numbers[name], "value": finite(name)}
-            for place, name in enumerate(names)
-        )
-    )
-    counted = (
-        values.where(F.col("bin_no").isNotNull())
-        .groupBy("column_no", "bin_no")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
-    )
-    for place, _, low, high, size in sorted(counted.collect()):
-        bins[names[place]].append(_Bin(low, high, size))
-    return bins
+    for row in grouped.agg(F.min("value"), F.max("value"), F.count("*")).collect():
+        bins[names[row[0]]].append(_Bin(*row[-3:]))
+    return {name: sorted(own) for name, own in bins.items()}
+
+
+def _count_finer_bins(df: DataFrame, too_wide: dict[str, list[_Bin]]) -> dict[str, list[_Bin]]:
+    """Cut the given bins, at most two per column and fraction, into equally wide ones."""
+    names = list(too_wide)
+    ranges = small_table(
+        df.sparkSession,
+        [
+            (column_no, low, high, max(FINER_BINS_PER_PASS // len(wide), 2))
+            for column_no, wide in enumerate(too_wide.values())
+            for low, high, _ in wide
+        ],
+        "column_no int, low double, high double, steps int",
+    ).withColumn("whole", _whole_number_bin("low"))
+    value, low, high, steps = cols(["value", "low", "high", "steps"])
+    nearby = _values(df, names).join(F.broadcast(ranges), ["column_no", "whole"])
+    step = F.floor((value - low) / (high - low) * steps)
+    return _count_bins(nearby.where(value.between(low, high)), names, low, step)
 
 
 def _neighbours(bins: Sequence[_Bin], fractions: Sequence[float]) -> list[tuple[_Bin, _Bin, float]]:
