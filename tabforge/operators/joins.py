@@ -22,20 +22,25 @@ def join_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_broadcast_bytes: int | None = None,
+    salted: bool = True,
 ) -> DataFrame:
     """Join rows to a lookup table with one row per key. Null keys match each other.
 
     The lookup is computed once and measured. A small one is broadcast; a large one is shuffled,
-    with the rows of frequent keys dealt out over several tasks. ``how`` is ``left``, ``inner``,
-    ``left_semi`` or ``left_anti``.
+    with the rows of frequent keys dealt out over several tasks. Finding those keys costs a pass
+    over the rows; without ``salted``, Spark's adaptive skew join splits them instead. ``how`` is
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
+    limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
     keys = {name: f"_lookup_key_{place}" for place, name in enumerate(on)}
     lookup = checkpoint(lookup.withColumnsRenamed(keys))
-    if _size_in_bytes(lookup) <= max_broadcast_bytes:
+    if _size_in_bytes(lookup) <= limit:
         joined = rows.join(F.broadcast(lookup), _same_key(keys), how)
-    else:
+    elif salted:
         joined = _salted_join(rows, lookup, keys, how)
+    else:
+        joined = rows.join(lookup.hint("merge"), _same_key(keys), how)
     return joined.drop(*keys.values())
 
 

@@ -9,8 +9,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -57,12 +58,36 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once as Parquet, for later passes that each read a few of its columns."""
-    path = fresh_folder(df.sparkSession, "table")
+    """Compute ``df`` once as Parquet that stays, for a result that its caller reads later."""
+    return _written(df, fresh_folder(df.sparkSession, "result"))
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``df`` as Parquet in a new folder for the length of a ``with`` block.
+
+    Whatever outlives the block must have been computed or written inside it.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "table")
+    try:
+        yield _written(df, path)
+    finally:
+        file_system, own_folder = hadoop_path(spark, path)
+        file_system.delete(own_folder, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The file system through which Spark reaches a path, and the path as that system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a scan with fewer partitions than cores out to all of them, ahead of costly row work.
 

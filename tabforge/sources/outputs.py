@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from tabforge.runtime import concurrently, fresh_folder, small_table
+from tabforge.runtime import concurrently, fresh_folder, hadoop_path, small_table
 from tabforge.sources.csv import write_csv
 from tabforge.stages import save_model
 
@@ -65,8 +65,8 @@ class JobOutput:
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders matching a path or glob that Spark has finished writing."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    file_system, markers = hadoop_path(spark, f"{pattern}/_SUCCESS")
+    found = file_system.globStatus(markers)
     return [status.getPath().getParent().getName() for status in found or []]
 
 
