@@ -85,7 +85,7 @@ def run_epoch(
 
     The rows of ``state`` are the parameters and Adam's two moments; epochs count from 0.
     """
-    parameters, mean, square = state
+    parameters = state[0]
     gradient = np.empty_like(parameters)
     layers, slopes = layers_of(parameters, widths), layers_of(gradient, widths)
     starts = range(0, len(x), how.batch_size)
@@ -94,10 +94,16 @@ def run_epoch(
         batch = slice(start, start + how.batch_size)
         loss += backward(layers, slopes, x[batch], y[batch], how)
         gradient /= len(y[batch])
-        mean += (1 - BETA_1) * (gradient - mean)
-        square += (1 - BETA_2) * (gradient * gradient - square)
-        rate = how.step_size * math.sqrt(1 - BETA_2**step) / (1 - BETA_1**step)
-        parameters -= rate * mean / (np.sqrt(square) + EPSILON)
-        if step % STEPS_PER_FLUSH == 0:
-            state[np.abs(state) < NEGLIGIBLE] = 0
+        adam_step(state, gradient, step, how.step_size)
     return loss
+
+
+def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, step_size: float) -> None:
+    """Update the parameters and both moments, the rows of ``state``. Steps count from 1."""
+    parameters, mean, square = state
+    mean += (1 - BETA_1) * (gradient - mean)
+    square += (1 - BETA_2) * (gradient * gradient - square)
+    rate = step_size * math.sqrt(1 - BETA_2**step) / (1 - BETA_1**step)
+    parameters -= rate * mean / (np.sqrt(square) + EPSILON)
+    if step % STEPS_PER_FLUSH == 0:
+        state[np.abs(state) < NEGLIGIBLE] = 0
