@@ -4,6 +4,9 @@ Words and word pairs are hashed into buckets. One pass counts the buckets in the
 in its trusted part, which gives two multinomials (Xie et al. 2023). A document's score is the log
 ratio of its likelihoods under the two, divided by its number of n-grams. All of it runs as
 built-in Spark expressions, and only the bucket counts are shuffled.
+
+Hashing is the dearest step inside Spark's array functions, so each word is hashed once, to 64
+bits. Pairs and windows combine shifted copies of those bits.
 """
 
 from collections.abc import Sequence
@@ -13,13 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
-from tabforge.llm.documents import WORD, bind, with_fields, words
+from tabforge.llm.documents import WORD, bind, computed_once, with_fields, words
 from tabforge.stages import PortableStage, Stage
 
 SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
+# A word's hash is read as three independent fields of this width.
+MAX_BUCKET_BITS = 21
 # Log ratios are whole numbers of these steps per nat, so their sums are exact in any order.
 STEPS_PER_NAT = 10_000
 
@@ -47,9 +52,9 @@ class QualityRulesModel(PortableStage):
     def keeps(self) -> Column:
         """The value of ``kept`` alone, as a filter."""
         return bind(
-            words("text"),
-            lambda found: ~_fails_base(F.size(found), _repeat_words(found))
-            & (self._score(found) >= self.min_score),
+            _hashes(words("text")),
+            lambda hashes: (self._score(hashes) >= self.min_score)
+            & ~_fails_base(F.size(hashes), _repeat_words(hashes)),
         )
 
     def _transform(self, docs: DataFrame) -> DataFrame:
@@ -57,16 +62,16 @@ class QualityRulesModel(PortableStage):
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         dup_lines = bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
-        def measures(found: Column) -> Column:
+        def measures(found: Column, hashes: Column) -> Column:
             counts = {
                 "n_words": F.size(found),
                 "word_chars": F.length(F.array_join(found, "")),
                 "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
                 "n_dup_lines": dup_lines,
-                "n_repeat_words": _repeat_words(found),
+                "n_repeat_words": _repeat_words(hashes),
             }
             longs = [count.cast("bigint").alias(name) for name, count in counts.items()]
-            return F.struct(*longs, self._score(found).alias("log_ratio"))
+            return F.struct(*longs, self._score(hashes).alias("log_ratio"))
 
         def with_verdict(measured: Column) -> Column:
             failed = _fails_base(measured["n_words"], measured["n_repeat_words"])
@@ -77,17 +82,21 @@ class QualityRulesModel(PortableStage):
                 .withField("log_ratio", measured["log_ratio"])
             )
 
-        return with_fields(docs, bind(bind(words("text"), measures), with_verdict))
+        measured = bind(
+            words("text"), lambda found: bind(_hashes(found), lambda h: measures(found, h))
+        )
+        return with_fields(docs, bind(measured, with_verdict))
 
-    def _score(self, found: Column) -> Column:
+    def _score(self, hashes: Column) -> Column:
         # Spark folds this into one array constant; a literal per bucket would swamp the planner.
-        ratios = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<int>")
-        total = F.aggregate(
-            _buckets(found, len(self.log_ratios)),
-            F.lit(0).cast("bigint"),
-            lambda so_far, bucket: so_far + ratios[bucket],
-        )
-        return total / (2.0 * STEPS_PER_NAT * F.greatest(F.size(found), F.lit(1)))
+        ratios = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<bigint>")
+
+        def both_ratios(word: Column, previous: Column) -> Column:
+            single, pair = _buckets(word, previous, len(self.log_ratios))
+            return ratios[single] + ratios[pair]
+
+        total = _total(F.zip_with(hashes, _previous(hashes), both_ratios))
+        return total / (2.0 * STEPS_PER_NAT * F.greatest(F.size(hashes), F.lit(1)))
 
 
 @dataclass(eq=False)
@@ -97,19 +106,27 @@ class QualityRules(Stage):
     A bucket's ratio compares its trusted count with the count that the whole corpus predicts for
     a part of that size. ``prior`` is added to both, so that rare buckets say little. Typical
     trusted text scores about zero, and the default ``min_score`` drops text whose n-grams are on
-    average a seventh less likely there than in the corpus. A null mark means untrusted.
-    Without trusted words, as in an empty table, all scores are zero and the base rules decide.
+    average a seventh less likely there than in the corpus. A null mark means untrusted. Without
+    trusted words, as in an empty table, all scores are zero and the base rules decide.
     """
 
     trusted: str = "trusted"
-    buckets: int = 2**16
+    bucket_bits: int = 16
     prior: float = 5.0
     min_score: float = -0.15
 
     def _fit(self, docs: DataFrame) -> QualityRulesModel:
-        ngrams = bind(words("text"), lambda found: _buckets(found, self.buckets))
+        if not 0 < self.bucket_bits <= MAX_BUCKET_BITS:
+            raise ValueError(f"bucket_bits must be between 1 and {MAX_BUCKET_BITS}")
+        n_buckets = 2**self.bucket_bits
+        hashed = docs.select(
+            col(self.trusted).alias("trusted"), computed_once(_hashes(words("text"))).alias("word")
+        )
+        neighbours = F.arrays_zip("word", _previous(F.col("word")).alias("previous"))
+        buckets = F.array(*_buckets(F.col("word"), F.col("previous"), n_buckets))
         counts = (
-            docs.select(col(self.trusted).alias("trusted"), F.explode(ngrams).alias("bucket"))
+            hashed.select("trusted", F.inline(neighbours))
+            .select("trusted", F.explode(buckets).alias("bucket"))
             .groupBy("bucket")
             .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
         )
@@ -117,19 +134,29 @@ class QualityRules(Stage):
         share = F.sum("target").over(all_buckets) / F.sum("raw").over(all_buckets)
         ratio = (F.col("target") + self.prior) / (F.col("raw") * share + self.prior)
         steps = dict(counts.select("bucket", F.round(F.log(ratio) * STEPS_PER_NAT)).collect())
-        log_ratios = [int(steps.get(bucket, 0)) for bucket in range(self.buckets)]
+        log_ratios = [int(steps.get(bucket, 0)) for bucket in range(n_buckets)]
         return QualityRulesModel(log_ratios, self.min_score)
 
 
-def _buckets(found: Column, n_buckets: int) -> Column:
-    """Two buckets for each word: its own, and that of the pair that it ends."""
+def _hashes(found: Column) -> Column:
+    return F.transform(found, lambda word: F.xxhash64(word))
+
+
+def _previous(hashes: Column) -> Column:
+    """The hash before each; zero before the first."""
+    return F.slice(F.concat(F.array(F.lit(0).cast("bigint")), hashes), 1, F.size(hashes))
 
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.hash(F.lit(len(parts)), *parts), F.lit(n_buckets))
 
-    singles = F.transform(found, lambda word: bucket(word))
-    pairs = F.transform(found, lambda word, place: bucket(F.get(found, place - 1), word))
-    return F.concat(singles, pairs)
+def _buckets(word: Column, previous: Column, n_buckets: int) -> tuple[Column, Column]:
+    """The bucket of a word, and that of the pair which it ends."""
+    pair = F.shiftright(word, MAX_BUCKET_BITS).bitwiseXOR(
+        F.shiftright(previous, 2 * MAX_BUCKET_BITS)
+    )
+    return word.bitwiseAND(n_buckets - 1), pair.bitwiseAND(n_buckets - 1)
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
 
 def _fails_base(n_words: Column, n_repeat_words: Column) -> Column:
@@ -137,35 +164,43 @@ def _fails_base(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | too_repetitive
 
 
-def _repeat_words(found: Column) -> Column:
-    """Count the words in repeated windows. Texts whose windows all hash apart skip the sort."""
+def _window_hashes(hashes: Column, width: int) -> Column:
+    """A hash for every ``width`` consecutive words, in steps that double the width or add one."""
 
-    def each_window(describe) -> Column:
-        n_windows = F.greatest(F.size(found) - (REPEAT_WINDOW - 1), F.lit(0))
-        return F.transform(
-            F.array_repeat(F.lit(0), n_windows),
-            lambda _, start: describe(start, [found[start + i] for i in range(REPEAT_WINDOW)]),
+    def joined(left: Column, left_width: int, right: Column) -> Column:
+        count = F.greatest(F.size(hashes) - width + 1, F.lit(0))
+        return F.zip_with(
+            F.slice(left, 1, count),
+            F.slice(right, left_width + 1, count),
+            lambda first, second: F.shiftleft(first, width - left_width).bitwiseXOR(second),
         )
 
+    if width == 1:
+        return hashes
+    if width % 2:
+        return joined(_window_hashes(hashes, width - 1), width - 1, hashes)
+    return bind(_window_hashes(hashes, width // 2), lambda half: joined(half, width // 2, half))
+
+
+def _repeat_words(hashes: Column) -> Column:
+    """Count the words in repeated windows. Texts whose windows all differ skip the sort."""
+
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
             before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (window["words"] == before["words"]) | (window["words"] == after["words"])
+            return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        new_words = F.transform(
-            starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
-        )
-        return F.aggregate(new_words, F.lit(0).cast("bigint"), lambda total, n: total + n)
+        def new_words(start: Column, place: Column) -> Column:
+            return F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
 
-    hashes = each_window(lambda _, window: F.xxhash64(*window))
-    windows = each_window(
-        lambda start, window: F.struct(
-            F.concat_ws(" ", *window).alias("words"), start.alias("start")
-        )
-    )
-    all_differ = bind(hashes, lambda seen: F.size(F.array_distinct(seen)) == F.size(seen))
-    count = bind(bind(F.sort_array(windows), repeated_starts), covered)
-    return F.when(all_differ, 0).otherwise(count)
+        return _total(F.transform(starts, new_words))
+
+    def count(windows: Column) -> Column:
+        placed = F.transform(windows, lambda h, at: F.struct(h.alias("hash"), at.alias("start")))
+        in_repeats = bind(bind(F.sort_array(placed), repeated_starts), covered)
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(in_repeats)
+
+    return bind(_window_hashes(hashes, REPEAT_WINDOW), count)
