@@ -44,7 +44,7 @@ class Tile:
     @classmethod
     def of(cls, members: pa.StructArray, axes: np.ndarray) -> "Tile":
         """Unpack structs of ``node, copies, vector``."""
-        nodes, copies, vectors = members.flatten()
+        nodes, copies, vectors = map(members.field, ("node", "copies", "vector"))
         vectors = _matrix(vectors)
         rotated = _rotated(vectors, axes)
         rest = np.sqrt(np.cumsum(np.pad(rotated, ((0, 0), (0, 1)))[:, ::-1] ** 2, axis=1))[:, ::-1]
