@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from tabforge.functions.columns import all_of, col, cols
 from tabforge.operators.skew import frequent_keys
@@ -15,6 +17,33 @@ ROW_OVERHEAD_BYTES = 24
 FIELD_BYTES = 8
 # Frequent keys are cut into pieces this much smaller than a task, so that they hash evenly.
 PIECES_PER_TASK = 8
+# A stored table is read by all cores if each gets the first of these sizes, and beyond that in
+# parts of at least the second.
+MIN_TASK_BYTES, FULL_TASK_BYTES = 2**18, 2**23
+
+
+class Measured(NamedTuple):
+    """A checkpointed table and its size in memory."""
+
+    rows: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Measured":
+        """Compute and measure a table in one pass. Nearly empty partitions are read together."""
+        observation = Observation()
+        sizes = (_bytes(col(field.name), field.dataType) for field in df.schema)
+        total = F.sum(sum(sizes, F.lit(ROW_OVERHEAD_BYTES))).alias("n_bytes")
+        stored = checkpoint(df.observe(observation, total))
+        n_bytes = observation.get.get("n_bytes") or 0
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, n_bytes // MIN_TASK_BYTES), math.ceil(n_bytes / FULL_TASK_BYTES), 1)
+        return cls(stored.coalesce(tasks), n_bytes)
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows for a join: broadcast if small, else merged, where Spark splits skewed keys."""
+        return self.rows.hint("broadcast" if self.n_bytes <= MAX_BROADCAST_BYTES else "merge")
 
 
 def join_lookup(
@@ -34,8 +63,8 @@ def join_lookup(
     """
     limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
     keys = {name: f"_lookup_key_{place}" for place, name in enumerate(on)}
-    lookup = checkpoint(lookup.withColumnsRenamed(keys))
-    if _size_in_bytes(lookup) <= limit:
+    lookup, n_bytes = Measured.of(lookup.withColumnsRenamed(keys))
+    if n_bytes <= limit:
         joined = rows.join(F.broadcast(lookup), _same_key(keys), how)
     elif salted:
         joined = _salted_join(rows, lookup, keys, how)
@@ -70,14 +99,17 @@ def attach_columns(
     return joined.withColumn("found_in", found_in).drop("_in_left", "_in_right")
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    fixed = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(df.columns)).cast("bigint")
-    variable = [
-        F.zeroifnull(F.octet_length(col(field.name).cast("string")))
-        for field in df.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    return df.agg(F.sum(sum(variable, fixed))).first()[0] or 0
+def _bytes(value: Column, kind: DataType) -> Column:
+    own = F.lit(FIELD_BYTES).cast("bigint")
+    if isinstance(kind, NumericType):
+        return own
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), own)
+    if not isinstance(kind, ArrayType):
+        return own + F.zeroifnull(F.octet_length(value.cast("string")))
+    if isinstance(kind.elementType, NumericType):
+        return own * (1 + F.zeroifnull(F.array_size(value)))
+    return F.coalesce(F.aggregate(value, own, lambda n, v: n + _bytes(v, kind.elementType)), own)
 
 
 def _same_key(keys: Mapping[str, str]) -> Column:
