@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tabforge.llm.arrays import ranges, scramble
 from tabforge.llm.documents import KEY, join_documents, keyed, unpacked, whole_row, words
-from tabforge.runtime import checkpoint, small_table
+from tabforge.operators.joins import Measured
+from tabforge.runtime import small_table
 
 MAX_SOURCES = 100_000
 # NumPy's hypergeometric draws take populations below a billion.
@@ -93,7 +94,7 @@ class SourceMixer:
         """One row for each set of equal rows, with their number and their draws."""
         spark = docs.sparkSession
         sized = keyed(docs, "source", F.size(words("text")).cast("bigint").alias("size"))
-        units = checkpoint(sized.groupBy(*UNIT, "size").agg(F.count("*").alias("copies")))
+        units = Measured.of(sized.groupBy(*UNIT, "size").agg(F.count("*").alias("copies"))).rows
         sources = self._sources(units)
         quotas = np.array([quota for *_, quota, _ in sources], np.int64)
         block_words = max(self.block_words, math.ceil(quotas.sum() / MAX_BLOCKS))

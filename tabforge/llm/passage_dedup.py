@@ -24,7 +24,7 @@ from tabforge.llm.documents import (
     whole_row,
 )
 from tabforge.llm.suffix_array import MATCH_SCHEMA, SUFFIX_SCHEMA, SparseSuffixes
-from tabforge.runtime import checkpoint
+from tabforge.operators.joins import Measured
 
 CUT_TYPE = "text string, spans array<struct<start: bigint, end: bigint>>"
 
@@ -74,13 +74,11 @@ class PassageDedup:
     def _matches(self, docs: DataFrame) -> DataFrame:
         """Sort the suffixes whose head is not unique, and compare neighbours."""
         sparse = SparseSuffixes(self.min_words, self.head_words)
-        heads = checkpoint(
-            keyed(docs, text_function(sparse.heads, "array<bigint>", "text").alias("heads"))
-        )
-        anchors = heads.select(*KEY, F.posexplode("heads").alias("anchor", "head"))
-        shared = checkpoint(anchors.groupBy("head").count().where("count > 1").select("head"))
+        heads = keyed(docs, text_function(sparse.heads, "array<bigint>", "text").alias("heads"))
+        anchors = Measured.of(heads).rows.select(*KEY, F.posexplode("heads").alias("anchor", "head"))
+        shared = Measured.of(anchors.groupBy("head").count().where("count > 1").select("head"))
         wanted = (
-            anchors.join(shared.hint("merge"), "head", "left_semi")
+            anchors.join(shared.join_side, "head", "left_semi")
             .groupBy(*KEY)
             .agg(F.collect_set("anchor").alias("anchors"))
         )
@@ -88,7 +86,7 @@ class PassageDedup:
         suffixes = texts.mapInArrow(sparse.suffixes, SUFFIX_SCHEMA)
         order = ["head", "after", *KEY, "position"]
         ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        return checkpoint(ordered.mapInArrow(sparse.compare, MATCH_SCHEMA))
+        return Measured.of(ordered.mapInArrow(sparse.compare, MATCH_SCHEMA)).rows
 
 
 def _decided(matches: DataFrame) -> DataFrame:
