@@ -6,11 +6,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.operators.joins import join_lookup
-from tabforge.runtime import checkpoint, temporary_table
+from tabforge.operators.joins import Measured, join_lookup
+from tabforge.runtime import temporary_table
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame) -> Measured:
     """``node, root`` for each node that links ``a, b`` connect with a smaller one, the smallest.
 
     Each step hangs every node under its smallest neighbour and moves all edges one level up,
@@ -18,22 +18,23 @@ def component_roots(links: DataFrame) -> DataFrame:
     the neighbours of a node, so a component may be of any size.
     """
     with ExitStack() as tables:
-        edges = _edges(links, F.col("a"), F.col("b"), F.lit(True))
+        edges = _edges(links, F.col("a"), F.col("b"), moved=F.lit(True))
         while True:
             edges = tables.enter_context(temporary_table(edges))
             if edges.where("moved").isEmpty():
-                return checkpoint(edges.select("node", F.col("target").alias("root")))
+                return Measured.of(edges.select("node", F.col("target").alias("root")))
             edges = _moved_up(edges)
 
 
-def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def with_roots(nodes: DataFrame, roots: Measured) -> DataFrame:
     """Add each ``node``'s ``root``, which is itself unless ``roots`` names another."""
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    joined = nodes.join(roots.join_side, "node", "left")
+    return joined.withColumn("root", F.coalesce("root", "node"))
 
 
-def with_component_minimum(nodes: DataFrame, roots: DataFrame, name: str) -> DataFrame:
+def with_component_minimum(nodes: DataFrame, roots: Measured, name: str) -> DataFrame:
     """Replace a column of the nodes by its smallest value within the node's component."""
-    rooted = checkpoint(with_roots(nodes, roots))
+    rooted = Measured.of(with_roots(nodes, roots)).rows
     smallest = rooted.groupBy("root").agg(F.min(name).alias(name))
     return join_lookup(rooted.drop(name), smallest, ["root"]).drop("root")
 
@@ -51,19 +52,20 @@ def local_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _edges(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
-    """Distinct edges that lead from the larger ``node`` to the smaller ``target``."""
+    """Edges that lead from the larger ``node`` to the smaller ``target``."""
     ends = [F.greatest(a, b).alias("node"), F.least(a, b).alias("target")]
-    return rows.where(a != b).groupBy(*ends).agg(F.bool_or(moved).alias("moved"))
+    return rows.where(a != b).select(*ends, moved.alias("moved"))
 
 
 def _moved_up(edges: DataFrame) -> DataFrame:
-    parents = checkpoint(edges.groupBy("node").agg(F.min("target").alias("parent")))
+    parents = Measured.of(edges.groupBy("node").agg(F.min("target").alias("parent"))).join_side
     of_target = parents.select(F.col("node").alias("target"), F.col("parent").alias("above"))
     joined = edges.join(parents, "node").join(of_target, "target", "left")
     to_parent = F.col("target") == F.col("parent")
-    return _edges(
+    raised = _edges(
         joined,
         F.when(to_parent, F.col("node")).otherwise(F.col("parent")),
         F.coalesce("above", "target"),
-        ~to_parent | F.col("above").isNotNull(),
+        moved=~to_parent | F.col("above").isNotNull(),
     )
+    return raised.groupBy("node", "target").agg(F.bool_or("moved").alias("moved"))

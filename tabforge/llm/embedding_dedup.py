@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 from tabforge.llm.components import component_roots, local_roots, with_component_minimum
-from tabforge.operators.joins import join_lookup
+from tabforge.operators.joins import Measured, join_lookup
 from tabforge.operators.windows import over_ordered_groups
-from tabforge.runtime import checkpoint
 
 # Bounds are loosened by this much, so that rounding in the rotation cannot cost a link.
 SLACK = 1e-9
@@ -142,9 +141,8 @@ class EmbeddingDedup:
         nodes = self._distinct(rows)
         axes = principal_axes(nodes)
         compare = TileComparison(axes, self.min_cosine, self.axes_per_step).compare
-        found = checkpoint(
-            self._tile_pairs(nodes, axes).mapInArrow(compare, "a bigint, n bigint, b bigint")
-        )
+        compared = self._tile_pairs(nodes, axes).mapInArrow(compare, "a bigint, n bigint, b bigint")
+        found = Measured.of(compared).rows
         degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
         linked = (
             nodes.join(degrees, "node", "left")
@@ -165,12 +163,12 @@ class EmbeddingDedup:
         """One numbered ``node`` for each usable vector of each label."""
         is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
         is_usable = is_finite & F.exists("vector", lambda value: value != 0)
-        return checkpoint(
+        return Measured.of(
             rows.where(F.col("label").isNotNull() & is_usable)
             .groupBy("label", "vector")
             .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
             .withColumns({"length": F.size("vector"), "node": F.monotonically_increasing_id()})
-        )
+        ).rows
 
     def _tile_pairs(self, nodes: DataFrame, axes: np.ndarray) -> DataFrame:
         """The members of every two tiles of a group that lie near enough along the first axis."""
@@ -190,13 +188,13 @@ class EmbeddingDedup:
             lambda groups: groups.with_running_totals({"rank": F.lit(1)}),
             sized_like=nodes,
         )
-        tiles = checkpoint(
+        tiles = Measured.of(
             ranked.groupBy(*GROUP, F.expr(f"(rank_so_far - 1) div {self.tile_size} AS tile")).agg(
                 F.min("at").alias("low"),
                 F.max("at").alias("high"),
                 F.collect_list(F.struct("node", "copies", "vector")).alias("members"),
             )
-        )
+        ).rows
         # Sweep along the axis: where a tile's reach ends, the last tile begun is its last partner.
         reach = F.col("high") + math.sqrt(2 - 2 * self.min_cosine + SLACK)
         events = tiles.select(*GROUP, "tile", F.posexplode(F.array("low", reach)))

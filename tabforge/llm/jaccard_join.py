@@ -36,8 +36,7 @@ from tabforge.llm.arrays import (
 from tabforge.llm.components import component_roots, with_component_minimum, with_roots
 from tabforge.llm.count_tree import CountTree, Points
 from tabforge.llm.documents import KEY, computed_once, join_documents, keyed, unpacked, whole_row
-from tabforge.operators.joins import join_lookup
-from tabforge.runtime import checkpoint
+from tabforge.operators.joins import Measured, join_lookup
 
 # To show that a text has too many shingles of its own, this many times that share is looked up.
 WITNESS_MARGIN = 1.6
@@ -75,13 +74,13 @@ class JaccardJoin:
         If that document has several rows, the one whose columns sort first as JSON stays.
         """
         is_first = F.col("first") == _place()
-        verdicts = checkpoint(
+        verdicts = Measured.of(
             self._classified(docs)
             .where(F.col("first").isNotNull())
             .groupBy(*KEY)
             .agg(F.max(is_first).alias("is_first"), F.count("*").alias("n_rows"))
             .where("NOT is_first OR n_rows > 1")
-        )
+        ).rows
         rows = keyed(docs, whole_row())
         kept = join_documents(rows, verdicts.select(*KEY), "left_anti").select("row")
         repeated = verdicts.where("is_first").select(*KEY)
@@ -97,8 +96,7 @@ class JaccardJoin:
         second gives each row's ``doc_id`` the ``representative`` that stands for its set there.
         """
         members, sets = self._sets(docs)
-        points = self._points(sets)
-        links = self._links(points, points.withColumn("label", F.col("node")), from_hubs=False)
+        links = self._links(self._points(sets), roots=None, from_hubs=False)
         for end in "ab":
             firsts = sets.select(F.col("node").alias(end), F.col("first").alias(f"first_{end}"))
             links = links.join(firsts, end)
@@ -115,12 +113,10 @@ class JaccardJoin:
         """Each row's key and size, and the ``first`` of its class; null if it cannot have one."""
         members, sets = self._sets(docs)
         points = self._points(sets)
-        to_hubs = self._links(points, points.withColumn("label", F.col("node")), from_hubs=True)
-        roots = component_roots(to_hubs)
-        labelled = with_roots(points, roots).withColumnRenamed("root", "label")
-        further = checkpoint(self._links(points, labelled, from_hubs=False).select("a", "b"))
-        if not further.isEmpty():
-            roots = component_roots(further.union(roots))
+        roots = component_roots(self._links(points, roots=None, from_hubs=True))
+        further = Measured.of(self._links(points, roots, from_hubs=False).select("a", "b"))
+        if further.n_bytes:
+            roots = component_roots(further.rows.union(roots.rows))
         firsts = with_component_minimum(sets.select("node", "set_key", "first"), roots, "first")
         return join_lookup(members, firsts.drop("node"), ["set_key"])
 
@@ -133,14 +129,14 @@ class JaccardJoin:
         size = F.size("shingles").cast("bigint")
         set_key = F.struct(*[F.xxhash64(F.lit(n), "shingles").alias(f"half_{n}") for n in (1, 2)])
         may_link = size - F.col("n_own") >= self._min_overlap(size)
-        members = checkpoint(
+        members = Measured.of(
             shingled.select(
                 *KEY,
                 size.alias("n_shingles"),
                 set_key.alias("set_key"),
                 F.when(may_link, F.col("shingles")).alias("shingles"),
             )
-        )
+        ).rows
         sets = (
             members.where("n_shingles > 0")
             .groupBy("set_key")
@@ -152,7 +148,7 @@ class JaccardJoin:
             .where("n_rows > 1 OR shingles IS NOT NULL")
             .withColumn("node", F.monotonically_increasing_id())
         )
-        return members.drop("shingles"), checkpoint(sets)
+        return members.drop("shingles"), Measured.of(sets).rows
 
     def _own_shingles(self, docs: DataFrame) -> DataFrame:
         """Per text, a lower bound on its shingles that no other text has.
@@ -170,28 +166,33 @@ class JaccardJoin:
             .agg(F.count("*").alias("n_own"))
         )
 
-    def _points(self, sets: DataFrame) -> DataFrame:
+    def _points(self, sets: DataFrame) -> Measured:
         """The sets that share enough shingles, with those ``shared`` ones from rare to common."""
         size = F.size("shingles").cast("bigint").alias("size")
         postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
-        frequencies = checkpoint(postings.groupBy("shingle").count().where("count > 1"))
+        frequencies = Measured.of(postings.groupBy("shingle").count().where("count > 1"))
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-        return checkpoint(
-            postings.join(frequencies.hint("merge"), "shingle")
+        return Measured.of(
+            postings.join(frequencies.join_side, "shingle")
             .groupBy("node", "size")
             .agg(rarest_first.alias("shared"), (F.sum("count") / F.col("size")).alias("centrality"))
             .where(F.size("shared") >= self._min_overlap(F.col("size")))
             .withColumn("counts", _count_vector("shared", self.groups))
         )
 
-    def _links(self, points: DataFrame, labelled: DataFrame, from_hubs: bool) -> DataFrame:
-        """Verified ``a, b, similarity`` between sets with different labels."""
-        tiles = self._tiles(self._entries(labelled, from_hubs), points)
+    def _links(self, points: Measured, roots: Measured | None, from_hubs: bool) -> DataFrame:
+        """Verified ``a, b, similarity`` between sets that ``roots`` do not connect yet."""
+        if roots is None:
+            labelled = points.rows.withColumn("label", F.col("node"))
+        else:
+            labelled = with_roots(points.rows, roots).withColumnRenamed("root", "label")
+        entries = self._entries(labelled, from_hubs)
+        tiles = self._tiles(entries.join(points.join_side.select("node", "counts"), "node"))
         search = partial(_search, groups=self.groups, min_percent=self.min_percent)
         pairs = tiles.mapInArrow(search, "a bigint, b bigint").distinct()
         for end in "ab":
             names = {"node": end, "size": f"size_{end}", "shared": f"shared_{end}"}
-            pairs = pairs.join(points.select(*names).withColumnsRenamed(names).hint("merge"), end)
+            pairs = pairs.join(points.join_side.select(*names).withColumnsRenamed(names), end)
         overlap = computed_once(F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint"))
         union = F.col("size_a") + F.col("size_b") - F.col("overlap")
         return (
@@ -229,7 +230,7 @@ class JaccardJoin:
             F.sum("reach").alias("reach"),
             F.bit_xor("roll").alias("roll"),
         )
-        distinct_cells = checkpoint(
+        distinct_cells = Measured.of(
             cells.where("lead.n < n_members")
             .groupBy("roll", "n_members", "lead", "min_size")
             .agg(F.max_by("cell", "reach").alias("cell"))
@@ -237,13 +238,13 @@ class JaccardJoin:
         in_lead = F.col("label") == F.col("lead.label")
         needed = self.min_percent * (F.col("size") + F.col("min_size"))
         return (
-            entries.join(distinct_cells.hint("merge"), "cell")
+            entries.join(distinct_cells.join_side, "cell")
             .where((100 + self.min_percent) * F.col("reach") >= needed)
             .withColumn("is_probe", in_lead if from_hubs else ~in_lead)
             .withColumn("n_probes", F.expr("lead.n" if from_hubs else "n_members - lead.n"))
         )
 
-    def _tiles(self, entries: DataFrame, points: DataFrame) -> DataFrame:
+    def _tiles(self, entries: DataFrame) -> DataFrame:
         """One row for each block of a cell's members with each block of its probes."""
 
         def blocks(count: str) -> tuple[Column, Column]:
@@ -259,8 +260,7 @@ class JaccardJoin:
         roles = F.when(F.col("is_probe"), F.concat(as_point, as_probe)).otherwise(as_point)
         entry = F.struct(*ENTRY_FIELDS)
         return (
-            entries.join(points.select("node", "counts").hint("merge"), "node")
-            .select("cell", *ENTRY_FIELDS, F.inline(roles))
+            entries.select("cell", *ENTRY_FIELDS, F.inline(roles))
             .groupBy("cell", "i", "j")
             .agg(
                 F.collect_list(F.when(~F.col("probes"), entry)).alias("points"),

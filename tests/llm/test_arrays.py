@@ -37,4 +37,5 @@ def test_components_of_a_long_path_a_star_and_loops(spark):
     path = np.random.default_rng(1).permutation(60).tolist()
     links = [*zip(path, path[1:]), *[(300, leaf) for leaf in range(100, 300)], (400, 400)] * 2
     expected = {n: root for n, root in enumerate(smallest_reachable(401, links)) if root != n}
-    assert dict(component_roots(table(spark, links, "a bigint, b bigint")).collect()) == expected
+    roots = component_roots(table(spark, links, "a bigint, b bigint"))
+    assert dict(roots.rows.collect()) == expected
