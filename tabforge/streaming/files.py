@@ -11,14 +11,19 @@ from tabforge.sources.schemas import Schema, ddl
 
 # A backlog is worked off in batches of this many files, so that a crash loses little work.
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark skips files over a week older than the newest. A backfill must count, at the
+# price of remembering the name of every file.
+MAX_FILE_AGE = "365000d"
 SECONDS_PER_DAY = 86_400
 
 
 def read_stream(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The Parquet files in a folder, or a single file, as a stream."""
+    """The Parquet files in a folder, or a single file, as a stream, however old they are."""
     # Spark streams a single file only if its path is written as a pattern.
     folder, separator, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(ddl(schema)).options(
+        maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE
+    )
     return reader.parquet(f"{folder}{separator}{{{name}}}")
 
 

@@ -1,88 +1,131 @@
 """Parquet tables that a stream can write to again after a crash without harm.
 
-Every write goes to a numbered folder of its own and counts only once it is finished. A batch that
-comes again replaces its own folder, so nothing is ever stored twice or in part.
+Every batch goes to a numbered folder of its own and counts only once it is finished. A batch that
+comes again replaces its own folder, so nothing is ever stored twice or in part. Runs of folders are
+compacted in tiers, so a batch opens a number of folders that grows with the logarithm of the
+table's age, finds them without listing the others, and never rewrites the whole table.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabforge.functions.columns import all_of, col
+from tabforge.functions.columns import all_of, any_of, col
 from tabforge.operators.relational import latest_per_key
-from tabforge.sources.outputs import finished_folders
+from tabforge.sources.outputs import finished_folders, is_finished
+
+# This many folders of one tier are merged into one of the next.
+FOLDERS_PER_MERGE = 16
+KEY_RANGES_PER_BATCH = 32
 
 
 @dataclass(frozen=True)
-class _Versions:
-    """The ``version=<n>`` folders below one path."""
+class _Batches:
+    """The ``version=<n>`` folders below one path, and those that ``merge`` makes of runs of them.
+
+    A merged folder lies below ``_tier_<t>`` and has the version of its last batch.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
-
-    def finished(self) -> list[int]:
-        names = finished_folders(self.spark, self._folder("*"))
-        return [int(name.partition("=")[2]) for name in names]
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        rows.write.parquet(self._folder(version), mode="overwrite")
-
-    def read(self, versions: Sequence[int]) -> DataFrame:
+    merge: Callable[[DataFrame], DataFrame]
+
+    def count(self) -> int:
+        return len(finished_folders(self.spark, self._folder(0, "*")))
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        rows.write.parquet(self._folder(0, batch_no), mode="overwrite")
+        tier = 1
+        while (batch_no + 1) % FOLDERS_PER_MERGE**tier == 0:
+            merged = self.merge(self.read(tier - 1, _merged_into(tier, batch_no)))
+            merged.drop("version").write.parquet(self._folder(tier, batch_no), mode="overwrite")
+            tier += 1
+
+    def first(self, n_batches: int) -> DataFrame:
+        """The first batches, from the fewest folders."""
+        versions, tier = defaultdict(list, {0: []}), 0
+        while n_batches:
+            while n_batches % FOLDERS_PER_MERGE ** (tier + 1) == 0:
+                tier += 1
+            for own_tier, version in self._finished(tier, n_batches - 1):
+                versions[own_tier].append(version)
+            n_batches -= FOLDERS_PER_MERGE**tier
+        return reduce(DataFrame.union, map(self.read, versions, versions.values()))
+
+    def read(self, tier: int, versions: Sequence[int]) -> DataFrame:
         """The rows of these folders, each with its ``version``."""
         schema = StructType(list(self.schema)).add("version", "long")
         if not versions:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+        reader = self.spark.read.schema(schema).option("basePath", self._tier(tier))
+        return reader.parquet(*[self._folder(tier, version) for version in versions])
+
+    def _finished(self, tier: int, version: int) -> Iterator[tuple[int, int]]:
+        """A folder, or those below it if a crash interrupted their merge."""
+        if tier == 0 or is_finished(self.spark, self._folder(tier, version)):
+            yield tier, version
+        else:
+            for below in _merged_into(tier, version):
+                yield from self._finished(tier - 1, below)
+
+    def _tier(self, tier: int) -> str:
+        return f"{self.path}/_tier_{tier}" if tier else self.path
+
+    def _folder(self, tier: int, version: object) -> str:
+        return f"{self._tier(tier)}/version={version}"
+
 
-    def _folder(self, version: object) -> str:
-        return f"{self.path}/version={version}"
+def _merged_into(tier: int, version: int) -> range:
+    return range(version, version - FOLDERS_PER_MERGE**tier, -(FOLDERS_PER_MERGE ** (tier - 1)))
 
 
 class InsertOnceTable:
-    """Holds one row for each non-null key, however late a copy follows.
+    """Holds one row for each non-null numeric key, however late a copy follows.
 
     The table is its own memory of the keys, so the stream needs no state that grows without end.
+    Its merged folders hold only the keys, sorted.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
-        self._batches = _Versions(spark, path, schema)
+        self._batches = _Batches(spark, path, schema, lambda df: df.select(col(key)).sort(col(key)))
         self._key = key
 
     def unseen(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """One row for each of the batch's keys that no earlier batch brought.
 
-        Only stored keys within the batch's range are read. Keys that grow with arrival let
-        Parquet's statistics skip nearly all of the table.
+        Only stored keys within a few tight ranges around the batch's are read. Keys that grow with
+        arrival let Parquet's statistics skip nearly all of the table, even if some come late.
         """
-        distinct = batch.dropDuplicates([self._key])
-        earlier = [version for version in self._batches.finished() if version < batch_no]
-        if not earlier:
+        distinct, key = batch.dropDuplicates([self._key]), col(self._key)
+        low, high = batch.agg(F.min(key), F.max(key)).first() if batch_no else (None, None)
+        if low is None:
             return distinct
-        low, high = batch.agg(F.min(col(self._key)), F.max(col(self._key))).first()
-        stored = self._batches.read(earlier).where(col(self._key).between(low, high))
-        return distinct.join(stored, self._key, "left_anti")
+        stretch = F.floor(key / ((high - low + 1) / KEY_RANGES_PER_BATCH))
+        ranges = batch.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+        is_near = any_of(key.between(first, last) for _, first, last in ranges)
+        return distinct.join(self._batches.first(batch_no).where(is_near), self._key, "left_anti")
 
     def insert(self, rows: DataFrame, batch_no: int) -> None:
         """Store the rows that were made from a batch's :meth:`unseen` ones."""
-        self._batches.write(rows, batch_no)
+        self._batches.append(rows, batch_no)
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._batches.read(self._batches.finished()).drop("version")
+        return self._batches.read(0, range(self._batches.count())).drop("version")
 
 
 class UpsertTable:
     """Holds each key's row with the highest ``order``, and of those the last to arrive.
 
-    A batch writes only its own rows, below ``changes``. Reading merges them into the newest folder
-    below ``snapshots``, and every so many batches the merged table becomes the next snapshot.
-    Folders that a snapshot has absorbed are never read again and may be archived.
+    The first content lies in ``seed`` and is never rewritten. A batch writes only its own rows,
+    below ``changes``, and a merged folder there keeps one row for each key that has changed.
     """
 
     def __init__(
@@ -92,35 +135,28 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         order: Sequence[str] = (),
-        batches_per_snapshot: int = 32,
     ) -> None:
-        self._snapshots = _Versions(spark, f"{path}/snapshots", schema)
-        self._changes = _Versions(spark, f"{path}/changes", schema)
+        self._latest = partial(latest_per_key, key=key, order=[*order, "version"])
+        self._changes = _Batches(spark, f"{path}/changes", schema, self._latest)
+        self._seed = _Batches(spark, f"{path}/seed", schema, self._latest)
         self._key, self._order = key, order
-        self._batches_per_snapshot = batches_per_snapshot
 
     def seed(self, rows: DataFrame) -> None:
         """Store the table's first content, one row per key, unless it has some already."""
-        if not self._snapshots.finished():
-            self._snapshots.write(rows, 0)
+        if not self._seed.count():
+            self._seed.append(rows, 0)
 
     def upsert(self, batch: DataFrame, batch_no: int) -> None:
         """Apply a batch. Without an ``order``, it must hold at most one row per key."""
-        version = batch_no + 1
         winners = latest_per_key(batch, self._key, self._order) if self._order else batch
-        self._changes.write(winners, version)
-        if version - max(self._snapshots.finished(), default=0) >= self._batches_per_snapshot:
-            self._snapshots.write(self.read(), version)
+        self._changes.append(winners, batch_no)
 
     def read(self) -> DataFrame:
         """The current rows. Only the keys that have changed go through the merge."""
-        newest = sorted(self._snapshots.finished())[-1:]
-        absorbed = max(newest, default=0)
-        stored = self._snapshots.read(newest)
-        changes = self._changes.read([n for n in self._changes.finished() if n > absorbed])
+        stored = self._seed.first(self._seed.count()).withColumn("version", F.lit(-1))
+        changes = self._changes.first(self._changes.count())
         changed_keys = changes.select([col(name).alias(f"_changed_{name}") for name in self._key])
         is_changed = all_of(col(name).eqNullSafe(col(f"_changed_{name}")) for name in self._key)
         untouched = stored.join(changed_keys, is_changed, "left_anti")
         contested = stored.join(changed_keys, is_changed, "left_semi").unionByName(changes)
-        merged = latest_per_key(contested, self._key, [*self._order, "version"])
-        return untouched.unionByName(merged).drop("version")
+        return untouched.unionByName(self._latest(contested)).drop("version")

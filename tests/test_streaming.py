@@ -1,7 +1,9 @@
 """Arrival order, batch cuts, stops and crashes must not change what a streaming job stores."""
 
+import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabforge.plans import sql_definition
-from tabforge.streaming import files, listings, monitors
+from tabforge.streaming import files, listings, monitors, sinks
 from tabforge.streaming.sinks import InsertOnceTable, UpsertTable
 from tests.support import assert_same_table, pairwise_auc, rows_of, run_sql, table
 
@@ -27,23 +29,29 @@ class Arrivals:
         self.data_dir = str(folder)
         shutil.copyfile(f"{source_dir}/giveaways.parquet", folder / "giveaways.parquet")
 
-    def deliver(self, count: int) -> None:
+    def deliver(self, count: int, days_old: int = 0) -> None:
         for _ in range(count):
-            pq.write_table(self.waiting.pop(), self.inbox / f"{len(self.waiting)}.parquet")
+            path = self.inbox / f"{len(self.waiting)}.parquet"
+            pq.write_table(self.waiting.pop(), path)
+            os.utime(path, (time.time() - days_old * files.SECONDS_PER_DAY,) * 2)
 
 
 def run_with_a_stop_and_a_crash(spark, query, arrivals, output_dir, monkeypatch):
-    """Run on no files and on one, crash right after storing a second, and finish with all."""
+    """Run on no files and on one, crash right after storing a second, and finish with all.
+
+    The last file is a backfill, dated a month before those that were read ahead of it.
+    """
     monkeypatch.setattr(files, "MAX_FILES_PER_BATCH", 1)
     query(spark, arrivals.data_dir, output_dir).count()
     arrivals.deliver(1)
     query(spark, arrivals.data_dir, output_dir)
-    arrivals.deliver(3)
+    arrivals.deliver(2)
     with monkeypatch.context() as patch:
         for sink, method in [(UpsertTable, "upsert"), (InsertOnceTable, "insert")]:
             patch.setattr(sink, method, _then_crash(getattr(sink, method)))
         with pytest.raises(StreamingQueryException, match="crash"):
             query(spark, arrivals.data_dir, output_dir)
+    arrivals.deliver(1, days_old=30)
     return query(spark, arrivals.data_dir, output_dir)
 
 
@@ -104,14 +112,35 @@ def test_a_half_written_batch_is_invisible_until_it_comes_again(spark, tmp_path)
     assert rows_of(stored.read()) == rows_of(spark.range(5))
 
 
-def test_snapshots_keep_what_a_late_change_must_beat(spark, tmp_path):
+def folders_read(df, root):
+    return {file.split(f"{root}/")[1].rpartition("/")[0] for file in df.inputFiles()}
+
+
+def test_compacted_changes_keep_what_a_late_change_must_beat(spark, tmp_path, monkeypatch):
     def rows(*values):
         return table(spark, values, "k int, at int, v string")
 
-    stored = UpsertTable(spark, str(tmp_path), rows().schema, ["k"], ["at"], batches_per_snapshot=2)
+    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
+    stored = UpsertTable(spark, str(tmp_path), rows().schema, ["k"], ["at"])
     stored.seed(rows((1, None, "seed"), (2, None, "seed")))
     batches = [rows((1, 5, "a"), (1, 9, "b")), rows((3, 1, "c")), rows((1, 7, "late"), (3, 1, "d"))]
     for batch_no in (0, 1, 1, 2):
         stored.upsert(batches[batch_no], batch_no)
-    assert {path.name for path in (tmp_path / "snapshots").iterdir()} == {"version=0", "version=2"}
-    assert rows_of(stored.read()) == [(1, 9, "b"), (2, None, "seed"), (3, 1, "d")]
+    expected = [(1, 9, "b"), (2, None, "seed"), (3, 1, "d")]
+    merged = "changes/_tier_1/version=1"
+    assert folders_read(stored.read(), tmp_path) == {"seed/version=0", merged, "changes/version=2"}
+    assert rows_of(stored.read()) == expected
+    monkeypatch.setattr(sinks, "is_finished", lambda *_: False)
+    assert merged not in folders_read(stored.read(), tmp_path)
+    assert rows_of(stored.read()) == expected
+
+
+def test_a_batch_finds_old_keys_in_a_few_compacted_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
+    stored = InsertOnceTable(spark, str(tmp_path), spark.range(0).schema, "id")
+    for batch_no in range(5):
+        stored.insert(spark.range(100 * batch_no, 100 * batch_no + 90, numPartitions=1), batch_no)
+    unseen = stored.unseen(table(spark, [(3,), (95,), (489,), (490,), (490,)], "id bigint"), 5)
+    assert folders_read(unseen, tmp_path) == {"_tier_2/version=3", "version=4"}
+    assert rows_of(unseen) == [(95,), (490,)]
+    assert spark.read.parquet(str(tmp_path)).count() == stored.read().count() == 450
