@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 
 from tabforge.functions.columns import col, finite, is_floating, is_usable
 from tabforge.operators.profiling import commonest_values
-from tabforge.operators.quantiles import medians
+from tabforge.operators.quantiles import quantiles
 from tabforge.runtime import concurrently
 from tabforge.stages import PortableStage, Stage
 
@@ -44,7 +44,7 @@ class Fill(PortableStage):
 class MedianImputer(Stage):
     """Fills numbers with each column's median.
 
-    The median is exact unless ``rank_error`` allows a one-pass estimate that may lie that share
+    The median is exact unless ``rank_error`` saves passes with an estimate that may lie that share
     of the values away from the middle. A column without values stays null.
     """
 
@@ -52,11 +52,8 @@ class MedianImputer(Stage):
     rank_error: float = 0.0
 
     def _fit(self, df: DataFrame) -> Fill:
-        if not self.rank_error:
-            return Fill(medians(df, self.columns), as_double=True)
-        accuracy = int(1 / self.rank_error)
-        estimates = df.agg(*[F.percentile_approx(finite(c), 0.5, accuracy) for c in self.columns])
-        return Fill(dict(zip(self.columns, estimates.first())), as_double=True)
+        middles = quantiles(df, self.columns, [0.5], self.rank_error)
+        return Fill({name: median for name, (median,) in middles.items()}, as_double=True)
 
 
 @dataclass(eq=False)

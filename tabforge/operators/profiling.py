@@ -20,8 +20,9 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Frequent-items sketches of this size miscount a value by under 0.04% of the rows in total.
+# The partitions' sketches are merged in this many groups, so that no task receives them all.
 SKETCHES = 512
+# Frequent-items sketches of this size miscount a value by under 0.04% of the rows in total.
 COUNTERS_PER_SKETCH = 20_000
 LEADERS_PER_SKETCH = 5_000
 
@@ -92,15 +93,15 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def describe_numeric_approx(
     df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005
 ) -> DataFrame:
-    """Exact count and extremes, and quartiles within ``rank_error`` of their rank, in one pass."""
+    """Exact count and extremes, and quartiles within ``rank_error`` of their rank."""
+    quartiles = quantiles(df, columns, list(QUARTILES.values()), rank_error)
 
     def summary(field: StructField) -> dict[str, Column]:
         value = finite(field.name)
-        estimates = F.percentile_approx(value, list(QUARTILES.values()), int(1 / rank_error))
         return {
             "n": F.count(value),
             "min_value": F.min(value),
-            **{name: estimates[place] for place, name in enumerate(QUARTILES)},
+            **{name: F.lit(q).cast("double") for name, q in zip(QUARTILES, quartiles[field.name])},
             "max_value": F.max(value),
         }
 
@@ -118,18 +119,24 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def distinct_counts_approx(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column, the values present and an estimate of how many differ. No value is shuffled."""
+    columns = list(columns or df.columns)
 
-    def estimate(field: StructField) -> dict[str, Column]:
-        value = nan_to_null(field)
+    def sketch(place: int, name: str) -> Column:
+        value = nan_to_null(df.schema[name])
         # Hashing first lets the sketch take any type, and count the empty text it would skip.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+        seen = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+        return F.struct(F.count(value).alias("n"), seen.alias("seen")).alias(f"_sketch_{place}")
+
+    def estimate(field: StructField) -> dict[str, Column]:
+        present, seen = F.sum(col(field.name)["n"]), F.hll_union_agg(col(field.name)["seen"])
         return {
-            "n_present": F.count(value),
-            "n_distinct": F.least(F.hll_sketch_estimate(sketch), F.count(value)),
+            "n_present": F.zeroifnull(present),
+            "n_distinct": F.least(F.hll_sketch_estimate(seen), F.zeroifnull(present)),
         }
 
-    return per_column(df, columns or df.columns, estimate)
+    grouped = df.withColumn("_group", F.spark_partition_id() % SKETCHES).groupBy("_group")
+    sketches = grouped.agg(*[sketch(*column) for column in enumerate(columns)]).drop("_group")
+    return per_column(sketches.toDF(*columns), columns, estimate)
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:

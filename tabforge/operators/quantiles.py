@@ -8,11 +8,11 @@ five. All columns share the passes, and the result does not depend on how rows a
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import cols, finite, stack
@@ -23,7 +23,9 @@ WHOLE_NUMBER_REACH = 2500
 FINER_BINS_PER_PASS = 2048
 
 
-class _Bin(NamedTuple):
+class Bin(NamedTuple):
+    """The lowest and highest of some neighbouring values, and their number."""
+
     low: float
     high: float
     size: int
@@ -37,22 +39,64 @@ def quantiles(
     A positive ``tolerance`` saves passes by accepting a value up to that share of the rows away.
     A column without finite values gives ``None``.
     """
-    if not columns:
-        return {}
-    bins = _count_bins(_values(df, columns), columns, F.col("whole"))
-    while too_wide := {
-        name: wide for name in columns if (wide := _too_wide(bins[name], fractions, tolerance))
-    }:
-        for name, finer in _count_finer_bins(df, too_wide).items():
-            bins[name] = sorted({*bins[name], *finer}.difference(too_wide[name]))
+    bins = _narrowed(df, columns, lambda found: _too_wide(found, fractions, tolerance))
     return {name: _interpolate(bins[name], fractions) for name in columns}
 
 
+def value_bins(df: DataFrame, columns: Sequence[str], max_bins: int) -> dict[str, list[Bin]]:
+    """Per column, a bin for each finite value, however rare, if there are at most ``max_bins``.
+
+    A column with more values gets up to that many bins, about equally full.
+    """
+
+    def too_wide(found: Sequence[Bin]) -> list[Bin]:
+        mixed = [b for b in found if b.low < b.high]
+        if len(found) + len(mixed) <= max_bins:
+            return mixed
+        fair_share = sum(b.size for b in found) / max_bins
+        return [b for b in mixed if b.size > fair_share / 4]
+
+    def joined(found: Sequence[Bin]) -> list[Bin]:
+        ends = dict(zip(found, accumulate(b.size for b in found)))
+        runs = groupby(found, lambda b: (ends[b] - b.size / 2) * max_bins // ends[found[-1]])
+        runs = [list(run) for _, run in runs]
+        return [Bin(run[0].low, run[-1].high, sum(b.size for b in run)) for run in runs]
+
+    bins = _narrowed(df, columns, too_wide)
+    return {name: own if len(own) <= max_bins else joined(own) for name, own in bins.items()}
+
+
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's exact median: the mean of the middle two values for an even count."""
     return {name: values[0] for name, values in quantiles(df, columns, [0.5]).items()}
 
 
+def grouped_medians(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """The exact ``median`` per group of a column with few distinct values, such as days.
+
+    Values are counted first, so a group of any size sends one row per value to its task.
+    """
+    counts = df.groupBy(*cols(by), finite(column).alias("_value")).count().dropna(subset="_value")
+    group = Window.partitionBy(*cols(by))
+    so_far, total = F.sum("count").over(group.orderBy("_value")), F.sum("count").over(group)
+    ranked = counts.withColumn("_beyond_half", 2 * so_far - total)
+    lower, upper = (F.min(F.when(F.col("_beyond_half") >= n, F.col("_value"))) for n in (0, 1))
+    return ranked.groupBy(*cols(by)).agg((lower / 2 + upper / 2).alias("median"))
+
+
+def _narrowed(
+    df: DataFrame, columns: Sequence[str], too_wide: Callable[[Sequence[Bin]], list[Bin]]
+) -> dict[str, list[Bin]]:
+    """Each column's bins, cut finer pass by pass until none is too wide."""
+    if not columns:
+        return {}
+    bins = _count_bins(_values(df, columns), columns, F.col("whole"))
+    while unfinished := {name: wide for name in columns if (wide := too_wide(bins[name]))}:
+        for name, finer in _count_finer_bins(df, unfinished).items():
+            bins[name] = sorted({*bins[name], *finer}.difference(unfinished[name]))
+    return bins
+
+
 def _whole_number_bin(name: str) -> Column:
     """One bin per whole number near zero, and one for everything beyond on either side."""
     reach = F.lit(float(WHOLE_NUMBER_REACH))
@@ -66,17 +110,17 @@ def _values(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return values.withColumn("whole", _whole_number_bin("value"))
 
 
-def _count_bins(values: DataFrame, names: Sequence[str], *bin_key: Column) -> dict[str, list[_Bin]]:
+def _count_bins(values: DataFrame, names: Sequence[str], *bin_key: Column) -> dict[str, list[Bin]]:
     """Each column's non-empty bins in ascending order, narrowed to the values that they hold."""
     grouped = values.groupBy("column_no", *bin_key)
-    bins: dict[str, list[_Bin]] = {name: [] for name in names}
+    bins: dict[str, list[Bin]] = {name: [] for name in names}
     for row in grouped.agg(F.min("value"), F.max("value"), F.count("*")).collect():
-        bins[names[row[0]]].append(_Bin(*row[-3:]))
+        bins[names[row[0]]].append(Bin(*row[-3:]))
     return {name: sorted(own) for name, own in bins.items()}
 
 
-def _count_finer_bins(df: DataFrame, too_wide: dict[str, list[_Bin]]) -> dict[str, list[_Bin]]:
-    """Cut the given bins, at most two per column and fraction, into equally wide ones."""
+def _count_finer_bins(df: DataFrame, too_wide: dict[str, list[Bin]]) -> dict[str, list[Bin]]:
+    """Cut the given bins, whose number does not grow with the rows, into equally wide ones."""
     names = list(too_wide)
     ranges = small_table(
         df.sparkSession,
@@ -93,7 +137,7 @@ def _count_finer_bins(df: DataFrame, too_wide: dict[str, list[_Bin]]) -> dict[st
     return _count_bins(nearby.where(value.between(low, high)), names, low, step)
 
 
-def _neighbours(bins: Sequence[_Bin], fractions: Sequence[float]) -> list[tuple[_Bin, _Bin, float]]:
+def _neighbours(bins: Sequence[Bin], fractions: Sequence[float]) -> list[tuple[Bin, Bin, float]]:
     """Per fraction, the bins of the values around its position and the upper one's weight."""
     ends = list(accumulate(b.size for b in bins))
     positions = [fraction * (ends[-1] - 1) for fraction in fractions] if bins else []
@@ -103,13 +147,13 @@ def _neighbours(bins: Sequence[_Bin], fractions: Sequence[float]) -> list[tuple[
     ]
 
 
-def _too_wide(bins: Sequence[_Bin], fractions: Sequence[float], tolerance: float) -> list[_Bin]:
+def _too_wide(bins: Sequence[Bin], fractions: Sequence[float], tolerance: float) -> list[Bin]:
     allowed = tolerance * sum(b.size for b in bins)
     wanted = {b for lower, upper, _ in _neighbours(bins, fractions) for b in (lower, upper)}
     return sorted(b for b in wanted if b.low < b.high and b.size > allowed)
 
 
-def _interpolate(bins: Sequence[_Bin], fractions: Sequence[float]) -> list[float | None]:
+def _interpolate(bins: Sequence[Bin], fractions: Sequence[float]) -> list[float | None]:
     if not bins:
         return [None] * len(fractions)
     return [

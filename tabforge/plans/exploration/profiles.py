@@ -58,7 +58,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extremes and estimated quartiles of the logged actual and predicted ratings, in one pass."""
+    """Extremes and estimated quartiles of the logged actual and predicted ratings."""
     columns = ["actual_rating", *RATING_PREDICTIONS.values()]
     return profiling.describe_numeric_approx(read_table(spark, data_dir, "rating_scores"), columns)
 
