@@ -1,8 +1,8 @@
 """What all estimators and fitted models share."""
 
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +35,20 @@ class NoTrainingRows(ValueError):
 
 @dataclass(eq=False)
 class Learner(Stage):
-    """An estimator over named numeric features."""
+    """An estimator over named numeric features.
+
+    A caller that knows the usable rows per class can give them as ``class_sizes`` to save a pass.
+    """
 
     features: Sequence[str]
     label: str
+    class_sizes: Mapping | None = field(default=None, kw_only=True)
+
+    def _sizes_of_classes(self, rows: DataFrame) -> dict:
+        sizes = self.class_sizes or dict(rows.groupBy(col(self.label)).count().collect())
+        if not any(sizes.values()):
+            raise NoTrainingRows()
+        return {value: size for value, size in sizes.items() if size}
 
     def _complete_rows(self, df: DataFrame) -> DataFrame:
         return drop_missing(df, [*self.features, self.label])

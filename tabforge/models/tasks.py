@@ -1,12 +1,13 @@
 """A learning task: the usable rows of a table, split into a training and a test part."""
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col, cols
+from tabforge.operators.profiling import class_balance
 from tabforge.operators.relational import drop_missing
 from tabforge.operators.scaling import StandardScaler
 from tabforge.operators.splits import (
@@ -14,26 +15,30 @@ from tabforge.operators.splits import (
     TEST,
     TRAIN,
     held_out_rows,
-    split_random,
-    split_stratified,
+    holdouts,
+    random_holdout,
     train_rows,
 )
+from tabforge.runtime import checkpoint, small_table
 from tabforge.sources.schemas import require_columns
 
 
 @dataclass(frozen=True)
 class Task:
-    """Rows with a unique key, numeric features, a label and their ``split``."""
+    """Rows with a unique key, numeric features, a label and their ``split``, and its counts."""
 
     rows: DataFrame
     key: str
     features: Sequence[str]
     label: str
+    counts: Mapping[str, Mapping[Hashable, int]]
 
     @classmethod
     def regression(cls, df: DataFrame, key: str, features: Sequence[str], label: str) -> "Task":
         """Hold out 30% of the rows whose features and label are all finite."""
-        return cls(split_random(_usable(df, key, features, label), key), key, features, label)
+        rows = _usable(df, key, features, label)
+        part, counts = random_holdout(rows, key)
+        return cls(rows.withColumn(SPLIT, part), key, features, label, counts)
 
     @classmethod
     def classification(
@@ -46,7 +51,8 @@ class Task:
     ) -> "Task":
         """Hold out 30% of each class's rows with finite features; other labels are left out."""
         rows = _usable(df, key, features, label).where(col(label).isin(list(classes)))
-        return cls(split_stratified(rows, key, label), key, features, label)
+        (part, counts), _ = holdouts(rows, key, label, len(classes))
+        return cls(rows.withColumn(SPLIT, part), key, features, label, counts)
 
     @property
     def train(self) -> DataFrame:
@@ -60,8 +66,19 @@ class Task:
 
     def sizes(self) -> dict[str, Column]:
         """``n_train`` and ``n_test`` as constant columns for a table of results."""
-        counts = dict(self.rows.groupBy(SPLIT).count().collect())
-        return {f"n_{part}": F.lit(counts.get(part, 0)).cast("bigint") for part in (TRAIN, TEST)}
+        totals = {part: sum(self.counts[part].values()) for part in (TRAIN, TEST)}
+        return {f"n_{part}": F.lit(total).cast("bigint") for part, total in totals.items()}
+
+    def class_balance(self) -> DataFrame:
+        """A classification task's rows and percentage per class, overall and in both parts."""
+        sizes = [(c, part, n) for part, own in self.counts.items() for c, n in own.items() if n]
+        schema = f"label {dict(self.rows.dtypes)[self.label]}, part string, n bigint"
+        counted = small_table(self.rows.sparkSession, sizes, schema)
+        return class_balance(counted, "label", "part", rows=F.col("n"))
+
+    def stored(self) -> "Task":
+        """The same task on a checkpoint, so that no pass reads the source or hashes a key again."""
+        return replace(self, rows=checkpoint(self.rows))
 
     def standardised(self) -> "Task":
         """The same task on ``<feature>_scaled`` columns, scaled by the training rows alone."""

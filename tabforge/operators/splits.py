@@ -7,10 +7,11 @@ comparison with that token.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -36,9 +37,19 @@ MAX_LISTED_TOKENS = 20_000
 # Beyond this many classes, their quotas and ranks stay on the executors.
 MAX_INLINE_CLASSES = 64
 
+# Stands for all rows where a class is expected.
+ALL = ...
+
 _PrefixCounts = Mapping[Hashable, Sequence[tuple[str, int]]]
 
 
+class Holdout(NamedTuple):
+    """A split as the expression for each row's ``part``, and the rows per part and class."""
+
+    part: Column
+    sizes: Mapping[str, Mapping[Hashable, int]]
+
+
 def shuffle_token(key: str, seed: Seed) -> Column:
     """The lower-case hex text whose order is the rows' reproducible random order."""
     text = F.coalesce(col(key).cast("string"), F.raise_error(f"the key {key} holds a null"))
@@ -47,10 +58,22 @@ def shuffle_token(key: str, seed: Seed) -> Column:
 
 def split_random(df: DataFrame, key: str, test_size: float = 0.3, seed: Seed = 42) -> DataFrame:
     """Add ``split``: ``test`` for the first ``ceil(n * test_size)`` rows, else ``train``."""
-    token = shuffle_token(key, seed)
-    tokens = _Tokens.of(df, token, F.lit(0))
-    (end,) = tokens.cuts([(0, _test_rows(tokens.total, test_size))])
-    return _with_split(df, token < end)
+    return df.withColumn(SPLIT, random_holdout(df, key, test_size, seed).part)
+
+
+def random_holdout(df: DataFrame, key: str, test_size: float = 0.3, seed: Seed = 42) -> Holdout:
+    """The split of :func:`split_random`, whose rows all count under the class ``ALL``."""
+    return _Tokens.of(df, shuffle_token(key, seed), F.lit(0)).holdouts(test_size)[1]
+
+
+def holdouts(
+    df: DataFrame, key: str, label: str, n_classes: int, test_size: float = 0.3, seed: Seed = 42
+) -> tuple[Holdout, Holdout]:
+    """The stratified and the random split of up to ``n_classes`` classes, from the same passes."""
+    tokens = _Tokens.of(df, shuffle_token(key, seed), nan_to_null(df.schema[label]), n_classes)
+    if len(tokens.sizes) > n_classes:
+        raise ValueError(f"{label} has over {n_classes} classes")
+    return tokens.holdouts(test_size)
 
 
 def split_stratified(
@@ -62,14 +85,10 @@ def split_stratified(
     the lowest class on a tie. Rows without a label form a class below all others.
     """
     token, stratum = shuffle_token(key, seed), nan_to_null(df.schema[label])
-    tokens = _Tokens.of(df, token, stratum)
+    tokens = _Tokens.of(df, token, stratum, MAX_INLINE_CLASSES)
     if len(tokens.sizes) > MAX_INLINE_CLASSES:
         return _split_many_classes(df, token, stratum, test_size)
-    quotas = _quotas(tokens.sizes, _test_rows(tokens.total, test_size))
-    ends = tokens.cuts(list(quotas.items()))
-    return _with_split(
-        df, any_of(stratum.eqNullSafe(value) & (token < end) for value, end in zip(quotas, ends))
-    )
+    return df.withColumn(SPLIT, tokens.holdouts(test_size)[0].part)
 
 
 def stratified_sizes(df: DataFrame, key: str, label: str, test_size: float = 0.3) -> DataFrame:
@@ -99,11 +118,20 @@ def with_nested_samples(
     """
     token = shuffle_token(key, seed)
     tokens = _Tokens.of(df, token, F.lit(0))
-    ends = tokens.cuts([(0, tokens.total * k // steps) for k in range(1, steps)])
+    ends = tokens.cuts([(ALL, tokens.total * k // steps) for k in range(1, steps)])
     first_sample = sum((flag(F.col("_token") >= end) for end in ends), F.lit(1))
     return df.withColumn("_token", token).withColumn(name, first_sample).drop("_token")
 
 
+def with_folds(
+    df: DataFrame, key: str, label: str, name: str, folds: int = 5, seed: Seed = 42
+) -> DataFrame:
+    """Deal the rows, ordered by class and then by token, to the folds from 1 up in turn."""
+    tokens = df.withColumn("_token", shuffle_token(key, seed))
+    ranked = with_rank(tokens, [label, "_token"], name, start=0).drop("_token")
+    return ranked.withColumn(name, (col(name) % folds + 1).cast("int"))
+
+
 def train_rows(df: DataFrame) -> DataFrame:
     """The training part of a split table."""
     return filter_equals(df, SPLIT, TRAIN)
@@ -140,7 +168,7 @@ class _Cut:
 
     def covers(self) -> Column:
         """Whether a token is among the undecided ones."""
-        return F.col("stratum").eqNullSafe(self.stratum) & F.col("token").startswith(self.prefix)
+        return _in_class(F.col("stratum"), self.stratum) & F.col("token").startswith(self.prefix)
 
 
 @dataclass(frozen=True)
@@ -148,23 +176,38 @@ class _Tokens:
     """A table's tokens with their counts per class and leading digits."""
 
     table: DataFrame
+    token: Column
+    stratum: Column
     counts: _PrefixCounts
 
     @classmethod
-    def of(cls, df: DataFrame, token: Column, stratum: Column) -> "_Tokens":
-        """The counts are complete unless they show more than ``MAX_INLINE_CLASSES`` classes."""
+    def of(cls, df: DataFrame, token: Column, stratum: Column, max_classes: int = 1) -> "_Tokens":
+        """The counts are complete unless they show more than ``max_classes`` classes."""
         table = df.select(stratum.alias("stratum"), token.alias("token"))
-        enough = MAX_INLINE_CLASSES * 16**PREFIX_STEP + 1
-        return cls(table, _by_stratum(_count_prefixes(table, PREFIX_STEP).take(enough)))
+        counts = _count_prefixes(table, PREFIX_STEP).take(max_classes * 16**PREFIX_STEP + 1)
+        return cls(table, token, stratum, _by_stratum(counts))
 
     @property
     def sizes(self) -> dict[Hashable, int]:
-        return {stratum: sum(n for _, n in counts) for stratum, counts in self.counts.items()}
+        return {c: sum(n for _, n in counts) for c, counts in self.counts.items() if c is not ALL}
 
     @property
     def total(self) -> int:
         return sum(self.sizes.values())
 
+    def holdouts(self, test_size: float) -> tuple[Holdout, Holdout]:
+        """The split that shares the test rows among the classes, and the one that ignores them."""
+        places = _test_rows(self.total, test_size)
+        quotas = {**_quotas(self.sizes, places), ALL: places}
+        ends = dict(zip(quotas, self.cuts(list(quotas.items()))))
+
+        def holdout(sizes: Mapping[Hashable, int]) -> Holdout:
+            is_test = any_of(_in_class(self.stratum, c) & (self.token < ends[c]) for c in sizes)
+            train, test = {c: sizes[c] - quotas[c] for c in sizes}, {c: quotas[c] for c in sizes}
+            return Holdout(_part(is_test), {TRAIN: train, TEST: test})
+
+        return holdout(self.sizes), holdout({ALL: self.total})
+
     def cuts(self, wanted: Sequence[tuple[Hashable, int]]) -> list[str]:
         """For each class and number, a text that exactly so many of its tokens lie below."""
         cuts = [_Cut(stratum, ahead) for stratum, ahead in wanted]
@@ -191,10 +234,15 @@ def _count_prefixes(tokens: DataFrame, length: int) -> DataFrame:
 
 
 def _by_stratum(rows: Sequence[Row]) -> _PrefixCounts:
-    counts = defaultdict(list)
+    counts = defaultdict(Counter)
     for stratum, prefix, size in rows:
-        counts[stratum].append((prefix, size))
-    return {stratum: sorted(prefixes) for stratum, prefixes in counts.items()}
+        counts[stratum][prefix] += size
+        counts[ALL][prefix] += size
+    return {stratum: sorted(prefixes.items()) for stratum, prefixes in counts.items()}
+
+
+def _in_class(stratum: Column, value: Hashable) -> Column:
+    return F.lit(True) if value is ALL else stratum.eqNullSafe(value)
 
 
 def _test_rows(rows: int, test_size: float) -> int:
@@ -236,9 +284,9 @@ def _split_many_classes(
         calculate=lambda groups: groups.with_running_totals({"_rows": F.lit(1)}),
         sized_like=rows,
     )
-    split = _with_split(ranked, F.col("_rows_so_far") <= F.col("_quota"))
+    split = ranked.withColumn(SPLIT, _part(F.col("_rows_so_far") <= F.col("_quota")))
     return split.select(*cols(dict.fromkeys([*df.columns, SPLIT])))
 
 
-def _with_split(df: DataFrame, is_test: Column) -> DataFrame:
-    return df.withColumn(SPLIT, F.when(is_test, TEST).otherwise(TRAIN))
+def _part(is_test: Column) -> Column:
+    return F.when(is_test, TEST).otherwise(TRAIN)

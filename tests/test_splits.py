@@ -59,3 +59,10 @@ def test_keys_that_cannot_be_ordered_are_refused(spark):
         splits.split_random(spark.range(10).select(F.lit(1).alias("id")), "id")
     with pytest.raises(Exception, match="holds a null"):
         splits.split_random(table(spark, [(1,), (None,)], "id int"), "id")
+
+
+def test_folds_are_dealt_in_turn_across_the_classes(spark):
+    labels = {key: int(key % 3 == 0) for key in range(53)}
+    order = sorted(shuffled(labels), key=labels.get)
+    folds = splits.with_folds(table(spark, labels.items(), "id int, y int"), "id", "y", "fold")
+    assert rows_of(folds) == sorted((key, labels[key], n % 5 + 1) for n, key in enumerate(order))
