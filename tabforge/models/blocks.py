@@ -1,23 +1,22 @@
 """Training data packed for models that need many passes over it.
 
-The table is hash-partitioned into blocks of bounded size, each stored as NumPy arrays, cached and
-checkpointed. In a pass, every task measures its own block, for example a histogram or a weight
+Each sample of rows is cut into blocks of bounded size, stored as NumPy arrays, cached and
+checkpointed. In a pass, every task measures its own blocks, for example a histogram or a weight
 update, and Spark adds the measurements up. Tasks keep nothing between passes, so any of them can
-be retried anywhere with the same result.
+be retried anywhere with the same result. The blocks follow from the rows alone; the number of
+cores decides only which of them share a task.
 """
 
-import gc
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
+from functools import partial, reduce
+from itertools import accumulate, batched, groupby, pairwise
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,38 +26,69 @@ from tabforge.models.base import NoTrainingRows
 from tabforge.runtime import checkpoint
 
 Block = dict[str, np.ndarray]
-Measure = Callable[[int, Block], Iterable[tuple[int, np.ndarray]]]
+# Takes the numbers of a sample and of one of its blocks, and the block.
+Measure = Callable[[int, int, Block], Iterable[tuple[int, Any]]]
+Add = Callable[[Iterable[Any]], Any]
 
 MAX_BLOCK_ROWS = 250_000
+# A task that reduces sorted rows as they stream by takes up to this many blocks' worth of them.
+BLOCKS_PER_RANGE = 16
 # No task, and not the application itself, adds up more measurements per key than this.
 FAN_IN = 64
 
 _Record = tuple[int, int, bytes]
 _RECORD = pa.schema({"key": pa.int32(), "source": pa.int32(), "payload": pa.binary()})
-_RECORDS_PER_BATCH = 32
+_RECORDS_PER_BATCH = 8
 
 
 class Blocks:
-    """A packed table. Use it in a ``with`` statement, which frees the cache afterwards."""
+    """Packed samples. Use them in a ``with`` statement, which frees the cache afterwards."""
 
-    def __init__(
-        self, df: DataFrame, unique_key: Sequence[str], rows_per_task: int = 4_000
-    ) -> None:
-        """Pack ``df``, which is read twice. Rows lie in each block in the order of the key.
+    def __init__(self, dealt: DataFrame, count: int, prepare: Callable[[Block], Block]) -> None:
+        self._count = count
+        self._cores = dealt.sparkSession.sparkContext.defaultParallelism
+        packed = dealt.mapInArrow(partial(_pack, prepare), from_arrow_schema(_RECORD))
+        self._table = checkpoint(packed).persist()
+
+    @classmethod
+    def hashed(cls, samples: Sequence[DataFrame], key: Sequence[str], min_rows: int) -> Self:
+        """Deal rows to blocks by the hash of their unique key, in whose order they then lie.
 
-        A small table gets another block, up to one per core, for every ``rows_per_task`` rows.
+        The samples are read twice. ``min_rows`` is the size up to which one stays a single block.
         """
-        rows = df.count()
-        if not rows:
+        rows = _numbered(samples)
+        sizes = dict(rows.groupBy("_sample").count().collect())
+        if len(sizes) < len(samples):
             raise NoTrainingRows()
-        self._cores = df.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(self._cores, 1 + math.ceil(rows / rows_per_task))
-        self._count = max(worthwhile, math.ceil(rows / MAX_BLOCK_ROWS))
-        dealt = df.repartition(self._count, *cols(unique_key))
-        packed = dealt.sortWithinPartitions(*cols(unique_key)).mapInArrow(
-            _pack, from_arrow_schema(_RECORD)
+        counts = [_parts(sizes[n], min_rows, MAX_BLOCK_ROWS) for n in range(len(samples))]
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(sum(counts), max(cores, math.ceil(sum(sizes.values()) / MAX_BLOCK_ROWS)))
+        sample, hashed = F.col("_sample"), F.xxhash64(*cols(key))
+        place = F.lit([0, *accumulate(counts)])[sample] + F.col("_block")
+        dealt = (
+            rows.withColumn("_block", F.pmod(hashed, F.lit(counts)[sample]).cast("int"))
+            .repartitionById(tasks, place)
+            .sortWithinPartitions("_sample", "_block", *cols(key))
         )
-        self._table = checkpoint(packed).persist()
+        return cls(dealt, max(counts), dict)
+
+    @classmethod
+    def reduced(
+        cls,
+        samples: Sequence[DataFrame],
+        n_rows: int,
+        min_rows: int,
+        merge: Callable[[Block], Block],
+    ) -> Self:
+        """Sort the ``n_rows`` rows by all their columns, and ``merge`` each run of neighbours.
+
+        Equal rows may part at any edge, so what is measured must add up exactly, in any order.
+        """
+        rows = _numbered(samples)
+        tasks = _parts(n_rows, min_rows, BLOCKS_PER_RANGE * MAX_BLOCK_ROWS)
+        order = cols(rows.columns)
+        dealt = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        return cls(dealt.withColumn("_block", F.spark_partition_id()), tasks, merge)
 
     def __enter__(self) -> Self:
         return self
@@ -66,48 +96,52 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self._table.unpersist()
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block with a changed one."""
+    def update(self, change: Callable[[int, Block], Block]) -> None:
+        """Replace every block with ``change(sample_no, block)``."""
         changed = checkpoint(_map_records(self._table, partial(_change, change)))
         self._table.unpersist()
         self._table = changed.persist()
 
     def sums(self, measure: Measure) -> dict[int, np.ndarray]:
-        """Add up, per key, the small arrays that ``measure(block_no, block)`` yields."""
-        records = sorted(self._measurements(measure).collect())
-        return {key: _total(parts) for key, parts in groupby(records, itemgetter(0))}
-
-    def conclusions(
-        self, measure: Measure, conclude: Callable[[int, np.ndarray], Any]
-    ) -> dict[int, Any]:
-        """Like :meth:`sums` for large arrays: only ``conclude(key, sum)`` leaves the executors."""
-        by_key = self._measurements(measure).repartition(self._cores, "key")
-        concluded = _map_records(
-            by_key.sortWithinPartitions("key", "source"), partial(_conclude, conclude)
-        )
+        """Add up, per key, the small arrays that ``measure`` yields."""
+        add = partial(reduce, operator.add)
+        records = sorted(self._measurements(measure, add).collect())
+        return {key: _total(add, parts) for key, parts in groupby(records, operator.itemgetter(0))}
+
+    def conclusions(self, measure: Measure, add: Add, conclude: Callable) -> dict[int, Any]:
+        """Like :meth:`sums` for large values: only ``conclude(sum)`` leaves the executors."""
+        by_key = self._measurements(measure, add).repartitionById(self._cores, "key")
+        finish = partial(_add_bundles, lambda parts: conclude(add(parts)), self._count)
+        concluded = _map_records(by_key.sortWithinPartitions("key", "source"), finish)
         return {key: pickle.loads(payload) for key, _, payload in concluded.collect()}
 
-    def _measurements(self, measure: Measure) -> DataFrame:
-        """At most ``FAN_IN`` partial sums per key, always added in the same order."""
+    def _measurements(self, measure: Measure, add: Add) -> DataFrame:
+        """The partial sums of at most ``FAN_IN`` sources per key, always added in one order."""
         parts, sources = _map_records(self._table, partial(_measure, measure)), self._count
         while sources > FAN_IN:
             sources = math.ceil(sources / FAN_IN)
             bundle = F.floor(F.col("source") / FAN_IN)
             bundled = parts.repartition(max(sources, self._cores), "key", bundle)
             parts = _map_records(
-                bundled.sortWithinPartitions("key", "source"), partial(_add_bundles, FAN_IN)
+                bundled.sortWithinPartitions("key", "source"), partial(_add_bundles, add, FAN_IN)
             )
         return parts
 
 
+def _numbered(samples: Sequence[DataFrame]) -> DataFrame:
+    numbered = (rows.select(F.lit(n).alias("_sample"), "*") for n, rows in enumerate(samples))
+    return reduce(DataFrame.union, numbered)
+
+
+def _parts(rows: int, min_rows: int, max_rows: int) -> int:
+    """Parts grow in number and in size alike, until they are full."""
+    return math.ceil(max(math.sqrt(rows / min_rows), rows / max_rows))
+
+
 def _map_records(
     table: DataFrame, step: Callable[[Iterator[_Record]], Iterator[_Record]]
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker collects garbage after each task, and walking its imported modules takes longer
-        # than a short pass does.
-        if not gc.get_freeze_count():
-            gc.freeze()
         return _batches(step(row for batch in batches for row in zip(*batch.to_pydict().values())))
 
     return table.mapInArrow(run, from_arrow_schema(_RECORD))
@@ -118,55 +152,51 @@ def _batches(records: Iterable[_Record]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_RECORD)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = [dict(zip(batch.schema.names, map(_to_numpy, batch.columns))) for batch in batches]
-    if pieces:
-        block = {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
-        yield from _batches([(0, TaskContext.get().partitionId(), pickle.dumps(block))])
+def _pack(
+    prepare: Callable[[Block], Block], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hashed blocks come out whole. A sorted range is cut wherever it has filled two blocks."""
+
+    def pieces() -> Iterator[tuple[tuple[int, int, int], Block]]:
+        filled = {}
+        for batch in batches:
+            columns = dict(zip(batch.schema.names, map(_to_numpy, batch.columns)))
+            places = np.column_stack([columns.pop("_sample"), columns.pop("_block")])
+            starts = np.flatnonzero(np.diff(places, axis=0, prepend=-1).any(axis=1))
+            for start, end in pairwise([*starts, len(places)]):
+                place = tuple(places[start].tolist())
+                piece = prepare({name: values[start:end] for name, values in columns.items()})
+                filled[place] = filled.get(place, 0) + max(map(len, piece.values()))
+                yield (*place, filled[place] // (2 * MAX_BLOCK_ROWS)), piece
+
+    for (sample_no, block_no, _), group in groupby(pieces(), operator.itemgetter(0)):
+        parts = [piece for _, piece in group]
+        block = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        yield from _batches([(sample_no, block_no, pickle.dumps(block))])
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
-    """A column of equally long lists becomes a matrix; one of counts takes the least space."""
+    """A column of equally long lists becomes a matrix."""
     if not pa.types.is_list(column.type):
         return column.to_numpy(zero_copy_only=False)
-    matrix = column.flatten().to_numpy().reshape(len(column), -1)
-    holds_counts = matrix.dtype.kind == "i" and matrix.min() >= 0
-    return matrix.astype(np.min_scalar_type(matrix.max())) if holds_counts else matrix
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _change(change: Callable[[Block], Block], records: Iterator[_Record]) -> Iterator[_Record]:
-    for key, block_no, payload in records:
-        yield key, block_no, pickle.dumps(change(pickle.loads(payload)))
+def _change(change: Callable[[int, Block], Block], records: Iterator[_Record]) -> Iterator[_Record]:
+    for sample_no, block_no, payload in records:
+        yield sample_no, block_no, pickle.dumps(change(sample_no, pickle.loads(payload)))
 
 
 def _measure(measure: Measure, records: Iterator[_Record]) -> Iterator[_Record]:
-    for _, block_no, payload in records:
-        for key, array in measure(block_no, pickle.loads(payload)):
-            yield key, block_no, _sparse(array)
+    for sample_no, block_no, payload in records:
+        for key, value in measure(sample_no, block_no, pickle.loads(payload)):
+            yield key, block_no, pickle.dumps(value)
 
 
-def _add_bundles(size: int, records: Iterator[_Record]) -> Iterator[_Record]:
+def _add_bundles(add: Add, size: int, records: Iterator[_Record]) -> Iterator[_Record]:
     for (key, bundle), parts in groupby(records, lambda record: (record[0], record[1] // size)):
-        yield key, bundle, _sparse(_total(parts))
-
-
-def _conclude(
-    conclude: Callable[[int, np.ndarray], Any], records: Iterator[_Record]
-) -> Iterator[_Record]:
-    for key, parts in groupby(records, itemgetter(0)):
-        yield key, 0, pickle.dumps(conclude(key, _total(parts)))
-
-
-def _sparse(array: np.ndarray) -> bytes:
-    """Histograms are mostly zeros, so only the other entries travel."""
-    places = np.flatnonzero(array != 0)
-    return pickle.dumps((array.shape, places.astype(np.uint32), array.take(places)))
+        yield key, bundle, pickle.dumps(_total(add, parts))
 
 
-def _total(parts: Iterable[_Record]) -> np.ndarray:
-    total = None
-    for _, _, payload in parts:
-        shape, places, values = pickle.loads(payload)
-        total = np.zeros(shape) if total is None else total
-        total.reshape(-1)[places.astype(np.intp)] += values
-    return total
+def _total(add: Add, parts: Iterable[_Record]) -> Any:
+    return add(pickle.loads(payload) for _, _, payload in parts)

@@ -1,19 +1,22 @@
-"""Bootstrap samples that can be told again from a row's key alone.
+"""Random samples of rows that can be told again from keys alone.
 
-How often a tree draws a row is a Poisson count (Oza and Russell, 2001) hashed from the key, the
-seed and the tree's number. It needs no stored sample and survives any repartitioning or retry.
+How often a forest's tree draws a row is a Poisson count (Oza and Russell, 2001) hashed from the
+key, the seed and the tree's number. How many of a cell's rows a boosted tree keeps is a binomial
+count hashed in the same way. Neither needs a stored sample, and both survive any repartitioning,
+retry or change of cluster.
 """
 
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 
 MAX_DRAWS = 12
+# Binomial counts of more rows than this follow the normal curve.
+MAX_TABULATED_ROWS = 64
 # The increment and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -23,24 +26,45 @@ def row_seed(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), col(key))
 
 
-def draws_of(row_seeds: pa.Array, n_trees: int) -> np.ndarray:
+def draws_of(row_seeds: np.ndarray, n_trees: int) -> np.ndarray:
     """A rows-by-trees matrix that says how often each tree's sample holds each row."""
-    increment, first, second = np.array(SPLITMIX, np.uint64)
     # Each 64-bit word serves four trees.
-    steps = np.arange(1, math.ceil(n_trees / 4) + 1, dtype=np.uint64)
-    words = row_seeds.to_numpy().view(np.uint64)[:, None] + steps * increment
-    words = (words ^ (words >> 30)) * first
-    words = (words ^ (words >> 27)) * second
-    uniform = (words ^ (words >> 31)).view(np.uint16)[:, :n_trees]
+    words = _random_words(row_seeds, np.arange(1, math.ceil(n_trees / 4) + 1))
+    uniform = words.view(np.uint16)[:, :n_trees]
     chances = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(MAX_DRAWS)])
     return np.searchsorted(chances * 2**16, np.arange(2**16) + 0.5).astype(np.int8).take(uniform)
 
 
-def bootstrap_draws(key: str, n_trees: int, seed: int) -> Column:
-    """:func:`draws_of` as an array column."""
+class Subsample:
+    """Keeps each row with the chance ``share``, independently for each tree."""
+
+    def __init__(self, share: float, seed: int) -> None:
+        self.share, self.seed = share, seed
+        # The distribution functions for 1, 2, ... rows end to end, each raised by its rows.
+        chances, steps = np.ones(1), []
+        for rows in range(1, MAX_TABULATED_ROWS + 1):
+            chances = np.convolve(chances, [1 - share, share])
+            steps.append(rows + chances.cumsum()[:-1])
+        self.steps = np.concatenate(steps)
 
-    def as_lists(row_seeds: pa.Array) -> pa.Array:
-        starts = n_trees * np.arange(len(row_seeds) + 1, dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, draws_of(row_seeds, n_trees).ravel())
+    def kept(self, rows: np.ndarray, cell_seeds: np.ndarray, tree_no: int) -> np.ndarray:
+        """How many of each cell's rows the tree sees."""
+        words = _random_words(cell_seeds, np.array([self.seed % 2**31 * 2**32 + tree_no + 1]))
+        first, second = (words.view(np.uint32).T + 0.5) / 2**32
+        kept = (first > 1 - self.share).astype(float)
+        few, many = (rows > 1) & (rows <= MAX_TABULATED_ROWS), rows > MAX_TABULATED_ROWS
+        n = rows[few]
+        kept[few] = np.searchsorted(self.steps, n + first[few]) - n * (n - 1) // 2
+        mean = rows[many] * self.share
+        normal = np.sqrt(-2 * np.log(first[many])) * np.cos(2 * np.pi * second[many])
+        kept[many] = np.rint(mean + normal * np.sqrt(mean * (1 - self.share))).clip(0, rows[many])
+        return kept
 
-    return F.arrow_udf(as_lists, "array<tinyint>")(row_seed(key, seed))
+
+def _random_words(seeds: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each seed, the generator's output after each number of steps."""
+    increment, first, second = np.array(SPLITMIX, np.uint64)
+    words = seeds.view(np.uint64)[:, None] + steps.astype(np.uint64) * increment
+    words = (words ^ (words >> 30)) * first
+    words = (words ^ (words >> 27)) * second
+    return words ^ (words >> 31)

@@ -16,50 +16,51 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import ColumnOrName, cols, finite
 from tabforge.models.base import NoTrainingRows
-from tabforge.operators.quantiles import quantiles
+from tabforge.operators.quantiles import value_bins
 
-DEFAULT_BINS = 32
-# Tasks hold a bin in one byte.
-MOST_BINS = 255
-PROBES_PER_BIN = 8
+DEFAULT_BINS = 255
+# Tasks hold a bin in two bytes.
+MOST_BINS = 2**15 - 1
 
 
 class FeatureGrid(NamedTuple):
-    """Per feature, the ascending values at which its second and later bins begin."""
+    """Per feature, the ascending values at which its second and later bins begin.
+
+    A bin ends right after its highest value among the ``n_rows`` that the grid was fitted on.
+    """
 
     features: Sequence[str]
     edges: Sequence[Sequence[float]]
+    n_rows: int
 
     @classmethod
     def fit(
         cls, df: DataFrame, features: Sequence[str], max_bins: int = DEFAULT_BINS
     ) -> "FeatureGrid":
-        """A bin per value for features with few values, and equally full bins for the others."""
+        """A bin per value for features with up to ``max_bins`` values, else equally full bins."""
         if not 2 <= max_bins <= MOST_BINS:
             raise ValueError(f"max_bins must lie between 2 and {MOST_BINS}")
-        probes = max_bins * PROBES_PER_BIN
-        fractions = [probe / probes for probe in range(probes + 1)]
-        edges = []
-        for values in quantiles(df, features, fractions, tolerance=1 / probes).values():
-            if None in values:
-                raise NoTrainingRows()
-            has_few_values = len(set(values)) <= max_bins
-            starts = sorted(set(values if has_few_values else values[:-1:PROBES_PER_BIN]))
-            edges.append(starts[1:] or starts)
-        return cls(features, edges)
+        found = list(value_bins(df, features, max_bins).values())
+        if not all(found):
+            raise NoTrainingRows()
+        edges = [
+            [math.nextafter(each.high, math.inf) for each in bins[:-1]] or [bins[0].low]
+            for bins in found
+        ]
+        return cls(features, edges, sum(each.size for each in found[0]))
 
     @property
-    def n_bins(self) -> int:
-        """The most bins that any feature has."""
-        return 1 + max(map(len, self.edges))
+    def widths(self) -> list[int]:
+        """The number of bins of each feature."""
+        return [1 + len(edges) for edges in self.edges]
 
     @property
     def bin_columns(self) -> list[str]:
-        """The names under which :meth:`cells` groups by each feature's bin."""
+        """The names under which :meth:`with_bins` adds each feature's bin."""
         return [f"_bin_{place}" for place in range(len(self.features))]
 
-    def cells(self, df: DataFrame, *keys: ColumnOrName) -> GroupedData:
-        """Group complete rows by the keys and by the bins of their features."""
+    def with_bins(self, df: DataFrame) -> DataFrame:
+        """Add the bins of complete rows."""
         # Adding zero turns -0.0, which the bucketizer alone would tell from 0.0, into 0.0.
         values = {f"_value_{place}": finite(name) + 0 for place, name in enumerate(self.features)}
         bucketizer = Bucketizer(
@@ -67,11 +68,15 @@ class FeatureGrid(NamedTuple):
             outputCols=self.bin_columns,
             splitsArray=[[-math.inf, *[e + 0.0 for e in edges], math.inf] for edges in self.edges],
         )
-        bins = [F.col(name).cast("smallint").alias(name) for name in self.bin_columns]
-        return bucketizer.transform(df.withColumns(values)).groupBy(*cols(keys), *bins)
+        bins = {name: F.col(name).cast("smallint") for name in self.bin_columns}
+        return bucketizer.transform(df.withColumns(values)).withColumns(bins).drop(*values)
+
+    def cells(self, df: DataFrame, *keys: ColumnOrName) -> GroupedData:
+        """Group complete rows by the keys and by the bins of their features."""
+        return self.with_bins(df).groupBy(*cols(keys), *self.bin_columns)
 
 
 def to_bins(edges: Sequence[Sequence[float]], matrix: np.ndarray) -> np.ndarray:
     """The bins of a rows-by-features matrix, exactly as :meth:`FeatureGrid.cells` finds them."""
     bins = [np.searchsorted(starts, values, "right") for starts, values in zip(edges, matrix.T)]
-    return np.column_stack(bins).astype(np.uint8)
+    return np.column_stack(bins).astype(np.int16)

@@ -12,7 +12,7 @@ import numpy as np
 
 WEIGHT, TARGET = 0, 1
 # No bin lies above this cut, so a row that has reached a leaf stays there.
-LEAF_CUT = 255
+LEAF_CUT = 2**15 - 1
 # Children whose means differ by less than this differ by rounding alone.
 MIN_MEAN_GAP = 1e-10
 
@@ -29,6 +29,11 @@ class Tree(NamedTuple):
     left: np.ndarray
     depth: int
 
+    @property
+    def is_leaf(self) -> np.ndarray:
+        """Which nodes are leaves."""
+        return self.left == np.arange(len(self.left))
+
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The node at which each row of a rows-by-features matrix of bins ends."""
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
@@ -47,8 +52,9 @@ class Tree(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """The best split of each open node, with the amounts on both sides. No gain means no split."""
+    """The best split of each open node, with the amounts on both sides, and if it is ``made``."""
 
+    made: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     gain: np.ndarray
@@ -56,36 +62,43 @@ class Splits(NamedTuple):
 
 
 class GrowingTree:
-    """A tree under construction, with the amounts in each node and the gains of each feature."""
+    """A tree under construction, with each node's depth and amounts and each feature's gains."""
 
     def __init__(self, n_features: int) -> None:
-        self.tree = Tree(np.int16([0]), np.uint8([LEAF_CUT]), np.int32([0]), 0)
+        self.tree = Tree(np.int16([0]), np.int16([LEAF_CUT]), np.int32([0]), 0)
         self.open_nodes = np.int32([0])
+        self.depths = np.int32([0])
         self.amounts = np.empty((0, 0))
         self.gains = np.zeros(n_features)
 
+    @property
+    def is_open(self) -> bool:
+        """Whether any node may still be split."""
+        return len(self.open_nodes) > 0
+
     @property
     def gain_shares(self) -> np.ndarray:
         """The gains scaled to add up to 1, unless there are none."""
         return self.gains / (self.gains.sum() or 1)
 
     def grow(self, splits: Splits) -> None:
-        """Split the open nodes that gain from it, and open their children instead."""
+        """Make the splits of the open nodes, and open their children instead."""
         if not self.tree.depth:
             self.amounts = splits.sides.sum(axis=1)
-        made = splits.gain > 0
+        made = splits.made
         parents = self.open_nodes[made]
         children = len(self.tree.left) + np.arange(2 * len(parents), dtype=np.int32)
         feature = np.append(self.tree.feature, np.zeros_like(children, np.int16))
-        cut = np.append(self.tree.cut, np.full_like(children, LEAF_CUT, np.uint8))
+        cut = np.append(self.tree.cut, np.full_like(children, LEAF_CUT, np.int16))
         left = np.append(self.tree.left, children)
         feature[parents], cut[parents] = splits.feature[made], splits.cut[made]
         left[parents] = children[::2]
-        self.tree = Tree(feature, cut, left, self.tree.depth + bool(len(parents)))
+        self.depths = np.append(self.depths, np.repeat(self.depths[parents] + 1, 2))
+        self.tree = Tree(feature, cut, left, int(self.depths.max()))
         self.open_nodes = children
         in_children = splits.sides[made].reshape(-1, self.amounts.shape[1])
         self.amounts = np.vstack([self.amounts, in_children])
-        np.add.at(self.gains, splits.feature, splits.gain)
+        np.add.at(self.gains, splits.feature[made], splits.gain[made])
 
 
 def histogram(
@@ -105,16 +118,22 @@ def histogram(
     return sums
 
 
-def best_splits(sums: np.ndarray, min_leaf_weight: float) -> Splits:
-    """For each node of a histogram, the cut that lowers the squared error most."""
-    left = sums.cumsum(axis=3)
-    right = left[..., -1:] - left
+def split_gains(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """By how much parting the amounts of two sides lowers the squared error."""
     with np.errstate(divide="ignore", invalid="ignore"):
         gap = left[TARGET] / left[WEIGHT] - right[TARGET] / right[WEIGHT]
         gains = gap * gap * left[WEIGHT] * right[WEIGHT] / (left[WEIGHT] + right[WEIGHT])
+    return np.where(abs(gap) > MIN_MEAN_GAP, gains, 0)
+
+
+def best_splits(sums: np.ndarray, min_leaf_weight: float, min_split_weight: float) -> Splits:
+    """For each node of a histogram, the cut that lowers the squared error most, if any does."""
+    left = sums.cumsum(axis=3)
+    right = left[..., -1:] - left
     is_large_enough = np.minimum(left[WEIGHT], right[WEIGHT]) >= min_leaf_weight
-    gains = np.where(is_large_enough & (abs(gap) > MIN_MEAN_GAP), gains, 0).reshape(len(gains), -1)
+    is_large_enough &= left[WEIGHT, ..., -1:] >= min_split_weight
+    gains = np.where(is_large_enough, split_gains(left, right), 0).reshape(sums.shape[1], -1)
     feature, cut = np.divmod(gains.argmax(axis=1), sums.shape[3])
-    nodes = np.arange(len(gains))
+    nodes, most = np.arange(len(gains)), gains.max(axis=1)
     sides = np.stack([side[:, nodes, feature, cut].T for side in (left, right)], axis=1)
-    return Splits(feature, cut, gains.max(axis=1), sides)
+    return Splits(most > 0, feature, cut, most, sides)

@@ -1,8 +1,9 @@
 """Neural networks with ReLU layers, Adam and early stopping, none of which MLlib's perceptron has.
 
-An epoch is one Spark job. Every block trains a copy of the network on its own rows, and the
-copies are averaged by row count (McMahan et al., 2017). The same job validates the average of the
-epoch before, and several networks can train in it side by side. Features should be standardised.
+An epoch is one Spark job. The rows fall into groups by the hash of their key, whatever the cluster.
+Every group trains a copy of the network, and the copies are averaged by row count after each epoch
+(McMahan et al., 2017). The same job validates the average of the epoch before, and several
+networks can train in it side by side. Features should be standardised.
 """
 
 import math
@@ -24,6 +25,8 @@ from tabforge.models.blocks import Block, Blocks
 from tabforge.operators.splits import SPLIT, TEST, split_random, split_stratified
 from tabforge.runtime import small_table
 
+ROWS_PER_COPY = 1_000
+
 
 @dataclass(eq=False)
 class Network(Predictor):
@@ -94,8 +97,7 @@ class _NetworkLearner(Learner):
     """Training stops when more than ``patience`` epochs running gain less than ``tolerance``.
 
     With a ``validation`` share, those rows only rate the epochs and the best one is kept. With
-    none, the training loss rates them and the last one is kept; the blocks may then also
-    run several ``epochs_per_pass`` between averagings, which saves jobs. ``key`` must be unique.
+    none, the training loss rates them and the last one is kept. ``key`` must be unique.
     """
 
     key: str
@@ -107,64 +109,60 @@ class _NetworkLearner(Learner):
     validation: float = 0.2
     patience: int = 10
     tolerance: float = 0.0001
-    epochs_per_pass: int = 1
     seed: int = 42
     is_classifier: ClassVar[bool]
 
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        if self.validation and self.epochs_per_pass > 1:
-            raise ValueError("validation needs the averaged network after every epoch")
-
-    def fit_nested(self, df: DataFrame, first_sample: Column, steps: int) -> list[Network]:
-        """One network per nested sample k, of the rows whose ``first_sample`` is at most k."""
-        return self._train(df, first_sample, [(self.hidden, k) for k in range(1, steps + 1)])
+    def fit_each(self, tables: Sequence[DataFrame]) -> list[Network]:
+        """One network per table, as if fitted on it alone."""
+        return self._train(tables, [(self.hidden, sample_no) for sample_no in range(len(tables))])
 
     def fit_layouts(self, df: DataFrame, layouts: Sequence[Sequence[int]]) -> list[Network]:
         """One network per layout of hidden layers."""
-        return self._train(df, F.lit(1), [(hidden, 1) for hidden in layouts])
+        return self._train([df], [(hidden, 0) for hidden in layouts])
 
     def _fit(self, df: DataFrame) -> Network:
-        return self.fit_layouts(df, [self.hidden])[0]
+        return self.fit_each([df])[0]
 
     def _train(
-        self, df: DataFrame, first_sample: Column, variants: Sequence[tuple[Sequence[int], int]]
+        self, tables: Sequence[DataFrame], variants: Sequence[tuple[Sequence[int], int]]
     ) -> list[Network]:
-        rows, center, spread = self._two_class_rows(df), 0.0, 1.0
-        if not self.is_classifier:
-            rows = self._complete_rows(df)
-            center, spread = rows.agg(F.avg(col(self.label)), F.stddev_pop(col(self.label))).first()
-        examples = self._with_validation(rows).select(
-            col(self.key).alias("key"),
-            first_sample.alias("sample"),
-            F.col("_validates").alias("validates"),
-            F.array(*map(finite, self.features)).alias("x"),
-            ((finite(self.label) - center) / (spread or 1)).alias("y"),
-        )
+        samples, units = zip(*map(self._examples, tables))
         runs = [_Run(self._new_replica(hidden, sample_no)) for hidden, sample_no in variants]
         how = Descent(self.is_classifier, self.l2, self.batch_size, self.step_size)
-        with Blocks(examples, ["key"]) as blocks:
-            active, done = dict(enumerate(runs)), 0
+        with Blocks.hashed(samples, ["key"], ROWS_PER_COPY) as blocks:
+            active, epoch = dict(enumerate(runs)), 0
             while active:
-                epochs = range(done, min(done + self.epochs_per_pass, self.max_epochs))
                 replicas = {place: run.replica for place, run in active.items()}
-                sums = blocks.sums(partial(_train_replicas, replicas, how, self.seed, epochs))
+                sums = blocks.sums(partial(_train_replicas, replicas, how, self.seed, epoch))
                 active = {p: run for p, run in active.items() if self._advance(run, sums[p])}
-                done = epochs.stop
+                epoch += 1
         return [
             Network(
                 self.features,
                 run.replica.widths,
                 run.best_parameters if run.validation_scores else run.replica.state[0],
                 self.is_classifier,
-                center,
-                spread,
+                *units[run.replica.sample_no],
                 run.losses,
                 run.validation_scores,
             )
             for run in runs
         ]
 
+    def _examples(self, df: DataFrame) -> tuple[DataFrame, tuple[float, float]]:
+        """The usable rows as tasks take them, and the center and spread of their label."""
+        rows, center, spread = self._two_class_rows(df), 0.0, 1.0
+        if not self.is_classifier:
+            rows = self._complete_rows(df)
+            center, spread = rows.agg(F.avg(col(self.label)), F.stddev_pop(col(self.label))).first()
+        examples = self._with_validation(rows).select(
+            col(self.key).alias("key"),
+            F.col("_validates").alias("validates"),
+            F.array(*map(finite, self.features)).cast("array<float>").alias("x"),
+            ((finite(self.label) - center) / (spread or 1)).cast("float").alias("y"),
+        )
+        return examples, (center, spread)
+
     def _with_validation(self, rows: DataFrame) -> DataFrame:
         if not self.validation:
             return rows.withColumn("_validates", F.lit(False))
@@ -181,21 +179,20 @@ class _NetworkLearner(Learner):
         return _Replica(widths, sample_no, np.stack([parameters, 0 * parameters, 0 * parameters]))
 
     def _advance(self, run: _Run, sums: np.ndarray) -> bool:
-        """Rate the epoch before and adopt the new ones. Returns whether training should go on."""
-        trained_rows, validated_rows, validation_error = sums[:3].tolist()
+        """Rate the epoch before and adopt the new one. Returns whether training should go on."""
+        trained_rows, loss, validated_rows, validation_error = sums[:4].tolist()
         if validated_rows and run.losses:
             run.validation_scores.append(1 - validation_error / validated_rows)
             if run.record(run.validation_scores[-1], self.tolerance):
                 run.best_parameters = run.replica.state[0]
         if not trained_rows or self._is_over(run):
             return False
-        state, losses = np.split(sums[3:] / trained_rows, [run.replica.state.size])
-        run.replica = run.replica._replace(state=state.reshape(run.replica.state.shape))
-        run.losses += losses.tolist()
+        state = sums[4:].reshape(run.replica.state.shape) / trained_rows
+        run.replica = run.replica._replace(state=state)
+        run.losses.append(loss / trained_rows)
         if validated_rows:
             return True
-        for loss in losses:
-            run.record(-loss, self.tolerance)
+        run.record(-run.losses[-1], self.tolerance)
         return not self._is_over(run)
 
     def _is_over(self, run: _Run) -> bool:
@@ -222,24 +219,23 @@ def _train_replicas(
     replicas: Mapping[int, _Replica],
     how: Descent,
     seed: int,
-    epochs: range,
+    epoch: int,
+    sample_no: int,
     block_no: int,
     block: Block,
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Per network: rows trained and validated, the latter's error, weighted state, and losses."""
-    x, y = block["x"].astype(np.float32), block["y"].astype(np.float32)
-    for place, (widths, sample_no, state) in replicas.items():
-        in_sample = block["sample"] <= sample_no
-        trained = np.flatnonzero(in_sample & ~block["validates"])
-        held = np.flatnonzero(in_sample & block["validates"])
+    """Per network: rows trained and their loss, rows validated and their error, weighted state."""
+    x, y, held = block["x"], block["y"], block["validates"]
+    order = np.random.default_rng([seed, epoch, block_no]).permutation(np.flatnonzero(~held))
+    for place, (widths, own_sample, state) in replicas.items():
+        if own_sample != sample_no:
+            continue
         output, _ = forward(layers_of(state[0], widths), x[held])
         errors = ((output > 0 if how.is_classifier else output) - y[held]) ** 2
-        state, losses = state.astype(np.float32), []
-        for epoch in epochs:
-            order = np.random.default_rng([seed, epoch, block_no]).permutation(trained)
-            losses.append(run_epoch(state, widths, x[order], y[order], epoch, how))
-        counts = [len(trained), len(held), errors.sum(dtype=float)]
-        yield place, np.concatenate([counts, len(trained) * state.ravel(), losses])
+        state = state.astype(np.float32)
+        loss = run_epoch(state, widths, x[order], y[order], epoch, how)
+        counts = [len(order), loss, len(errors), errors.sum(dtype=float)]
+        yield place, np.concatenate([counts, len(order) * state.ravel()])
 
 
 def _repeatable_output(layers: Sequence, matrix: np.ndarray) -> np.ndarray:

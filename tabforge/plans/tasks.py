@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tabforge.models.boosting import AdaBoost, GradientBoosting
 from tabforge.models.ensembles import EnsembleLearner
 from tabforge.models.forest import RandomForest
-from tabforge.models.grid import FeatureGrid
 from tabforge.models.linear import Lasso, LeastSquares, LinearModel, Ridge
 from tabforge.models.tasks import Task
 from tabforge.operators.relational import columns_of_type
 from tabforge.plans import catalogue
-from tabforge.runtime import materialize, small_table
+from tabforge.runtime import small_table, temporary_table
 from tabforge.sources.tables import read_table
 
 RATING_FEATURES = [
@@ -35,15 +34,15 @@ RATING_PREDICTIONS = {name: f"predicted_{name}" for name in ("linear", "ridge",
 
 
 def rating_task(ratings: DataFrame) -> Task:
-    """Predict a game's ``user_rating`` from standardised features."""
-    return Task.regression(ratings, "game_id", RATING_FEATURES, "user_rating").standardised()
+    """Predict a game's ``user_rating`` from its features."""
+    return Task.regression(ratings, "game_id", RATING_FEATURES, "user_rating")
 
 
 def price_task(ratings: DataFrame) -> Task:
-    """Predict a game's ``price_category`` from standardised features."""
+    """Predict a game's ``price_category`` from its features."""
     return Task.classification(
         ratings, "game_id", RATING_FEATURES, "price_category", PRICE_CATEGORIES
-    ).standardised()
+    )
 
 
 def budget_task(spark: SparkSession, data_dir: str) -> Task:
@@ -64,10 +63,11 @@ def popularity_task(table: DataFrame) -> Task:
     Takes raw listings, or a prepared table of numeric features and ``is_popular``.
     """
     if "is_popular" not in table.columns:
-        table = materialize(catalogue.popularity_table(table))
+        with temporary_table(catalogue.popularity_table(table)) as derived:
+            return popularity_task(derived)
     features = columns_of_type(table, "numeric", exclude=["is_popular"])
     filled = catalogue.popularity_fill(table, features).transform(table)
-    return Task.classification(filled, catalogue.KEY, features, "is_popular")
+    return Task.classification(filled, catalogue.KEY, features, "is_popular").stored()
 
 
 def fit_rating_models(task: Task) -> dict[str, LinearModel]:
@@ -84,10 +84,9 @@ def rating_coefficients(spark: SparkSession, models: Mapping[str, LinearModel])
 
 
 def ensemble_learners(task: Task, **changes: Mapping) -> dict[str, EnsembleLearner]:
-    """The three ensembles on one shared grid. A keyword changes the named one's settings."""
-    grid = FeatureGrid.fit(task.train, task.features)
+    """The three ensembles. A keyword changes the named one's settings."""
     kinds = [(RandomForest, {"key": task.key}), (AdaBoost, {}), (GradientBoosting, {})]
     return {
-        name: kind(task.features, task.label, grid=grid, **needs, **changes.get(name, {}))
+        name: kind(task.features, task.label, **needs, **changes.get(name, {}))
         for name, (kind, needs) in zip(ENSEMBLE_PREFIXES, kinds)
     }

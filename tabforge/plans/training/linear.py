@@ -36,7 +36,8 @@ def coefficient_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each standardised feature's weight in the three rating models. Writes ``coefficients``."""
-    models = tasks.fit_rating_models(tasks.rating_task(read_table(spark, data_dir, "game_ratings")))
+    task = tasks.rating_task(read_table(spark, data_dir, "game_ratings")).standardised()
+    models = tasks.fit_rating_models(task)
     coefficients = tasks.rating_coefficients(spark, models)
     JobOutput.of(spark, "coefficient_table", output_dir).csv("coefficients", coefficients)
     return coefficients
@@ -44,7 +45,7 @@ def coefficient_table(
 
 def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each price category for the held-out games, and the likeliest."""
-    task = tasks.price_task(read_table(spark, data_dir, "game_ratings"))
+    task = tasks.price_task(read_table(spark, data_dir, "game_ratings")).standardised()
     model = MultinomialLogistic(task.features, task.label, PRICE_CATEGORIES).fit(task.train)
     return model.transform(task.test).select(
         task.key,
@@ -56,7 +57,7 @@ def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features with the largest mean absolute weight in the price category model."""
-    task = tasks.price_task(read_table(spark, data_dir, "game_ratings"))
+    task = tasks.price_task(read_table(spark, data_dir, "game_ratings")).standardised()
     model = MultinomialLogistic(task.features, task.label, PRICE_CATEGORIES).fit(task.train)
     return rank_features(model.importances(spark, RATING_FEATURES), top=10)
 
@@ -96,6 +97,6 @@ def score_ratings(games: DataFrame, model_path: str) -> DataFrame:
 
 
 def _predict_ratings(spark: SparkSession, data_dir: str, kind: type[LinearLearner]) -> DataFrame:
-    task = tasks.rating_task(read_table(spark, data_dir, "game_ratings"))
+    task = tasks.rating_task(read_table(spark, data_dir, "game_ratings")).standardised()
     model = kind(task.features, task.label).fit(task.train)
     return task.test.select(task.key, task.label, model.score().alias("predicted_rating"))

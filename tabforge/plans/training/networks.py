@@ -15,14 +15,14 @@ LAYOUTS = [(32,), (64,), (64, 32), (128, 64), (64, 32, 16)]
 
 def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A two-layer network's probability that each held-out profile is a big-budget game."""
-    task = budget_task(spark, data_dir).standardised()
+    task = budget_task(spark, data_dir).stored().standardised()
     network = NetworkClassifier(task.features, task.label, key=task.key).fit(task.train)
     return network.transform(task.test).select(task.key, task.label, PROBABILITY, PREDICTED_LABEL)
 
 
 def mlp_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A three-layer network's estimate of the duration of each held-out offer."""
-    task = duration_task(spark, data_dir).standardised()
+    task = duration_task(spark, data_dir).stored().standardised()
     network = NetworkRegressor(task.features, task.label, key=task.key).fit(task.train)
     return task.test.select(task.key, task.label, network.score().alias("predicted_days"))
 
@@ -34,7 +34,7 @@ def training_history(
 
     Writes a ``summary`` of the epochs run and the final loss, and the shapes of the ``layers``.
     """
-    task = budget_task(spark, data_dir).standardised()
+    task = budget_task(spark, data_dir).stored().standardised()
     network = NetworkClassifier(task.features, task.label, key=task.key).fit(task.train)
     outcome = [(len(network.losses), network.losses[-1])]
     JobOutput.of(spark, "training_history", output_dir).csvs(
@@ -46,18 +46,18 @@ def training_history(
 
 def mlp_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's accuracy for each tenth of the training rows."""
-    task = budget_task(spark, data_dir).standardised()
-    curve = learning_curve(task, {"mlp": _without_validation(task, max_epochs=200)})
+    task = budget_task(spark, data_dir).stored().standardised()
+    curve = learning_curve(task, {"mlp": without_validation(task, max_epochs=200)})
     return curve.drop("model_name").withColumnRenamed("sample_no", "tenths")
 
 
 def architecture_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's held-out accuracy under five layouts of hidden layers."""
-    task = budget_task(spark, data_dir).standardised()
-    return layout_sweep(task, _without_validation(task, max_epochs=300), LAYOUTS)
+    task = budget_task(spark, data_dir).stored().standardised()
+    return layout_sweep(task, without_validation(task, max_epochs=300), LAYOUTS)
 
 
-def _without_validation(task: Task, max_epochs: int) -> NetworkClassifier:
+def without_validation(task: Task, max_epochs: int) -> NetworkClassifier:
     """Experiments train on every row, in larger batches, until the loss stalls."""
     return NetworkClassifier(
         task.features,
@@ -67,5 +67,4 @@ def _without_validation(task: Task, max_epochs: int) -> NetworkClassifier:
         l2=0.0001,
         batch_size=200,
         max_epochs=max_epochs,
-        epochs_per_pass=5,
     )

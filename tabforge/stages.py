@@ -8,13 +8,16 @@ import json
 from collections.abc import Iterable
 from dataclasses import fields
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from tabforge.runtime import concurrently, small_table
+from tabforge.runtime import concurrently
 
 
 class Stage(Estimator):
@@ -32,9 +35,13 @@ class FittedStage(Model):
 
 
 class PortableStage(FittedStage):
-    """A fitted stage made of plain values only, which can be saved and applied to a stream."""
+    """A fitted stage made of plain values only, which can be saved and applied to a stream.
+
+    ``long_field`` may name a list, such as an ensemble's trees, that is saved item by item.
+    """
 
     kinds: ClassVar[dict[str, type]] = {}
+    long_field: ClassVar[str | None] = None
 
     def __init_subclass__(cls) -> None:
         super().__init_subclass__()
@@ -49,19 +56,33 @@ def fit_all(df: DataFrame, stages: Iterable[Estimator]) -> list[Model]:
 def save_model(
     spark: SparkSession, model: Transformer, path: str, mode: str = "errorifexists"
 ) -> None:
-    """Write a portable stage, or a ``PipelineModel`` of them, as one JSON document."""
+    """Write a portable stage, or a ``PipelineModel`` of them, as lines of JSON.
+
+    Each stage has a line, and each item of its long field another. All lines state their place.
+    """
     stages = model.stages if isinstance(model, PipelineModel) else [model]
-    described = []
-    for stage in stages:
+    lines = []
+    for stage_no, stage in enumerate(stages):
         if not isinstance(stage, PortableStage):
             raise TypeError(f"{type(stage).__name__} is not a portable stage")
         state = {field.name: getattr(stage, field.name) for field in fields(stage)}
-        described.append({"kind": type(stage).__name__, "state": state})
-    document = json.dumps(described, default=np.ndarray.tolist)
-    small_table(spark, [(document,)], "value string").write.mode(mode).text(path)
+        items = state.pop(stage.long_field, [])
+        lines.append({"place": [stage_no], "kind": type(stage).__name__, "state": state})
+        lines += [{"place": [stage_no, n], "item": item} for n, item in enumerate(items)]
+    texts = pa.chunked_array([[json.dumps(line, default=np.ndarray.tolist)] for line in lines])
+    spark.createDataFrame(pa.table({"value": texts})).write.mode(mode).text(path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Read back what :func:`save_model` wrote."""
-    described = json.loads(spark.read.text(path).first().value)
-    return PipelineModel([PortableStage.kinds[s["kind"]](**s["state"]) for s in described])
+    lines = (json.loads(row.value) for row in spark.read.text(path).toLocalIterator())
+    stages = []
+    for _, (head, *rest) in groupby(sorted(lines, key=itemgetter("place")), _stage_no):
+        kind = PortableStage.kinds[head["kind"]]
+        items = {kind.long_field: [line["item"] for line in rest]} if kind.long_field else {}
+        stages.append(kind(**head["state"], **items))
+    return PipelineModel(stages)
+
+
+def _stage_no(line: dict) -> int:
+    return line["place"][0]

@@ -55,7 +55,7 @@ def greedy_leaves(x, target, weight, depth, min_leaf=1, rows=None):
         for values in x[rows].T
         for threshold in np.unique(values)
     ]
-    splits = [sides for sides in splits if depth and min(map(len, sides)) >= min_leaf]
+    splits = [pair for pair in splits if depth and min(len(set(side)) for side in pair) >= min_leaf]
     best = min(splits, key=lambda sides: sum(map(error, sides)), default=None)
     if best is None or sum(map(error, best)) > error(rows) - 1e-12:
         return [rows]

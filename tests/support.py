@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -58,10 +59,17 @@ def settings_changed(spark, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+@contextmanager
+def cores_reported(spark, cores: int) -> Iterator[None]:
+    """Make the session report another number of cores, as a resized cluster would."""
+    with patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+        yield
+
+
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run DuckDB SQL over views of the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 

@@ -3,12 +3,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tabforge.models import blocks, boosting
+from tabforge.models import ensembles as ensemble_models
 from tabforge.models.base import NoTrainingRows
 from tabforge.models.boosting import AdaBoost, GradientBoosting, boost_together
-from tabforge.models.bootstrap import bootstrap_draws
+from tabforge.models.bootstrap import Subsample, draws_of, row_seed
+from tabforge.models.experiments import fit_each, fit_ensembles
 from tabforge.models.forest import RandomForest
 from tabforge.models.grid import DEFAULT_BINS, FeatureGrid, to_bins
 from tabforge.plans.tasks import PROFILE_FEATURES
@@ -16,7 +17,7 @@ from tabforge.plans.training import ensembles
 from tabforge.sources.tables import read_table
 from tabforge.stages import load_model
 from tests import local_models
-from tests.support import NAN, read_csv_folder, rows_of, saved_and_loaded, table
+from tests.support import NAN, cores_reported, read_csv_folder, rows_of, saved_and_loaded, table
 
 FEATURES = ["a", "b", "c"]
 SCHEMA = "id int, a double, b double, c double, y int"
@@ -42,6 +43,19 @@ def probabilities(model, df):
     return np.array([probability for _, probability in rows_of(scored)])
 
 
+def bootstrap_draws(df, n_trees, seed=42):
+    seeds = rows_of(df.where("id >= 0").select("id", row_seed("id", seed)))
+    return draws_of(np.array([row[1] for row in seeds]), n_trees)
+
+
+def all_three(features, n_trees, **forest):
+    return {
+        "forest": RandomForest(features, "y", key="id", n_trees=n_trees, **forest),
+        "adaboost": AdaBoost(features, "y", n_trees=n_trees),
+        "gradient": GradientBoosting(features, "y", n_trees=n_trees),
+    }
+
+
 @pytest.mark.parametrize(("depth", "paired_up_to"), [(1, 10), (3, 10), (3, 0)])
 def test_adaboost_equals_the_textbook_version(local, examples, monkeypatch, depth, paired_up_to):
     monkeypatch.setattr(boosting, "MAX_PAIRED_FEATURES", paired_up_to)
@@ -61,7 +75,7 @@ def test_gradient_boosting_equals_the_textbook_version(local, examples):
 def test_the_forest_and_its_out_of_bag_scores_equal_brute_force(local, examples):
     x, y = local
     usable = examples.where("id >= 0")
-    draws = np.array([row[1] for row in rows_of(usable.select("id", bootstrap_draws("id", 6, 42)))])
+    draws = bootstrap_draws(usable, 6)
     shares = np.empty(draws.shape)
     for tree_no, counts in enumerate(draws.T):
         sample = np.repeat(np.arange(len(y)), counts)
@@ -78,7 +92,7 @@ def test_the_forest_and_its_out_of_bag_scores_equal_brute_force(local, examples)
 
 
 def test_bootstrap_draws_are_independent_poisson_counts(spark):
-    draws = np.array(spark.range(5000).select(bootstrap_draws("id", 40, 1)).collect())[:, 0]
+    draws = bootstrap_draws(spark.range(5000), 40, seed=1)
     moments = [draws.mean(), draws.var(), (draws == 0).mean()]
     assert moments == pytest.approx([1, 1, 0.368], abs=0.02)
     assert abs(np.corrcoef(draws.T) - np.eye(40)).max() < 0.06
@@ -88,10 +102,13 @@ def test_bootstrap_draws_are_independent_poisson_counts(spark):
     "learner",
     [RandomForest(FEATURES, "y", key="id", n_trees=5), GradientBoosting(FEATURES, "y", n_trees=5)],
 )
-def test_models_depend_on_the_seed_but_not_on_the_partitioning(spark, examples, learner, tmp_path):
-    model = learner.fit(examples)
+def test_models_depend_on_the_seed_but_not_on_the_cluster(spark, examples, learner, tmp_path):
+    with cores_reported(spark, 2):
+        model = learner.fit(examples)
+    with cores_reported(spark, 8):
+        again = learner.fit(examples.repartition(11, "b"))
     expected = probabilities(model, examples)
-    assert (probabilities(learner.fit(examples.repartition(11, "b")), examples) == expected).all()
+    assert (probabilities(again, examples) == expected).all()
     assert (probabilities(replace(learner, seed=1).fit(examples), examples) != expected).any()
     loaded = saved_and_loaded(spark, model, tmp_path)
     assert (probabilities(loaded, examples) == expected).all()
@@ -102,14 +119,15 @@ def test_models_depend_on_the_seed_but_not_on_the_partitioning(spark, examples,
     [
         RandomForest(FEATURES, "y", key="id", n_trees=3, max_depth=4),
         AdaBoost(FEATURES, "y", n_trees=3),
-        GradientBoosting(FEATURES, "y", n_trees=3, subsample=1),
+        GradientBoosting(FEATURES, "y", n_trees=3),
     ],
 )
 def test_shared_passes_and_many_blocks_change_nothing(examples, monkeypatch, learner):
-    alone = [learner.fit(examples.where(f"pmod(id, 2) < {k}")) for k in (1, 2)]
+    tables = [examples.where("pmod(id, 2) = 0 AND b != 4"), examples]
+    alone = [learner.fit(rows) for rows in tables]
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 40)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
-    together = learner.fit_nested(examples, F.expr("pmod(id, 2) + 1"), 2)
+    together = fit_each(tables, {"model": learner})["model"]
     for one, other in zip(alone, together, strict=True):
         np.testing.assert_allclose(probabilities(one, examples), probabilities(other, examples))
 
@@ -119,11 +137,12 @@ def test_different_boosters_can_share_their_passes(examples):
         AdaBoost(FEATURES, "y", n_trees=3, max_depth=1),
         GradientBoosting(FEATURES, "y", n_trees=4),
     ]
-    for learner, (model,) in zip(learners, boost_together(learners, examples, F.lit(1), 1)):
+    samples = learners[0].samples([examples])
+    for learner, (model,) in zip(learners, boost_together(learners, samples)):
         alone = learner.fit(examples)
         assert (probabilities(model, examples) == probabilities(alone, examples)).all()
     with pytest.raises(ValueError, match="same features"):
-        boost_together([*learners, AdaBoost(["a"], "y")], examples, F.lit(1), 1)
+        boost_together([*learners, AdaBoost(["a"], "y")], samples)
 
 
 def test_adaboost_stops_at_a_perfect_or_a_useless_tree(spark):
@@ -161,7 +180,60 @@ def test_cells_are_bounded_and_binned_as_scoring_bins_them(spark):
     binned = to_bins(grid.edges, df.toPandas().to_numpy())
     bins, sizes = np.unique(binned, axis=0, return_counts=True)
     assert cells == [(*cell, size) for cell, size in zip(bins, sizes)]
-    assert len(cells) == 2 * DEFAULT_BINS and sizes.max() < 1.3 * 100_000 / DEFAULT_BINS
+    assert grid.widths == [DEFAULT_BINS, 2] and sizes.max() < 1.3 * 100_000 / DEFAULT_BINS
+
+
+def test_every_value_has_its_own_bin_however_rare_large_or_close(spark):
+    df = spark.range(50_000).selectExpr(
+        "least(id, 254) AS whole", "least(id, 254) / 1000 AS close", "least(id, 254) * 1e7 AS far"
+    )
+    assert FeatureGrid.fit(df, df.columns).widths == [255] * 3
+
+
+def test_all_ensembles_learn_a_rare_value(spark):
+    df = spark.range(100_000).selectExpr("id", "IF(id < 250, 1, id % 2 * 2) x", "int(id < 250) y")
+    for model in fit_ensembles(df, all_three(["x"], 3)).values():
+        assert model.transform(df).where("predicted_label != y").isEmpty()
+
+
+@pytest.mark.parametrize("rows", [1, 7, 64, 5000])
+def test_subsamples_are_independent_binomial_counts(rows):
+    cells = np.full(20_000, rows), np.arange(20_000)
+    first, second = (Subsample(0.8, seed=1).kept(*cells, tree_no) for tree_no in (0, 1))
+    assert [first.mean(), first.var()] == pytest.approx([0.8 * rows, 0.16 * rows], rel=0.04)
+    assert 0 <= first.min() and first.max() <= rows and abs(np.corrcoef(first, second)[0, 1]) < 0.03
+
+
+def test_node_sizes_count_distinct_rows(local, examples):
+    forest = RandomForest(FEATURES, "y", key="id", n_trees=8, min_split=5).fit(examples)
+    bins = to_bins(forest.grid.edges, local[0])
+    for member, draws in zip(forest.members, bootstrap_draws(examples, 8).T):
+        rows = np.bincount(member.tree.leaves(bins[draws > 0]))[member.tree.is_leaf]
+        assert (rows == member.sizes[member.tree.is_leaf]).all() and rows.min() >= 2
+    assert (forest.shape()["min_leaf_rows"], forest.shape()["min_split_rows"]) == (2, 5)
+
+
+def test_fully_grown_trees_leave_nothing_to_split(local, examples):
+    x, y = local
+    learner = RandomForest(FEATURES, "y", key="id", n_trees=4, max_depth=None, min_leaf=1)
+    forest = learner.fit(examples)
+    for member, draws in zip(forest.members, bootstrap_draws(examples, 4).T):
+        leaves = member.tree.leaves(to_bins(forest.grid.edges, x))
+        for inside in ((leaves == leaf) & (draws > 0) for leaf in set(leaves)):
+            assert len(set(y[inside])) == 1 or len(np.unique(x[inside], axis=0)) == 1
+
+
+def test_a_forest_beyond_the_node_budget_is_the_same(spark, examples, monkeypatch, tmp_path):
+    def scores(forest):
+        scored = forest.transform(forest.out_of_bag(examples.where("id >= 0"))).toPandas()
+        return scored.sort_values("id")[["probability", "oob_trees", "oob_probability"]]
+
+    learner = RandomForest(FEATURES, "y", key="id", n_trees=4, max_depth=3)
+    expected = scores(learner.fit(examples))
+    monkeypatch.setattr(ensemble_models, "NODE_BUDGET", 15)
+    (loaded,) = saved_and_loaded(spark, learner.fit(examples), tmp_path).stages
+    assert spark.read.text(str(tmp_path / "saved")).count() == 1 + 4
+    np.testing.assert_allclose(scores(loaded), expected)
 
 
 def test_the_out_of_bag_report_describes_the_saved_forest(spark, small_dir, tmp_path):

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tabforge.models import backprop
-from tabforge.models.networks import NetworkClassifier
+from tabforge.models.networks import NetworkClassifier, NetworkRegressor
 from tabforge.operators.splits import held_out_rows, split_stratified
+from tabforge.plans.tasks import budget_task
 from tabforge.plans.training import networks
-from tests.support import read_csv_folder, rows_of, saved_and_loaded
+from tests.support import cores_reported, read_csv_folder, rows_of, saved_and_loaded
 
 LEARNER = NetworkClassifier(["a", "b"], "y", key="id", hidden=(16, 8), max_epochs=25)
 
@@ -47,10 +48,13 @@ def test_averaged_blocks_learn_xor_and_keep_the_best_epoch(spark, xor, tmp_path)
     assert accuracy > 0.97
 
 
-def test_networks_depend_on_neither_partitioning_nor_company(xor):
-    learner = replace(LEARNER, validation=0, max_epochs=7, epochs_per_pass=3)
-    alone = learner.fit(xor)
-    _, in_company = learner.fit_layouts(xor.repartition(9), [(4,), learner.hidden])
+@pytest.mark.parametrize("kind", [NetworkClassifier, NetworkRegressor])
+def test_networks_depend_on_neither_the_cluster_nor_company(spark, xor, kind):
+    learner = kind(["a", "b"], "y", key="id", hidden=(16, 8), max_epochs=7)
+    with cores_reported(spark, 2):
+        alone = learner.fit(xor)
+    with cores_reported(spark, 8):
+        _, in_company = learner.fit_layouts(xor.repartition(9), [(4,), learner.hidden])
     assert len(alone.losses) == 7
     assert (alone.parameters == in_company.parameters).all()
 
@@ -60,6 +64,21 @@ def test_training_without_validation_stops_when_the_loss_stalls(xor):
     assert len(frozen.losses) == 1 + LEARNER.patience + 1
 
 
+def test_the_swept_layouts_each_stop_at_their_first_stall(spark, small_dir):
+    task = budget_task(spark, small_dir).standardised()
+    learner = networks.without_validation(task, max_epochs=300)
+    stalls = []
+    for network in learner.fit_layouts(task.train, networks.LAYOUTS):
+        losses = network.losses
+        gains = "".join(
+            "+" if loss <= min(losses[:n], default=np.inf) - 0.0001 else "-"
+            for n, loss in enumerate(losses)
+        )
+        stalls.append("-" * 11 in gains)
+        assert len(losses) == (gains.index("-" * 11) + 11 if stalls[-1] else 300)
+    assert any(stalls)
+
+
 def test_the_history_ends_after_eleven_epochs_without_gain(spark, small_dir, tmp_path):
     epochs, losses, scores, is_best = zip(
         *rows_of(networks.training_history(spark, small_dir, str(tmp_path)))
