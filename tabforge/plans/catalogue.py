@@ -14,6 +14,8 @@ from tabforge.operators.quantiles import medians
 from tabforge.operators.relational import drop_missing
 
 KEY = "serial_no"
+# The prepared files hold the serial number a second time under this name.
+SCALED_KEY = "serial_scaled"
 UNKNOWN_GENRE = "Unknown"
 
 # Genre words that each get a flag of their own.

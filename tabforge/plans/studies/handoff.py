@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tabforge.models.logistic import BinaryLogistic
 from tabforge.models.tasks import Task
 from tabforge.operators.imputation import MedianImputer
+from tabforge.operators.splits import TRAIN
 from tabforge.plans import catalogue
 from tabforge.plans.catalogue import KEY
-from tabforge.runtime import materialize
-from tabforge.sources.outputs import JobOutput, is_finished
+from tabforge.sources.outputs import JobOutput, is_finished, read_json
 from tabforge.sources.schemas import CATALOGUE, UnusableInput
-from tabforge.sources.tables import read_input, table_path
+from tabforge.sources.tables import input_version, open_input, table_path
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 MEASURES = [name for name in catalogue.MEASURES if name != "duration"]
 FEATURES = [KEY, *MEASURES, *catalogue.GENRE_FLAGS]
 PREPARED_FILES = "prepared.csv"
+# Lies among the prepared files, so that it is replaced with them.
+ORIGIN = f"{PREPARED_FILES}/_origin"
 PREPARED = {
     KEY: "bigint",
     **dict.fromkeys(MEASURES, "double"),
@@ -36,9 +38,15 @@ def prepare_then_train(
 
 
 def run(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare and train. A rerun into the same folder resumes from finished ``prepared`` files."""
+    """Prepare and train, resuming from finished ``prepared`` files that the same input gave.
+
+    An input at another path, or whose files have changed, is prepared again. One that has since
+    been removed is not needed.
+    """
     output = JobOutput.of(spark, "prepare_then_train", output_dir)
-    if is_finished(spark, output.path(PREPARED_FILES)):
+    origin = read_json(spark, output.path(f"{ORIGIN}.json")) or {}
+    is_same_path = origin.get("path") == input_path
+    if is_same_path and input_version(spark, input_path) in (origin["version"], None):
         log.info("Resuming from %s", output.path(PREPARED_FILES))
     else:
         prepare(spark, input_path, output.folder)
@@ -47,20 +55,23 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
 
 def prepare(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Write a catalogue's filled features and label as ``prepared.csv``."""
-    listings = catalogue.with_features(read_input(spark, input_path, CATALOGUE))
-    derived = listings.withColumns(catalogue.genre_flags()).select(
-        *FEATURES, catalogue.is_popular_genre().alias("label")
-    )
-    filled = MedianImputer(MEASURES).fit(derived).transform(derived)
-    return JobOutput(spark, output_dir).csv("prepared", filled)
+    output = JobOutput(spark, output_dir)
+    origin = {"path": input_path, "version": input_version(spark, input_path)}
+    with open_input(spark, input_path, CATALOGUE) as listings:
+        flagged = catalogue.with_features(listings).withColumns(catalogue.genre_flags())
+        derived = flagged.select(*FEATURES, catalogue.is_popular_genre().alias("label"))
+        written = output.csv("prepared", MedianImputer(MEASURES).fit(derived).transform(derived))
+    output.json(ORIGIN, origin)
+    return written
 
 
 def train(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Fit logistic regression on a ``prepared.csv``, and write the held-out ``predictions``."""
     if not is_finished(spark, input_path):
         raise UnusableInput(f"{input_path} is absent or was not written to the end")
-    prepared = materialize(read_input(spark, input_path, PREPARED))
-    task = Task.classification(prepared, KEY, FEATURES, "label").standardised()
-    model = BinaryLogistic(task.features, task.label).fit(task.train)
-    predictions = task.test.select(KEY, task.label, model.score().alias("probability"))
+    with open_input(spark, input_path, PREPARED) as prepared:
+        task = Task.classification(prepared, KEY, FEATURES, "label").stored().standardised()
+    learner = BinaryLogistic(task.features, task.label, class_sizes=task.counts[TRAIN])
+    probability = learner.fit(task.train).score().alias("probability")
+    predictions = task.test.select(KEY, task.label, probability)
     return JobOutput(spark, output_dir).csv("predictions", predictions)

@@ -10,12 +10,13 @@ from tabforge.metrics.regression import regression_metrics
 from tabforge.models.base import PREDICTED_LABEL
 from tabforge.models.logistic import PROBABILITIES, MultinomialLogistic
 from tabforge.operators.joins import attach_columns
+from tabforge.operators.splits import TRAIN
 from tabforge.plans import tasks
 from tabforge.plans.tasks import PRICE_CATEGORIES, RATING_PREDICTIONS
 from tabforge.runtime import checkpoint, concurrently
 from tabforge.sources.outputs import JobOutput
 from tabforge.sources.schemas import TABLES
-from tabforge.sources.tables import read_input, table_path
+from tabforge.sources.tables import open_input, table_path
 
 METRICS = ["n_train", "n_test", "mse", "rmse", "mae", "r2", "accuracy", "f1", "is_best"]
 
@@ -33,10 +34,10 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
     ``class_scores``.
     """
     output = JobOutput.of(spark, "linear_study", output_dir)
-    games = read_input(spark, input_path, TABLES["game_ratings"])
-    (ratings, regression), (prices, classification) = concurrently(
-        spark, lambda: _study_ratings(games, output), lambda: _study_prices(games, output)
-    )
+    with open_input(spark, input_path, TABLES["game_ratings"]) as games:
+        (ratings, regression), (prices, classification) = concurrently(
+            spark, lambda: _study_ratings(games, output), lambda: _study_prices(games, output)
+        )
     metrics = combine_named("task", {"regression": regression, "classification": classification})
     metrics = checkpoint(metrics.select("model_name", "task", *METRICS))
     output.csvs(
@@ -49,7 +50,7 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
 
 
 def _study_ratings(games: DataFrame, output: JobOutput) -> tuple[DataFrame, DataFrame]:
-    task = tasks.rating_task(games)
+    task = tasks.rating_task(games).stored().standardised()
     models = tasks.fit_rating_models(task)
     output.csv("coefficients", tasks.rating_coefficients(output.spark, models))
     predictions = [models[name].score().alias(alias) for name, alias in RATING_PREDICTIONS.items()]
@@ -59,8 +60,10 @@ def _study_ratings(games: DataFrame, output: JobOutput) -> tuple[DataFrame, Data
 
 
 def _study_prices(games: DataFrame, output: JobOutput) -> tuple[DataFrame, DataFrame]:
-    task = tasks.price_task(games)
-    model = MultinomialLogistic(task.features, task.label, PRICE_CATEGORIES).fit(task.train)
+    task = tasks.price_task(games).stored().standardised()
+    model = MultinomialLogistic(
+        task.features, task.label, PRICE_CATEGORIES, class_sizes=task.counts[TRAIN]
+    ).fit(task.train)
     importances = model.importances(output.spark, tasks.RATING_FEATURES)
     output.csv("importances", rank_features(importances, top=10))
     scored = checkpoint(

@@ -1,8 +1,9 @@
 """From the raw catalogue to filled, scaled and encoded files that are ready for training."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +12,17 @@ from tabforge.operators.imputation import Fill, MedianImputer, ModeImputer
 from tabforge.operators.profiling import class_balance, per_column
 from tabforge.operators.relational import project_columns
 from tabforge.operators.scaling import MinMaxScaler
-from tabforge.operators.splits import SPLIT, TEST, TRAIN, split_random, split_stratified
+from tabforge.operators.splits import TEST, TRAIN, holdouts
 from tabforge.plans import catalogue
-from tabforge.plans.catalogue import KEY
-from tabforge.runtime import checkpoint, materialize
+from tabforge.plans.catalogue import KEY, SCALED_KEY
+from tabforge.runtime import checkpoint, concurrently, temporary_table
 from tabforge.sources.outputs import JobOutput
 from tabforge.sources.schemas import CATALOGUE
-from tabforge.sources.tables import read_input, table_path
+from tabforge.sources.tables import open_input, table_path
+from tabforge.stages import fit_all
 
 LABEL = "is_popular_genre"
-SCALED = ["serial_scaled", *catalogue.MEASURES, *catalogue.GENRE_FLAGS]
+SCALED = [SCALED_KEY, *catalogue.MEASURES, *catalogue.GENRE_FLAGS]
 # Each task's split column and target.
 TASKS = {"classification": ("clf_split", LABEL), "regression": ("reg_split", "duration")}
 
@@ -41,35 +43,51 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
     Writes the whole ``prepared`` table with an indicator per genre group, a training and a test
     file per task, and reports on ``missing_values``, ``table_sizes`` and ``class_counts``.
     """
-    derived = materialize(_derive(read_input(spark, input_path, CATALOGUE)))
-    fitted = Pipeline(
-        stages=[
-            MedianImputer(catalogue.MEASURES),
-            ModeImputer(["game", "genre"]),
-            MinMaxScaler(SCALED),
-            RareLevelGrouper("genre", "genre_group"),
-        ]
-    ).fit(derived)
-    prepared = fitted.transform(derived).drop("genre")
-    prepared = split_stratified(prepared, KEY, LABEL).withColumnRenamed(SPLIT, "clf_split")
-    prepared = split_random(prepared, KEY).withColumnRenamed(SPLIT, "reg_split")
-
-    counts = checkpoint(prepared.groupBy("genre_group", LABEL, "clf_split", "reg_split").count())
+    output = JobOutput.of(spark, "prepare_dataset", output_dir)
+    with (
+        open_input(spark, input_path, CATALOGUE) as listings,
+        temporary_table(_derive(listings)) as derived,
+    ):
+        fitted, (stratified, random) = concurrently(
+            spark, lambda: _fit(derived), lambda: holdouts(derived, KEY, LABEL, n_classes=2)
+        )
+        splits = {"clf_split": stratified.part, "reg_split": random.part}
+        fill = Fill({**fitted.stages[0].values, **fitted.stages[1].values})
+        gaps = per_column(derived, derived.columns, fill.null_counts)
+        prepared, _ = concurrently(
+            spark,
+            lambda: checkpoint(fitted.transform(derived).drop("genre").withColumns(splits)),
+            lambda: output.csv("missing_values", gaps),
+        )
+
+    counts = checkpoint(prepared.groupBy("genre_group", LABEL, *splits).count())
     encoded = OneHotEncoder("genre_group").fit(counts).transform(prepared)
     files = _files(encoded.columns)
-    fill = Fill({**fitted.stages[0].values, **fitted.stages[1].values})
-    JobOutput.of(spark, "prepare_dataset", output_dir).csvs(
+    output.csvs(
         **{name: project_columns(encoded.where(f.rows), f.columns) for name, f in files.items()},
-        missing_values=per_column(derived, derived.columns, fill.null_counts),
         table_sizes=_sizes(counts, files),
         class_counts=class_balance(counts, LABEL, "clf_split", rows=F.col("count")),
     )
     return prepared
 
 
+def _fit(derived: DataFrame) -> PipelineModel:
+    """Filling changes neither the ranges nor the commonest genres, so no fit waits for another."""
+    stages = [
+        MedianImputer(catalogue.MEASURES),
+        ModeImputer(["game"]),
+        MinMaxScaler(SCALED),
+        RareLevelGrouper("genre", "genre_group"),
+    ]
+    medians, titles, scales, groups = fit_all(derived, stages)
+    commonest = groups.kept or [catalogue.UNKNOWN_GENRE]
+    texts = Fill({**titles.values, "genre": commonest[0]})
+    return PipelineModel([medians, texts, scales, replace(groups, kept=commonest)])
+
+
 def _derive(listings: DataFrame) -> DataFrame:
     derived = catalogue.with_measures(listings).withColumns(
-        {"serial_scaled": F.col(KEY), **catalogue.genre_flags()}
+        {SCALED_KEY: F.col(KEY), **catalogue.genre_flags()}
     )
     return derived.select(KEY, "game", "genre", *SCALED, catalogue.is_popular_genre())
 

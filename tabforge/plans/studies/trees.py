@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tabforge.metrics.classification import accuracy, classification_report, confusion_matrix
 from tabforge.metrics.comparison import combine_named, rank_features
 from tabforge.metrics.regression import regression_metrics
-from tabforge.metrics.roc import best_threshold, roc_auc, roc_curve
+from tabforge.metrics.roc import roc_analysis
 from tabforge.models.base import PREDICTED_LABEL, PREDICTION, PROBABILITY
 from tabforge.models.tasks import Task
 from tabforge.models.trees import DecisionTree, TreeClassifier, TreeRegressor
-from tabforge.operators.profiling import class_balance, describe_numeric
-from tabforge.operators.splits import SPLIT
+from tabforge.operators.profiling import describe_numeric
+from tabforge.operators.splits import TRAIN
 from tabforge.plans.catalogue import KEY, TREE_FEATURES, tree_table
-from tabforge.runtime import checkpoint, concurrently, materialize, single_value
+from tabforge.runtime import checkpoint, concurrently, single_value, temporary_table
 from tabforge.sources.outputs import JobOutput
 from tabforge.sources.schemas import CATALOGUE
-from tabforge.sources.tables import read_input, table_path
+from tabforge.sources.tables import open_input, table_path
 
 METRICS = ["n_train", "n_test", "mse", "mae", "r2", "accuracy", "roc_auc", "best_threshold"]
 
@@ -33,39 +33,42 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
     ``roc_points``.
     """
     output = JobOutput.of(spark, "tree_study", output_dir)
-    table = materialize(tree_table(read_input(spark, input_path, CATALOGUE)))
-    regression, classification = concurrently(
-        spark, lambda: _study_duration(table, output), lambda: _study_budget(table, output)
-    )
+    with (
+        open_input(spark, input_path, CATALOGUE) as listings,
+        temporary_table(tree_table(listings)) as table,
+    ):
+        regression, classification = concurrently(
+            spark, lambda: _study_duration(table, output), lambda: _study_budget(table, output)
+        )
     metrics = combine_named("task", {"regression": regression, "classification": classification})
     return output.csv("metrics", metrics.select("task", *METRICS))
 
 
 def _study_duration(table: DataFrame, output: JobOutput) -> DataFrame:
-    task = Task.regression(table, KEY, TREE_FEATURES, "duration_days")
+    task = Task.regression(table, KEY, TREE_FEATURES, "duration_days").stored()
     tree = TreeRegressor(task.features, task.label).fit(task.train)
     scored = tree.transform(task.test).select(KEY, task.label, PREDICTION)
     output.csvs(
         regression_predictions=scored,
-        duration_statistics=describe_numeric(table, [task.label]),
+        duration_statistics=describe_numeric(task.rows, [task.label]),
         **_explanations("regression", task, tree),
     )
     return regression_metrics(scored, task.label, {"tree": PREDICTION}).withColumns(task.sizes())
 
 
 def _study_budget(table: DataFrame, output: JobOutput) -> DataFrame:
-    task = Task.classification(table, KEY, TREE_FEATURES, "is_aaa")
+    task = Task.classification(table, KEY, TREE_FEATURES, "is_aaa").stored()
     label = task.label
-    tree = TreeClassifier(task.features, label).fit(task.train)
+    tree = TreeClassifier(task.features, label, class_sizes=task.counts[TRAIN]).fit(task.train)
     scored = checkpoint(tree.transform(task.test).select(KEY, label, PROBABILITY, PREDICTED_LABEL))
-    area, threshold, sizes, *_ = concurrently(
+    roc = roc_analysis(scored, label, PROBABILITY)
+    area, threshold, _ = concurrently(
         output.spark,
-        lambda: single_value(roc_auc(scored, label, PROBABILITY), "roc_auc"),
-        lambda: single_value(best_threshold(scored, label, PROBABILITY), "threshold"),
-        task.sizes,
-        lambda: output.csv("roc_points", roc_curve(scored, label, PROBABILITY)),
-        lambda: output.csv("class_balance", class_balance(task.rows, label, SPLIT)),
+        lambda: single_value(roc.area, "roc_auc"),
+        lambda: single_value(roc.best, "threshold"),
         lambda: output.csvs(
+            roc_points=roc.curve,
+            class_balance=task.class_balance(),
             classification_predictions=scored,
             confusion_matrix=confusion_matrix(scored, label, PREDICTED_LABEL),
             class_scores=classification_report(scored, label, PREDICTED_LABEL),
@@ -73,7 +76,7 @@ def _study_budget(table: DataFrame, output: JobOutput) -> DataFrame:
         ),
     )
     metrics = accuracy(scored, label, PREDICTED_LABEL)
-    return metrics.withColumns({"roc_auc": area, "best_threshold": threshold, **sizes})
+    return metrics.withColumns({"roc_auc": area, "best_threshold": threshold, **task.sizes()})
 
 
 def _explanations(name: str, task: Task, tree: DecisionTree) -> dict[str, DataFrame]:

@@ -52,7 +52,10 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, cut its lineage and keep its partitions as they are."""
+    """Compute ``df`` once, cut its lineage and keep its partitions as they are.
+
+    In a session from ``build_session``, Spark removes the files once no table refers to them.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
 

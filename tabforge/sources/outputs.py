@@ -63,6 +63,13 @@ class JobOutput:
         return path
 
 
+def read_json(spark: SparkSession, path: str) -> object:
+    """What :meth:`JobOutput.json` wrote to a path; ``None`` unless it was written to the end."""
+    if not is_finished(spark, path):
+        return None
+    return json.loads(spark.read.text(f"{path}/part-*", wholetext=True).first().value)
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders matching a path or glob that Spark has finished writing."""
     file_system, markers = hadoop_path(spark, f"{pattern}/_SUCCESS")

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
-from tabforge.functions.columns import quoted
+from tabforge.functions.columns import col, quoted
 
 Schema = Mapping[str, str]
 
@@ -85,7 +87,7 @@ TABLES: Mapping[str, Schema] = {
 
 
 class UnusableInput(ValueError):
-    """An input is absent, unfinished or lacks a column that the job needs."""
+    """An input is absent, unfinished or malformed, or lacks something that the job needs."""
 
 
 def ddl(schema: Schema) -> str:
@@ -100,6 +102,31 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise UnusableInput(f"missing columns: {', '.join(missing)}")
 
 
+def require_types(df: DataFrame, schema: Schema) -> None:
+    """Fail, naming the columns, if any value would not survive the cast to its column's type.
+
+    Only columns that are stored as another type are read.
+    """
+
+    def is_lost(name: str) -> Column:
+        value, cast = col(name), col(name).try_cast(schema[name])
+        if isinstance(df.schema[name].dataType, FractionalType) and schema[name].endswith("int"):
+            return ~cast.eqNullSafe(value)
+        return value.isNotNull() & cast.isNull()
+
+    require_columns(df, schema)
+    retyped = [name for name, kind in df.dtypes if schema.get(name, kind) != kind]
+    losses = df.agg(*[F.count_if(is_lost(name)) for name in retyped]).first() if retyped else []
+    if bad := [f"{name} ({n} not {schema[name]})" for name, n in zip(retyped, losses) if n]:
+        raise UnusableInput(f"badly typed values in {', '.join(bad)}")
+
+
+def require_key(df: DataFrame, key: str) -> None:
+    """Fail if a row lacks its key."""
+    if not df.where(col(key).isNull()).isEmpty():
+        raise UnusableInput(f"the key {key} holds a null")
+
+
 def conform(df: DataFrame, schema: Schema) -> DataFrame:
     """Select and type the schema's columns. Spark alone would read an absent one as nulls."""
     require_columns(df, schema)

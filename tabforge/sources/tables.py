@@ -1,18 +1,34 @@
 """Finding and opening input tables."""
 
+import hashlib
 import logging
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tabforge.runtime import hadoop_path, temporary_table
 from tabforge.sources.csv import read_csv
-from tabforge.sources.schemas import CATALOGUE_HEADER, TABLES, Schema, UnusableInput, conform
+from tabforge.sources.schemas import (
+    CATALOGUE_HEADER,
+    TABLES,
+    Schema,
+    UnusableInput,
+    conform,
+    require_types,
+)
 
 log = logging.getLogger(__name__)
 
 CSV_SUFFIXES = (".csv", ".csv.gz")
+# How Spark reports an input that is absent or malformed, as opposed to a fault of the storage.
+ABSENT_OR_MALFORMED = re.compile(
+    "PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|MALFORMED_CSV_RECORD|MALFORMED_RECORD_IN_PARSING"
+    "|CSV header does not conform|Number of column in CSV header|is not a Parquet file"
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,35 +48,78 @@ def read_input(spark: SparkSession, path: str, schema: Schema | None = None) ->
     schema, just those columns are returned and a missing one is an error; without, CSV types
     are inferred.
     """
-    if path.rstrip("/").lower().endswith(CSV_SUFFIXES):
-        table = read_csv(spark, path, infer_types=schema is None)
-    else:
-        table = spark.read.parquet(path)
-    table = table.withColumnsRenamed({header: name for name, header in CATALOGUE_HEADER.items()})
+    table = _as_stored(spark, path, infer_types=schema is None)
     return conform(table, schema) if schema else table
 
 
-def read_first_usable(
+@contextmanager
+def open_input(spark: SparkSession, path: str, schema: Schema | None = None) -> Iterator[DataFrame]:
+    """:func:`read_input` for a ``with`` block that reads the table several times.
+
+    CSV is parsed once, into Parquet that lasts as long as the block. An input that is absent,
+    malformed, or holds a value that is not of its column's type raises ``UnusableInput``.
+    """
+    with ExitStack() as copies:
+        try:
+            table = _as_stored(spark, path, infer_types=schema is None)
+            if _is_csv(path):
+                table = copies.enter_context(temporary_table(table))
+        except (PySparkException, Py4JJavaError) as error:
+            if reason := ABSENT_OR_MALFORMED.search(str(error)):
+                raise UnusableInput(f"absent or malformed ({reason[0]})") from error
+            raise
+        if schema:
+            require_types(table, schema)
+        yield conform(table, schema) if schema else table
+
+
+@contextmanager
+def open_first_usable(
     spark: SparkSession,
     paths: Sequence[str],
     schema: Schema | None = None,
     check: Callable[[DataFrame], object] | None = None,
-) -> DataFrame:
-    """The first candidate that opens, fits ``schema`` and passes ``check``.
+) -> Iterator[DataFrame]:
+    """The first candidate that :func:`open_input` accepts, that has rows and passes ``check``.
 
     ``check`` rejects a table by raising ``UnusableInput``. If no candidate is left, the error
-    says what was wrong with each.
+    says what was wrong with each. Any other error, such as a fault of the storage, ends the search.
     """
     problems = []
     for path in paths:
-        try:
-            table = read_input(spark, path, schema)
-            if check:
-                check(table)
-        except (PySparkException, Py4JJavaError, UnusableInput) as error:
-            problems.append(f"{path}: {' '.join(str(error).splitlines()[:2])}")
-            log.warning("Skipping input %s", problems[-1])
-        else:
-            log.info("Reading %s", path)
-            return table
+        with ExitStack() as opened:
+            try:
+                table = opened.enter_context(open_input(spark, path, schema))
+                if table.isEmpty():
+                    raise UnusableInput("no rows")
+                if check:
+                    check(table)
+            except UnusableInput as error:
+                problems.append(f"{path}: {error}")
+                log.warning("Skipping input %s", problems[-1])
+            else:
+                log.info("Reading %s", path)
+                yield table
+                return
     raise UnusableInput("\n".join(["no usable input", *problems]))
+
+
+def input_version(spark: SparkSession, path: str) -> str | None:
+    """A digest of the names, sizes and times of an input's files; ``None`` if it has none."""
+    file_system, pattern = hadoop_path(spark, path)
+    files = []
+    for match in file_system.globStatus(pattern) or []:
+        listing = file_system.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            file = listing.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest() if files else None
+
+
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(CSV_SUFFIXES)
+
+
+def _as_stored(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
+    table = read_csv(spark, path, None, infer_types) if _is_csv(path) else spark.read.parquet(path)
+    return table.withColumnsRenamed({header: name for name, header in CATALOGUE_HEADER.items()})

@@ -18,10 +18,10 @@ from tabforge.operators.relational import is_complete
 from tabforge.operators.scaling import MinMaxScaler
 from tabforge.plans import catalogue
 from tabforge.plans.catalogue import KEY, MEASURES, POPULARITY_FEATURES
-from tabforge.runtime import materialize
+from tabforge.runtime import temporary_table
 from tabforge.sources.outputs import JobOutput, is_finished
 from tabforge.sources.schemas import CATALOGUE, TABLES
-from tabforge.sources.tables import read_input, table_path
+from tabforge.sources.tables import open_input, read_input, table_path
 from tabforge.stages import fit_all, load_model
 from tabforge.streaming.files import catch_up, read_stream
 from tabforge.streaming.sinks import InsertOnceTable, UpsertTable
@@ -84,7 +84,6 @@ def prepare_features(
     """
 
     def fit() -> Transformer:
-        measured = catalogue.with_measures(read_input(spark, catalogue_path, CATALOGUE))
         # Filling changes neither the ranges nor the commonest genres, so no fit waits for another.
         stages = [
             MedianImputer(MEASURES),
@@ -92,7 +91,8 @@ def prepare_features(
             MinMaxScaler(MEASURES),
             RareLevelGrouper("genre", "genre_group"),
         ]
-        return PipelineModel(fit_all(measured, stages))
+        with open_input(spark, catalogue_path, CATALOGUE) as listings:
+            return PipelineModel(fit_all(catalogue.with_measures(listings), stages))
 
     def apply(model: Transformer, changes: DataFrame) -> DataFrame:
         prepared = model.transform(catalogue.with_measures(changes))
@@ -112,10 +112,10 @@ def score_listings(
 
     def fit() -> Transformer:
         listings = read_input(spark, catalogue_path, CATALOGUE)
-        table = materialize(catalogue.popularity_table(listings))
-        fill = catalogue.popularity_fill(table, POPULARITY_FEATURES)
         booster = AdaBoost(POPULARITY_FEATURES, "is_popular", n_trees=200, max_depth=1)
-        return PipelineModel([fill, booster.fit(fill.transform(table))])
+        with temporary_table(catalogue.popularity_table(listings)) as table:
+            fill = catalogue.popularity_fill(table, POPULARITY_FEATURES)
+            return PipelineModel([fill, booster.fit(fill.transform(table))])
 
     def apply(model: Transformer, changes: DataFrame) -> DataFrame:
         # The serial number is filled as a feature but reported as it came.

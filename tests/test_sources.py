@@ -1,14 +1,19 @@
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tabforge.plans.exchange.deliveries import read_catalogue_csv
 from tabforge.runtime import fresh_folder
 from tabforge.sources.csv import write_csv
 from tabforge.sources.outputs import JobOutput, is_finished
-from tabforge.sources.schemas import CATALOGUE, UnusableInput
-from tabforge.sources.tables import read_first_usable, read_input, read_table
+from tabforge.sources.schemas import CATALOGUE, UnusableInput, require_key, require_types
+from tabforge.sources.tables import open_first_usable, open_input, read_input, read_table
 from tests.awkward_tables import BOM, HEADER
 from tests.support import INF, NAN, read_csv_folder, rows_of, table
 
@@ -62,15 +67,46 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert kinds == {"id": "int", "score": "double", "name": "string"}
 
 
-def test_the_first_usable_candidate_is_read(spark, tmp_path, tiny_dir):
-    # A deliberately corrupted file, made up for the test.
-    (tmp_path / "broken.parquet").write_text("not parquet")
-    unusable = [str(tmp_path / "absent.csv"), str(tmp_path / "broken.parquet")]
-    unusable.append(f"{tiny_dir}/game_ratings.parquet")
-    listings = read_first_usable(spark, [*unusable, f"{tiny_dir}/giveaways.parquet"], CATALOGUE)
-    assert listings.columns == list(CATALOGUE)
-    with pytest.raises(UnusableInput, match="missing columns: serial_no, game"):
-        read_first_usable(spark, unusable, CATALOGUE)
+def test_unusable_candidates_give_way_to_the_next(spark, tmp_path, tiny_dir):
+    # Deliberately corrupted files, made up for the test.
+    broken = {
+        "broken.parquet": ("not parquet", "malformed"),
+        "header_only.csv": (f"{HEADER}\n", "no rows"),
+        "short_record.csv": (f"{HEADER}\n1,a\n", "malformed"),
+        "fractional.csv": (f"{HEADER}\n1,a,,,\n0.5,b,,,\n", r"serial_no \(1 not bigint"),
+        "keyless.csv": (f"{HEADER}\n,a,,,\n", "serial_no holds a null"),
+    }
+    for name, (content, _) in broken.items():
+        (tmp_path / name).write_text(content)
+    reasons = {str(tmp_path / name): reason for name, (_, reason) in broken.items()}
+    reasons[str(tmp_path / "absent.csv")] = "absent"
+    reasons[f"{tiny_dir}/game_ratings.parquet"] = "missing columns: serial_no, game"
+    first_usable = partial(open_first_usable, spark, check=partial(require_key, key="serial_no"))
+    expected = "\n".join(f"{path}: .*{reason}.*" for path, reason in reasons.items())
+    with pytest.raises(UnusableInput, match=expected), first_usable(list(reasons), CATALOGUE):
+        pass
+    with first_usable([*reasons, f"{tiny_dir}/giveaways.parquet"], CATALOGUE) as listings:
+        assert rows_of(listings) == rows_of(read_table(spark, tiny_dir, "giveaways"))
+
+
+def test_a_storage_fault_does_not_switch_to_an_older_input(spark, tiny_dir):
+    paths = ["unreachable:///giveaways.parquet", f"{tiny_dir}/giveaways.parquet"]
+    with pytest.raises(Py4JJavaError, match="unreachable"), open_first_usable(spark, paths):
+        pass
+
+
+def test_fractions_are_not_cut_to_whole_numbers(spark):
+    numbers = table(spark, [(1.0, 1.5), (None, 2.0)], "a double, b double")
+    with pytest.raises(UnusableInput, match=r"values in b \(1 not int\)$"):
+        require_types(numbers, {"a": "bigint", "b": "int"})
+
+
+def test_csv_is_parsed_once_into_a_copy_that_is_then_removed(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n1,a,,,\n")
+    with open_input(spark, str(tmp_path / "export.csv"), CATALOGUE) as listings:
+        (copy,) = (Path(urlparse(file).path) for file in listings.inputFiles())
+        assert copy.suffix == ".parquet" and rows_of(listings) == [(1, "a", None, None, None)]
+    assert not copy.parent.exists() and (tmp_path / "export.csv").exists()
 
 
 def test_loading_deliveries_accounts_for_every_line_and_delivery(spark, awkward_dir, tmp_path):
