@@ -6,12 +6,24 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabforge import plans, streaming
 from tabforge.models.base import NoTrainingRows
-from tabforge.plans.studies import adaptive, ensembles, handoff, linear, neural, preparation, trees
+from tabforge.plans.exchange import deliveries
+from tabforge.plans.studies import (
+    adaptive,
+    ensembles,
+    handoff,
+    linear,
+    neural,
+    overfitting,
+    preparation,
+    trees,
+    tuning,
+)
 from tabforge.session import build_session
 from tabforge.sources.outputs import JobOutput
 from tabforge.sources.schemas import UnusableInput
@@ -24,6 +36,9 @@ JOBS = {
     "ensemble-study": ensembles.run,
     "neural-study": neural.run,
     "schema-driven-study": adaptive.run,
+    "grid-search": tuning.run,
+    "overfit-study": overfitting.run,
+    "label-deliveries": deliveries.label_deliveries,
     "prepare": handoff.prepare,
     "train": handoff.train,
     "prepare-then-train": handoff.run,
@@ -50,15 +65,24 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            found |= {
-                name: function
-                for name, function in members
-                if function.__module__ == module.name and _is_query(function)
-            }
+            found |= queries_of(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries that one module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(function)
+    }
+
+
+def summary(function: Callable) -> str:
+    """The first line of a job's or query's description."""
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command and print the first rows of its result."""
     parser = _parser()
@@ -66,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     if command == "list":
         for name, query in find_queries().items():
-            print(f"{name:28}{_summary(query)}")
+            print(f"{name:28}{summary(query)}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tabforge").setLevel(logging.INFO)
@@ -87,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabforge", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
         for parameter in list(inspect.signature(job).parameters)[1:]:
             option, settings = OPTIONS[parameter]
             command.add_argument(option, dest=parameter, required=True, metavar="PATH", **settings)
@@ -104,7 +128,3 @@ def _is_query(function: Callable) -> bool:
     takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
     is_public = not function.__name__.startswith("_")
     return is_public and takes_folder and signature.return_annotation is DataFrame
-
-
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.runtime import checkpoint, concurrently, materialize
+from tabforge.operators.joins import join_lookup
+from tabforge.operators.quantiles import grouped_medians
+from tabforge.plans import catalogue
+from tabforge.runtime import checkpoint, concurrently, temporary_table
 from tabforge.sources import deliveries
+from tabforge.sources.deliveries import FILE_KEY
 from tabforge.sources.outputs import JobOutput
-from tabforge.sources.schemas import CATALOGUE
-from tabforge.sources.tables import read_table
+from tabforge.sources.schemas import CATALOGUE, TABLES
+from tabforge.sources.tables import open_input, read_table, table_path
+
+ZERO_IF_MISSING = ["start_year", "start_month", "start_weekday", "name_length", "has_digit"]
 
 
 def read_catalogue_csv(
@@ -23,7 +29,7 @@ def read_catalogue_csv(
     files = checkpoint(deliveries.choose_files(lines))
     is_good = F.col("status") == "ok"
     parsed = deliveries.parse_catalogue(lines, files)
-    records = materialize(parsed.withColumn("raw_line", F.when(~is_good, F.col("raw_line"))))
+    records = checkpoint(parsed.withColumn("raw_line", F.when(~is_good, F.col("raw_line"))))
     unusable = files.where(F.col("file_no").isNull()).select("delivery_id")
     concurrently(
         spark,
@@ -34,6 +40,48 @@ def read_catalogue_csv(
     return records.drop("raw_line")
 
 
+def delivery_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Labelled training rows from each delivery's first file that holds a record."""
+    return label_deliveries(spark, table_path(data_dir, "catalogue_lines"), output_dir)
+
+
+def label_deliveries(
+    spark: SparkSession, input_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn delivered lines, with whole or fractional serial numbers, into a ``training_table``.
+
+    A missing duration takes the median of its file, and any other missing feature 0. Also writes
+    ``chosen_files``, with an empty ``file_no`` for a delivery that has no usable one.
+    """
+    output = JobOutput.of(spark, "delivery_training_table", output_dir)
+    with (
+        open_input(spark, input_path, TABLES["catalogue_lines"]) as lines,
+        temporary_table(_derived(deliveries.headers_and_records(lines))) as parsed,
+    ):
+        files = checkpoint(deliveries.choose_filled_files(lines, parsed))
+        records = parsed.dropna(subset="serial_value").drop("is_header")
+        medians = files.join(grouped_medians(records, "duration_days", FILE_KEY), FILE_KEY, "left")
+        duration = F.coalesce("duration_days", "median", F.lit(0.0))
+        table = join_lookup(records, medians, FILE_KEY, "inner")
+        table = table.withColumn("duration_days", duration).drop("median")
+        output.csv("chosen_files", files)
+        return output.parquet("training_table", table)
+
+
+def _derived(parsed: DataFrame) -> DataFrame:
+    return catalogue.with_features(parsed).select(
+        *FILE_KEY,
+        "line_no",
+        "is_header",
+        "serial_value",
+        "duration_days",
+        *[F.zeroifnull(name).alias(name) for name in ZERO_IF_MISSING],
+        catalogue.is_popular(),
+    )
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of every delivered file, whatever its header says."""
     return deliveries.infer_types(read_table(spark, data_dir, "catalogue_lines"))

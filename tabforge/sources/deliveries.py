@@ -9,6 +9,7 @@ pattern because Spark's CSV reader repairs bad quoting silently instead of repor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.functions.columns import finite
 from tabforge.operators.joins import join_lookup
 from tabforge.runtime import spread
 from tabforge.sources.schemas import CATALOGUE, CATALOGUE_HEADER
@@ -29,8 +30,7 @@ NUMBER_TYPES = {"bigint": WHOLE_NUMBER, "double": DECIMAL_NUMBER}
 
 def choose_files(lines: DataFrame) -> DataFrame:
     """Per delivery, the first ``file_no`` that starts with the catalogue's header, or null."""
-    is_usable = (F.col("line_no") == 1) & (_header_text() == ",".join(CATALOGUE_HEADER.values()))
-    first_usable = F.min(F.when(is_usable, F.col("file_no")))
+    first_usable = F.min(F.when(_is_catalogue_header(), F.col("file_no")))
     return lines.groupBy("delivery_id").agg(first_usable.alias("file_no"))
 
 
@@ -55,6 +55,34 @@ def parse_catalogue(lines: DataFrame, files: DataFrame) -> DataFrame:
     return judged.select(*FILE_KEY, "line_no", "status", *values, "raw_line")
 
 
+def headers_and_records(lines: DataFrame) -> DataFrame:
+    """The first lines, with ``is_header``, and the later ones that are records, with their values.
+
+    A record has exactly the catalogue's fields. Its ``serial_value`` may be any finite decimal.
+    """
+    serial = _unquoted(F.get("fields", 0))
+    is_record = (F.col("line_no") > 1) & (F.size("fields") == len(CATALOGUE))
+    number = F.when(is_record & serial.rlike(DECIMAL_NUMBER), finite(serial.try_cast("double")))
+    texts = [_unquoted(F.get("fields", n)).alias(name) for n, name in enumerate(CATALOGUE) if n]
+    # The generator keeps the filter below from matching every line a second time.
+    split = spread(lines).withColumn("fields", F.explode(F.array(_fields(_line_text()))))
+    return split.select(
+        *FILE_KEY,
+        "line_no",
+        _is_catalogue_header().alias("is_header"),
+        number.alias("serial_value"),
+        *texts,
+    ).where("line_no = 1 OR serial_value IS NOT NULL")
+
+
+def choose_filled_files(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per delivery, the first ``file_no`` with the catalogue's header and a record, or null."""
+    is_usable = F.bool_or("is_header") & (F.count("serial_value") > 0)
+    files = parsed.groupBy(FILE_KEY).agg(is_usable.alias("is_usable")).where("is_usable")
+    first = files.groupBy("delivery_id").agg(F.min("file_no").alias("file_no"))
+    return lines.select("delivery_id").distinct().join(first, "delivery_id", "left")
+
+
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and header field: its name, record counts and the narrowest type of its values.
 
@@ -95,6 +123,10 @@ def _header_text() -> Column:
     return F.regexp_replace(_line_text(), r"\A\x{FEFF}", "")
 
 
+def _is_catalogue_header() -> Column:
+    return (F.col("line_no") == 1) & (_header_text() == ",".join(CATALOGUE_HEADER.values()))
+
+
 def _fields(text: Column) -> Column:
     """A line's fields as written; null if the line is empty or badly quoted."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({FIELD})"))

@@ -1,15 +1,30 @@
 """The files that each study writes must reproduce the metrics that it returns."""
 
 import json
+import shutil
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tabforge.plans.studies import adaptive, ensembles, handoff, linear, neural, preparation, trees
+from tabforge.plans.studies import (
+    adaptive,
+    ensembles,
+    handoff,
+    linear,
+    neural,
+    overfitting,
+    preparation,
+    trees,
+    tuning,
+)
 from tabforge.plans.studies.design import Design
+from tabforge.plans.tasks import PROFILE_FEATURES
 from tabforge.sources.csv import write_csv
 from tabforge.sources.schemas import UnusableInput
 from tabforge.sources.tables import read_table, table_path
+from tabforge.stages import load_model
 from tests.local_models import design_matrices, logistic_weights, softmax
 from tests.support import pairwise_auc, r_squared, read_csv_folder, rows_of, table
 
@@ -110,14 +125,84 @@ def test_neural_study(spark, small_dir, tmp_path, written):
     assert len(summary["top_features"]) == 3 and min(summary["epochs"].values()) > 11
 
 
+def test_grid_search(spark, small_dir, tmp_path, written):
+    scores = tuning.ensemble_grid_search(spark, small_dir, str(tmp_path)).toPandas()
+    means = scores.groupby("candidate_no").f1.mean()
+    assert len(scores.groupby(["candidate_no", "fold"])) == len(scores) == 25
+    np.testing.assert_allclose(scores.mean_f1, means[scores.candidate_no])
+    assert (scores.is_best == (scores.candidate_no == means.idxmax())).all()
+    assert (scores.test_f1.notna() == scores.is_best).all()
+    assert (scores.learning_rate.isna() == (scores.model_name == "random_forest")).all()
+
+    truth, verdicts = written("predictions")[["is_popular", "predicted_label"]].to_numpy().T
+    f1 = 2 * (truth @ verdicts) / (truth.sum() + verdicts.sum())
+    assert scores.test_f1.max() == pytest.approx(f1) and min(f1, means.max()) >= 0.55
+    n_listings = read_table(spark, small_dir, "giveaways").count()
+    assert scores.n_valid.sum() / 5 + len(truth) == n_listings
+    assert len(load_model(spark, str(tmp_path / "winner.model")).stages[0].members) == 100
+
+
+def test_overfit_study(spark, small_dir, tmp_path):
+    report = by_first_column(overfitting.forest_overfit_study(spark, small_dir, str(tmp_path)))
+    profiles = pd.read_parquet(table_path(small_dir, "game_profiles")).drop(columns="is_aaa")
+    for name, row in report.items():
+        scored = pd.read_parquet(tmp_path / f"{name}_predictions.parquet").merge(profiles)
+        hits = (scored.predicted_label == scored.is_aaa).groupby(scored.split)
+        assert hits.size().to_dict() == {"train": row.n_train, "test": row.n_test}
+        assert hits.mean().tolist() == pytest.approx([row.test_accuracy, row.train_accuracy])
+        assert row.test_accuracy >= 0.73 and abs(row.test_accuracy - row.oob_accuracy) <= 0.05
+        (forest,) = load_model(spark, str(tmp_path / f"{name}.model")).stages
+        assert forest.shape().items() <= row.asDict().items()
+    limited, full = report["limited"], report["full"]
+    assert (limited.max_depth, limited.min_leaf_rows, limited.min_split_rows) == (10, 2, 5)
+    assert (full.min_leaf_rows, full.min_split_rows) == (1, 2) and full.max_depth > 10
+    cells = scored[scored.split == "train"].groupby([*PROFILE_FEATURES, "is_aaa"]).size()
+    majority = cells.groupby(PROFILE_FEATURES).max().sum() / full.n_train
+    assert majority - 0.003 <= full.train_accuracy <= majority
+
+
+@pytest.mark.parametrize(
+    ("study", "name", "most_jobs"),
+    [(preparation, "giveaways", 36), (linear, "game_ratings", 58), (trees, "giveaways", 84)],
+)
+def test_studies_run_few_jobs_and_leave_no_tables_behind(spark, tiny_dir, study, name, most_jobs):
+    context, group = spark.sparkContext, study.__name__
+    context.setJobGroup(group, group)
+    try:
+        result = study.run(spark, table_path(tiny_dir, name))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("table-*"))
+    assert result.count() > 0
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) <= most_jobs
+
+
 def test_training_resumes_from_the_prepared_files(spark, tiny_dir, tmp_path, written):
     first = rows_of(handoff.prepare_then_train(spark, tiny_dir, str(tmp_path)))
     prepared = written("prepared").set_index("serial_no", drop=False).sort_index()
     x, y, test = design_matrices(prepared, handoff.FEATURES, "label", stratified=True)
     expected = softmax(test.to_numpy() @ logistic_weights(x, y, [0, 1]))[:, 1]
     np.testing.assert_allclose([row[2] for row in first], expected, atol=1e-6)
-    resumed = handoff.run(spark, str(tmp_path / "no longer there"), str(tmp_path))
+    files = set(tmp_path.glob("prepared.csv/part-*"))
+    resumed = handoff.prepare_then_train(spark, tiny_dir, str(tmp_path))
     np.testing.assert_allclose(rows_of(resumed), first, atol=1e-9)
+    assert set(tmp_path.glob("prepared.csv/part-*")) == files
+
+
+def test_a_changed_input_is_prepared_again(spark, tiny_dir, awkward_dir, tmp_path, monkeypatch):
+    def prepared_rows(path):
+        handoff.run(spark, str(path), str(tmp_path))
+        return len(read_csv_folder(tmp_path / "prepared.csv"))
+
+    monkeypatch.setattr(handoff, "train", lambda *_: None)
+    path = tmp_path / "listings.parquet"
+    shutil.copyfile(table_path(tiny_dir, "giveaways"), path)
+    assert prepared_rows(table_path(awkward_dir, "giveaways")) == 121
+    assert prepared_rows(path) == len(pd.read_parquet(path))
+    shutil.copyfile(table_path(awkward_dir, "giveaways"), path)
+    assert prepared_rows(path) == 121
+    path.unlink()
+    assert prepared_rows(path) == 121
 
 
 def test_training_refuses_unfinished_or_incomplete_files(spark, tmp_path):
@@ -147,6 +232,11 @@ def test_training_refuses_unfinished_or_incomplete_files(spark, tmp_path):
             "neural",
             Design("ID", ["a", "b", "c"], "Is_AAA", "Duration_days"),
         ),
+        (
+            "serial_no int, serial_scaled double, a int, b int, duration int",
+            "neural",
+            Design("serial_no", ["b"], "is_above_median", "duration", split_feature="a"),
+        ),
         (
             "id int, first int, second int",
             "neural",
