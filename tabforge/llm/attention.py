@@ -61,14 +61,14 @@ class GatedAttention:
         at_signal = at_product * gate * (1 - signal**2)
         at_gate = at_product * signal * gate * (1 - gate)
         at_encoded = attention * at_pooled + at_signal @ to_signal[:-1].T + at_gate @ to_gate[:-1].T
-        inputs_and_errors = [
+        by_layer = [
             (x, at_encoded * (encoded > 0)),
             (encoded, at_signal),
             (encoded, at_gate),
             (signal * gate, at_appeal),
             (pooled, at_output),
         ]
-        slopes = [np.vstack([seen.T @ error, error.sum(axis=0)]) for seen, error in inputs_and_errors]
+        slopes = [np.vstack([seen.T @ error, error.sum(axis=0)]) for seen, error in by_layer]
         return np.concatenate(slopes, axis=None)
 
     @property

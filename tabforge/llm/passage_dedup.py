@@ -75,7 +75,8 @@ class PassageDedup:
         """Sort the suffixes whose head is not unique, and compare neighbours."""
         sparse = SparseSuffixes(self.min_words, self.head_words)
         heads = keyed(docs, text_function(sparse.heads, "array<bigint>", "text").alias("heads"))
-        anchors = Measured.of(heads).rows.select(*KEY, F.posexplode("heads").alias("anchor", "head"))
+        each_head = F.posexplode("heads").alias("anchor", "head")
+        anchors = Measured.of(heads).rows.select(*KEY, each_head)
         shared = Measured.of(anchors.groupBy("head").count().where("count > 1").select("head"))
         wanted = (
             anchors.join(shared.join_side, "head", "left_semi")

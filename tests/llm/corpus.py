@@ -13,6 +13,7 @@ CLASHING = (
     "row text_hash first kept score size shard ids cut head node label trusted digest findings "
     "sections draws removed n_words component_id piece_ids"
 ).split()
+SYLLABLES = "ba de fi go hu ka le mi no pu ra se"
 ODD_TEXTS = [None, "", " \t\r\n ", "one", "Ünï cödé 🎲 漢字 é \0 #*$%&|<>", "x" * 70_000]
 
 
@@ -20,7 +21,7 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(seed: object, n_words: int, syllables: str = "ba de fi go hu ka le mi no pu ra se") -> str:
+def prose(seed: object, n_words: int, syllables: str = SYLLABLES) -> str:
     """Sentences of random words, of which two texts share no long run."""
     chance = random.Random(str(seed))
     parts = syllables.split()

@@ -28,10 +28,12 @@ def brute_force(rows):
     links = [
         (a, b)
         for a, b in combinations(usable, 2)
-        if (rows[a][2], len(units[a])) == (rows[b][2], len(units[b])) and units[a] @ units[b] >= 0.93
+        if (rows[a][2], len(units[a])) == (rows[b][2], len(units[b]))
+        and units[a] @ units[b] >= 0.93
     ]
     degrees = Counter(end for link in links for end in link)
-    return [(ids[n], degrees[n], first, first == ids[n]) for n, first in enumerate(first_ids(ids, links))]
+    firsts = first_ids(ids, links)
+    return [(ids[n], degrees[n], first, first == ids[n]) for n, first in enumerate(firsts)]
 
 
 def test_links_and_classes_equal_brute_force(spark, monkeypatch):
@@ -41,7 +43,8 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch):
     cluster = random.normal(size=12) + 0.15 * random.normal(size=(80, 12))
     arc = [[np.cos(angle), np.sin(angle)] for angle in np.arange(0, 3, 0.3)]
     vectors = [*scattered.tolist(), *cluster.tolist(), *[cluster[0].tolist()] * 40]
-    rows = [(int(n), v, n % 5 // 4) for n, v in zip(random.permutation(len(vectors)).tolist(), vectors)]
+    ids = random.permutation(len(vectors)).tolist()
+    rows = [(n, vector, n % 5 // 4) for n, vector in zip(ids, vectors)]
     odd = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [INF, 1.0], [1e300, 0.0], [1e-300, -0.0]]
     rows += [(1000 + n, vector, 0) for n, vector in enumerate(arc + odd * 2)]
     rows += [rows[0], (None, vectors[1], rows[1][2]), (2000, arc[0], None), (2001, arc[0], None)]
@@ -63,7 +66,8 @@ def test_an_empty_table_has_no_classes(spark):
 def test_the_leading_axis_comes_first_and_the_bound_keeps_only_what_can_link(spark):
     vectors = np.random.default_rng(1).normal(size=(200, 32)) * np.where(np.arange(32) == 9, 2, 1)
     vectors[150] = 3 * vectors[20] + 0.01
-    axes = principal_axes(table(spark, [(32, v) for v in vectors], "length int, vector array<double>"))
+    rows = [(32, vector) for vector in vectors]
+    axes = principal_axes(table(spark, rows, "length int, vector array<double>"))
     assert abs(axes[9, 0]) == pytest.approx(1, abs=0.1)
     members = [{"node": n, "copies": 1, "vector": list(v)} for n, v in enumerate(vectors)]
     tile, everyone = Tile.of(pa.array(members), axes), np.arange(200)

@@ -79,7 +79,7 @@ def test_one_row_of_each_class_stays_with_all_its_columns(results):
     firsts = {(row[0], own) for row, own, first in zip(ROWS, SETS, FIRST_IDS) if row[0] == first}
     kept = [(row.doc_id, shingles(row.text)) for row in results["kept"]]
     assert set(kept) == firsts and len(kept) == len(firsts - set(wordless)) + len(wordless)
-    assert {(row.first, row.row, row["a.b"][1]) for row in results["kept"]} == {("extra", "extra", 2)}
+    assert all(row.first == row.row == "extra" and row["a.b"] == {1: 2} for row in results["kept"])
 
 
 def test_an_empty_table_has_no_classes(results):

@@ -11,13 +11,13 @@ NOTICES = {
     "All figures are available under CC BY 4.0.": "cc-by",
     "THE CODE IS RELEASED UNDER THE MIT LICENSE, ENJOY.": "mit",
     "Copyright 2020 Example. All rights reserved. Licensed under the Apache License.": "apache",
-    "# You can redistribute it under the terms of the GNU Lesser\n# General Public License.": "lgpl",
+    "# Redistribute it under the terms of the GNU Lesser\n# General Public License.": "lgpl",
     "Our tool is distributed under the GNU General Public License v2.": "gpl",
     "// SPDX-License-Identifier: BSD-3-Clause": "bsd",
     "© 2021 Beispiel. Alle Rechte vorbehalten.": "proprietary",
 }
 UNLISTED = "This work is licensed under the Quillfeather Public License."
-MENTIONS = ["Years ago they studied at MIT.", "The Apache server is down.", "Two seats are reserved."]
+MENTIONS = ["Long ago they studied at MIT.", "The Apache server is down.", "A seat is reserved."]
 
 
 @pytest.fixture(scope="module")

@@ -44,7 +44,7 @@ def summary(rows):
 def test_planted_passages_are_cut_to_the_word(spark):
     passages = {n: prose(f"passage {n}", n) for n in (49, 50, 51, 200)}
     rows = [
-        (10 * n + copy, f"{prose((n, copy), 60)} é{copy} {passage}\n\n🎲{copy} {prose((copy, n), 9)}")
+        (10 * n + copy, f"{prose((n, copy), 60)} é{copy} {passage}\n\n🎲{copy} {prose(copy, 9)}")
         for n, passage in passages.items()
         for copy in range(3)
     ]

@@ -13,7 +13,7 @@ LEARNER = QualityClassifier("good", passage_words=20, steps=400)
 
 
 def text_of(n):
-    """Ten passages. In odd documents one of them is deliberately corrupted, made up for the test."""
+    """Ten passages. In odd documents one is deliberately corrupted, made up for the test."""
     passages = [prose((n, place), 20) for place in range(10)]
     if n % 2:
         passages[n // 2 % 10] = passages[n // 2 % 10].replace(" ", "### ")

@@ -24,7 +24,7 @@ def measures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = {start + i for start, window in enumerate(windows) if seen[window] > 1 for i in range(5)}
+    repeats = {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeats) > 20 * len(words)
     n_chars = len("".join(words))
