@@ -1,7 +1,8 @@
 """Accuracy, precision, recall and F1 of predicted classes.
 
 Everything derives from one count per pair of actual and predicted class. Rows where either is
-null are skipped, a group's classes are those seen in either column, and 0/0 counts as 0.
+null are skipped, a group's classes are those seen in either column, and 0/0 counts as 0. Where a
+table has been counted already, ``rows`` names the column that says how many rows each stands for.
 """
 
 from collections.abc import Sequence
@@ -24,14 +25,16 @@ def accuracy(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ())
     )
 
 
-def pair_counts(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+def pair_counts(
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), rows: str | None = None
+) -> DataFrame:
     """The count ``n`` of each pair of actual and predicted class that occurs."""
     pairs = _judged(df, label, prediction).groupBy(*cols([*by, label, prediction]))
-    return pairs.agg(F.count("*").alias("n"))
+    return pairs.agg((F.sum(col(rows)) if rows else F.count("*")).alias("n"))
 
 
 def confusion_matrix(
-    df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), rows: str | None = None
 ) -> DataFrame:
     """:func:`pair_counts` with a zero for each pair of a group's classes that does not occur.
 
@@ -40,7 +43,7 @@ def confusion_matrix(
     """
     # Structs compare null fields as equal, and the constant gives an ungrouped table a key.
     group = F.struct(F.lit(0).alias("_all"), *cols(by)).alias("group")
-    counts = pair_counts(df, label, prediction, by).select(
+    counts = pair_counts(df, label, prediction, by, rows).select(
         group, col(label).alias("actual"), col(prediction).alias("predicted"), "n"
     )
     classes = counts.select("group", F.explode(F.array("actual", "predicted"))).distinct()
@@ -54,7 +57,9 @@ def confusion_matrix(
     )
 
 
-def class_scores(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+def class_scores(
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), rows: str | None = None
+) -> DataFrame:
     """Per ``class``: precision, recall, F1, ``support`` (its actual rows) and ``hits``."""
     n, none = F.col("n"), F.lit(0).cast("bigint")
     hits = F.when(col(label) == col(prediction), n).otherwise(none)
@@ -66,7 +71,7 @@ def class_scores(df: DataFrame, label: str, prediction: str, by: Sequence[str] =
     )
     hits, support, predicted = F.sum("hits"), F.sum("support"), F.sum("predicted")
     return (
-        pair_counts(df, label, prediction, by)
+        pair_counts(df, label, prediction, by, rows)
         .select(*cols(by), sides)
         .groupBy(*cols(by), "class")
         .agg(
@@ -80,13 +85,13 @@ def class_scores(df: DataFrame, label: str, prediction: str, by: Sequence[str] =
 
 
 def weighted_scores(
-    df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), rows: str | None = None
 ) -> DataFrame:
     """``n``, accuracy, and precision, recall and F1 averaged over the classes by support."""
     # Weighted by support, the recalls add up to the accuracy.
     right = share(F.sum("hits"), F.sum("support"))
     return (
-        class_scores(df, label, prediction, by)
+        class_scores(df, label, prediction, by, rows)
         .groupBy(*cols(by))
         .agg(
             F.sum("support").alias("n"),
@@ -99,13 +104,13 @@ def weighted_scores(
 
 
 def classification_report(
-    df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), rows: str | None = None
 ) -> DataFrame:
     """One ``entry`` per class, plus ``macro`` and ``weighted`` means and the ``accuracy``.
 
     The accuracy stands in ``f1_score``, which it equals when all classes are pooled.
     """
-    scores = class_scores(df, label, prediction, by)
+    scores = class_scores(df, label, prediction, by, rows)
     nothing = F.lit(None).cast("double")
     summaries = {
         "macro": [F.avg(score) for score in SCORES],

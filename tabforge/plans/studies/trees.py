@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabforge.metrics.classification import accuracy, classification_report, confusion_matrix
+from tabforge.metrics.classification import (
+    classification_report,
+    confusion_matrix,
+    pair_counts,
+    weighted_scores,
+)
 from tabforge.metrics.comparison import combine_named, rank_features
 from tabforge.metrics.regression import regression_metrics
 from tabforge.metrics.roc import roc_analysis
@@ -61,7 +66,12 @@ def _study_budget(table: DataFrame, output: JobOutput) -> DataFrame:
     label = task.label
     tree = TreeClassifier(task.features, label, class_sizes=task.counts[TRAIN]).fit(task.train)
     scored = checkpoint(tree.transform(task.test).select(KEY, label, PROBABILITY, PREDICTED_LABEL))
-    roc = roc_analysis(scored, label, PROBABILITY)
+    roc, cells = concurrently(
+        output.spark,
+        lambda: roc_analysis(scored, label, PROBABILITY),
+        # In one partition, the at most four cells give every report without a further shuffle.
+        lambda: checkpoint(pair_counts(scored, label, PREDICTED_LABEL)).coalesce(1),
+    )
     area, threshold, _ = concurrently(
         output.spark,
         lambda: single_value(roc.area, "roc_auc"),
@@ -70,12 +80,12 @@ def _study_budget(table: DataFrame, output: JobOutput) -> DataFrame:
             roc_points=roc.curve,
             class_balance=task.class_balance(),
             classification_predictions=scored,
-            confusion_matrix=confusion_matrix(scored, label, PREDICTED_LABEL),
-            class_scores=classification_report(scored, label, PREDICTED_LABEL),
+            confusion_matrix=confusion_matrix(cells, label, PREDICTED_LABEL, rows="n"),
+            class_scores=classification_report(cells, label, PREDICTED_LABEL, rows="n"),
             **_explanations("classification", task, tree),
         ),
     )
-    metrics = accuracy(scored, label, PREDICTED_LABEL)
+    metrics = weighted_scores(cells, label, PREDICTED_LABEL, rows="n")
     return metrics.withColumns({"roc_auc": area, "best_threshold": threshold, **task.sizes()})
 
 
