@@ -25,7 +25,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """A costly value to select, which later filters will read instead of computing it again."""
+    """A costly value to select, which later steps will read instead of computing it again."""
     return F.explode(F.array(value))
 
 
@@ -56,6 +56,13 @@ def join_documents(
     return join_lookup(rows, results, on, how, salted=False)
 
 
+def merge_documents(
+    rows: DataFrame, results: DataFrame, how: str, on: Sequence[str] = KEY
+) -> DataFrame:
+    """:func:`join_documents` for results with lists, which only a small corpus could broadcast."""
+    return join_lookup(rows, results, on, how, max_broadcast_bytes=0, salted=False)
+
+
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Append the fields of a struct, computed once, in place of columns with the same names."""
     names = df.select(record).schema[0].dataType.names

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.llm.arrays import ranges, scramble
-from tabforge.llm.documents import KEY, join_documents, keyed, unpacked, whole_row, words
+from tabforge.llm.documents import KEY, keyed, merge_documents, unpacked, whole_row, words
 from tabforge.operators.joins import Measured
 from tabforge.runtime import small_table
 
@@ -82,7 +82,7 @@ class SourceMixer:
         """
         placed = self._placed(docs, whole_documents=True).where(F.size("draws") > 0)
         rows = keyed(docs, "source", whole_row())
-        drawn = join_documents(rows, placed.select(*UNIT, "draws"), "inner", UNIT)
+        drawn = merge_documents(rows, placed.select(*UNIT, "draws"), "inner", UNIT)
         shuffled = (
             drawn.select(*KEY, "row", F.inline("draws"))
             .repartition("shard")
