@@ -18,8 +18,8 @@ from tabforge.llm.documents import (
     KEY,
     WORD,
     computed_once,
-    join_documents,
     keyed,
+    merge_documents,
     unpacked,
     whole_row,
 )
@@ -66,7 +66,7 @@ class PassageDedup:
 
     def _cut(self, docs: DataFrame) -> DataFrame:
         passages = _merged(_decided(self._matches(docs)))
-        rows = join_documents(keyed(docs, whole_row()), passages, "left")
+        rows = merge_documents(keyed(docs, whole_row()), passages, "left")
         touched = F.when(F.size("removed") > 0, F.col("row.text"))
         cut = computed_once(text_function(_cut_words, CUT_TYPE, touched, "removed"))
         return rows.withColumn("cut", cut).withColumn("text", F.coalesce("cut.text", "row.text"))
@@ -83,7 +83,7 @@ class PassageDedup:
             .groupBy(*KEY)
             .agg(F.collect_set("anchor").alias("anchors"))
         )
-        texts = join_documents(keyed(docs, "text"), wanted, "inner")
+        texts = merge_documents(keyed(docs, "text"), wanted, "inner")
         suffixes = texts.mapInArrow(sparse.suffixes, SUFFIX_SCHEMA)
         order = ["head", "after", *KEY, "position"]
         ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
