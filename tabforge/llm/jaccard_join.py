@@ -173,7 +173,7 @@ class JaccardJoin:
         frequencies = Measured.of(postings.groupBy("shingle").count().where("count > 1"))
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
         return Measured.of(
-            postings.join(frequencies.join_side, "shingle")
+            postings.join(frequencies.rows.hint("merge"), "shingle")
             .groupBy("node", "size")
             .agg(rarest_first.alias("shared"), (F.sum("count") / F.col("size")).alias("centrality"))
             .where(F.size("shared") >= self._min_overlap(F.col("size")))
