@@ -21,21 +21,25 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_function(
-    compute: Callable[..., pa.Array], return_type: str, text: ColumnOrName, *others: ColumnOrName
+    compute: Callable[..., pa.Array],
+    return_type: str,
+    text: ColumnOrName,
+    *others: ColumnOrName,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply a function of Arrow arrays to a text column and others, a bounded slice at a time."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = [compute(*[column[rows] for column in columns]) for rows in slices(columns[0])]
-        return pa.concat_arrays(parts)
+        parts = slices(columns[0], slice_bytes)
+        return pa.concat_arrays([compute(*[column[rows] for column in columns]) for rows in parts])
 
     return F.arrow_udf(in_slices, return_type)(text, *others)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold at most ``SLICE_BYTES`` of text besides their last row."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold at most ``slice_bytes`` of text besides their last row."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // slice_bytes)) + 1
     return (slice(first, last) for first, last in pairwise([0, *cuts.tolist(), len(texts)]))
 
 

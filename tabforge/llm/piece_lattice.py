@@ -17,10 +17,14 @@ from functools import cache, cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from tabforge.llm.arrays import as_lists, list_offsets, text_bytes
+
 # Appended to a model, this protobuf field turns off its dummy prefix and its trimming of spaces.
 VERBATIM_NORMALIZER = b"\x1a\x04\x18\x00\x20\x00"
+SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 Span = tuple[int, int]
 
@@ -54,6 +58,37 @@ class Lattice:
         """The most characters in a piece."""
         return max(map(len, self.pieces))
 
+    @cached_property
+    def keeps_words_apart(self) -> bool:
+        """Whether no piece runs from the end of a word into the space after it."""
+        return not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of normalised texts. Each distinct word is encoded once, if words stay apart."""
+        data, edges = text_bytes(pa.array(texts, pa.large_string()))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[edges] = True
+        if self.keeps_words_apart:
+            lead, *rest = SPACE.encode()
+            spaces = np.flatnonzero(data == lead)
+            spaces = spaces[(data[spaces + 1] == rest[0]) & (data[spaces + 2] == rest[1])]
+            is_cut[spaces[np.diff(spaces, prepend=-4) > 3]] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        coded = words.dictionary_encode()
+        distinct = self.processor.encode(coded.dictionary.to_pylist(), num_threads=1)
+        ids = pa.array(distinct, pa.list_(pa.int32())).take(coded.indices)
+        return as_lists(list_offsets(ids)[np.searchsorted(cuts, edges)], ids.flatten())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids; null for null."""
+        ids = lists.flatten().to_numpy()
+        texts = [
+            self.original.decode(ids[start:end].tolist()) if start < end else ""
+            for start, end in pairwise(list_offsets(lists))
+        ]
+        return pa.array(texts, pa.string(), mask=np.array(lists.is_null()))
+
     def states(self, text: str, cut: int) -> list[Span]:
         """The spans of the pieces that may cover ``text[cut]``; an empty one at the text's ends."""
         if cut in (0, len(text)):
@@ -81,11 +116,11 @@ class Lattice:
             self._paths(text, entries, [(first, first)]), self._paths(text, [(last, last)], exits)
         )
 
-    def trace(self, text: str, begin: int, end: int, entry_state: int, exit_state: int) -> list:
-        """The ids from the piece of the entry state up to that of the exit state."""
+    def trace(self, text: str, begin: int, end: int, entry_state: int, exit_state: int) -> str:
+        """A chunk's part of the path: from the entry state's piece up to the exit state's."""
         start, _ = self.states(text, begin)[entry_state]
         stop, _ = self.states(text, end)[exit_state]
-        return self.processor.encode(text[start:stop])
+        return text[start:stop]
 
     def _is_gap(self, text: str, cut: int) -> bool:
         return all(start == cut for start, _ in self.states(text, cut))

@@ -13,20 +13,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tabforge.functions.columns import ColumnOrName, col
-from tabforge.llm.arrays import list_offsets, text_function
-from tabforge.llm.documents import unpacked, whole_row
+from tabforge.llm.arrays import as_records, text_function
+from tabforge.llm.documents import computed_once, unpacked, whole_row
 from tabforge.llm.piece_lattice import Lattice, best_states
 from tabforge.runtime import checkpoint
 
 CHUNK_KEY = ["digest", "chunk_no"]
 CHUNK = ("text", "begin", "end")
 CHUNK_SCHEMA = "digest string, chunk_no bigint, text string, begin bigint, end bigint"
+ENCODED_TYPE = "ids array<int>, round_trip boolean"
+# The more text is encoded together, the more of its words are repeats.
+SLICE_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -54,17 +58,25 @@ class PieceCodec:
         return cls(Path(path).read_bytes(), **settings)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add or replace ``piece_ids``: null for a null ``text``, and empty for an empty one.
+        """Add or replace ``piece_ids``, and ``round_trip``: whether they decode to the ``text``.
 
-        Every row comes back as often as it came. Equal giant texts are encoded once.
+        A null text has null ids, and an empty one none. Every row comes back as often as it came.
+        Equal giant texts are encoded once.
         """
         is_giant = F.coalesce(F.length("text") > self.giant_chars, F.lit(False))
-        ids = text_function(partial(_encode, Lattice(self.model)), "array<int>", "text")
-        ordinary = docs.where(~is_giant).select(whole_row(), ids.alias("ids"))
+        encode = partial(_encode_whole, Lattice(self.model))
+        encoded = text_function(encode, ENCODED_TYPE, "text", slice_bytes=SLICE_BYTES)
+        ordinary = docs.where(~is_giant).select(whole_row(), F.inline(F.array(encoded)))
+
         giants = docs.where(is_giant).select(whole_row(), F.sha2("text", 256).alias("digest"))
-        scanned = checkpoint(self._scan(giants.select("digest", "row.text")))
-        encoded = ordinary.union(giants.join(scanned.hint("merge"), "digest").select("row", "ids"))
-        return unpacked(encoded, piece_ids=F.col("ids"))
+        scanned = checkpoint(
+            self._scan(giants.select("digest", "row.text")).withColumn(
+                "round_trip", F.sha2(self.decode("ids"), 256) == F.col("digest")
+            )
+        )
+        rows = ordinary.union(giants.join(scanned.hint("merge"), "digest").drop("digest"))
+        ids = F.when(F.col("row.text").isNotNull(), F.col("ids"))
+        return unpacked(rows, piece_ids=ids, round_trip=F.col("round_trip"))
 
     def decode(self, piece_ids: ColumnOrName) -> Column:
         """The text of a list of ids; null for null.
@@ -76,12 +88,7 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten().to_numpy()
-            texts = [
-                lattice.original.decode(ids[start:end].tolist()) if start < end else ""
-                for start, end in pairwise(list_offsets(lists))
-            ]
-            return pa.array(texts, pa.string(), mask=np.array(lists.is_null()))
+            return lattice.decode(lists)
 
         return decode(col(piece_ids))
 
@@ -100,7 +107,8 @@ class PieceCodec:
             .agg(_in_order("matrix").alias("matrices"))
             .select("digest", F.posexplode(state_pairs("matrices")).alias("chunk_no", "states"))
         )
-        ids = _per_row(lattice.trace, "array<int>")(*CHUNK, F.col("states")[0], F.col("states")[1])
+        trace, ends = partial(_encode_traced, lattice), [F.col("states")[n] for n in (0, 1)]
+        ids = text_function(trace, "array<int>", *CHUNK, *ends, slice_bytes=SLICE_BYTES)
         traced = chunks.join(states.hint("merge"), CHUNK_KEY).select(*CHUNK_KEY, ids.alias("ids"))
         return traced.groupBy("digest").agg(F.flatten(_in_order("ids")).alias("ids"))
 
@@ -120,9 +128,15 @@ def _per_row(compute: Callable[..., list], return_type: str) -> Callable[..., Co
     return F.arrow_udf(each_row, return_type)
 
 
-def _encode(lattice: Lattice, texts: pa.Array) -> pa.Array:
-    ids = [lattice.original.encode(text.as_py()) if text.is_valid else None for text in texts]
-    return pa.array(ids, pa.list_(pa.int32()))
+def _encode_whole(lattice: Lattice, texts: pa.Array) -> pa.Array:
+    texts = texts.fill_null("")
+    ids = lattice.encode([lattice.original.normalize(text) for text in texts.to_pylist()])
+    return as_records(ids=ids, round_trip=pc.equal(lattice.decode(ids), texts))
+
+
+def _encode_traced(lattice: Lattice, *chunks_and_states: pa.Array) -> pa.Array:
+    columns = [column.to_pylist() for column in chunks_and_states]
+    return lattice.encode(list(map(lattice.trace, *columns)))
 
 
 def _chunks(

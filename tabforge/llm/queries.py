@@ -110,12 +110,9 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame) -> QualityRulesModel:
 def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_pieces``, ``round_trip`` and ``piece_ids``."""
     codec = PieceCodec.from_file(_vocabulary(tokenizer_dir, PIECE_MODEL))
-    return codec.encode(docs.select("doc_id", "text")).select(
-        "doc_id",
-        F.zeroifnull(F.array_size("piece_ids")).cast("bigint").alias("n_pieces"),
-        codec.decode("piece_ids").eqNullSafe(F.col("text")).alias("round_trip"),
-        "piece_ids",
-    )
+    n_pieces = F.zeroifnull(F.array_size("piece_ids")).cast("bigint").alias("n_pieces")
+    encoded = codec.encode(docs.select("doc_id", "text"))
+    return encoded.select("doc_id", n_pieces, "round_trip", "piece_ids")
 
 
 def _quality_by_id(labels: DataFrame) -> DataFrame:

@@ -20,10 +20,9 @@ def test_words_are_found_and_hashed_by_their_bytes_alone(texts):
     assert len(set(found)) == len(set(words.hashes)) == len(set(zip(found, words.hashes)))
 
 
-def test_slices_cover_a_batch_in_bounded_parts(monkeypatch):
-    monkeypatch.setattr(arrays, "SLICE_BYTES", 10)
+def test_slices_cover_a_batch_in_bounded_parts():
     texts = pa.array(["a" * 4, None, "b" * 30, "c" * 3, "d" * 3, "e"])
-    assert list(arrays.slices(texts)) == [slice(0, 3), slice(3, 5), slice(5, 6)]
+    assert list(arrays.slices(texts, 10)) == [slice(0, 3), slice(3, 5), slice(5, 6)]
 
 
 @settings(max_examples=100)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tabforge.llm.piece_lattice import Lattice, best_states, max_plus
 from tabforge.llm.pieces import PieceCodec
 from tests.llm.corpus import ODD_TEXTS, documents, prose, vocabulary
+from tests.support import plan_of
 
 PARTS = ["a", "an", "the", "inter", "ation", " ", "    ", "-", "====", "\n", "漢", "🎲", "12", "é"]
 
@@ -26,7 +27,7 @@ def test_chunks_cut_anywhere_give_the_ids_of_the_whole_text(lattice, runs):
     chunks = list(pairwise([*range(0, len(text), 32), len(text)]))
     states = best_states([lattice.transfer(text, *chunk) for chunk in chunks])
     traced = [lattice.trace(text, *chunk, *ends) for chunk, ends in zip(chunks, pairwise(states))]
-    assert sum(traced, []) == lattice.original.encode(raw)
+    assert lattice.encode(traced).flatten().to_pylist() == lattice.original.encode(raw)
 
 
 def test_the_scan_finds_the_best_of_all_paths():
@@ -47,12 +48,15 @@ def test_giant_and_ordinary_texts_match_the_library_and_decode(spark, lattice):
     codec = PieceCodec(lattice.model, giant_chars=200, chunk_chars=150)
     docs = documents(spark, [(None, text) for text in texts])
     encoded = codec.encode(docs)
-    rows = encoded.withColumn("decoded", codec.decode("piece_ids")).collect()
-    assert encoded.columns == docs.columns
+    decoded = encoded.withColumn("decoded", codec.decode("piece_ids"))
+    rows = decoded.collect()
+    assert plan_of(decoded.select("piece_ids", "decoded")).count("in_slices(") == 1
+    assert encoded.columns == [*docs.columns, "round_trip"]
     assert Counter(row.text for row in rows) == Counter(texts)
     for row in rows:
         assert row.piece_ids == (None if row.text is None else lattice.original.encode(row.text))
         assert row.decoded == (row.text and row.text.replace("▁", " "))
+        assert row.round_trip == (row.decoded == row.text)
 
 
 def test_an_empty_table_and_chunks_that_are_too_short(spark, lattice):
