@@ -10,7 +10,7 @@ from tabforge.operators.distributions import with_median_split
 from tabforge.operators.scaling import StandardScaler
 from tabforge.operators.splits import SPLIT
 from tabforge.plans import catalogue
-from tabforge.plans.tasks import popularity_task
+from tabforge.plans.tasks import filled_and_split
 from tabforge.sources.tables import read_table
 
 
@@ -87,7 +87,7 @@ def tree_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity task as a filled, standardised and split table."""
-    task = popularity_task(read_table(spark, data_dir, "giveaways"))
+    task = filled_and_split(catalogue.popularity_table(read_table(spark, data_dir, "giveaways")))
     features = ["serial_scaled" if name == task.key else name for name in task.features]
     rows = task.rows.withColumn("serial_scaled", F.col(task.key))
     scaled = StandardScaler(features).fit(rows).transform(rows)

@@ -60,14 +60,20 @@ def duration_task(spark: SparkSession, data_dir: str) -> Task:
 def popularity_task(table: DataFrame) -> Task:
     """Tell from a listing's dates and title whether its genre is a popular one.
 
-    Takes raw listings, or a prepared table of numeric features and ``is_popular``.
+    Takes raw listings, or a prepared table of numeric features and ``is_popular``, and stores
+    the task for the many passes of training.
     """
-    if "is_popular" not in table.columns:
-        with temporary_table(catalogue.popularity_table(table)) as derived:
-            return popularity_task(derived)
+    if "is_popular" in table.columns:
+        return filled_and_split(table).stored()
+    with temporary_table(catalogue.popularity_table(table)) as derived:
+        return filled_and_split(derived).stored()
+
+
+def filled_and_split(table: DataFrame) -> Task:
+    """The popularity task as a projection of a table of numeric features and ``is_popular``."""
     features = columns_of_type(table, "numeric", exclude=["is_popular"])
     filled = catalogue.popularity_fill(table, features).transform(table)
-    return Task.classification(filled, catalogue.KEY, features, "is_popular").stored()
+    return Task.classification(filled, catalogue.KEY, features, "is_popular")
 
 
 def fit_rating_models(task: Task) -> dict[str, LinearModel]:
