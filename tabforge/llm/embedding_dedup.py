@@ -113,7 +113,8 @@ class EmbeddingDedup:
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing,
     and neither do vectors of different lengths. Equal vectors are compared once, and always link
     with each other. Every row counts as a vector of its own, even if its id is repeated or null.
-    Other columns are ignored, and an empty table gives an empty result.
+    A cosine that equals the threshold links. Other columns are ignored, and an empty table gives
+    an empty result.
     """
 
     min_cosine: float = 0.93

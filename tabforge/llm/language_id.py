@@ -79,7 +79,7 @@ class LanguageModel(PortableStage):
     ``lang_pred``, its posterior probability ``score``, and ``code_bits``, the exact length of the
     whole text in that language's code. A tie goes to the language that sorts first. A text that
     is null or has no letter is ``und`` with score 0 and no length, and so is every text if no
-    language was learned. Rows are scored alone, so repeated rows agree.
+    language was learned. Repeated rows agree, and an empty table stays empty.
     """
 
     languages: Sequence[str]

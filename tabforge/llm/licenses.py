@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.arrays import (
@@ -142,7 +142,8 @@ class LicenseModel(PortableStage):
     ``family``, the ``probability`` of that family (for ``unknown``, of any notice), its
     ``similarity``, the largest share of a template's n-grams that it holds, and whether that
     ``confirmed`` it. ``licenses`` lists the confirmed families, sorted. A tie between families
-    goes to the one listed first. Null and empty texts have empty lists, and repeated rows agree.
+    goes to the one listed first. Null and empty texts have empty lists, repeated rows agree, and an
+    empty table stays empty.
     """
 
     classes: Sequence[str]
@@ -166,7 +167,7 @@ class LicenseModel(PortableStage):
             self.min_similarity,
         )
 
-        def summarised(findings):
+        def summarised(findings: Column) -> Column:
             confirmed = F.filter(findings, lambda finding: finding["confirmed"])["family"]
             licenses = F.sort_array(F.array_distinct(confirmed))
             return F.struct(licenses.alias("licenses"), findings.alias("findings"))
@@ -248,8 +249,11 @@ class LicenseScanner(Stage):
             words = notice.split()
             return " ".join(w for w in words if len(words) < 10 or chance.random() > 0.1)
 
+        def maybe_prose() -> str:
+            return chance.choice([chance.choice(prose or [""]), "", ""])
+
         def in_context(text: str, *openings: str) -> str:
-            before, after = (chance.choice([chance.choice(prose or [""]), "", ""]) for _ in "ab")
+            before, after = maybe_prose(), maybe_prose()
             return " ".join([before, chance.choice(["", "", *openings]), text, after])
 
         yield from ((line, PROSE) for line in prose)

@@ -36,7 +36,8 @@ class PassageDedup:
     Before means in a document with a smaller id, or earlier in the same one. Null ids come last,
     and different texts under one id follow their hashes. Rows equal in id and text are a single
     document, so they do not repeat each other. Words are compared by hash, with their case, and
-    whatever the space between them. Null, empty and short texts stay as they are.
+    whatever the space between them. Null, empty and short texts stay as they are, and long ones
+    are searched whole. Other columns pass through, and an empty table stays empty.
 
     A passage may occur in any share of the corpus: the sort spreads equal suffixes over tasks.
     """

@@ -61,7 +61,8 @@ class PieceCodec:
         """Add or replace ``piece_ids``, and ``round_trip``: whether they decode to the ``text``.
 
         A null text has null ids, and an empty one none. Every row comes back as often as it came.
-        Equal giant texts are encoded once.
+        Equal giant texts are encoded once, ties between merges go to the leftmost as in the model's
+        own encoder, other columns pass through, and an empty table stays empty.
         """
         is_giant = F.coalesce(F.length("text") > self.giant_chars, F.lit(False))
         encode = partial(_encode_whole, Lattice(self.model))

@@ -48,7 +48,7 @@ class QualityModel(PortableStage):
     ``transform`` reads only ``text`` and appends, in place of columns with the same names,
     ``score``, the probability of label 1, and ``attention``, the weight of each passage in order.
     Passages cover the whole text, however long. A null text or one without words has none, and
-    scores 0. Rows are scored alone, so repeated rows agree.
+    scores 0. Repeated rows agree, and an empty table stays empty.
     """
 
     parameters: Sequence[float]

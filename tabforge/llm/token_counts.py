@@ -52,7 +52,8 @@ class TokenCounter:
     Both methods append ``n_tokens`` and ``sections``, in place of columns with those names. Each
     section has its character span ``start, end``, its ``n_tokens``, and ``n_crossing``, how many
     of those reach outside it. A null text counts as empty, and an empty section has no tokens.
-    Each row is counted alone, whatever its length, and nothing is shuffled.
+    Each row is counted alone, whatever its length, so repeated rows agree, an empty table stays
+    empty, and nothing is shuffled.
     """
 
     ranks: Mapping[bytes, int]
