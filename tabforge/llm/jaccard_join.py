@@ -237,12 +237,19 @@ class JaccardJoin:
         )
         in_lead = F.col("label") == F.col("lead.label")
         needed = self.min_percent * (F.col("size") + F.col("min_size"))
-        return (
+        viable = (
             entries.join(distinct_cells.join_side, "cell")
             .where((100 + self.min_percent) * F.col("reach") >= needed)
             .withColumn("is_probe", in_lead if from_hubs else ~in_lead)
-            .withColumn("n_probes", F.expr("lead.n" if from_hubs else "n_members - lead.n"))
         )
+        if from_hubs:
+            return viable.withColumn("n_probes", F.lit(1))
+        # Copies too distant to link are gone by now, and must not multiply their cell's tiles.
+        left = viable.groupBy("cell").agg(
+            F.count("*").alias("n_members"), F.count_if("is_probe").alias("n_probes")
+        )
+        probed = Measured.of(left.where("n_probes > 0 AND n_members > 1"))
+        return viable.drop("n_members").join(probed.join_side, "cell")
 
     def _tiles(self, entries: DataFrame) -> DataFrame:
         """One row for each block of a cell's members with each block of its probes."""
