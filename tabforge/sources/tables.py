@@ -28,6 +28,7 @@ CSV_SUFFIXES = (".csv", ".csv.gz")
 ABSENT_OR_MALFORMED = re.compile(
     "PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|MALFORMED_CSV_RECORD|MALFORMED_RECORD_IN_PARSING"
     "|CSV header does not conform|Number of column in CSV header|is not a Parquet file"
+    "|EMPTY_SCHEMA_NOT_SUPPORTED"
 )
 
 

@@ -21,7 +21,7 @@ from tabforge.plans.catalogue import KEY, MEASURES, POPULARITY_FEATURES
 from tabforge.runtime import temporary_table
 from tabforge.sources.outputs import JobOutput, is_finished
 from tabforge.sources.schemas import CATALOGUE, TABLES
-from tabforge.sources.tables import open_input, read_input, table_path
+from tabforge.sources.tables import open_input, table_path
 from tabforge.stages import fit_all, load_model
 from tabforge.streaming.files import catch_up, read_stream
 from tabforge.streaming.sinks import InsertOnceTable, UpsertTable
@@ -64,7 +64,9 @@ def upsert_catalogue(
         spark, output.path("catalogue"), feed.schema, [KEY], order=["changed_at", "change_id"]
     )
     quarantine = InsertOnceTable(spark, output.path("quarantine.parquet"), feed.schema, "change_id")
-    stored.seed(read_input(spark, catalogue_path, CATALOGUE))
+    if not stored.is_seeded():
+        with open_input(spark, catalogue_path, CATALOGUE) as listings:
+            stored.seed(listings)
     applies = is_complete(feed, [KEY, "changed_at"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
@@ -111,9 +113,11 @@ def score_listings(
     """
 
     def fit() -> Transformer:
-        listings = read_input(spark, catalogue_path, CATALOGUE)
         booster = AdaBoost(POPULARITY_FEATURES, "is_popular", n_trees=200, max_depth=1)
-        with temporary_table(catalogue.popularity_table(listings)) as table:
+        with (
+            open_input(spark, catalogue_path, CATALOGUE) as listings,
+            temporary_table(catalogue.popularity_table(listings)) as table,
+        ):
             fill = catalogue.popularity_fill(table, POPULARITY_FEATURES)
             return PipelineModel([fill, booster.fit(fill.transform(table))])
 

@@ -141,9 +141,13 @@ class UpsertTable:
         self._seed = _Batches(spark, f"{path}/seed", schema, self._latest)
         self._key, self._order = key, order
 
+    def is_seeded(self) -> bool:
+        """Whether the table has its first content."""
+        return self._seed.count() > 0
+
     def seed(self, rows: DataFrame) -> None:
         """Store the table's first content, one row per key, unless it has some already."""
-        if not self._seed.count():
+        if not self.is_seeded():
             self._seed.append(rows, 0)
 
     def upsert(self, batch: DataFrame, batch_no: int) -> None:

@@ -71,6 +71,7 @@ def test_unusable_candidates_give_way_to_the_next(spark, tmp_path, tiny_dir):
     # Deliberately corrupted files, made up for the test.
     broken = {
         "broken.parquet": ("not parquet", "malformed"),
+        "blank.csv": ("", "malformed"),
         "header_only.csv": (f"{HEADER}\n", "no rows"),
         "short_record.csv": (f"{HEADER}\n1,a\n", "malformed"),
         "fractional.csv": (f"{HEADER}\n1,a,,,\n0.5,b,,,\n", r"serial_no \(1 not bigint"),
