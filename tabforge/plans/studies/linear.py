@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.numeric import top_probability
-from tabforge.metrics.classification import classification_report, confusion_matrix, weighted_scores
+from tabforge.metrics.classification import (
+    classification_report,
+    confusion_matrix,
+    pair_counts,
+    weighted_scores,
+)
 from tabforge.metrics.comparison import combine_named, mark_best, rank_features
 from tabforge.metrics.regression import regression_metrics
 from tabforge.models.base import PREDICTED_LABEL
@@ -40,12 +45,8 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
         )
     metrics = combine_named("task", {"regression": regression, "classification": classification})
     metrics = checkpoint(metrics.select("model_name", "task", *METRICS))
-    output.csvs(
-        metrics=metrics,
-        predictions=attach_columns(ratings, prices, ["game_id"], ("rating", "category")),
-        confusion_matrix=confusion_matrix(prices, "actual_category", "predicted_category"),
-        class_scores=classification_report(prices, "actual_category", "predicted_category"),
-    )
+    predictions = attach_columns(ratings, prices, ["game_id"], ("rating", "category"))
+    output.csvs(metrics=metrics, predictions=predictions)
     return metrics
 
 
@@ -65,7 +66,6 @@ def _study_prices(games: DataFrame, output: JobOutput) -> tuple[DataFrame, DataF
         task.features, task.label, PRICE_CATEGORIES, class_sizes=task.counts[TRAIN]
     ).fit(task.train)
     importances = model.importances(output.spark, tasks.RATING_FEATURES)
-    output.csv("importances", rank_features(importances, top=10))
     scored = checkpoint(
         model.transform(task.test).select(
             task.key,
@@ -76,7 +76,15 @@ def _study_prices(games: DataFrame, output: JobOutput) -> tuple[DataFrame, DataF
             top_probability(PROBABILITIES).alias("top_probability"),
         )
     )
-    metrics = weighted_scores(scored, "actual_code", "predicted_code").withColumns(
+    # In one partition, the few cells of the matrix give every report without a further shuffle.
+    classes = ("actual_category", "predicted_category")
+    cells = checkpoint(pair_counts(scored, *classes)).coalesce(1)
+    output.csvs(
+        importances=rank_features(importances, top=10),
+        confusion_matrix=confusion_matrix(cells, *classes, rows="n"),
+        class_scores=classification_report(cells, *classes, rows="n"),
+    )
+    metrics = weighted_scores(cells, *classes, rows="n").withColumns(
         {
             "model_name": F.lit("logistic"),
             "f1": F.col("weighted_f1"),
