@@ -190,9 +190,9 @@ class JaccardJoin:
         tiles = self._tiles(entries.join(points.join_side.select("node", "counts"), "node"))
         search = partial(_search, groups=self.groups, min_percent=self.min_percent)
         pairs = tiles.mapInArrow(search, "a bigint, b bigint").distinct()
+        shingles = points.rows.select("node", "size", "shared").hint("merge")
         for end in "ab":
-            names = {"node": end, "size": f"size_{end}", "shared": f"shared_{end}"}
-            pairs = pairs.join(points.join_side.select(*names).withColumnsRenamed(names), end)
+            pairs = pairs.join(shingles.toDF(end, f"size_{end}", f"shared_{end}"), end)
         overlap = computed_once(F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint"))
         union = F.col("size_a") + F.col("size_b") - F.col("overlap")
         return (
