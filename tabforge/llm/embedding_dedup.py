@@ -12,7 +12,7 @@ group's distinct vectors; it is then spread evenly over pairs of tiles.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,11 @@ from tabforge.llm.components import component_roots, local_roots, with_component
 from tabforge.operators.joins import Measured, join_lookup
 from tabforge.operators.windows import over_ordered_groups
 
-# Bounds are loosened by this much, so that rounding in the rotation cannot cost a link.
+# A tile's reach is lengthened by this much, so that rounding in the rotation cannot cost a link.
 SLACK = 1e-9
-ROWS_PER_STRIP = 256
+# Bounds are added up in single precision, which costs them less than this for each axis.
+SLACK_PER_AXIS = 2.0**-20
+ROWS_PER_STRIP = 64
 GROUP = ("label", "length")
 
 
@@ -39,6 +41,7 @@ class Tile:
     vectors: np.ndarray
     rotated: np.ndarray
     rest: np.ndarray
+    _terms: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def of(cls, members: pa.StructArray, axes: np.ndarray) -> "Tile":
@@ -47,7 +50,14 @@ class Tile:
         vectors = _matrix(vectors)
         rotated = _rotated(vectors, axes)
         rest = np.sqrt(np.cumsum(np.pad(rotated, ((0, 0), (0, 1)))[:, ::-1] ** 2, axis=1))[:, ::-1]
-        return cls(nodes.to_numpy(), copies.to_numpy(), vectors, rotated, rest)
+        return cls(nodes.to_numpy(), copies.to_numpy(), vectors, *map(np.float32, (rotated, rest)))
+
+    def terms(self, places: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Some vectors along a range of axes, then their norms after and before that range."""
+        if (start, stop) not in self._terms:
+            parts = [self.rotated[:, start:stop], self.rest[:, [stop, start]]]
+            self._terms[start, stop] = np.ascontiguousarray(np.hstack(parts))
+        return self._terms[start, stop].take(places, axis=0)
 
 
 @dataclass(frozen=True)
@@ -61,19 +71,24 @@ class TileComparison:
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per pair of tiles and linked node ``a``: its links there, and a node ``b`` it reaches.
 
-        Those rows connect what the links connect, so the links themselves never leave the task.
+        Those rows connect what the links connect, so the links themselves never leave the task,
+        which holds those of one strip at a time.
         """
         for batch in batches:
             for members, others in zip(batch["members"], batch["others"]):
                 left = Tile.of(members.values, self.axes)
                 right = Tile.of(others.values, self.axes) if others.is_valid else left
-                a, b = np.concatenate(list(self._links(left, right)), axis=1)
-                b += len(left.nodes) if others.is_valid else 0
-                nodes = np.concatenate([left.nodes, right.nodes])
-                copies = np.concatenate([left.copies, right.copies])
-                n = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
-                roots = nodes[local_roots(len(nodes), a, b)]
-                yield pa.record_batch({"a": nodes, "n": n.astype(int), "b": roots}).filter(n > 0)
+                yield self._summary(left, right)
+
+    def _summary(self, left: Tile, right: Tile) -> pa.RecordBatch:
+        nodes = np.concatenate([left.nodes, right.nodes])
+        copies = np.concatenate([left.copies, right.copies])
+        n, roots = np.zeros(len(nodes)), np.arange(len(nodes))
+        for a, b in self._links(left, right):
+            b += 0 if left is right else len(left.nodes)
+            n += np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
+            roots = local_roots(len(nodes), roots[a], roots[b])[roots]
+        return pa.record_batch({"a": nodes, "n": n.astype(int), "b": nodes[roots]}).filter(n > 0)
 
     def _links(self, left: Tile, right: Tile) -> Iterator[np.ndarray]:
         """The positions of the linked pairs, a strip of the left tile at a time."""
@@ -81,6 +96,8 @@ class TileComparison:
             rows = np.arange(first, min(first + ROWS_PER_STRIP, len(left.nodes)))
             columns = np.arange(first if left is right else 0, len(right.nodes))
             rows, columns = self.survivors(left, rows, right, columns)
+            if not len(rows):
+                continue
             x, y = left.vectors[rows], right.vectors[columns]
             cosines = x @ y.T / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1))
             row, column = np.nonzero(cosines >= self.min_cosine)
@@ -90,19 +107,27 @@ class TileComparison:
     def survivors(
         self, left: Tile, rows: np.ndarray, right: Tile, columns: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors of both sides that have a pair which no step's bound rules out."""
+        """The vectors of both sides that have a pair which no step's bound rules out.
+
+        A bound starts at 1. In one matrix product, a step adds the products along its axes and
+        that of the norms after them, and takes back that of the norms before them.
+        """
         length = left.rotated.shape[1]
-        products = np.where(left.nodes[rows, None] == right.nodes[columns], -np.inf, 0)
+        needed = self.min_cosine - SLACK_PER_AXIS * length
+        earlier = np.float32(1)
+        if left is right:
+            earlier = np.where(rows[:, None] == columns, np.float32(-np.inf), earlier)
         for start in range(0, length, self.axes_per_step):
             stop = min(start + self.axes_per_step, length)
-            products += left.rotated[rows, start:stop] @ right.rotated[columns, start:stop].T
-            best_case = products + np.outer(left.rest[rows, stop], right.rest[columns, stop])
-            alive = best_case >= self.min_cosine - SLACK
-            live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
+            own = left.terms(rows, start, stop)
+            own[:, -1] *= -1
+            bounds = own @ right.terms(columns, start, stop).T
+            bounds += earlier
+            live_rows, live_columns = bounds.max(axis=1) >= needed, bounds.max(axis=0) >= needed
             rows, columns = rows[live_rows], columns[live_columns]
             if not len(rows):
                 break
-            products = products[live_rows][:, live_columns]
+            earlier = bounds.compress(live_columns, axis=1)[live_rows]
         return rows, columns
 
 
@@ -115,13 +140,15 @@ class EmbeddingDedup:
     with each other. Every row counts as a vector of its own, even if its id is repeated or null.
     A cosine that equals the threshold links. Other columns are ignored, and an empty table gives
     an empty result.
+
+    A vector is shuffled once for each tile that its own meets, so larger tiles shuffle less.
     """
 
     min_cosine: float = 0.93
     key: str = "vec_id"
     vector: str = "embedding"
     label: str = "label"
-    tile_size: int = 1_024
+    tile_size: int = 4_096
     axes_per_step: int = 16
 
     def __post_init__(self) -> None:

@@ -73,3 +73,31 @@ def test_the_leading_axis_comes_first_and_the_bound_keeps_only_what_can_link(spa
     tile, everyone = Tile.of(pa.array(members), axes), np.arange(200)
     rows, columns = TileComparison(axes, 0.93, 8).survivors(tile, everyone, tile, everyone)
     assert rows.tolist() == columns.tolist() == [20, 150]
+
+
+def compared(vectors, axes_per_step):
+    """The rows that one tile of these vectors yields, along random axes."""
+    members = [{"node": n, "copies": 1, "vector": list(v)} for n, v in enumerate(vectors)]
+    tiles = pa.array([members, None])
+    batch = pa.record_batch({"members": tiles[:1], "others": tiles[1:]})
+    axes = np.linalg.qr(np.random.default_rng(2).normal(size=2 * [len(vectors[0])])).Q
+    (found,) = TileComparison(axes, 0.93, axes_per_step).compare([batch])
+    return found.to_pydict()
+
+
+@pytest.mark.parametrize("axes_per_step", [1, 16])
+def test_single_precision_bounds_lose_no_link_just_above_the_threshold(axes_per_step):
+    bases, turns = np.split(np.eye(400), 2)
+    cosines = 0.93 + np.where(np.arange(200) % 2, -1e-12, 1e-12)[:, None]
+    partners = cosines * bases + np.sqrt(1 - cosines**2) * turns
+    found = compared(np.vstack([bases, partners]), axes_per_step)
+    assert found["a"] == list(range(0, 400, 2))
+    assert found["b"] == 2 * list(range(0, 200, 2))
+
+
+def test_a_chain_that_runs_through_many_strips_is_one_class():
+    steps = np.random.default_rng(3).permutation(300)
+    vectors = [np.roll(np.arange(320) < 20, step).astype(float) for step in steps]
+    found = compared(vectors, 16)
+    assert found["n"] == [1 if step in (0, 299) else 2 for step in steps]
+    assert set(found["b"]) == {0}
