@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import flag
+from tabforge.llm.clustering import KMeans
 from tabforge.llm.documents import join_documents
 from tabforge.llm.embedding_dedup import EmbeddingDedup
 from tabforge.llm.jaccard_join import JaccardJoin
@@ -19,12 +20,14 @@ from tabforge.llm.language_id import LanguageIdentifier
 from tabforge.llm.licenses import LicenseScanner
 from tabforge.llm.mixing import SourceMixer
 from tabforge.llm.passage_dedup import PassageDedup
+from tabforge.llm.phrases import PhraseMiner
 from tabforge.llm.pieces import PieceCodec
 from tabforge.llm.quality_classifier import QualityClassifier
 from tabforge.llm.quality_rules import QualityRules, QualityRulesModel
 from tabforge.llm.token_counts import TokenCounter
 from tabforge.sources.tables import table_path
 
+EMBEDDING_DIMENSIONS = 64
 MIXER = SourceMixer(weights=(3, 1, 2), scale=1.5, max_epochs=2)
 MIN_QUALITY_SCORE = 0.3
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -95,6 +98,16 @@ def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return EmbeddingDedup().classes(read(spark, data_dir, "embeddings"))
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases among those that occur 100 times or more."""
+    return PhraseMiner().collocations(read(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster and distance after ten rounds of k-means with eight centroids."""
+    return KMeans(EMBEDDING_DIMENSIONS).cluster(read(spark, data_dir, "embeddings"))
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
     return spark.read.parquet(table_path(folder, name))

@@ -55,8 +55,8 @@ def remainders(ids, divisor):
     return ids.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % divisor)
 
 
-@pytest.mark.parametrize("query", [queries.jaccard_classes, queries.embedding_classes])
-def test_classes_equal_their_sql(results, small_dir, query):
+@pytest.mark.parametrize("query", list(filter(sql_definition, queries_of(queries).values())))
+def test_queries_equal_their_sql(results, small_dir, query):
     expected = run_sql(sql_definition(query), small_dir, ["documents", "embeddings"])
     assert_same_table(results[query], expected)
 
