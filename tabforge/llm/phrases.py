@@ -29,6 +29,7 @@ from tabforge.llm.arrays import (
     LOWER_CASE,
     ODD_MULTIPLIER,
     Words,
+    as_lists,
     offsets_of,
     owners,
     scramble,
@@ -49,7 +50,9 @@ IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + BLANKS))
 # The sample's threshold lies this many standard deviations below a just frequent phrase's mean.
 SAFETY_DEVIATIONS = 2
 SCORE_UNITS = 1_000
-COUNTED = "lang string, phrase string, is_border boolean, f bigint"
+BUCKETS_PER_SHUFFLE_PARTITION = 3
+# The phrases of a bundle, one per line, have each been seen ``f`` times.
+BUNDLES = "bucket int, lang string, is_border boolean, f bigint, phrases string"
 
 
 @dataclass(frozen=True)
@@ -130,13 +133,24 @@ class PhraseMiner:
         return hashes.sparkSession.sparkContext.broadcast(proposed)
 
     def _counted(self, texts: DataFrame, proposal: Sequence[Broadcast]) -> DataFrame:
-        """The frequent ones among the phrases that the proposal's newest filter brings in."""
+        """The frequent ones among the phrases that the proposal's newest filter brings in.
+
+        Most of the border occurs once in a task, so that adding up there gains little. Phrases
+        cross the shuffle in bundles instead, which takes half the bytes of a row for each.
+        """
+        n_buckets = _shuffle_partitions(texts)
+        if len(proposal) == 1:
+            n_buckets *= BUCKETS_PER_SHUFFLE_PARTITION
+        phrase = F.explode(F.split("phrases", "\n")).alias("phrase")
         return (
             _for_tasks(texts)
-            .mapInArrow(partial(_count_phrases, self.max_words, proposal), COUNTED)
-            .groupBy("lang", "phrase")
+            .mapInArrow(partial(_count_phrases, self.max_words, n_buckets, proposal), BUNDLES)
+            .repartitionById(n_buckets, "bucket")
+            .select("bucket", "lang", "is_border", "f", phrase)
+            .groupBy("bucket", "lang", "phrase")
             .agg(F.bool_or("is_border").alias("is_border"), F.sum("f").alias("f"))
             .where((F.col("f") >= self.min_count) | (F.col("phrase") == ""))
+            .drop("bucket")
         )
 
 
@@ -188,13 +202,16 @@ def _wide(count: Column) -> Column:
 
 def _ranked(scored: DataFrame, top: int) -> DataFrame:
     """Rank hashed shares of each language first, so that only their leaders meet in one task."""
-    shares = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for keys in (["lang", F.pmod(F.xxhash64("phrase"), shares)], ["lang"]):
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), _shuffle_partitions(scored))], ["lang"]):
         order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
         scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return scored.withColumn("rank", F.col("rank").cast("bigint"))
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _for_tasks(texts: DataFrame) -> DataFrame:
     return texts.select("lang", F.xxhash64("lang").alias("lang_hash"), "text")
 
@@ -283,19 +300,38 @@ def _whole_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _count_phrases(
-    max_words: int, proposal: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]
+    max_words: int, n_buckets: int, proposal: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     filters = [each.value for each in proposal]
     for text in _Text.each(batches):
-        words, found = text.word_texts(), []
+        words, languages = text.word_texts(), text.languages.dictionary_encode()
+        language_of = languages.indices.to_numpy()[text.document]
         if len(filters) == 1:
-            found.append((text.document, pa.repeat("", len(words)), np.zeros(len(words), bool)))
+            present, n_words = np.unique(language_of, return_counts=True)
+            zeros, empty = np.zeros_like(present), pa.repeat("", len(present))
+            yield _bundles(empty, languages.dictionary, np.stack([zeros, present, zeros, n_words]))
         for length, (firsts, is_border) in enumerate(text.to_count(filters, max_words), start=1):
-            columns = [words.take(firsts + step) for step in range(length)]
-            phrases = pc.binary_join_element_wise(*columns, " ")
-            found.append((text.document[firsts], phrases, is_border))
-        for documents, phrases, is_border in found:
-            languages = text.languages.take(documents)
-            table = pa.table({"lang": languages, "phrase": phrases, "is_border": is_border})
-            counts = table.group_by(table.column_names, False).aggregate([([], "count_all")])
-            yield from counts.rename_columns({"count_all": "f"}).to_batches()
+            spelled = words.take((firsts[:, None] + np.arange(length)).ravel())
+            phrases = pc.binary_join(as_lists(length * np.arange(len(firsts) + 1), spelled), " ")
+            # Hashes bring equal phrases together, but only equal texts are added up.
+            hashes = text.phrase_hashes(firsts, length)
+            order = hashes.argsort()
+            phrases, language = phrases.take(order), language_of[firsts[order]]
+            is_new = np.diff(language, prepend=-1) != 0
+            is_new[1:] |= pc.not_equal(phrases[1:], phrases[:-1]).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(is_new)
+            buckets = (hashes[order[starts]] % n_buckets).astype(int)
+            counts = np.diff(starts, append=len(order))
+            keys = np.stack([buckets, language[starts], is_border[order[starts]], counts])
+            yield _bundles(phrases.take(starts), languages.dictionary, keys)
+
+
+def _bundles(phrases: pa.Array, languages: pa.Array, keys: np.ndarray) -> pa.RecordBatch:
+    """Join the phrases that agree in their bucket, language's number, border flag and count."""
+    combined = np.ravel_multi_index(keys, keys.max(axis=1, initial=0) + 1)
+    order = combined.argsort()
+    starts = np.flatnonzero(np.diff(combined[order], prepend=-1))
+    lines = pc.binary_join(as_lists(np.append(starts, len(order)), phrases.take(order)), "\n")
+    bucket, language, is_border, count = keys[:, order[starts]]
+    columns = [bucket.astype(np.int32), languages.take(language), is_border > 0, count, lines]
+    return pa.record_batch(columns, ["bucket", "lang", "is_border", "f", "phrases"])
