@@ -21,16 +21,31 @@ DIALECT = {
 # A file whose values may hold line breaks is read by one task, so no file may grow without end.
 MAX_RECORDS_PER_FILE = 1_000_000
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A line that is a whole record, whatever stands before it. One of white space alone is left out,
+# because Spark skips such a line when it splits a file.
+WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\z"
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema | None = None, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: Schema | None = None,
+    infer_types: bool = False,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder.
 
     With a schema, every file's header must name its columns and a bad record fails the job.
     Without one, columns are text unless ``infer_types`` asks for an extra pass over the data.
+
+    Unless values hold ``line_breaks``, a large file is split among many tasks. If that is not
+    stated, a parallel scan of the lines finds out, and stops at the first that is no whole record.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    if line_breaks is None:
+        line_breaks = not spark.read.text(path).where(~F.col("value").rlike(WHOLE_RECORD)).isEmpty()
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    reader = spark.read.options(**DIALECT, **strict, multiLine=line_breaks)
     if schema:
         return reader.schema(ddl(schema)).csv(path)
     return reader.csv(path, inferSchema=infer_types)
@@ -52,4 +67,4 @@ def write_csv(
         )
     writer = df.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
     writer.csv(path, mode=mode)
-    return read_csv(df.sparkSession, path, dict(df.dtypes))
+    return read_csv(df.sparkSession, path, dict(df.dtypes), line_breaks=True)

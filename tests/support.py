@@ -28,6 +28,18 @@ def table(spark, rows: Iterable, schema: str, partitions: int = 3) -> DataFrame:
     return small_table(spark, rows, schema).repartition(partitions)
 
 
+def matrix_table(spark, x: np.ndarray, y: np.ndarray, partitions: int = 3) -> DataFrame:
+    """A table of ``id``, the features ``x0``, ``x1`` and so on, and ``y``."""
+    features = {f"x{place}": values.copy() for place, values in enumerate(x.T)}
+    columns = pa.table({"id": np.arange(len(x)), **features, "y": y})
+    return spark.createDataFrame(columns).repartition(partitions)
+
+
+def column_by_id(df: DataFrame, name: str) -> np.ndarray:
+    """One column's values in the order of ``id``, with NaN for null."""
+    return df.select("id", name).toPandas().sort_values("id")[name].to_numpy(float)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """A table's rows as sorted tuples, nulls first."""
     return sorted(map(tuple, df.collect()), key=_sort_key)
@@ -49,14 +61,17 @@ def plan_of(df: DataFrame) -> str:
 @contextmanager
 def settings_changed(spark, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     try:
         for name, value in changes.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -1,3 +1,5 @@
+import csv
+import random
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -10,12 +12,12 @@ from pyspark.errors import AnalysisException
 
 from tabforge.plans.exchange.deliveries import read_catalogue_csv
 from tabforge.runtime import fresh_folder
-from tabforge.sources.csv import write_csv
+from tabforge.sources.csv import read_csv, write_csv
 from tabforge.sources.outputs import JobOutput, is_finished
 from tabforge.sources.schemas import CATALOGUE, UnusableInput, require_key, require_types
 from tabforge.sources.tables import open_first_usable, open_input, read_input, read_table
 from tests.awkward_tables import BOM, HEADER
-from tests.support import INF, NAN, read_csv_folder, rows_of, table
+from tests.support import INF, NAN, read_csv_folder, rows_of, settings_changed, table
 
 TRICKY_TEXT = st.none() | st.text('a ,"\\\r\n\t#\0\x85' + BOM + "\N{GAME DIE}", max_size=8)
 
@@ -31,6 +33,29 @@ def test_text_survives_a_csv_round_trip(spark, texts):
     assert read_back == [(first or None, place, last or None) for first, place, last in rows]
 
 
+@pytest.mark.parametrize(("last_text", "is_split"), [("z", True), ("a\nb", False), ("\r", False)])
+def test_a_large_file_is_split_unless_a_value_breaks_a_line(spark, tmp_path, last_text, is_split):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices('ab ,"\\#\N{GAME DIE}', k=n % 9)) for n in range(6_000)]
+    rows = [(text or None, n, texts[-n] or None) for n, text in enumerate([*texts, last_text])]
+    path = tmp_path / "large.csv"
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([("a", "n", "b"), *rows])
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        declared = read_csv(spark, str(path), {"a": "string", "n": "int", "b": "string"})
+        for found in (declared, read_input(spark, str(path))):
+            assert (found.rdd.getNumPartitions() > 10) == is_split
+            assert sorted(map(tuple, found.collect()), key=lambda row: row[1]) == rows
+
+
+@pytest.mark.parametrize("text", ['a,b\n5" disk,"x\ny"\n', "a\n \nx\n\ny\n", "a,b\na,b\n\n1,2"])
+def test_doubtful_lines_read_as_they_do_unsplit(spark, tmp_path, text):
+    path = tmp_path / "doubtful.csv"
+    path.write_text(text)
+    unsplit = read_csv(spark, str(path), line_breaks=True)
+    assert rows_of(read_csv(spark, str(path))) == rows_of(unsplit)
+
+
 def test_fixed_decimals_and_empty_fields(spark, tmp_path):
     rows = [(1, 4.0), (2, 1e12), (3, 0.00004), (4, NAN), (5, INF), (6, None)]
     write_csv(table(spark, rows, "id int, x double", 1), str(tmp_path / "t.csv"), decimals=4)
