@@ -7,6 +7,7 @@ plain sum per component, which shuffles a row per cluster and task and never a v
 """
 
 import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -56,16 +57,14 @@ class Centroids(PortableStage):
         return F.when(fits, self._nearest(point, "bigint")).when(~fits, self._nearest(point, WIDE))
 
     def _nearest(self, point: Column, kind: str) -> Column:
-        def distance(centroid: Sequence[int]) -> Column:
-            literal = F.expr(f"array({', '.join(f'{value}L' for value in centroid)})")
-            gaps = F.zip_with(point, literal, lambda own, other: (own - other).cast(kind))
-            return F.aggregate(gaps, F.lit(0).cast(kind), lambda total, gap: total + gap * gap)
+        def choice(centroid: Column, number: Column) -> Column:
+            gaps = F.zip_with(point, centroid, lambda own, other: (own - other).cast(kind))
+            distance = F.aggregate(gaps, F.lit(0).cast(kind), lambda total, gap: total + gap * gap)
+            return F.struct(distance.alias("distance"), number.alias("cluster"))
 
-        choices = [
-            F.struct(distance(centroid).alias("distance"), F.lit(number).alias("cluster"))
-            for number, centroid in enumerate(self.centroids)
-        ]
-        return F.array_min(F.array(*choices))
+        # Spark folds this into one literal, so plans stay small and every round reuses its code.
+        centroids = F.from_json(F.lit(json.dumps(self.centroids)), "array<array<bigint>>")
+        return F.array_min(F.transform(centroids, choice))
 
     def _transform(self, vectors: DataFrame) -> DataFrame:
         nearest = bind(_point(self.dimensions, self.scale), self.nearest)
@@ -130,7 +129,8 @@ class KMeans(Stage):
         kind = "bigint" if n_points * (outermost or 0) < LONG_LIMIT else WIDE
         sums = [F.expr(f"sum(CAST(point[{n}] AS {kind}))") for n in range(self.dimensions)]
         for _ in range(self.rounds):
-            by_cluster = points.groupBy(model.nearest(F.col("point"))["cluster"])
+            cluster = model.nearest(F.col("point"))["cluster"].alias("cluster")
+            by_cluster = points.select("point", cluster).groupBy("cluster")
             moved = list(model.centroids)
             for number, size, *totals in by_cluster.agg(F.count("*"), *sums).collect():
                 moved[number] = [int(total) // size for total in totals]
