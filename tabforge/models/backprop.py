@@ -1,6 +1,6 @@
-"""What one task does for a neural network: a forward pass, and an epoch over its own block.
+"""What one task does for a neural network: a forward pass, and Adam steps over its own rows.
 
-A network's parameters are one flat vector, so that Spark can average them across blocks. Hidden
+A network's parameters are one flat vector, so that Spark can average them across copies. Hidden
 layers are ReLU; the single output is a margin for classifiers and the value for regressors.
 """
 
@@ -78,19 +78,18 @@ def backward(layers: Layers, slopes: Layers, x: np.ndarray, y: np.ndarray, how:
     return float(loss)
 
 
-def run_epoch(
-    state: np.ndarray, widths: Sequence[int], x: np.ndarray, y: np.ndarray, epoch: int, how: Descent
+def descend(
+    state: np.ndarray, widths: Sequence[int], x: np.ndarray, y: np.ndarray, steps: int, how: Descent
 ) -> float:
     """Take an Adam step per batch, in place, and return the summed loss.
 
-    The rows of ``state`` are the parameters and Adam's two moments; epochs count from 0.
+    The rows of ``state`` are the parameters and Adam's two moments after ``steps`` steps.
     """
     parameters = state[0]
     gradient = np.empty_like(parameters)
     layers, slopes = layers_of(parameters, widths), layers_of(gradient, widths)
-    starts = range(0, len(x), how.batch_size)
     loss = 0.0
-    for step, start in enumerate(starts, start=epoch * len(starts) + 1):
+    for step, start in enumerate(range(0, len(x), how.batch_size), start=steps + 1):
         batch = slice(start, start + how.batch_size)
         loss += backward(layers, slopes, x[batch], y[batch], how)
         gradient /= len(y[batch])

@@ -3,6 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ class Learner(Stage):
     features: Sequence[str]
     label: str
     class_sizes: Mapping | None = field(default=None, kw_only=True)
+    is_classifier: ClassVar[bool]
 
     def _sizes_of_classes(self, rows: DataFrame) -> dict:
         sizes = self.class_sizes or dict(rows.groupBy(col(self.label)).count().collect())
@@ -56,6 +58,9 @@ class Learner(Stage):
     def _two_class_rows(self, df: DataFrame) -> DataFrame:
         return self._complete_rows(df).where(col(self.label).isin(0, 1))
 
+    def _usable_rows(self, df: DataFrame) -> DataFrame:
+        return self._two_class_rows(df) if self.is_classifier else self._complete_rows(df)
+
 
 class Predictor(PortableStage):
     """A fitted model whose output is one number per row."""
@@ -67,10 +72,20 @@ class Predictor(PortableStage):
         """The predicted value, or for a classifier the probability of class 1."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        if not self.is_classifier:
-            return df.withColumn(PREDICTION, self.score())
-        scored = df.withColumn(PROBABILITY, self.score())
-        return scored.withColumn(PREDICTED_LABEL, predicted_label(PROBABILITY))
+        return with_score(df, self.score(), self.is_classifier)
+
+
+def with_score(df: DataFrame, score: Column, is_classifier: bool) -> DataFrame:
+    """Add a regressor's prediction, or a classifier's probability and verdict."""
+    if not is_classifier:
+        return df.withColumn(PREDICTION, score)
+    scored = df.withColumn(PROBABILITY, score)
+    return scored.withColumn(PREDICTED_LABEL, predicted_label(PROBABILITY))
+
+
+def feature_array(features: Sequence[str]) -> Column:
+    """The features of complete rows as a list of doubles, with 0.0 for -0.0."""
+    return F.array(*[col(name).cast("double") + 0 for name in features])
 
 
 def batch_score(features: Sequence[str], predict: Callable[[np.ndarray], np.ndarray]) -> Column:

@@ -1,16 +1,16 @@
 """Training data packed for models that need many passes over it.
 
-Each sample of rows is cut into blocks of bounded size, stored as NumPy arrays, cached and
+Each sample of rows is dealt to parts, stored as NumPy blocks of bounded size, cached and
 checkpointed. In a pass, every task measures its own blocks, for example a histogram or a weight
 update, and Spark adds the measurements up. Tasks keep nothing between passes, so any of them can
-be retried anywhere with the same result. The blocks follow from the rows alone; the number of
+be retried anywhere with the same result. The parts follow from the rows alone; the number of
 cores decides only which of them share a task.
 """
 
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import accumulate, batched, groupby, pairwise
 from typing import Any, Self
@@ -26,10 +26,11 @@ from tabforge.models.base import NoTrainingRows
 from tabforge.runtime import checkpoint
 
 Block = dict[str, np.ndarray]
-# Takes the numbers of a sample and of one of its blocks, and the block.
-Measure = Callable[[int, int, Block], Iterable[tuple[int, Any]]]
+# Takes the numbers of a sample and of one of its parts, and the part's blocks in order.
+Measure = Callable[[int, int, Iterator[Block]], Iterable[tuple[int, Any]]]
 Add = Callable[[Iterable[Any]], Any]
 
+SAMPLE = "_sample"
 MAX_BLOCK_ROWS = 250_000
 # A task that reduces sorted rows as they stream by takes up to this many blocks' worth of them.
 BLOCKS_PER_RANGE = 16
@@ -41,6 +42,11 @@ _RECORD = pa.schema({"key": pa.int32(), "source": pa.int32(), "payload": pa.bina
 _RECORDS_PER_BATCH = 8
 
 
+def add_up(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The sum of arrays, in their order."""
+    return reduce(operator.add, parts)
+
+
 class Blocks:
     """Packed samples. Use them in a ``with`` statement, which frees the cache afterwards."""
 
@@ -51,44 +57,47 @@ class Blocks:
         self._table = checkpoint(packed).persist()
 
     @classmethod
-    def hashed(cls, samples: Sequence[DataFrame], key: Sequence[str], min_rows: int) -> Self:
-        """Deal rows to blocks by the hash of their unique key, in whose order they then lie.
+    def hashed(
+        cls,
+        rows: DataFrame,
+        sizes: Sequence[int],
+        counts: Sequence[int],
+        key: Sequence[str],
+        prepare: Callable[[Block], Block] = dict,
+    ) -> Self:
+        """Deal the rows of each ``SAMPLE``, of the given sizes, to its count of parts.
 
-        The samples are read twice. ``min_rows`` is the size up to which one stays a single block.
+        The hash of a row's unique key decides its part and its place there.
         """
-        rows = _numbered(samples)
-        sizes = dict(rows.groupBy("_sample").count().collect())
-        if len(sizes) < len(samples):
-            raise NoTrainingRows()
-        counts = [_parts(sizes[n], min_rows, MAX_BLOCK_ROWS) for n in range(len(samples))]
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(sum(counts), max(cores, math.ceil(sum(sizes.values()) / MAX_BLOCK_ROWS)))
-        sample, hashed = F.col("_sample"), F.xxhash64(*cols(key))
+        tasks = min(sum(counts), max(cores, math.ceil(sum(sizes) / MAX_BLOCK_ROWS)))
+        sample, hashed = F.col(SAMPLE), F.xxhash64(*cols(key))
         place = F.lit([0, *accumulate(counts)])[sample] + F.col("_block")
         dealt = (
             rows.withColumn("_block", F.pmod(hashed, F.lit(counts)[sample]).cast("int"))
             .repartitionById(tasks, place)
-            .sortWithinPartitions("_sample", "_block", *cols(key))
+            .sortWithinPartitions(SAMPLE, "_block", hashed, *cols(key))
         )
-        return cls(dealt, max(counts), dict)
+        return cls(dealt, max(counts), prepare)
 
     @classmethod
     def reduced(
-        cls,
-        samples: Sequence[DataFrame],
-        n_rows: int,
-        min_rows: int,
-        merge: Callable[[Block], Block],
+        cls, rows: DataFrame, n_rows: int, min_rows: int, merge: Callable[[Block], Block]
     ) -> Self:
-        """Sort the ``n_rows`` rows by all their columns, and ``merge`` each run of neighbours.
+        """Sort one sample of ``n_rows`` by all its columns, and ``merge`` each run of neighbours.
 
-        Equal rows may part at any edge, so what is measured must add up exactly, in any order.
+        Equal rows may part at any edge, so what is measured must add up in any order.
         """
-        rows = _numbered(samples)
-        tasks = _parts(n_rows, min_rows, BLOCKS_PER_RANGE * MAX_BLOCK_ROWS)
+        tasks = n_parts(n_rows, min_rows, BLOCKS_PER_RANGE)
         order = cols(rows.columns)
         dealt = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        return cls(dealt.withColumn("_block", F.spark_partition_id()), tasks, merge)
+        places = {SAMPLE: F.lit(0), "_block": F.spark_partition_id()}
+        return cls(dealt.withColumns(places), tasks, merge)
+
+    @property
+    def fan_in(self) -> int:
+        """How many partial sums per key :meth:`sums` collects."""
+        return min(self._count, FAN_IN)
 
     def __enter__(self) -> Self:
         return self
@@ -102,16 +111,21 @@ class Blocks:
         self._table.unpersist()
         self._table = changed.persist()
 
-    def sums(self, measure: Measure) -> dict[int, np.ndarray]:
-        """Add up, per key, the small arrays that ``measure`` yields."""
-        add = partial(reduce, operator.add)
+    def table(self, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that a function makes of each block."""
+        return self._table.mapInArrow(partial(_unpack, rows_of), schema)
+
+    def sums(self, measure: Measure, add: Add = add_up) -> dict[int, Any]:
+        """Add up, per key, the small values that ``measure`` yields."""
         records = sorted(self._measurements(measure, add).collect())
         return {key: _total(add, parts) for key, parts in groupby(records, operator.itemgetter(0))}
 
-    def conclusions(self, measure: Measure, add: Add, conclude: Callable) -> dict[int, Any]:
-        """Like :meth:`sums` for large values: only ``conclude(sum)`` leaves the executors."""
+    def conclusions(
+        self, measure: Measure, add: Add, conclude: Mapping[int, Callable]
+    ) -> dict[int, Any]:
+        """Like :meth:`sums` for large values: only ``conclude[key](sum)`` leaves the executors."""
         by_key = self._measurements(measure, add).repartitionById(self._cores, "key")
-        finish = partial(_add_bundles, lambda parts: conclude(add(parts)), self._count)
+        finish = partial(_conclude, add, conclude)
         concluded = _map_records(by_key.sortWithinPartitions("key", "source"), finish)
         return {key: pickle.loads(payload) for key, _, payload in concluded.collect()}
 
@@ -128,14 +142,17 @@ class Blocks:
         return parts
 
 
-def _numbered(samples: Sequence[DataFrame]) -> DataFrame:
-    numbered = (rows.select(F.lit(n).alias("_sample"), "*") for n, rows in enumerate(samples))
-    return reduce(DataFrame.union, numbered)
+def sample_sizes(rows: DataFrame, n_samples: int) -> list[int]:
+    """The rows of each ``SAMPLE``, none of which may be empty."""
+    sizes = dict(rows.groupBy(SAMPLE).count().collect())
+    if len(sizes) < n_samples:
+        raise NoTrainingRows()
+    return [sizes[sample_no] for sample_no in range(n_samples)]
 
 
-def _parts(rows: int, min_rows: int, max_rows: int) -> int:
-    """Parts grow in number and in size alike, until they are full."""
-    return math.ceil(max(math.sqrt(rows / min_rows), rows / max_rows))
+def n_parts(rows: int, min_rows: int, blocks_per_part: int = 1) -> int:
+    """From one part of ``min_rows``, parts grow in number and in size alike until they are full."""
+    return math.ceil(max(math.sqrt(rows / min_rows), rows / blocks_per_part / MAX_BLOCK_ROWS))
 
 
 def _map_records(
@@ -155,13 +172,13 @@ def _batches(records: Iterable[_Record]) -> Iterator[pa.RecordBatch]:
 def _pack(
     prepare: Callable[[Block], Block], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Hashed blocks come out whole. A sorted range is cut wherever it has filled two blocks."""
+    """A part is cut wherever it has filled two blocks, so one of about a block stays whole."""
 
     def pieces() -> Iterator[tuple[tuple[int, int, int], Block]]:
         filled = {}
         for batch in batches:
             columns = dict(zip(batch.schema.names, map(_to_numpy, batch.columns)))
-            places = np.column_stack([columns.pop("_sample"), columns.pop("_block")])
+            places = np.column_stack([columns.pop(SAMPLE), columns.pop("_block")])
             starts = np.flatnonzero(np.diff(places, axis=0, prepend=-1).any(axis=1))
             for start, end in pairwise([*starts, len(places)]):
                 place = tuple(places[start].tolist())
@@ -175,6 +192,12 @@ def _pack(
         yield from _batches([(sample_no, block_no, pickle.dumps(block))])
 
 
+def _unpack(rows_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for payload in batch["payload"]:
+            yield from rows_of(pickle.loads(payload.as_buffer()))
+
+
 def _to_numpy(column: pa.Array) -> np.ndarray:
     """A column of equally long lists becomes a matrix."""
     if not pa.types.is_list(column.type):
@@ -188,9 +211,17 @@ def _change(change: Callable[[int, Block], Block], records: Iterator[_Record]) -
 
 
 def _measure(measure: Measure, records: Iterator[_Record]) -> Iterator[_Record]:
-    for sample_no, block_no, payload in records:
-        for key, value in measure(sample_no, block_no, pickle.loads(payload)):
-            yield key, block_no, pickle.dumps(value)
+    for (sample_no, part_no), part in groupby(records, operator.itemgetter(0, 1)):
+        blocks = (pickle.loads(payload) for _, _, payload in part)
+        for key, value in measure(sample_no, part_no, blocks):
+            yield key, part_no, pickle.dumps(value)
+
+
+def _conclude(
+    add: Add, conclude: Mapping[int, Callable], records: Iterator[_Record]
+) -> Iterator[_Record]:
+    for key, parts in groupby(records, operator.itemgetter(0)):
+        yield key, 0, pickle.dumps(conclude[key](_total(add, parts)))
 
 
 def _add_bundles(add: Add, size: int, records: Iterator[_Record]) -> Iterator[_Record]:

@@ -7,6 +7,7 @@ retry or change of cluster.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import col
 
 MAX_DRAWS = 12
-# Binomial counts of more rows than this follow the normal curve.
-MAX_TABULATED_ROWS = 64
+# From this mean on, a binomial count is drawn by rejection instead of by inversion.
+MIN_REJECTION_MEAN = 10
 # The increment and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -29,39 +30,90 @@ def row_seed(key: str, seed: int) -> Column:
 def draws_of(row_seeds: np.ndarray, n_trees: int) -> np.ndarray:
     """A rows-by-trees matrix that says how often each tree's sample holds each row."""
     # Each 64-bit word serves four trees.
-    words = _random_words(row_seeds, np.arange(1, math.ceil(n_trees / 4) + 1))
+    words = random_words(row_seeds, np.arange(1, math.ceil(n_trees / 4) + 1))
     uniform = words.view(np.uint16)[:, :n_trees]
     chances = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(MAX_DRAWS)])
     return np.searchsorted(chances * 2**16, np.arange(2**16) + 0.5).astype(np.int8).take(uniform)
 
 
-class Subsample:
+class Subsample(NamedTuple):
     """Keeps each row with the chance ``share``, independently for each tree."""
 
-    def __init__(self, share: float, seed: int) -> None:
-        self.share, self.seed = share, seed
-        # The distribution functions for 1, 2, ... rows end to end, each raised by its rows.
-        chances, steps = np.ones(1), []
-        for rows in range(1, MAX_TABULATED_ROWS + 1):
-            chances = np.convolve(chances, [1 - share, share])
-            steps.append(rows + chances.cumsum()[:-1])
-        self.steps = np.concatenate(steps)
+    share: float
+    seed: int
 
     def kept(self, rows: np.ndarray, cell_seeds: np.ndarray, tree_no: int) -> np.ndarray:
         """How many of each cell's rows the tree sees."""
-        words = _random_words(cell_seeds, np.array([self.seed % 2**31 * 2**32 + tree_no + 1]))
-        first, second = (words.view(np.uint32).T + 0.5) / 2**32
-        kept = (first > 1 - self.share).astype(float)
-        few, many = (rows > 1) & (rows <= MAX_TABULATED_ROWS), rows > MAX_TABULATED_ROWS
-        n = rows[few]
-        kept[few] = np.searchsorted(self.steps, n + first[few]) - n * (n - 1) // 2
-        mean = rows[many] * self.share
-        normal = np.sqrt(-2 * np.log(first[many])) * np.cos(2 * np.pi * second[many])
-        kept[many] = np.rint(mean + normal * np.sqrt(mean * (1 - self.share))).clip(0, rows[many])
-        return kept
-
-
-def _random_words(seeds: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        if self.share >= 1:
+            return rows.astype(float)
+        step = np.array([self.seed % 2**31 * 2**32 + tree_no + 1])
+        return binomial(rows, self.share, random_words(cell_seeds, step)[:, 0])
+
+
+def binomial(trials: np.ndarray, chance: float, words: np.ndarray) -> np.ndarray:
+    """One exactly binomial count for each random word, in a time that ignores the trials."""
+    trials = trials.astype(float)
+    if chance > 0.5:
+        return trials - binomial(trials, 1 - chance, words)
+    counts = (_uniform(words) > 1 - chance) * np.minimum(trials, 1)
+    is_large = trials * chance >= MIN_REJECTION_MEAN
+    for draw, chosen in ((_by_inversion, (trials > 1) & ~is_large), (_by_rejection, is_large)):
+        if chosen.any():
+            counts[chosen] = draw(trials[chosen], chance, words[chosen])
+    return counts
+
+
+def _by_inversion(trials: np.ndarray, chance: float, words: np.ndarray) -> np.ndarray:
+    """Walk up the distribution function until it passes a uniform number."""
+    counts, mass = np.zeros(len(trials)), np.exp(trials * math.log1p(-chance))
+    pending, rest, count = np.arange(len(trials)), _uniform(words), 0
+    while len(pending):
+        goes_on = (rest > mass) & (trials[pending] > count)
+        pending, rest = pending[goes_on], (rest - mass)[goes_on]
+        mass = mass[goes_on] * (trials[pending] - count) / (count + 1) * chance / (1 - chance)
+        counts[pending] = count = count + 1
+    return counts
+
+
+def _by_rejection(trials: np.ndarray, chance: float, words: np.ndarray) -> np.ndarray:
+    """Transformed rejection, with the constants of the hat function that Hörmann (1993) gives."""
+    counts, pending, attempt = np.zeros(len(trials)), np.arange(len(trials)), 0
+    while len(pending):
+        n = trials[pending]
+        u, v = _uniform(random_words(words[pending], 2 * attempt + np.array([1, 2]))).T
+        deviation, mode = np.sqrt(n * chance * (1 - chance)), np.floor((n + 1) * chance)
+        b = 1.15 + 2.53 * deviation
+        a = -0.0873 + 0.0248 * b + 0.01 * chance
+        edge = np.minimum(u, 1 - u)
+        proposed = np.floor((2 * a / edge + b) * (u - 0.5) + n * chance + 0.5)
+        counts[pending] = k = proposed.clip(0, n)
+        hat = (2.83 + 5.1 / b) * deviation / (a / edge**2 + b)
+        log_odds = (k - mode) * math.log(chance / (1 - chance))
+        against_mode = log_odds + _log_ratio(mode, k) + _log_ratio(n - mode, n - k)
+        pending = pending[(k != proposed) | (np.log(v * hat) > against_mode)]
+        attempt += 1
+    return counts
+
+
+def _log_ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """ln(a! / b!), which stays accurate for large numbers that lie close together."""
+    stirling = (a + 0.5) * np.log1p((a - b) / (b + 1)) + (a - b) * (np.log(b + 1) - 1)
+    return stirling + _beyond_stirling(a + 1) - _beyond_stirling(b + 1)
+
+
+def _beyond_stirling(z: np.ndarray) -> np.ndarray:
+    """What Stirling's formula leaves of ln Γ(z): worked out for small z, else by its series."""
+    small = [math.lgamma(n) - (n - 0.5) * math.log(n) + n for n in range(1, 33)]
+    known = np.array(small)[np.minimum(z, 32).astype(int) - 1] - math.log(2 * math.pi) / 2
+    return np.where(z <= 32, known, (1 / 12 - (1 / 360 - 1 / 1260 / z**2) / z**2) / z)
+
+
+def _uniform(words: np.ndarray) -> np.ndarray:
+    """Strictly between 0 and 1."""
+    return ((words >> 12).view(np.int64) + 0.5) / 2**52
+
+
+def random_words(seeds: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """For each seed, the generator's output after each number of steps."""
     increment, first, second = np.array(SPLITMIX, np.uint64)
     words = seeds.view(np.uint64)[:, None] + steps.astype(np.uint64) * increment

@@ -1,9 +1,4 @@
-"""Binned features, and the table of cells on which tree ensembles train.
-
-Trees split only between bins, so all rows that share their bins and label look alike to them.
-One aggregation reduces the training rows to those cells. There are never more cells than
-combinations of bins, however many rows there are, and every later pass reads the cells alone.
-"""
+"""The bins of a table's features, in which trees count their rows."""
 
 import math
 from collections.abc import Sequence
@@ -11,11 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import ColumnOrName, cols, finite
+from tabforge.functions.columns import finite
 from tabforge.models.base import NoTrainingRows
+from tabforge.models.growing import Tree
+from tabforge.models.samples import PART, Samples
 from tabforge.operators.quantiles import value_bins
 
 DEFAULT_BINS = 255
@@ -38,45 +35,59 @@ class FeatureGrid(NamedTuple):
         cls, df: DataFrame, features: Sequence[str], max_bins: int = DEFAULT_BINS
     ) -> "FeatureGrid":
         """A bin per value for features with up to ``max_bins`` values, else equally full bins."""
+        return cls.fit_each(Samples.of([df]), features, max_bins)[0]
+
+    @classmethod
+    def fit_each(
+        cls, samples: Samples, features: Sequence[str], max_bins: int
+    ) -> list["FeatureGrid"]:
+        """The grid that each sample would get alone, all from the same passes."""
         if not 2 <= max_bins <= MOST_BINS:
             raise ValueError(f"max_bins must lie between 2 and {MOST_BINS}")
-        found = list(value_bins(df, features, max_bins).values())
-        if not all(found):
-            raise NoTrainingRows()
-        edges = [
-            [math.nextafter(each.high, math.inf) for each in bins[:-1]] or [bins[0].low]
-            for bins in found
-        ]
-        return cls(features, edges, sum(each.size for each in found[0]))
+        grids = []
+        for found in value_bins(samples.rows, features, max_bins, F.col(PART), samples.parts):
+            if not all(found):
+                raise NoTrainingRows()
+            edges = [
+                [math.nextafter(each.high, math.inf) for each in bins[:-1]] or [bins[0].low]
+                for bins in found
+            ]
+            grids.append(cls(features, edges, sum(each.size for each in found[0])))
+        return grids
 
     @property
     def widths(self) -> list[int]:
         """The number of bins of each feature."""
         return [1 + len(edges) for edges in self.edges]
 
-    @property
-    def bin_columns(self) -> list[str]:
-        """The names under which :meth:`with_bins` adds each feature's bin."""
-        return [f"_bin_{place}" for place in range(len(self.features))]
-
-    def with_bins(self, df: DataFrame) -> DataFrame:
-        """Add the bins of complete rows."""
-        # Adding zero turns -0.0, which the bucketizer alone would tell from 0.0, into 0.0.
-        values = {f"_value_{place}": finite(name) + 0 for place, name in enumerate(self.features)}
-        bucketizer = Bucketizer(
-            inputCols=list(values),
-            outputCols=self.bin_columns,
-            splitsArray=[[-math.inf, *[e + 0.0 for e in edges], math.inf] for edges in self.edges],
-        )
-        bins = {name: F.col(name).cast("smallint") for name in self.bin_columns}
-        return bucketizer.transform(df.withColumns(values)).withColumns(bins).drop(*values)
-
-    def cells(self, df: DataFrame, *keys: ColumnOrName) -> GroupedData:
-        """Group complete rows by the keys and by the bins of their features."""
-        return self.with_bins(df).groupBy(*cols(keys), *self.bin_columns)
+    def on_values(self, tree: Tree) -> Tree:
+        """A tree that cuts between bins as one that cuts the values in the same places."""
+        cuts = tree.cut.copy()
+        for node in np.flatnonzero(~tree.is_leaf):
+            cuts[node] = math.nextafter(self.edges[tree.feature[node]][int(cuts[node])], -math.inf)
+        return tree._replace(cut=cuts)
+
+
+def with_bins(df: DataFrame, grids: Sequence[FeatureGrid]) -> tuple[DataFrame, list[Column]]:
+    """Complete rows with further columns, and from those the list of their bins in each grid.
+
+    Where grids agree on a feature, it is binned once.
+    """
+    axes = [list(zip(grid.features, map(tuple, grid.edges))) for grid in grids]
+    distinct = list(dict.fromkeys(axis for own in axes for axis in own))
+    names = {axis: f"_bin_{place}" for place, axis in enumerate(distinct)}
+    # Adding zero turns -0.0, which the bucketizer alone would tell from 0.0, into 0.0.
+    values = {f"_value_{place}": finite(name) + 0 for place, (name, _) in enumerate(distinct)}
+    bucketizer = Bucketizer(
+        inputCols=list(values),
+        outputCols=list(names.values()),
+        splitsArray=[[-math.inf, *[e + 0.0 for e in edges], math.inf] for _, edges in distinct],
+    )
+    lists = [F.array(*[F.col(names[axis]).cast("smallint") for axis in own]) for own in axes]
+    return bucketizer.transform(df.withColumns(values)), lists
 
 
 def to_bins(edges: Sequence[Sequence[float]], matrix: np.ndarray) -> np.ndarray:
-    """The bins of a rows-by-features matrix, exactly as :meth:`FeatureGrid.cells` finds them."""
+    """The bins of a rows-by-features matrix, exactly as :func:`with_bins` finds them."""
     bins = [np.searchsorted(starts, values, "right") for starts, values in zip(edges, matrix.T)]
-    return np.column_stack(bins).astype(np.int16)
+    return np.array(bins, np.int16).T

@@ -1,8 +1,8 @@
-"""Growing trees level by level from histograms that Spark adds up (Panda et al., 2009).
+"""Trees as arrays, and the rules and arithmetic that all ways of growing them share.
 
-A histogram has the axes amount, node, feature and bin. The first amount is the weight of the rows
-and the second their weighted target. Splits minimise the target's squared error, which for a 0/1
-target is the same as minimising Gini impurity.
+Splits minimise the target's weighted squared error, which for a 0/1 target is the same as
+minimising Gini impurity. The *amounts* of some rows are their weight, their weighted target, and
+then whatever else the grower adds up.
 """
 
 from collections.abc import Sequence
@@ -10,18 +10,53 @@ from typing import NamedTuple
 
 import numpy as np
 
-WEIGHT, TARGET = 0, 1
-# No bin lies above this cut, so a row that has reached a leaf stays there.
-LEAF_CUT = 2**15 - 1
-# Children whose means differ by less than this differ by rounding alone.
-MIN_MEAN_GAP = 1e-10
+from tabforge.models.bootstrap import random_words
+
+WEIGHT, TARGET, ROWS = 0, 1, 2
+# No value lies above this cut, so a row that has reached a leaf stays there.
+LEAF_CUT = float(np.finfo(float).max)
+# Cuts tie if their gains differ by at most this share of the node's squared error.
+TIE_SHARE = 1e-9
+# Up to this many nodes, testing whole columns is faster than following each row.
+SMALL_TREE = 15
+LEVELS_PER_STRIDE = 10
+
+
+class Examples(NamedTuple):
+    """What a tree is fitted to. Each cell stands for some ``rows`` that are equal in ``x``."""
+
+    x: np.ndarray
+    bins: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+    rows: np.ndarray
+    extras: Sequence[np.ndarray] = ()
+
+
+class Rules(NamedTuple):
+    """Which nodes may split, and on which features. Sizes count rows, whatever they weigh."""
+
+    max_depth: int | None
+    min_leaf: int = 1
+    min_split: int = 2
+    features_per_split: int | None = None
+
+    def may_split(self, depths: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Whether nodes are shallow and large enough."""
+        has_room = self.max_depth is None or depths < self.max_depth
+        return has_room & (rows >= max(2 * self.min_leaf, self.min_split))
+
+    def candidates(self, seeds: np.ndarray, n_features: int) -> np.ndarray:
+        """Which features each node tries first."""
+        shuffled = random_words(seeds, 3 + np.arange(n_features)).argsort(axis=1)
+        return shuffled < (self.features_per_split or n_features)
 
 
 class Tree(NamedTuple):
     """A tree's shape, with one entry per node.
 
-    A row moves on to node ``left`` if its bin of ``feature`` is at most ``cut``, and else to the
-    node after that one. A leaf is its own left child.
+    A row moves on to node ``left`` if its value of ``feature`` is at most ``cut``, and else to the
+    node after that one. Children come after their parent, and a leaf is its own left child.
     """
 
     feature: np.ndarray
@@ -34,25 +69,39 @@ class Tree(NamedTuple):
         """Which nodes are leaves."""
         return self.left == np.arange(len(self.left))
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The node at which each row of a rows-by-features matrix of bins ends."""
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        """The node at which each row of a rows-by-features matrix ends."""
+        if len(self.left) > SMALL_TREE:
+            return self.leaves_below(np.zeros(len(x), np.intp), x)
+        nodes = np.zeros(len(x), np.uint8)
+        for node, left in enumerate(self.left.tolist()):
+            if left != node:
+                goes_right = x[:, self.feature[node]] > self.cut[node]
+                nodes += (nodes == node).view(np.uint8) * (goes_right.view(np.uint8) + left - node)
+        return nodes.astype(np.intp)
+
+    def leaves_below(self, starts: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """:meth:`leaves` for rows that each start at a node of their own."""
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
-        row_starts = np.arange(0, bins.size, bins.shape[1])
-        nodes = np.zeros(len(bins), np.intp)
-        for level in range(self.depth):
-            tested = bins.take(row_starts + feature.take(nodes)) if level else bins[:, feature[0]]
-            nodes = left.take(nodes) + (tested > self.cut.take(nodes))
+        values, nodes, rows = x.ravel(), starts.copy(), np.arange(len(x))
+        while len(rows):
+            at, row_starts = nodes[rows], rows * x.shape[1]
+            for _ in range(min(self.depth or 1, LEVELS_PER_STRIDE)):
+                tested = values.take(row_starts + feature.take(at))
+                at = left.take(at) + (tested > self.cut.take(at))
+            nodes[rows] = at
+            rows = rows[left.take(at) != at]
         return nodes
 
-    def places_among(self, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    def places_among(self, nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
         """The place of each row's leaf among the given nodes; -1 if it is none of them."""
         places = np.full(len(self.left), -1)
         places[nodes] = np.arange(len(nodes))
-        return places.take(self.leaves(bins))
+        return places.take(self.leaves(x))
 
 
 class Splits(NamedTuple):
-    """The best split of each open node, with the amounts on both sides, and if it is ``made``."""
+    """The best split of some nodes, with the amounts on both sides, and if it is ``made``."""
 
     made: np.ndarray
     feature: np.ndarray
@@ -62,78 +111,67 @@ class Splits(NamedTuple):
 
 
 class GrowingTree:
-    """A tree under construction, with each node's depth and amounts and each feature's gains."""
+    """A tree under construction, with each node's depth, amounts, gain and random seed."""
 
-    def __init__(self, n_features: int) -> None:
-        self.tree = Tree(np.int16([0]), np.int16([LEAF_CUT]), np.int32([0]), 0)
-        self.open_nodes = np.int32([0])
+    def __init__(self, n_features: int, seed: int = 0) -> None:
+        self.n_features = n_features
+        self.tree = Tree(np.int16([0]), np.array([LEAF_CUT]), np.int32([0]), 0)
         self.depths = np.int32([0])
         self.amounts = np.empty((0, 0))
-        self.gains = np.zeros(n_features)
+        self.node_gains = np.zeros(1)
+        self.seeds = np.uint64([seed])
 
     @property
-    def is_open(self) -> bool:
-        """Whether any node may still be split."""
-        return len(self.open_nodes) > 0
+    def gains(self) -> np.ndarray:
+        """By how much the splits on each feature have lowered the squared error."""
+        return np.bincount(self.tree.feature, self.node_gains, self.n_features)
 
     @property
-    def gain_shares(self) -> np.ndarray:
-        """The gains scaled to add up to 1, unless there are none."""
-        return self.gains / (self.gains.sum() or 1)
+    def means(self) -> np.ndarray:
+        """Each node's mean target; 0 if it has no rows."""
+        weight, target = self.amounts.T[: TARGET + 1]
+        return np.divide(target, weight, out=np.zeros_like(target), where=weight > 0)
 
-    def grow(self, splits: Splits) -> None:
-        """Make the splits of the open nodes, and open their children instead."""
+    def grow(self, nodes: np.ndarray, splits: Splits) -> np.ndarray:
+        """Make the splits of some leaves, and return their children."""
         if not self.tree.depth:
             self.amounts = splits.sides.sum(axis=1)
         made = splits.made
-        parents = self.open_nodes[made]
+        parents = nodes[made]
         children = len(self.tree.left) + np.arange(2 * len(parents), dtype=np.int32)
         feature = np.append(self.tree.feature, np.zeros_like(children, np.int16))
-        cut = np.append(self.tree.cut, np.full_like(children, LEAF_CUT, np.int16))
+        cut = np.append(self.tree.cut, np.full(len(children), LEAF_CUT))
         left = np.append(self.tree.left, children)
+        self.node_gains = np.append(self.node_gains, np.zeros(len(children)))
         feature[parents], cut[parents] = splits.feature[made], splits.cut[made]
-        left[parents] = children[::2]
+        left[parents], self.node_gains[parents] = children[::2], splits.gain[made]
         self.depths = np.append(self.depths, np.repeat(self.depths[parents] + 1, 2))
+        self.seeds = np.append(self.seeds, child_seeds(self.seeds[parents]))
         self.tree = Tree(feature, cut, left, int(self.depths.max()))
-        self.open_nodes = children
         in_children = splits.sides[made].reshape(-1, self.amounts.shape[1])
         self.amounts = np.vstack([self.amounts, in_children])
-        np.add.at(self.gains, splits.feature[made], splits.gain[made])
-
-
-def histogram(
-    nodes: np.ndarray,
-    n_nodes: int,
-    features: Sequence[np.ndarray],
-    n_bins: int,
-    amounts: Sequence[np.ndarray],
-) -> np.ndarray:
-    """Add each row's amounts to its node's bin of every feature."""
-    sums = np.empty((len(amounts), n_nodes, len(features), n_bins))
-    first_slots = nodes * n_bins
-    for place, bins in enumerate(features):
-        slots = first_slots + bins
-        for amount_sums, amount in zip(sums, amounts):
-            amount_sums[:, place] = np.bincount(slots, amount, n_nodes * n_bins).reshape(-1, n_bins)
-    return sums
-
-
-def split_gains(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """By how much parting the amounts of two sides lowers the squared error."""
-    with np.errstate(divide="ignore", invalid="ignore"):
+        return children
+
+
+def child_seeds(seeds: np.ndarray) -> np.ndarray:
+    """Two seeds for each. A node's seed thus follows from its path, wherever it is grown."""
+    return random_words(seeds, np.array([1, 2])).ravel()
+
+
+def shares(gains: np.ndarray) -> np.ndarray:
+    """The gains scaled to add up to 1, unless there are none."""
+    return gains / (gains.sum() or 1)
+
+
+def split_gains(left: np.ndarray, right: np.ndarray, min_gap: float = 0.0) -> np.ndarray:
+    """By how much parting two sides lowers the squared error; 0 for means within ``min_gap``."""
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
         gap = left[TARGET] / left[WEIGHT] - right[TARGET] / right[WEIGHT]
         gains = gap * gap * left[WEIGHT] * right[WEIGHT] / (left[WEIGHT] + right[WEIGHT])
-    return np.where(abs(gap) > MIN_MEAN_GAP, gains, 0)
-
-
-def best_splits(sums: np.ndarray, min_leaf_weight: float, min_split_weight: float) -> Splits:
-    """For each node of a histogram, the cut that lowers the squared error most, if any does."""
-    left = sums.cumsum(axis=3)
-    right = left[..., -1:] - left
-    is_large_enough = np.minimum(left[WEIGHT], right[WEIGHT]) >= min_leaf_weight
-    is_large_enough &= left[WEIGHT, ..., -1:] >= min_split_weight
-    gains = np.where(is_large_enough, split_gains(left, right), 0).reshape(sums.shape[1], -1)
-    feature, cut = np.divmod(gains.argmax(axis=1), sums.shape[3])
-    nodes, most = np.arange(len(gains)), gains.max(axis=1)
-    sides = np.stack([side[:, nodes, feature, cut].T for side in (left, right)], axis=1)
-    return Splits(most > 0, feature, cut, most, sides)
+    return np.where((abs(gap) > min_gap) & (gains > 0), gains, 0)
+
+
+def midpoints(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Cuts halfway between values, or at the lower one where no double lies between them."""
+    middle = low / 2 + high / 2
+    return np.where((low <= middle) & (middle < high), middle, low)

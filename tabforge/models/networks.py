@@ -1,13 +1,14 @@
 """Neural networks with ReLU layers, Adam and early stopping, none of which MLlib's perceptron has.
 
-An epoch is one Spark job. The rows fall into groups by the hash of their key, whatever the cluster.
-Every group trains a copy of the network, and the copies are averaged by row count after each epoch
-(McMahan et al., 2017). The same job validates the average of the epoch before, and several
-networks can train in it side by side. Features should be standardised.
+An epoch is one Spark job. The rows are dealt to a set number of copies of the network by the hash
+of their key. Each copy streams through its rows, however many there are, and the copies are then
+averaged by row count (McMahan et al., 2017). One copy is thus one plain run of Adam. The same job
+validates the average of the epoch before, and several networks can train in it side by side.
+Features should be standardised.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col, finite
 from tabforge.functions.numeric import sigmoid
-from tabforge.models.backprop import Descent, forward, initial_parameters, layers_of, run_epoch
+from tabforge.models.backprop import Descent, descend, forward, initial_parameters, layers_of
 from tabforge.models.base import Learner, Predictor, batch_score
-from tabforge.models.blocks import Block, Blocks
-from tabforge.operators.splits import SPLIT, TEST, split_random, split_stratified
+from tabforge.models.blocks import Block, Blocks, sample_sizes
+from tabforge.models.samples import Samples
+from tabforge.operators.splits import TEST, holdouts, random_holdout
 from tabforge.runtime import small_table
 
-ROWS_PER_COPY = 1_000
+COPIES_SETTING, DEFAULT_COPIES = "spark.tabforge.network.copies", 4
+# A copy meets its rows in the order of their hashes, and in each epoch shuffles so many at once.
+SHUFFLED_ROWS = 100_000
 
 
 @dataclass(eq=False)
@@ -72,6 +76,7 @@ class _Replica(NamedTuple):
     widths: Sequence[int]
     sample_no: int
     state: np.ndarray
+    steps: int = 0
 
 
 @dataclass
@@ -98,6 +103,10 @@ class _NetworkLearner(Learner):
 
     With a ``validation`` share, those rows only rate the epochs and the best one is kept. With
     none, the training loss rates them and the last one is kept. ``key`` must be unique.
+
+    ``copies`` is the number of tasks that train side by side, so raise it with the table. Each copy
+    should have some thousand rows at least. The default is the session's ``COPIES_SETTING``, or
+    ``DEFAULT_COPIES``. The network depends on this number, but not on the cluster or the storage.
     """
 
     key: str
@@ -109,27 +118,35 @@ class _NetworkLearner(Learner):
     validation: float = 0.2
     patience: int = 10
     tolerance: float = 0.0001
+    copies: int | None = None
     seed: int = 42
-    is_classifier: ClassVar[bool]
 
-    def fit_each(self, tables: Sequence[DataFrame]) -> list[Network]:
-        """One network per table, as if fitted on it alone."""
-        return self._train(tables, [(self.hidden, sample_no) for sample_no in range(len(tables))])
+    def fit_samples(self, samples: Samples) -> list[Network]:
+        """One network per sample, as if fitted on it alone."""
+        return self._train(samples, [(self.hidden, n) for n in range(len(samples.parts))])
 
     def fit_layouts(self, df: DataFrame, layouts: Sequence[Sequence[int]]) -> list[Network]:
         """One network per layout of hidden layers."""
-        return self._train([df], [(hidden, 0) for hidden in layouts])
+        return self._train(Samples.of([df]), [(hidden, 0) for hidden in layouts])
 
     def _fit(self, df: DataFrame) -> Network:
-        return self.fit_each([df])[0]
+        return self.fit_samples(Samples.of([df]))[0]
 
     def _train(
-        self, tables: Sequence[DataFrame], variants: Sequence[tuple[Sequence[int], int]]
+        self, samples: Samples, variants: Sequence[tuple[Sequence[int], int]]
     ) -> list[Network]:
-        samples, units = zip(*map(self._examples, tables))
+        copies = self.copies
+        if copies is None:
+            copies = int(samples.rows.sparkSession.conf.get(COPIES_SETTING, str(DEFAULT_COPIES)))
+        if copies < 1:
+            raise ValueError("a network needs at least one copy")
+        samples = samples.filtered(self._usable_rows)
+        columns, units = zip(*map(self._example, samples.tables))
+        rows = samples.stacked(columns)
+        sizes = sample_sizes(rows, len(columns))
         runs = [_Run(self._new_replica(hidden, sample_no)) for hidden, sample_no in variants]
         how = Descent(self.is_classifier, self.l2, self.batch_size, self.step_size)
-        with Blocks.hashed(samples, ["key"], ROWS_PER_COPY) as blocks:
+        with Blocks.hashed(rows, sizes, [copies] * len(sizes), ["key"]) as blocks:
             active, epoch = dict(enumerate(runs)), 0
             while active:
                 replicas = {place: run.replica for place, run in active.items()}
@@ -149,29 +166,26 @@ class _NetworkLearner(Learner):
             for run in runs
         ]
 
-    def _examples(self, df: DataFrame) -> tuple[DataFrame, tuple[float, float]]:
-        """The usable rows as tasks take them, and the center and spread of their label."""
-        rows, center, spread = self._two_class_rows(df), 0.0, 1.0
+    def _example(self, rows: DataFrame) -> tuple[dict[str, Column], tuple[float, float]]:
+        """A row as tasks take it, and the center and spread of the rows' label."""
+        center, spread = 0.0, 1.0
         if not self.is_classifier:
-            rows = self._complete_rows(df)
             center, spread = rows.agg(F.avg(col(self.label)), F.stddev_pop(col(self.label))).first()
-        examples = self._with_validation(rows).select(
-            col(self.key).alias("key"),
-            F.col("_validates").alias("validates"),
-            F.array(*map(finite, self.features)).cast("array<float>").alias("x"),
-            ((finite(self.label) - center) / (spread or 1)).cast("float").alias("y"),
-        )
-        return examples, (center, spread)
-
-    def _with_validation(self, rows: DataFrame) -> DataFrame:
+        columns = {
+            "key": col(self.key),
+            "validates": self._validates(rows),
+            "x": F.array(*map(finite, self.features)).cast("array<float>"),
+            "y": ((finite(self.label) - center) / (spread or 1)).cast("float"),
+        }
+        return columns, (center, spread)
+
+    def _validates(self, rows: DataFrame) -> Column:
         if not self.validation:
-            return rows.withColumn("_validates", F.lit(False))
+            return F.lit(False)
         seed = f"{self.seed}:validation"
         if self.is_classifier:
-            split = split_stratified(rows, self.key, self.label, self.validation, seed)
-        else:
-            split = split_random(rows, self.key, self.validation, seed)
-        return split.withColumn("_validates", F.col(SPLIT) == TEST)
+            return holdouts(rows, self.key, self.label, 2, self.validation, seed)[0].part == TEST
+        return random_holdout(rows, self.key, self.validation, seed).part == TEST
 
     def _new_replica(self, hidden: Sequence[int], sample_no: int) -> _Replica:
         widths = [len(self.features), *hidden, 1]
@@ -180,15 +194,15 @@ class _NetworkLearner(Learner):
 
     def _advance(self, run: _Run, sums: np.ndarray) -> bool:
         """Rate the epoch before and adopt the new one. Returns whether training should go on."""
-        trained_rows, loss, validated_rows, validation_error = sums[:4].tolist()
+        trained_rows, loss, validated_rows, validation_error, steps = sums[:5].tolist()
         if validated_rows and run.losses:
             run.validation_scores.append(1 - validation_error / validated_rows)
             if run.record(run.validation_scores[-1], self.tolerance):
                 run.best_parameters = run.replica.state[0]
         if not trained_rows or self._is_over(run):
             return False
-        state = sums[4:].reshape(run.replica.state.shape) / trained_rows
-        run.replica = run.replica._replace(state=state)
+        state = sums[5:].reshape(run.replica.state.shape) / trained_rows
+        run.replica = run.replica._replace(state=state, steps=round(steps / trained_rows))
         run.losses.append(loss / trained_rows)
         if validated_rows:
             return True
@@ -221,21 +235,41 @@ def _train_replicas(
     seed: int,
     epoch: int,
     sample_no: int,
-    block_no: int,
-    block: Block,
+    copy_no: int,
+    blocks: Iterable[Block],
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Per network: rows trained and their loss, rows validated and their error, weighted state."""
-    x, y, held = block["x"], block["y"], block["validates"]
-    order = np.random.default_rng([seed, epoch, block_no]).permutation(np.flatnonzero(~held))
-    for place, (widths, own_sample, state) in replicas.items():
-        if own_sample != sample_no:
-            continue
-        output, _ = forward(layers_of(state[0], widths), x[held])
-        errors = ((output > 0 if how.is_classifier else output) - y[held]) ** 2
-        state = state.astype(np.float32)
-        loss = run_epoch(state, widths, x[order], y[order], epoch, how)
-        counts = [len(order), loss, len(errors), errors.sum(dtype=float)]
-        yield place, np.concatenate([counts, len(order) * state.ravel()])
+    """Per network: rows trained and their loss, rows validated and their error, then the progress.
+
+    The steps taken and the state are weighted by the rows trained.
+    """
+    own = {place: each for place, each in replicas.items() if each.sample_no == sample_no}
+    states = {place: each.state.astype(np.float32) for place, each in own.items()}
+    steps = {place: each.steps for place, each in own.items()}
+    counts = {place: np.zeros(4) for place in own}
+    random = np.random.default_rng([seed, epoch, copy_no])
+    for x, y, held in _windows(blocks, SHUFFLED_ROWS) if own else ():
+        order = random.permutation(np.flatnonzero(~held))
+        for place, (widths, _, state, _) in own.items():
+            output, _ = forward(layers_of(state[0], widths), x[held])
+            errors = ((output > 0 if how.is_classifier else output) - y[held]) ** 2
+            loss = descend(states[place], widths, x[order], y[order], steps[place], how)
+            counts[place] += [len(order), loss, len(errors), errors.sum(dtype=float)]
+            steps[place] += math.ceil(len(order) / how.batch_size)
+    for place, tally in counts.items():
+        yield place, np.append(tally, tally[0] * np.append(steps[place], states[place]))
+
+
+def _windows(blocks: Iterable[Block], size: int) -> Iterator[list[np.ndarray]]:
+    """The features, labels and roles of ``size`` rows at a time, wherever the blocks end."""
+    rest = None
+    for block in blocks:
+        columns = [block[name] for name in ("x", "y", "validates")]
+        rest = list(map(np.concatenate, zip(rest, columns))) if rest else columns
+        while len(rest[0]) >= size:
+            yield [column[:size] for column in rest]
+            rest = [column[size:] for column in rest]
+    if len(rest[0]):
+        yield rest
 
 
 def _repeatable_output(layers: Sequence, matrix: np.ndarray) -> np.ndarray:

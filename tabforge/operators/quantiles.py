@@ -8,8 +8,10 @@ five. All columns share the passes, and the result does not depend on how rows a
 
 import math
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
-from itertools import accumulate, groupby
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from itertools import accumulate, batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,14 +41,25 @@ def quantiles(
     A positive ``tolerance`` saves passes by accepting a value up to that share of the rows away.
     A column without finite values gives ``None``.
     """
-    bins = _narrowed(df, columns, lambda found: _too_wide(found, fractions, tolerance))
+    if not columns:
+        return {}
+    first = _count_bins(_values(df, columns), columns, F.col("whole"))
+    bins = _narrowed(df, first, lambda found: _too_wide(found, fractions, tolerance))
     return {name: _interpolate(bins[name], fractions) for name in columns}
 
 
-def value_bins(df: DataFrame, columns: Sequence[str], max_bins: int) -> dict[str, list[Bin]]:
-    """Per column, a bin for each finite value, however rare, if there are at most ``max_bins``.
+def value_bins(
+    df: DataFrame,
+    columns: Sequence[str],
+    max_bins: int,
+    part: Column,
+    subsets: Sequence[Collection[int]],
+) -> list[list[list[Bin]]]:
+    """Per subset and column, a bin for each finite value if there are at most ``max_bins``.
 
-    A column with more values gets up to that many bins, about equally full.
+    A column with more values gets up to that many bins, about equally full. Each row belongs to
+    one ``part``, and a subset is made of some parts. All subsets share every pass, and each gets
+    the bins that it would get alone. The first pass counts a row once, for its part.
     """
 
     def too_wide(found: Sequence[Bin]) -> list[Bin]:
@@ -62,8 +75,19 @@ def value_bins(df: DataFrame, columns: Sequence[str], max_bins: int) -> dict[str
         runs = [list(run) for _, run in runs]
         return [Bin(run[0].low, run[-1].high, sum(b.size for b in run)) for run in runs]
 
-    bins = _narrowed(df, columns, too_wide)
-    return {name: own if len(own) <= max_bins else joined(own) for name, own in bins.items()}
+    counted = _values(df, columns, part.alias("part")).groupBy("column_no", "whole", "part")
+    by_part = sorted(counted.agg(F.min("value"), F.max("value"), F.count("*")).collect())
+    values, first = {}, defaultdict(list)
+    for subset_no, parts in enumerate(subsets):
+        for column_no, name in enumerate(columns):
+            values[f"{subset_no}:{column_no}"] = F.when(part.isin(*parts), finite(name))
+        inside = (row for row in by_part if row.part in parts)
+        for (column_no, _), rows in groupby(inside, itemgetter(0, 1)):
+            *_, lows, highs, sizes = zip(*rows)
+            first[f"{subset_no}:{column_no}"].append(Bin(min(lows), max(highs), sum(sizes)))
+    bins = _narrowed(df.withColumns(values), {name: first[name] for name in values}, too_wide)
+    fitted = (own if len(own) <= max_bins else joined(own) for own in bins.values())
+    return list(map(list, batched(fitted, len(columns))))
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -85,13 +109,10 @@ def grouped_medians(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
 
 def _narrowed(
-    df: DataFrame, columns: Sequence[str], too_wide: Callable[[Sequence[Bin]], list[Bin]]
+    df: DataFrame, bins: dict[str, list[Bin]], too_wide: Callable[[Sequence[Bin]], list[Bin]]
 ) -> dict[str, list[Bin]]:
     """Each column's bins, cut finer pass by pass until none is too wide."""
-    if not columns:
-        return {}
-    bins = _count_bins(_values(df, columns), columns, F.col("whole"))
-    while unfinished := {name: wide for name in columns if (wide := too_wide(bins[name]))}:
+    while unfinished := {name: wide for name in bins if (wide := too_wide(bins[name]))}:
         for name, finer in _count_finer_bins(df, unfinished).items():
             bins[name] = sorted({*bins[name], *finer}.difference(unfinished[name]))
     return bins
@@ -103,10 +124,10 @@ def _whole_number_bin(name: str) -> Column:
     return F.floor(F.greatest(F.least(name, reach), -reach)).cast("int")
 
 
-def _values(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def _values(df: DataFrame, names: Sequence[str], *others: Column) -> DataFrame:
     """One row per finite value of the named columns, with its ``whole``-number bin."""
     per_column = [{"column_no": F.lit(n), "value": finite(name)} for n, name in enumerate(names)]
-    values = df.select(stack(per_column)).where(F.col("value").isNotNull())
+    values = df.select(*others, stack(per_column)).where(F.col("value").isNotNull())
     return values.withColumn("whole", _whole_number_bin("value"))
 
 

@@ -10,7 +10,7 @@ from tabforge.functions.columns import flag
 from tabforge.metrics.comparison import combine_named
 from tabforge.models.base import PREDICTED_LABEL, PROBABILITY
 from tabforge.models.experiments import fit_ensembles
-from tabforge.models.forest import Forest, RandomForest
+from tabforge.models.forest import Bagged, RandomForest
 from tabforge.models.tasks import Task
 from tabforge.operators.splits import SPLIT, TEST, TRAIN
 from tabforge.plans.tasks import PROFILE_FEATURES
@@ -23,8 +23,6 @@ FORESTS: Mapping[str, Mapping] = {
     "limited": {"max_depth": 10, "min_leaf": 2, "min_split": 5},
     "full": {"max_depth": None, "min_leaf": 1},
 }
-# A fully grown tree must be able to part any two values, outlying title lengths included.
-MAX_BINS = 4096
 SHAPE_TYPES = {
     "n_leaves": "bigint",
     "max_depth": "int",
@@ -50,7 +48,7 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
     with open_input(spark, input_path, TABLES["game_profiles"]) as profiles:
         task = Task.classification(profiles, "profile_id", PROFILE_FEATURES, "is_aaa").stored()
     learners = {
-        name: RandomForest(task.features, task.label, key=task.key, max_bins=MAX_BINS, **settings)
+        name: RandomForest(task.features, task.label, key=task.key, **settings)
         for name, settings in FORESTS.items()
     }
     forests = fit_ensembles(task.train, learners)
@@ -59,14 +57,15 @@ def run(spark: SparkSession, input_path: str, output_dir: str | None = None) ->
     return output.csv("comparison", combine_named("forest", rows))
 
 
-def _report(name: str, forest: Forest, task: Task, output: JobOutput) -> DataFrame:
+def _report(name: str, forest: Bagged, task: Task, output: JobOutput) -> DataFrame:
     output.model(name, forest)
-    rows = forest.out_of_bag(task.train).unionByName(task.test, allowMissingColumns=True)
+    is_training = F.col(SPLIT) == TRAIN
     columns = [task.key, SPLIT, task.label, PROBABILITY, PREDICTED_LABEL, "oob_label"]
-    predictions = output.parquet(f"{name}_predictions", forest.transform(rows).select(columns))
+    scored = forest.out_of_bag(task.rows, is_training).select(columns)
+    predictions = output.parquet(f"{name}_predictions", scored)
     verdicts = {
-        "train_accuracy": F.when(F.col(SPLIT) == TRAIN, F.col(PREDICTED_LABEL)),
-        "oob_accuracy": F.col("oob_label"),
+        "train_accuracy": F.when(is_training, F.col(PREDICTED_LABEL)),
+        "oob_accuracy": F.when(is_training, F.col("oob_label")),
         "test_accuracy": F.when(F.col(SPLIT) == TEST, F.col(PREDICTED_LABEL)),
     }
     report = task.sizes()

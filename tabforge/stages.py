@@ -35,7 +35,7 @@ class FittedStage(Model):
 
 
 class PortableStage(FittedStage):
-    """A fitted stage made of plain values only, which can be saved and applied to a stream.
+    """A fitted stage that can be saved. One made of plain values can also be applied to a stream.
 
     ``long_field`` may name a list, such as an ensemble's trees, that is saved item by item.
     """
@@ -59,30 +59,41 @@ def save_model(
     """Write a portable stage, or a ``PipelineModel`` of them, as lines of JSON.
 
     Each stage has a line, and each item of its long field another. All lines state their place.
+    A field that holds a table is written as Parquet, in a folder beside the lines.
     """
     stages = model.stages if isinstance(model, PipelineModel) else [model]
-    lines = []
+    lines, tables = [], {}
     for stage_no, stage in enumerate(stages):
         if not isinstance(stage, PortableStage):
             raise TypeError(f"{type(stage).__name__} is not a portable stage")
         state = {field.name: getattr(stage, field.name) for field in fields(stage)}
         items = state.pop(stage.long_field, [])
-        lines.append({"place": [stage_no], "kind": type(stage).__name__, "state": state})
+        names = [name for name, value in state.items() if isinstance(value, DataFrame)]
+        tables |= {_table_path(path, stage_no, name): state.pop(name) for name in names}
+        kind = type(stage).__name__
+        lines.append({"place": [stage_no], "kind": kind, "state": state, "tables": names})
         lines += [{"place": [stage_no, n], "item": item} for n, item in enumerate(items)]
     texts = pa.chunked_array([[json.dumps(line, default=np.ndarray.tolist)] for line in lines])
     spark.createDataFrame(pa.table({"value": texts})).write.mode(mode).text(path)
+    for folder, table in tables.items():
+        table.write.mode(mode).parquet(folder)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Read back what :func:`save_model` wrote."""
     lines = (json.loads(row.value) for row in spark.read.text(path).toLocalIterator())
     stages = []
-    for _, (head, *rest) in groupby(sorted(lines, key=itemgetter("place")), _stage_no):
+    for stage_no, (head, *rest) in groupby(sorted(lines, key=itemgetter("place")), _stage_no):
         kind = PortableStage.kinds[head["kind"]]
         items = {kind.long_field: [line["item"] for line in rest]} if kind.long_field else {}
-        stages.append(kind(**head["state"], **items))
+        tables = {n: spark.read.parquet(_table_path(path, stage_no, n)) for n in head["tables"]}
+        stages.append(kind(**head["state"], **items, **tables))
     return PipelineModel(stages)
 
 
+def _table_path(path: str, stage_no: int, name: str) -> str:
+    return f"{path}/stage-{stage_no}-{name}.parquet"
+
+
 def _stage_no(line: dict) -> int:
     return line["place"][0]

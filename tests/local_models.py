@@ -1,5 +1,7 @@
 """Textbook single-machine versions of the models, which the distributed ones must agree with."""
 
+import hashlib
+
 import numpy as np
 
 from tests.support import held_out_keys
@@ -86,3 +88,71 @@ def gradient_boosting_margins(x, y, n_trees, depth, rate=0.1):
         for leaf in greedy_leaves(x, y - p, np.ones(len(y)), depth, min_leaf=2):
             margins[leaf] += rate * (y - p)[leaf].sum() / (p * (1 - p))[leaf].sum()
     return margins
+
+
+def best_cut(x, target, weight, min_leaf, features):
+    """The feature and midpoint of least squared error, from sorting every feature; or ``None``."""
+    deviation = target - np.average(target, weights=weight)
+    deviation -= np.average(deviation, weights=weight)
+    cuts = []
+    for feature in features:
+        order = np.argsort(x[:, feature])
+        values, n_left = x[order, feature], np.arange(1, len(x))
+        left, moment = (amount[order].cumsum()[:-1] for amount in (weight, weight * deviation))
+        gains = moment**2 / left + moment**2 / (weight.sum() - left)
+        allowed = (values[:-1] < values[1:]) & (np.minimum(n_left, len(x) - n_left) >= min_leaf)
+        middles = values[:-1] / 2 + values[1:] / 2
+        cuts.append(np.stack([gains, np.full_like(gains, feature), middles])[:, allowed])
+    gains, features, middles = np.hstack([np.empty((3, 0)), *cuts])
+    if not len(gains):
+        return None
+    first = np.argmax(gains >= gains.max() - 1e-9 * weight @ deviation**2)
+    return int(features[first]), middles[first]
+
+
+def exact_tree(x, target, weight, depth, min_leaf, path="T"):
+    """The splits and the leaves' means, by path, of a tree that tries every midpoint."""
+    is_open = depth and target.min() < target.max()
+    cut = best_cut(x, target, weight, min_leaf, range(x.shape[1])) if is_open else None
+    if cut is None:
+        return {}, {path: np.average(target, weights=weight)}
+    splits, leaves, goes_left = {path: cut}, {}, x[:, cut[0]] <= cut[1]
+    for side, rows in (("L", goes_left), ("R", ~goes_left)):
+        below = exact_tree(x[rows], target[rows], weight[rows], depth - 1, min_leaf, path + side)
+        splits, leaves = splits | below[0], leaves | below[1]
+    return splits, leaves
+
+
+def tree_outputs(tree, x, path="T"):
+    splits, leaves = tree
+    outputs = np.full(len(x), leaves.get(path, np.nan))
+    if path in splits:
+        goes_left = x[:, splits[path][0]] <= splits[path][1]
+        for side, rows in (("L", goes_left), ("R", ~goes_left)):
+            outputs[rows] = tree_outputs(tree, x[rows], path + side)
+    return outputs
+
+
+def boosted_outputs(x, y, new_x, n_trees):
+    """Least-squares boosting with exact trees of depth 3."""
+    fitted, outputs = np.full(len(x), y.mean()), np.full(len(new_x), y.mean())
+    for _ in range(n_trees):
+        tree = exact_tree(x, y - fitted, np.ones(len(x)), 3, 2)
+        fitted += 0.1 * tree_outputs(tree, x)
+        outputs += 0.1 * tree_outputs(tree, new_x)
+    return outputs
+
+
+def nearest_others(x, k, units):
+    """For each row, the places of its k nearest other rows, from all the distances."""
+    distances = (((x[:, None] - x) / units) ** 2).sum(axis=2) + np.diag(np.full(len(x), np.inf))
+    return np.argsort(distances, kind="stable")[:, : min(k, len(x) - 1)]
+
+
+def synthetic_rows(x, y):
+    """SMOTE for rows in the order of their keys."""
+    rare = x[y == 1]
+    partners = nearest_others(rare, 5, np.where(x.std(axis=0), x.std(axis=0), 1))
+    turn, own = np.divmod(np.arange(len(x) - 2 * len(rare)), len(rare))
+    way = [[hashlib.md5(f"42:{j}".encode()).digest()[0] / 256] for j in range(len(own))]
+    return rare[own] + (rare[partners[own, turn % 5]] - rare[own]) * way

@@ -1,23 +1,32 @@
+import math
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tabforge.models import blocks, boosting
-from tabforge.models import ensembles as ensemble_models
+from tabforge.models import binned, blocks, boosting, passes
 from tabforge.models.base import NoTrainingRows
 from tabforge.models.boosting import AdaBoost, GradientBoosting, boost_together
 from tabforge.models.bootstrap import Subsample, draws_of, row_seed
 from tabforge.models.experiments import fit_each, fit_ensembles
 from tabforge.models.forest import RandomForest
-from tabforge.models.grid import DEFAULT_BINS, FeatureGrid, to_bins
+from tabforge.models.grid import DEFAULT_BINS, FeatureGrid, to_bins, with_bins
+from tabforge.models.samples import PART, Samples
 from tabforge.plans.tasks import PROFILE_FEATURES
 from tabforge.plans.training import ensembles
 from tabforge.sources.tables import read_table
 from tabforge.stages import load_model
 from tests import local_models
-from tests.support import NAN, cores_reported, read_csv_folder, rows_of, saved_and_loaded, table
+from tests.support import (
+    NAN,
+    cores_reported,
+    matrix_table,
+    read_csv_folder,
+    rows_of,
+    saved_and_loaded,
+    table,
+)
 
 FEATURES = ["a", "b", "c"]
 SCHEMA = "id int, a double, b double, c double, y int"
@@ -59,12 +68,41 @@ def all_three(features, n_trees, **forest):
 @pytest.mark.parametrize(("depth", "paired_up_to"), [(1, 10), (3, 10), (3, 0)])
 def test_adaboost_equals_the_textbook_version(local, examples, monkeypatch, depth, paired_up_to):
     monkeypatch.setattr(boosting, "MAX_PAIRED_FEATURES", paired_up_to)
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
+    monkeypatch.setattr(boosting, "STORE_STEPS_PER_CELL", 12 * depth)
+    monkeypatch.setattr(boosting, "STORE_STEPS_PER_CORE", 0)
     model = AdaBoost(FEATURES, "y", n_trees=12, max_depth=depth).fit(examples)
     expected = local_models.sigmoid(local_models.adaboost_margins(*local, 12, depth))
     np.testing.assert_allclose(probabilities(model, examples), expected)
 
 
+def test_exact_boosters_equal_the_textbook_versions_on_continuous_features(spark):
+    random = np.random.default_rng(2)
+    x = random.normal(size=(250, 2))
+    y = (random.random(250) < local_models.sigmoid(3 * x[:, 0] * x[:, 1] + x[:, 0])).astype(int)
+    settings = {"n_trees": 5, "max_bins": 8, "exact": True}
+    learners = {
+        local_models.adaboost_margins: AdaBoost(["x0", "x1"], "y", **settings),
+        local_models.gradient_boosting_margins: GradientBoosting(
+            ["x0", "x1"], "y", subsample=1, **settings
+        ),
+    }
+    df = matrix_table(spark, x, y)
+    for margins, model in fit_ensembles(df, learners).items():
+        expected = local_models.sigmoid(margins(x, y, 5, 3))
+        np.testing.assert_allclose(probabilities(model, df), expected)
+
+
+def test_only_the_lighter_of_two_siblings_is_counted(examples, monkeypatch):
+    def recorded(parents, counted, side):
+        shares.extend(counted[0, :, 0].sum(axis=1) / parents[0, :, 0].sum(axis=1))
+        return with_siblings(parents, counted, side)
+
+    shares, with_siblings = [], binned._with_siblings
+    monkeypatch.setattr(binned, "_with_siblings", recorded)
+    GradientBoosting(FEATURES, "y", n_trees=3, max_depth=4).fit(examples)
+    assert len(shares) > 9 and 0 < min(shares) and max(shares) <= 0.5
+
+
 def test_gradient_boosting_equals_the_textbook_version(local, examples):
     model = GradientBoosting(FEATURES, "y", n_trees=25, subsample=1).fit(examples)
     for n_trees in (4, 25):
@@ -127,17 +165,36 @@ def test_shared_passes_and_many_blocks_change_nothing(examples, monkeypatch, lea
     alone = [learner.fit(rows) for rows in tables]
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 40)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
-    together = fit_each(tables, {"model": learner})["model"]
+    together = fit_each(Samples.of(tables), {"model": learner})["model"]
     for one, other in zip(alone, together, strict=True):
         np.testing.assert_allclose(probabilities(one, examples), probabilities(other, examples))
 
 
+def test_overlapping_samples_share_their_scans_and_get_their_own_models(spark):
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows_read = spark.sparkContext.accumulator(0)
+    columns = ["id", "id * 7 % 1000 AS x", "int(sin(id * 7 % 1000 / 90) > sin(id)) AS y"]
+    plain = spark.range(2_000).selectExpr(*columns, f"int(id % 7) AS {PART}")
+    rows, learners, scans = plain.mapInArrow(counted, plain.schema), all_three(["x"], 2), []
+    for ends in ([3, 7], range(1, 8)):
+        before = rows_read.value
+        together = fit_each(Samples(rows, [range(end) for end in ends]), learners)
+        scans.append((rows_read.value - before) / 2_000)
+    assert scans[0] == scans[1] <= 8
+    for name, alone in fit_ensembles(plain.where(f"{PART} < 3"), learners).items():
+        assert (probabilities(together[name][2], plain) == probabilities(alone, plain)).all()
+
+
 def test_different_boosters_can_share_their_passes(examples):
     learners = [
         AdaBoost(FEATURES, "y", n_trees=3, max_depth=1),
         GradientBoosting(FEATURES, "y", n_trees=4),
     ]
-    samples = learners[0].samples([examples])
+    samples = Samples.of([examples])
     for learner, (model,) in zip(learners, boost_together(learners, samples)):
         alone = learner.fit(examples)
         assert (probabilities(model, examples) == probabilities(alone, examples)).all()
@@ -164,11 +221,16 @@ def test_incomplete_rows_neither_train_nor_get_a_score(examples):
 
 
 @pytest.mark.parametrize(
-    "learner", [RandomForest(["x"], "y", key="id", n_trees=3), AdaBoost(["x"], "y", n_trees=1)]
+    ("learner", "is_exact"),
+    [
+        (AdaBoost(["x"], "y", n_trees=1), False),
+        (AdaBoost(["x"], "y", n_trees=1, exact=True), True),
+        (RandomForest(["x"], "y", key="id", n_trees=3), True),
+    ],
 )
-def test_more_bins_find_a_finer_threshold(spark, learner):
+def test_few_bins_hide_a_threshold_unless_cuts_are_exact(spark, learner, is_exact):
     df = spark.range(4000).selectExpr("id", "id % 200 AS x", "int(id % 200 > 152) AS y")
-    for max_bins, is_perfect in [(8, False), (255, True)]:
+    for max_bins, is_perfect in [(8, is_exact), (255, True)]:
         scored = replace(learner, max_bins=max_bins).fit(df).transform(df)
         assert scored.where("predicted_label != y").isEmpty() == is_perfect
 
@@ -176,7 +238,8 @@ def test_more_bins_find_a_finer_threshold(spark, learner):
 def test_cells_are_bounded_and_binned_as_scoring_bins_them(spark):
     df = spark.range(100_000).selectExpr("exp(randn(1) * 4) AS wide", "int(id % 50 = 0) AS rare")
     grid = FeatureGrid.fit(df, df.columns)
-    cells = rows_of(grid.cells(df).count())
+    rows, (own_bins,) = with_bins(df, [grid])
+    cells = rows_of(rows.groupBy(own_bins[0], own_bins[1]).count())
     binned = to_bins(grid.edges, df.toPandas().to_numpy())
     bins, sizes = np.unique(binned, axis=0, return_counts=True)
     assert cells == [(*cell, size) for cell, size in zip(bins, sizes)]
@@ -196,7 +259,7 @@ def test_all_ensembles_learn_a_rare_value(spark):
         assert model.transform(df).where("predicted_label != y").isEmpty()
 
 
-@pytest.mark.parametrize("rows", [1, 7, 64, 5000])
+@pytest.mark.parametrize("rows", [1, 7, 64, 5000, 10**13])
 def test_subsamples_are_independent_binomial_counts(rows):
     cells = np.full(20_000, rows), np.arange(20_000)
     first, second = (Subsample(0.8, seed=1).kept(*cells, tree_no) for tree_no in (0, 1))
@@ -204,11 +267,24 @@ def test_subsamples_are_independent_binomial_counts(rows):
     assert 0 <= first.min() and first.max() <= rows and abs(np.corrcoef(first, second)[0, 1]) < 0.03
 
 
+@pytest.mark.parametrize(
+    ("rows", "share"), [(30, 0.8), (65, 0.8), (80, 0.3), (4_000, 0.999), (900, 0.5)]
+)
+def test_subsamples_follow_the_binomial_distribution(rows, share):
+    draws = 1_000_000
+    kept = Subsample(share, seed=3).kept(np.full(draws, rows), np.arange(draws), 0)
+    log_odds = math.log(share / (1 - share))
+    logs = [math.log(math.comb(rows, k)) + k * log_odds for k in range(rows + 1)]
+    expected = draws * np.exp(np.array(logs) + rows * math.log1p(-share))
+    observed, is_common = np.bincount(kept.astype(int), minlength=rows + 1), expected > 10
+    chi_square = ((observed - expected)[is_common] ** 2 / expected[is_common]).sum()
+    assert chi_square < is_common.sum() + 4 * math.sqrt(2 * is_common.sum())
+
+
 def test_node_sizes_count_distinct_rows(local, examples):
     forest = RandomForest(FEATURES, "y", key="id", n_trees=8, min_split=5).fit(examples)
-    bins = to_bins(forest.grid.edges, local[0])
     for member, draws in zip(forest.members, bootstrap_draws(examples, 8).T):
-        rows = np.bincount(member.tree.leaves(bins[draws > 0]))[member.tree.is_leaf]
+        rows = np.bincount(member.tree.leaves(local[0][draws > 0]))[member.tree.is_leaf]
         assert (rows == member.sizes[member.tree.is_leaf]).all() and rows.min() >= 2
     assert (forest.shape()["min_leaf_rows"], forest.shape()["min_split_rows"]) == (2, 5)
 
@@ -216,24 +292,29 @@ def test_node_sizes_count_distinct_rows(local, examples):
 def test_fully_grown_trees_leave_nothing_to_split(local, examples):
     x, y = local
     learner = RandomForest(FEATURES, "y", key="id", n_trees=4, max_depth=None, min_leaf=1)
-    forest = learner.fit(examples)
+    forest = learner.fit(examples).collected()
     for member, draws in zip(forest.members, bootstrap_draws(examples, 4).T):
-        leaves = member.tree.leaves(to_bins(forest.grid.edges, x))
+        leaves = member.tree.leaves(x)
         for inside in ((leaves == leaf) & (draws > 0) for leaf in set(leaves)):
             assert len(set(y[inside])) == 1 or len(np.unique(x[inside], axis=0)) == 1
 
 
 def test_a_forest_beyond_the_node_budget_is_the_same(spark, examples, monkeypatch, tmp_path):
     def scores(forest):
-        scored = forest.transform(forest.out_of_bag(examples.where("id >= 0"))).toPandas()
+        scored = forest.out_of_bag(examples.where("id >= 0")).toPandas()
         return scored.sort_values("id")[["probability", "oob_trees", "oob_probability"]]
 
     learner = RandomForest(FEATURES, "y", key="id", n_trees=4, max_depth=3)
-    expected = scores(learner.fit(examples))
-    monkeypatch.setattr(ensemble_models, "NODE_BUDGET", 15)
-    (loaded,) = saved_and_loaded(spark, learner.fit(examples), tmp_path).stages
+    in_memory = learner.fit(examples)
+    expected = scores(in_memory)
+    monkeypatch.setattr(passes, "NODE_BUDGET", 15)
+    (loaded,) = saved_and_loaded(spark, in_memory, tmp_path).stages
     assert spark.read.text(str(tmp_path / "saved")).count() == 1 + 4
     np.testing.assert_allclose(scores(loaded), expected)
+    as_table = learner.fit(examples)
+    np.testing.assert_array_equal(scores(as_table), expected)
+    with pytest.raises(ValueError, match="too many to collect"):
+        as_table.collected()
 
 
 def test_the_out_of_bag_report_describes_the_saved_forest(spark, small_dir, tmp_path):

@@ -2,13 +2,20 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tabforge.models import backprop
-from tabforge.models.networks import NetworkClassifier, NetworkRegressor
+from tabforge.models import backprop, blocks
+from tabforge.models.networks import COPIES_SETTING, NetworkClassifier, NetworkRegressor
 from tabforge.operators.splits import held_out_rows, split_stratified
 from tabforge.plans.tasks import budget_task
 from tabforge.plans.training import networks
-from tests.support import cores_reported, read_csv_folder, rows_of, saved_and_loaded
+from tests.support import (
+    cores_reported,
+    read_csv_folder,
+    rows_of,
+    saved_and_loaded,
+    settings_changed,
+)
 
 LEARNER = NetworkClassifier(["a", "b"], "y", key="id", hidden=(16, 8), max_epochs=25)
 
@@ -59,6 +66,29 @@ def test_networks_depend_on_neither_the_cluster_nor_company(spark, xor, kind):
     assert (alone.parameters == in_company.parameters).all()
 
 
+def test_one_copy_is_one_adam_run_over_all_rows_however_they_are_stored(spark, xor, monkeypatch):
+    rows = xor.where("id < 3000")
+    data = rows.orderBy(F.xxhash64("id")).select("a", "b", "y").toPandas().to_numpy(np.float32)
+    widths, how = [2, 16, 8, 1], backprop.Descent(True, 0.001, 32, 0.001)
+    state = np.outer([1, 0, 0], backprop.initial_parameters(widths, 42)).astype(np.float32)
+    for epoch in range(3):
+        order = np.random.default_rng([42, epoch, 0]).permutation(3_000)
+        backprop.descend(state, widths, data[order, :2], data[order, 2], 94 * epoch, how)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
+    with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "77"}):
+        network = replace(LEARNER, copies=1, validation=0, max_epochs=3).fit(rows)
+    np.testing.assert_allclose(network.parameters, state[0], atol=1e-6)
+
+
+def test_the_session_can_set_the_number_of_copies(spark, xor, monkeypatch):
+    monkeypatch.setattr("tabforge.models.networks.SHUFFLED_ROWS", 700)
+    learner = replace(LEARNER, validation=0, max_epochs=2)
+    by_default, stated = learner.fit(xor), replace(learner, copies=3).fit(xor)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
+    with settings_changed(spark, {COPIES_SETTING: "3"}):
+        assert learner.fit(xor).losses == stated.losses != by_default.losses
+
+
 def test_training_without_validation_stops_when_the_loss_stalls(xor):
     frozen = replace(LEARNER, validation=0, step_size=0).fit(xor.limit(200))
     assert len(frozen.losses) == 1 + LEARNER.patience + 1
