@@ -25,6 +25,7 @@ from tabforge.models.growing import (
     Rules,
     Splits,
     Tree,
+    extremes,
     midpoints,
     split_gains,
 )
@@ -171,8 +172,8 @@ def _pieces_of_spans(
         cells, span, values = cells[inside], span[inside], values[inside]
         steps = (_ordinal(values) - _ordinal(low)[span]) >> shift[span]
         sums, deviations = _summands(examples, cells, means[node[span]])
-        extremes = np.stack([values, deviations])
-        parts.append((numbers[span] << PLACE_BITS | steps.astype(int), sums, extremes, extremes))
+        points = np.stack([values, deviations])
+        parts.append((numbers[span] << PLACE_BITS | steps.astype(int), sums, points, points))
     return _merged(parts)
 
 
@@ -204,10 +205,7 @@ def _tally(
 ) -> _Pieces:
     """The keys that occur, with their sums and extremes."""
     totals = np.stack([np.bincount(keys, amount, n_keys) for amount in sums], dtype=float)
-    minima, maxima = np.full((2, n_keys), np.inf), np.full((2, n_keys), -np.inf)
-    for kind in (VALUE, DEVIATION):
-        np.minimum.at(minima[kind], keys, least[kind])
-        np.maximum.at(maxima[kind], keys, most[kind])
+    minima, maxima = np.stack([extremes(keys, n_keys, *own) for own in zip(least, most)], axis=1)
     filled = np.flatnonzero(totals[AMOUNTS][ROWS])
     return filled, totals[:, filled], minima[:, filled], maxima[:, filled]
 

@@ -171,6 +171,17 @@ def split_gains(left: np.ndarray, right: np.ndarray, min_gap: float = 0.0) -> np
     return np.where((abs(gap) > min_gap) & (gains > 0), gains, 0)
 
 
+def extremes(
+    keys: np.ndarray, n_keys: int, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per key, the least of some doubles and the most of others."""
+    least, most = np.full(n_keys, np.inf), np.full(n_keys, -np.inf)
+    # Unpickled arrays have a copy of their type, for which ``at`` takes a ten times slower path.
+    np.minimum.at(least, keys, low.view(float))
+    np.maximum.at(most, keys, high.view(float))
+    return least, most
+
+
 def midpoints(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Cuts halfway between values, or at the lower one where no double lies between them."""
     middle = low / 2 + high / 2
