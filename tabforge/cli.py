@@ -15,8 +15,10 @@ from tabforge.models.base import NoTrainingRows
 from tabforge.plans.exchange import deliveries
 from tabforge.plans.studies import (
     adaptive,
+    durations,
     ensembles,
     handoff,
+    imbalance,
     linear,
     neural,
     overfitting,
@@ -38,6 +40,8 @@ JOBS = {
     "schema-driven-study": adaptive.run,
     "grid-search": tuning.run,
     "overfit-study": overfitting.run,
+    "duration-study": durations.run,
+    "imbalance-study": imbalance.run,
     "label-deliveries": deliveries.label_deliveries,
     "prepare": handoff.prepare,
     "train": handoff.train,

@@ -8,10 +8,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabforge.models.forest import RandomForest
+from tabforge.plans.catalogue import TREE_FEATURES
+from tabforge.plans.features.derived import tree_training_table
 from tabforge.plans.studies import (
     adaptive,
+    durations,
     ensembles,
     handoff,
+    imbalance,
     linear,
     neural,
     overfitting,
@@ -20,13 +25,29 @@ from tabforge.plans.studies import (
     tuning,
 )
 from tabforge.plans.studies.design import Design
-from tabforge.plans.tasks import PROFILE_FEATURES
+from tabforge.plans.tasks import PROFILE_FEATURES, popularity_task
 from tabforge.sources.csv import write_csv
 from tabforge.sources.schemas import UnusableInput
 from tabforge.sources.tables import read_table, table_path
 from tabforge.stages import load_model
-from tests.local_models import design_matrices, logistic_weights, softmax
-from tests.support import pairwise_auc, r_squared, read_csv_folder, rows_of, table
+from tests.local_models import (
+    boosted_outputs,
+    design_matrices,
+    exact_tree,
+    logistic_weights,
+    softmax,
+    synthetic_rows,
+    tree_outputs,
+)
+from tests.support import (
+    held_out_keys,
+    pairwise_auc,
+    r_squared,
+    read_csv_folder,
+    rows_of,
+    shuffled,
+    table,
+)
 
 
 @pytest.fixture
@@ -141,6 +162,75 @@ def test_grid_search(spark, small_dir, tmp_path, written):
     assert scores.n_valid.sum() / 5 + len(truth) == n_listings
     assert len(load_model(spark, str(tmp_path / "winner.model")).stages[0].members) == 100
 
+    task = popularity_task(read_table(spark, small_dir, "giveaways"))
+    by_class = task.train.toPandas().groupby("is_popular").serial_no
+    in_fold = task.train.serial_no.isin([key for _, own in by_class for key in shuffled(own)][2::5])
+    learner = RandomForest(task.features, task.label, key=task.key, max_depth=10, min_split=5)
+    fold = learner.fit(task.train.where(~in_fold)).transform(task.train.where(in_fold)).toPandas()
+    f1 = 2 * (fold.is_popular @ fold.predicted_label) / sum(fold.is_popular + fold.predicted_label)
+    assert scores.set_index(["candidate_no", "fold"]).f1[2, 3] == f1
+
+
+def tree_rows(spark, data_dir):
+    rows = tree_training_table(spark, data_dir).toPandas()
+    return rows.sort_values("serial_no", ignore_index=True)
+
+
+def test_duration_study_equals_the_textbook_models(spark, small_dir, tmp_path, written):
+    result = durations.duration_ensemble_study(spark, small_dir, str(tmp_path))
+    found = result.toPandas().sort_values("serial_no", ignore_index=True)
+    rows = tree_rows(spark, small_dir)
+    is_test = rows.serial_no.isin(held_out_keys(dict.fromkeys(rows.serial_no, 0)))
+    x, y = rows[TREE_FEATURES].to_numpy(float), rows.duration_days[~is_test].to_numpy(float)
+    assert ((found.split == "test") == is_test).all()
+    tree = exact_tree(x[~is_test], y, np.ones(len(y)), 5, 5)
+    np.testing.assert_allclose(found.tree_days, tree_outputs(tree, x))
+    np.testing.assert_allclose(found.boosted_days, boosted_outputs(x[~is_test], y, x, 100))
+
+    train, test = found[~is_test], found[is_test]
+    assert 36 <= train.oob_trees.mean() <= 38 and 0.5 <= r_squared(y, train.oob_days) <= 0.75
+    assert (test.oob_trees == 100).all() and (test.oob_days == test.forest_days).all()
+    metrics = written("metrics").set_index("model_name")
+    assert 0.5 <= metrics.r2["forest"] <= 0.75 and metrics.is_best[metrics.r2.idxmax()]
+    listings = tree_training_table(spark, small_dir)
+    for name, column in durations.PREDICTIONS.items():
+        assert metrics.r2[name] == pytest.approx(r_squared(test.duration_days, test[column]))
+        again = load_model(spark, str(tmp_path / f"{name}.model")).transform(listings).toPandas()
+        assert list(again.sort_values("serial_no").prediction) == list(found[column])
+    assert written("importances").importance.sum() == pytest.approx(3)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_imbalance_study_equals_the_textbook_remedies(spark, request, tables, tmp_path, written):
+    data_dir = request.getfixturevalue(tables)
+    found = by_first_column(imbalance.imbalance_study(spark, data_dir, str(tmp_path)))
+    rows = tree_rows(spark, data_dir)
+    is_test = rows.serial_no.isin(held_out_keys(dict(zip(rows.serial_no, rows.is_aaa))))
+    x, new_x = (rows[TREE_FEATURES][part].to_numpy(float) for part in (~is_test, is_test))
+    y, truth = (rows.is_aaa[part].to_numpy() for part in (~is_test, is_test))
+    made = synthetic_rows(x, y) if 5 < y.sum() < len(y) / 2 else x[:0]
+    evened = np.vstack([x, made]), np.append(y, np.ones(len(made))), np.ones(len(x) + len(made))
+    plain, weighted = (x, y, np.ones(len(y))), (x, y, 1.0 * np.bincount(y)[1 - y])
+    for remedy, training in zip(imbalance.REMEDIES, [plain, weighted, plain, evened]):
+        tree = exact_tree(*training, 4, 5)
+        scores, seen = tree_outputs(tree, new_x), tree_outputs(tree, x)
+        common, rare = seen[y == 0], seen[y == 1]
+        misses = {t: np.hypot((common >= t).mean(), (rare < t).mean()) for t in set(seen)}
+        nearest = min(sorted(misses, reverse=True), key=misses.get)
+        verdicts = scores >= nearest if remedy == "threshold" else scores > 0.5
+        tn, fn, fp, tp = np.bincount(2 * verdicts + truth, minlength=4)
+        rates = tp / max(tp + fp, 1), tp / (tp + fn), 2 * tp / (2 * tp + fp + fn)
+        expected = len(training[1]), tp, fp, fn, tn, *rates, pairwise_auc(truth, scores)
+        assert found[remedy][1:] == pytest.approx(expected)
+        own = written("predictions").query("remedy == @remedy").sort_values("serial_no")
+        assert list(own.predicted_label) == list(verdicts)
+    assert pd.read_parquet(tmp_path / "oversampled.parquet").is_synthetic.sum() == len(made)
+    sizes = written("class_balance").groupby("stage").n_rows.sum()
+    assert sizes.to_dict() == {"before": len(y), "after": found["smote"].n_train}
+    (file,) = (tmp_path / "summary.json").glob("part-*")
+    best = json.loads(file.read_text())["best_remedy"]
+    assert found[best].f1 == max(row.f1 for row in found.values())
+
 
 def test_overfit_study(spark, small_dir, tmp_path):
     report = by_first_column(overfitting.forest_overfit_study(spark, small_dir, str(tmp_path)))
