@@ -9,53 +9,39 @@ training, and the language that codes a text in the fewest bits wins.
 A string of bytes is held as one integer: a leading 1 bit, then the bytes, oldest first.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.arrays import as_records, positions_in, slices, text_bytes, text_function
-from tabforge.llm.documents import with_fields
-from tabforge.runtime import checkpoint, small_table
+from tabforge.llm.documents import join_documents, unpacked, whole_row, with_fields
+from tabforge.operators.joins import Measured
 from tabforge.stages import PortableStage, Stage
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
-PREDICTION_TYPE = "lang_pred string, score double, code_bits double"
+PREDICTION_FIELDS = {"lang_pred": "string", "score": "double", "code_bits": "double"}
+PREDICTION_TYPE = ", ".join(map(" ".join, PREDICTION_FIELDS.items()))
+HAS_LETTER = r"\p{L}"
+# Up to this many codes, of 16 bytes each, travel to the texts. More are fetched by blocks of texts.
+MAX_BROADCAST_CODES = 2_000_000
+BLOCK_BYTES = 2**20
 
 
 @dataclass(frozen=True)
 class ContextTree:
     """One language's frozen code: the bits of each known byte in context, and of each escape."""
 
-    grams: np.ndarray
-    gram_bits: np.ndarray
-    contexts: np.ndarray
-    escape_bits: np.ndarray
-
-    @classmethod
-    def of(cls, grams: Sequence[int], counts: Sequence[int]) -> "ContextTree":
-        """Build from sorted grams, each a context and a byte, that include all their suffixes."""
-        grams, counts = np.asarray(grams, np.int64), np.asarray(counts, np.float64)
-        contexts, context_of, n_distinct = np.unique(
-            grams >> 8, return_inverse=True, return_counts=True
-        )
-        mass = np.bincount(context_of, counts) + n_distinct
-        escape_bits = np.log2(mass / n_distinct)
-
-        # An escape leaves the shorter context fewer bytes to choose from; credit that to it.
-        longer = context_of > 0
-        in_shorter = counts[np.searchsorted(grams, _without_oldest(grams[longer]))]
-        excluded = np.bincount(context_of[longer], in_shorter, len(contexts))[1:]
-        shorter_mass = mass[np.searchsorted(contexts, _without_oldest(contexts[1:]))]
-        escape_bits[1:] += np.log2((shorter_mass - excluded) / shorter_mass)
-        escape_bits[0] += np.log2(256 - n_distinct[0])
-        return cls(grams, np.log2(mass[context_of] / counts), contexts, escape_bits)
+    keys: np.ndarray
+    bits: np.ndarray
 
     def code_lengths(self, grams: np.ndarray, order: int) -> np.ndarray:
         """The bits that the last byte of each gram costs after the ``order`` bytes before it."""
@@ -63,72 +49,78 @@ class ContextTree:
         pending = np.arange(len(grams))
         for length in range(order + 1, 0, -1):
             wanted = _newest(grams[pending], length)
-            known, places = positions_in(self.grams, wanted)
-            bits[pending[known]] += self.gram_bits[places]
+            known, places = positions_in(self.keys, wanted)
+            bits[pending[known]] += self.bits[places]
             pending = pending[~known]
-            escapes, places = positions_in(self.contexts, wanted[~known] >> 8)
-            bits[pending[escapes]] += self.escape_bits[places]
+            escapes, places = positions_in(self.keys, -(wanted[~known] >> 8))
+            bits[pending[escapes]] += self.bits[places]
         return bits
 
 
 @dataclass(eq=False)
 class LanguageModel(PortableStage):
-    """The counted grams of each language.
+    """A table of ``lang, key, bits``: the cost of each gram, and of each negated context's escape.
 
     ``transform`` reads only ``text`` and appends, in place of columns with the same names,
     ``lang_pred``, its posterior probability ``score``, and ``code_bits``, the exact length of the
     whole text in that language's code. A tie goes to the language that sorts first. A text that
     is null or has no letter is ``und`` with score 0 and no length, and so is every text if no
     language was learned. Repeated rows agree, and an empty table stays empty.
+
+    A small table is sent to the texts. Of a large one, each block of distinct texts fetches the
+    codes that it needs by a join. The results are the same to the last bit.
     """
 
-    languages: Sequence[str]
-    grams: Sequence[Sequence[int]]
-    counts: Sequence[Sequence[int]]
+    codes: DataFrame
     order: int
 
     def _transform(self, docs: DataFrame) -> DataFrame:
         undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None))
         prediction = undetermined.cast(f"struct<{PREDICTION_TYPE}>")
-        if self.languages:
-            trees = list(map(ContextTree.of, self.grams, self.counts))
-            predict = partial(_predict, languages=self.languages, trees=trees, order=self.order)
+        n_codes = self.codes.count()
+        if n_codes > MAX_BROADCAST_CODES:
+            rows = docs.select(whole_row(), F.sha2("text", 256).alias("digest"))
+            joined = join_documents(rows, self._by_blocks(rows), "left", ["digest"])
+            prediction = F.coalesce("prediction", prediction)
+            return unpacked(joined, **{name: prediction[name] for name in PREDICTION_FIELDS})
+        if n_codes:
+            predict = partial(_predict, trees=context_trees(self.codes.toArrow()), order=self.order)
             shortest = text_function(predict, PREDICTION_TYPE, "text")
-            prediction = F.when(F.col("text").rlike(r"\p{L}"), shortest).otherwise(prediction)
+            prediction = F.when(F.col("text").rlike(HAS_LETTER), shortest).otherwise(prediction)
         return with_fields(docs, prediction)
 
+    def _by_blocks(self, rows: DataFrame) -> DataFrame:
+        """``digest, prediction`` for each distinct text that has a letter."""
+        lettered = rows.select("digest", "row.text").where(F.col("text").rlike(HAS_LETTER))
+        texts, n_bytes = Measured.of(lettered.dropDuplicates(["digest"]))
+        block = F.pmod(F.xxhash64("digest"), math.ceil(n_bytes / BLOCK_BYTES) or 1)
+        blocks = texts.withColumn("block", block).groupBy("block")
+        wanted = blocks.applyInArrow(_key_lister(self.order), "asker bigint, key bigint")
+        fetched = wanted.join(self.codes.hint("merge"), "key").groupBy("asker")
+        schema = f"digest string, prediction struct<{PREDICTION_TYPE}>"
+        return blocks.cogroup(fetched).applyInArrow(_block_scorer(self.order), schema)
+
 
 @dataclass(eq=False)
 class LanguageIdentifier(Stage):
     """Count contexts of up to ``order`` bytes in all rows that have a ``lang`` and a ``text``.
 
-    The model goes to every task, so it holds at most ``max_grams`` grams, an equal share for each
-    language. A language with more keeps its most frequent ones: its tree is then deep only where
-    the evidence is, and rarer contexts fall back on shorter ones.
+    Every count enters the model, however many languages and grams there are.
     """
 
     order: int = 4
-    max_grams: int = 2_000_000
 
     def _fit(self, docs: DataFrame) -> LanguageModel:
         if not 0 <= self.order <= MAX_ORDER:
             raise ValueError(f"order must be between 0 and {MAX_ORDER}")
-        counts = checkpoint(self._gram_counts(docs))
-        floors = self._count_floors(counts)
-        numbered = [(number, *floor) for number, floor in enumerate(floors)]
-        by_language = small_table(docs.sparkSession, numbered, "no int, lang string, floor bigint")
-        kept = counts.join(F.broadcast(by_language), "lang").where("n >= floor")
-        table = kept.select("no", "gram", "n").toArrow().sort_by("gram")
-        parts = [table.filter(pc.field("no") == number) for number in range(len(floors))]
-        return LanguageModel(
-            [language for language, _ in floors],
-            [part["gram"].to_numpy() for part in parts],
-            [part["n"].to_numpy() for part in parts],
-            self.order,
-        )
+        counts = Measured.of(self._gram_counts(docs)).rows
+        return LanguageModel(Measured.of(_codes(counts)).rows, self.order)
 
     def _gram_counts(self, docs: DataFrame) -> DataFrame:
-        """``lang, gram, n``. Tasks count the longest grams, and the others are sums of those."""
+        """``lang, gram, n``, and the gram without its oldest byte as ``shorter``.
+
+        Tasks count the longest grams, and the others are sums of those.
+        """
         longest = (
             docs.select(F.col("lang").cast("string"), "text")
             .dropna()
@@ -136,28 +128,65 @@ class LanguageIdentifier(Stage):
             .groupBy("lang", "gram")
             .agg(F.sum("n").alias("n"))
         )
-        marks = [256**length for length in range(1, self.order + 2)]
-        suffixes = F.array(*[F.col("gram") % mark + mark for mark in marks])
-        every = longest.select("lang", F.explode(suffixes).alias("gram"), "n")
-        return every.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        ends = [F.col("gram") % 256**length + 256**length for length in range(self.order + 2)]
+        suffixes = [F.struct(b.alias("gram"), a.alias("shorter")) for a, b in pairwise(ends)]
+        every = longest.select("lang", F.inline(F.array(*suffixes)), "n")
+        return every.groupBy("lang", "gram", "shorter").agg(F.sum("n").alias("n"))
+
+
+def context_trees(codes: pa.Table) -> dict[str, ContextTree]:
+    """The tree of each language in some codes, in the order of the languages."""
+    coded = codes["lang"].combine_chunks().dictionary_encode()
+    numbers, keys, bits = (own.to_numpy() for own in (coded.indices, codes["key"], codes["bits"]))
+    parts = np.split(np.lexsort((keys, numbers)), np.bincount(numbers).cumsum()[:-1])
+    trees = [ContextTree(keys[part], bits[part]) for part in parts]
+    return dict(sorted(zip(coded.dictionary.to_pylist(), trees)))
+
+
+def _codes(counts: DataFrame) -> DataFrame:
+    """No context has more than 256 bytes after it or before it, so no key here is frequent."""
+    in_shorter = counts.selectExpr("lang", "gram AS shorter", "n AS in_shorter")
+    grams = counts.withColumn("context", F.shiftright("gram", 8))
+    contexts = Measured.of(
+        grams.join(in_shorter.hint("merge"), ["lang", "shorter"], "left")
+        .groupBy("lang", "context", F.shiftright("shorter", 8).alias("shorter"))
+        .agg(
+            F.count("*").alias("n_distinct"),
+            F.sum(F.col("n") + 1).alias("mass"),
+            F.sum("in_shorter").alias("excluded"),
+        )
+    ).rows.hint("merge")
+    shorter = contexts.selectExpr("lang", "context AS shorter", "mass AS shorter_mass")
+    # An escape leaves the shorter context fewer bytes to choose from; credit that to it.
+    choice = "coalesce((shorter_mass - excluded) / shorter_mass, 256 - n_distinct)"
+    escapes = contexts.join(shorter, ["lang", "shorter"], "left").selectExpr(
+        "lang", "-context AS key", f"log2(mass / n_distinct) + log2({choice}) AS bits"
+    )
+    known = grams.join(contexts, ["lang", "context"]).selectExpr("lang", "gram", "log2(mass / n)")
+    return escapes.union(known)
 
-    def _count_floors(self, counts: DataFrame) -> list[tuple[str, int]]:
-        """Per language, the lowest count down to which its grams fit its share."""
-        share = self.max_grams // max(counts.select("lang").distinct().count(), 1)
-        from_top = Window.partitionBy("lang").orderBy(F.desc("n"))
-        histogram = counts.groupBy("lang", "n").count()
-        fitting = histogram.withColumn("fits", F.sum("count").over(from_top) <= share).where("fits")
-        return sorted(map(tuple, fitting.groupBy("lang").agg(F.min("n")).collect()))
 
+def _key_lister(order: int) -> Callable:
+    def needed(block: pa.Table) -> pa.Table:
+        longest = np.unique(_grams(block["text"].combine_chunks(), order)[0])
+        grams = np.concatenate([_newest(longest, length) for length in range(1, order + 2)])
+        keys = pa.array(np.concatenate([grams, -(grams >> 8)])).unique()
+        return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
-def _newest(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
-    mark = np.int64(1) << 8 * length
-    return grams & (mark - 1) | mark
+    return needed
+
+
+def _block_scorer(order: int) -> Callable:
+    def score(block: pa.Table, codes: pa.Table) -> pa.Table:
+        prediction = _predict(block["text"].combine_chunks(), context_trees(codes), order)
+        return pa.table({"digest": block["digest"], "prediction": prediction})
 
+    return score
 
-def _without_oldest(grams: np.ndarray) -> np.ndarray:
-    lengths = np.searchsorted(256 ** np.arange(1, MAX_ORDER + 2), grams, "right")
-    return _newest(grams, lengths - 1)
+
+def _newest(grams: np.ndarray, length: int) -> np.ndarray:
+    mark = np.int64(1) << 8 * length
+    return grams & (mark - 1) | mark
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,21 +210,19 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 yield pa.record_batch({"lang": languages, "gram": grams, "n": counts})
 
 
-def _predict(
-    texts: pa.Array, languages: Sequence[str], trees: Sequence[ContextTree], order: int
-) -> pa.Array:
+def _predict(texts: pa.Array, trees: Mapping[str, ContextTree], order: int) -> pa.Array:
     grams, offsets = _grams(texts, order)
     coded = pa.array(grams).dictionary_encode()
     distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
     ascending = np.argsort(distinct)
     has_bytes = np.diff(offsets) > 0
     bits, costs = np.zeros((len(trees), len(texts))), np.empty(len(distinct))
-    for text_bits, tree in zip(bits, trees):
+    for text_bits, tree in zip(bits, trees.values()):
         costs[ascending] = tree.code_lengths(distinct[ascending], order)
         text_bits[has_bytes] = np.add.reduceat(costs[places], offsets[:-1][has_bytes])
     fewest = bits.min(axis=0)
     return as_records(
-        lang_pred=pa.array(languages).take(bits.argmin(axis=0)),
-        score=1 / np.exp2(fewest - bits).sum(axis=0),
+        lang_pred=pa.array(list(trees)).take(bits.argmin(axis=0)),
+        score=1 / sum(np.exp2(fewest - bits)),
         code_bits=fewest,
     )

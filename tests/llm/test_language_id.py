@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tabforge.llm.language_id import ContextTree, LanguageIdentifier
+from tabforge.llm import language_id
+from tabforge.llm.language_id import LanguageIdentifier, context_trees
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import saved_and_loaded
 
@@ -66,10 +67,28 @@ def test_a_saved_model_names_the_language_of_new_texts(spark, model, tmp_path):
     assert predicted.where("lang_pred != lang").collect() == []
 
 
-def test_a_pruned_tree_fits_its_budget_and_is_still_a_distribution(spark):
-    pruned = LanguageIdentifier(ORDER, max_grams=300).fit(documents(spark, TRAINING))
-    assert all(50 < len(grams) <= 100 for grams in pruned.grams)
-    tree = ContextTree.of(pruned.grams[0], pruned.counts[0])
+def test_two_hundred_languages_keep_every_count_on_both_paths(spark, monkeypatch):
+    training = {f"l{n}": prose(n, 12, f"{chr(0x400 + n)} ba {n}") for n in range(199)}
+    training["large"] = prose("large", 2_000)
+    labelled = documents(spark, [(1, text, lang) for lang, text in training.items()])
+    model = LanguageIdentifier(ORDER).fit(labelled)
+    texts = [*ODD_TEXTS[:5], "one", *list(training.values())[::40], training["large"][:300]]
+    docs = documents(spark, list(enumerate(texts)))
+    columns = ["doc_id", "text", "a.b", "lang_pred", "score", "code_bits"]
+    sent = sorted([row[name] for name in columns] for row in model.transform(docs).collect())
+    monkeypatch.setattr(language_id, "MAX_BROADCAST_CODES", 0)
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 500)
+    fetched = sorted([row[name] for name in columns] for row in model.transform(docs).collect())
+    assert fetched == sent
+    assert model.transform(documents(spark, [])).collect() == []
+    for _, text, _, lang_pred, score, code_bits in sent[3:]:
+        bits = {lang: code_length(text, [known]) for lang, known in training.items()}
+        assert [code_bits, bits[lang_pred]] == pytest.approx([min(bits.values())] * 2)
+        assert 1 / score == pytest.approx(sum(2 ** (code_bits - n) for n in bits.values()))
+
+
+def test_every_context_gives_a_distribution(model):
+    tree = context_trees(model.codes.toArrow())["aa"]
     for context in (b" ba", b"xde", b"xyz", b"\xff\xff\xff"):
         grams = int.from_bytes(b"\1" + context + b"\0") + np.arange(256)
         assert np.exp2(-tree.code_lengths(grams, ORDER)).sum() == pytest.approx(1)
