@@ -1,40 +1,28 @@
 """Mixing the sources of a corpus to target weights, in shuffled shards.
 
-Each source's documents stand in a seeded random order, which repeats for as many epochs as its
-target needs. That stream is cut into blocks of equal length, whose number is the source's quota.
-A binary tree over the shards splits the quotas: each node hands its left half a multivariate
-hypergeometric draw from what it holds. Every shard thus gets the mix that one global shuffle of
-the blocks would give it, and the quotas stay exact. A shard takes its own range of each source's
-permuted blocks and shuffles their documents locally.
+Each source's documents are hashed into blocks. Its *slots* list all its blocks in a permuted order,
+epoch after epoch, and its quota is the number of slots that its target needs. ``shard_tree`` splits
+the quotas among the shards. A shard draws the blocks in its own slots and shuffles their documents,
+and what the mix takes from a document is what the shards have drawn of it.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
-from itertools import cycle, islice
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabforge.llm.arrays import ranges, scramble
 from tabforge.llm.documents import KEY, keyed, merge_documents, unpacked, whole_row, words
-from tabforge.operators.joins import Measured
+from tabforge.llm.shard_tree import shards_of_slots
+from tabforge.operators.joins import Measured, join_lookup
+from tabforge.operators.ordering import with_rank
+from tabforge.operators.windows import over_ordered_groups
 from tabforge.runtime import small_table
 
-MAX_SOURCES = 100_000
-# NumPy's hypergeometric draws take populations below a billion.
-MAX_BLOCKS = 900_000_000
-DOCUMENTS_PER_SLICE = 1_000
-FEISTEL_STEPS = 4
-
 UNIT = (*KEY, "source")
-SOURCE_SCHEMA = (
-    "name string, source_no int, source_size bigint, target double, quota bigint, n_slices bigint"
-)
+BLOCK = ["source_no", "block"]
 
 
 @dataclass(frozen=True)
@@ -43,13 +31,13 @@ class SourceMixer:
 
     ``weights`` maps each ``source`` to its weight, zero if it is absent, or is a sequence that
     repeats over the sources in code point order. Null is a source of its own, the last. No source
-    gives more than ``max_epochs`` times its size; the others share what it lacks. More than
-    ``MAX_SOURCES`` sources are an error.
+    gives more than ``max_epochs`` times its size; the others share what it lacks. There may be any
+    number of sources. Blocks hold ``block_words`` on average.
 
-    Texts without words are never drawn, and a very long one goes whole into the block where it
-    starts. Rows equal in id, text and source all count, and are drawn together. Ties in the
-    random order go to the smaller id, so the mix depends only on the rows and the seed. An empty
-    table gives an empty mix.
+    Texts without words are never drawn, and a very long one goes whole into its block. Rows equal
+    in id, text and source all count, and are drawn together. Ties in a random order go to the
+    smaller id and then source, so the mix depends only on the rows and the seed. An empty table
+    gives an empty mix.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -59,177 +47,149 @@ class SourceMixer:
     blocks_per_shard: int = 256
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if min([*weights, self.scale, self.max_epochs]) < 0:
+            raise ValueError("weights, scale and max_epochs must not be negative")
+
     def plan(self, docs: DataFrame, whole_documents: bool = False) -> DataFrame:
         """What the mix takes from each row.
 
         The columns are ``doc_id``, ``size`` (its words), ``source_size``, ``target`` (its
-        source's), ``taken``, ``source`` and ``draws``, a list of ``epoch, shard, words``. The
-        document in which a target is reached is drawn in part, which meets the target to the
-        word. With ``whole_documents`` it is drawn whole or not at all, whichever comes nearer.
+        source's), ``taken``, ``source`` and ``draws``, a list of ``epoch, shard, position, words``.
+        The document in which a target is reached is drawn in part, which meets the target to within
+        a word for each of its rows. With ``whole_documents`` it is drawn whole or not at all,
+        whichever comes nearer. Equal rows show the position of the first of them.
         """
-        taken = F.aggregate("draws.words", F.lit(0).cast("bigint"), lambda total, n: total + n)
-        each_row = F.explode(F.sequence(F.lit(1), "copies"))
+        units = self._units(docs)
+        in_shard = Window.partitionBy("shard").orderBy(*self._shuffle_order())
+        draw = F.struct("epoch", "shard", "position", "words")
+        drawn = (
+            self._draws(units, whole_documents)
+            .withColumn("position", _sum_before("copies", in_shard))
+            .groupBy("unit_no")
+            .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(draw)).alias("draws"))
+        )
+        outcome = {"taken": F.zeroifnull("taken"), "draws": F.ifnull("draws", F.array())}
         return (
-            self._placed(docs, whole_documents)
-            .withColumns({"taken": taken, "copy": each_row})
+            units.join(drawn.hint("merge"), "unit_no", "left")
+            .withColumns(outcome | {"copy": F.explode(F.sequence(F.lit(1), "copies"))})
             .select("doc_id", "size", "source_size", "target", "taken", "source", "draws")
         )
 
-    def mix(self, docs: DataFrame, shard_column: str | None = None) -> DataFrame:
+    def mix(
+        self, docs: DataFrame, shard_column: str | None = None, position_column: str | None = None
+    ) -> DataFrame:
         """The rows of ``docs``, whole and once per draw, shard by shard in shuffled order.
 
-        All columns pass through unchanged. ``shard_column`` adds or replaces one for the shard.
+        All columns pass through unchanged. The two names add or replace columns for the shard and
+        for the row's position in it, both from 0.
         """
-        placed = self._placed(docs, whole_documents=True).where(F.size("draws") > 0)
-        rows = keyed(docs, "source", whole_row())
-        drawn = merge_documents(rows, placed.select(*UNIT, "draws"), "inner", UNIT)
+        draws = self._draws(self._units(docs), whole_documents=True).groupBy(*UNIT)
+        drawn = draws.agg(F.collect_list(F.struct("epoch", "shard")).alias("draws"))
+        rows = merge_documents(keyed(docs, "source", whole_row()), drawn, "inner", UNIT)
+        in_shard = Window.partitionBy("shard").orderBy(*self._shuffle_order())
         shuffled = (
-            drawn.select(*KEY, "row", F.inline("draws"))
+            rows.select(*UNIT, "row", F.inline("draws"))
             .repartition("shard")
-            .sortWithinPartitions("shard", F.xxhash64(F.lit(self.seed), "epoch", *KEY), *KEY)
+            .withColumn("position", (F.row_number().over(in_shard) - 1).cast("bigint"))
+            .sortWithinPartitions("shard", "position")
         )
-        return unpacked(shuffled, **({shard_column: F.col("shard")} if shard_column else {}))
+        names = {"shard": shard_column, "position": position_column}
+        return unpacked(shuffled, **{name: F.col(own) for own, name in names.items() if name})
 
-    def _placed(self, docs: DataFrame, whole_documents: bool) -> DataFrame:
-        """One row for each set of equal rows, with their number and their draws."""
-        spark = docs.sparkSession
+    def _units(self, docs: DataFrame) -> DataFrame:
+        """One row for each set of equal rows, with their number, block and source's figures."""
         sized = keyed(docs, "source", F.size(words("text")).cast("bigint").alias("size"))
         units = Measured.of(sized.groupBy(*UNIT, "size").agg(F.count("*").alias("copies"))).rows
-        sources = self._sources(units)
-        quotas = np.array([quota for *_, quota, _ in sources], np.int64)
-        block_words = max(self.block_words, math.ceil(quotas.sum() / MAX_BLOCKS))
-
-        by_source = F.broadcast(small_table(spark, sources, SOURCE_SCHEMA))
-        ordered = self._with_offsets(units.join(by_source, F.expr("source <=> name")))
-        epochs = F.sequence(F.lit(0), F.lit(max(math.ceil(self.max_epochs), 1) - 1))
-        candidates = (
-            ordered.withColumn("epoch", F.explode(epochs))
-            .withColumn("start", F.expr("epoch * source_size + offset"))
-            .withColumn("block", F.expr(f"start div {block_words}"))
-            .withColumn("words", _words_drawn(whole_documents))
-        )
-        shards = self._shards(spark, -(-quotas // block_words))
-        draw = F.when(F.col("words") > 0, F.struct("epoch", "shard", "words"))
+        units = units.withColumn("length", F.col("size") * F.col("copies"))
+        totals = units.groupBy("source").agg(F.sum("length").alias("source_size"))
+        sources = self._weighted(with_rank(totals, [F.asc_nulls_last("source")], "source_no", 0))
+        targets = with_targets(sources, self.scale, self.max_epochs).drop("weight")
+        n_blocks = F.greatest(F.ceil(F.col("source_size") / self.block_words), F.lit(1))
+        places = {
+            "block": F.pmod(self._lot(*KEY), n_blocks),
+            "unit_no": F.monotonically_increasing_id(),
+        }
+        return Measured.of(join_lookup(units, targets, ["source"]).withColumns(places)).rows
+
+    def _weighted(self, sources: DataFrame) -> DataFrame:
+        if isinstance(self.weights, Mapping):
+            schema = "source string, weight double"
+            listed = small_table(sources.sparkSession, self.weights.items(), schema)
+            return join_lookup(sources, listed, ["source"]).fillna(0.0, "weight")
+        weights = F.lit(list(map(float, self.weights)))
+        turn = (F.col("source_no") % len(self.weights)).cast("int")
+        return sources.withColumn("weight", weights[turn])
+
+    def _draws(self, units: DataFrame, whole_documents: bool) -> DataFrame:
+        """A row for each time that a shard draws a unit, with its ``epoch, shard, words``."""
+        worded = units.where("size > 0")
+        slots = self._slots(worded)
+        quotas = slots.groupBy("source_no").agg(F.count("*").alias("quota"))
+        shards = shards_of_slots(quotas, self.blocks_per_shard, self.seed)
+        blocks = shards.join(slots.hint("merge"), ["source_no", "slot"])
+        in_block = Window.partitionBy(*BLOCK).orderBy(self._lot(*KEY), *KEY)
         return (
-            candidates.join(shards.hint("merge"), ["source_no", "block"], "left")
-            .groupBy(*UNIT, "size", "copies", "source_size", "target")
-            .agg(F.sort_array(F.collect_list(draw)).alias("draws"))
+            worded.withColumn("offset", _sum_before("length", in_block))
+            .join(blocks.hint("merge"), BLOCK)
+            .withColumn("words", _words_drawn(F.col("wanted") - F.col("offset"), whole_documents))
+            .where("words > 0")
         )
 
-    def _sources(self, units: DataFrame) -> list[tuple]:
-        """One row of ``SOURCE_SCHEMA`` for each source."""
-        totals = units.groupBy("source").agg(F.expr("sum(size * copies) AS size"), F.count("*"))
-        found = totals.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
-        if len(found) > MAX_SOURCES:
-            raise ValueError(f"a mix takes at most {MAX_SOURCES} sources")
-        if isinstance(self.weights, Mapping):
-            weights = [self.weights.get(row.source, 0) for row in found]
-        else:
-            weights = list(islice(cycle(self.weights), len(found)))
-        targets = capped_targets([row.size for row in found], weights, self.scale, self.max_epochs)
-        return [
-            (name, number, size, float(target), round(target), -(-n_units // DOCUMENTS_PER_SLICE))
-            for number, ((name, size, n_units), target) in enumerate(zip(found, targets))
-        ]
-
-    def _with_offsets(self, units: DataFrame) -> DataFrame:
-        """Add the words that precede each unit in its source's order.
-
-        A source is hashed into slices of bounded size, and only their totals meet in one task.
-        """
-        length = F.col("size") * F.col("copies")
-        lot = F.xxhash64(F.lit(self.seed), *KEY)
-        sliced = units.withColumn("slice", F.pmod(lot, F.col("n_slices")))
-        earlier = (Window.unboundedPreceding, -1)
-        in_source = Window.partitionBy("source_no").orderBy("slice").rowsBetween(*earlier)
-        in_slice = Window.partitionBy("source_no", "slice").orderBy(lot, *KEY).rowsBetween(*earlier)
-        slice_starts = (
-            sliced.groupBy("source_no", "slice")
-            .agg(F.sum(length).alias("length"))
-            .select("source_no", "slice", F.sum("length").over(in_source).alias("slice_start"))
+    def _slots(self, units: DataFrame) -> DataFrame:
+        """Each needed ``slot`` with its ``epoch``, ``block`` and the words still ``wanted``."""
+        epochs = F.sequence(F.lit(0), F.ceil(F.col("goal") / F.col("source_size")).cast("int") - 1)
+        available = Measured.of(
+            units.withColumn("goal", F.round("target").cast("bigint"))
+            .where("goal > 0")
+            .groupBy(*BLOCK, "source_size", "goal")
+            .agg(F.sum("length").alias("length"))
+            .withColumn("epoch", F.explode(epochs))
+        ).rows
+        amounts = {"slots": F.lit(1), "words": F.col("length")}
+        order = ["epoch", self._lot("epoch", *BLOCK), "block"]
+        permuted = over_ordered_groups(
+            available, ["source_no"], order, lambda groups: groups.with_running_totals(amounts)
         )
-        offset = F.zeroifnull("slice_start") + F.zeroifnull(F.sum(length).over(in_slice))
-        return sliced.join(slice_starts, ["source_no", "slice"]).withColumn("offset", offset)
-
-    def _shards(self, spark: SparkSession, block_quotas: np.ndarray) -> DataFrame:
-        """The ``shard`` of every ``source_no, block``. Each task works out its own shards."""
-        n_shards = math.ceil(block_quotas.sum() / self.blocks_per_shard)
-        deal = partial(_blocks_of_shards, quotas=block_quotas, n_shards=n_shards, seed=self.seed)
-        return spark.range(n_shards).mapInArrow(deal, "source_no int, block bigint, shard bigint")
-
-
-def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], scale: float, max_epochs: float
-) -> list[Fraction]:
-    """Share ``scale`` times all sizes by weight, giving none over ``max_epochs`` times its size."""
-    if min([*weights, scale, max_epochs]) < 0:
-        raise ValueError("weights, scale and max_epochs must not be negative")
-    caps = [size * Fraction(max_epochs) for size in sizes]
-    shares = {place: Fraction(weight) for place, weight in enumerate(weights) if weight}
-    budget, open_shares = sum(sizes) * Fraction(scale), sum(shares.values())
-    targets = [Fraction(0)] * len(sizes)
-    for place in sorted(shares, key=lambda place: caps[place] / shares[place]):
-        targets[place] = min(caps[place], budget * shares[place] / open_shares)
-        budget -= targets[place]
-        open_shares -= shares[place]
-    return targets
-
-
-def shard_quotas(
-    quotas: np.ndarray, n_shards: int, shard: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per source, the blocks that go to earlier shards and those that go to this one.
-
-    Each node of the tree seeds its own draw, so all shards below it agree on it unasked.
-    """
-    total = int(quotas.sum())
-    earlier, low, high = np.zeros_like(quotas), 0, n_shards
-    while high - low > 1:
-        middle = (low + high) // 2
-        n_left = total * middle // n_shards - total * low // n_shards
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(quotas, n_left)
-        if shard < middle:
-            quotas, high = left, middle
-        else:
-            earlier, quotas, low = earlier + left, quotas - left, middle
-    return earlier, quotas
-
-
-def permuted(slots: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each slot's image under the permutation of ``range(size)`` that its key selects.
-
-    A Feistel network permutes the next power of four, and is applied again while out of range.
+        slots = permuted.selectExpr(
+            *BLOCK, "epoch", "slots_so_far - 1 AS slot", "goal - words_so_far + length AS wanted"
+        )
+        return Measured.of(slots.where("wanted > 0")).rows
+
+    def _shuffle_order(self) -> list[Column | str]:
+        return [self._lot("epoch", *KEY), *UNIT, "epoch"]
+
+    def _lot(self, *names: str) -> Column:
+        return F.xxhash64(F.lit(self.seed), *names)
+
+
+def with_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFrame:
+    """Add each source's ``target``: its share of ``scale`` times all sizes, by ``weight``.
+
+    None gets over ``max_epochs`` times its ``source_size``. Each pass sums the sources that the
+    current words per weight would overdraw, and shares what they lack among the others.
     """
-    half_bits = ((np.frexp(sizes)[1] + 1) // 2).astype(np.uint64)
-    images = slots.astype(np.uint64)
-    pending = np.arange(len(slots))
-    while len(pending):
-        bits, key = half_bits[pending], keys[pending]
-        mask = (np.uint64(1) << bits) - 1
-        left, right = images[pending] >> bits, images[pending] & mask
-        for _ in range(FEISTEL_STEPS):
-            key = scramble(key + 1)
-            left, right = right, left ^ (scramble(right ^ key) & mask)
-        images[pending] = left << bits | right
-        pending = pending[images[pending] >= sizes[pending]]
-    return images.astype(np.int64)
-
-
-def _words_drawn(whole_documents: bool) -> Column:
-    wanted = F.col("quota") - F.col("start")
+    cap, per_weight, n_capped = F.col("source_size") * float(max_epochs), 0.0, -1
+    while True:
+        is_capped = (F.col("weight") > 0) & (cap <= F.col("weight") * per_weight)
+        groups = sources.groupBy(is_capped, "weight").agg(F.count("*"), F.sum("source_size"))
+        budget, open_weight, now_capped = Fraction(0), Fraction(0), 0
+        for capped, weight, n_sources, size in groups.collect():
+            budget += size * (Fraction(scale) - capped * Fraction(max_epochs))
+            open_weight += (not capped) * n_sources * Fraction(weight)
+            now_capped += capped * n_sources
+        if now_capped <= n_capped:
+            share = F.when(F.col("weight") > 0, F.col("weight") * per_weight).otherwise(0.0)
+            return sources.withColumn("target", F.least(cap, share))
+        per_weight, n_capped = float(budget / open_weight) if open_weight else math.inf, now_capped
+
+
+def _sum_before(name: str, window: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _words_drawn(wanted: Column, whole_documents: bool) -> Column:
     if whole_documents:
-        return F.when(2 * wanted >= F.col("size") * F.col("copies"), F.col("size"))
+        return F.when(2 * wanted >= F.col("length"), F.col("size"))
     return F.least("size", F.round(wanted / F.col("copies")).cast("bigint"))
-
-
-def _blocks_of_shards(
-    batches: Iterator[pa.RecordBatch], quotas: np.ndarray, n_shards: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    keys = np.random.default_rng(seed).integers(2**63, size=len(quotas), dtype=np.uint64)
-    for batch in batches:
-        for shard in batch["id"].to_pylist():
-            earlier, own = shard_quotas(quotas, n_shards, shard, seed)
-            sources = np.repeat(np.arange(len(quotas), dtype=np.int32), own)
-            blocks = permuted(ranges(earlier, own), quotas[sources], keys[sources])
-            shards = np.full(len(blocks), shard)
-            yield pa.record_batch({"source_no": sources, "block": blocks, "shard": shards})

@@ -1,81 +1,167 @@
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
-from tabforge.llm import mixing
-from tabforge.llm.mixing import SourceMixer, capped_targets, permuted, shard_quotas
+from tabforge.llm import shard_tree
+from tabforge.llm.mixing import SourceMixer, with_targets
+from tabforge.llm.shard_tree import hypergeometric, shards_of_slots
+from tabforge.operators import joins, windows
 from tests.llm.corpus import documents, ordered, prose, words_of
+from tests.support import rows_of, table
 
 SOURCES = ["hot"] * 6 + ["Z", "b", "é", None]
 ROWS = [(n, prose(n, 5 + n % 40), None, SOURCES[n % 10]) for n in range(300)]
 ROWS += [(None, "no id here", None, "b"), (400, None, None, "b"), (401, "", None, "silent")]
-ROWS += [ROWS[6], (402, prose("long", 3_000), None, "hot")]
+# The last row ties with an earlier one in every random order, as only its source differs.
+ROWS += [ROWS[6], (402, prose("long", 3_000), None, "hot"), (*ROWS[7][:3], "Z")]
 MIXER = SourceMixer((3, 1, 2), scale=1.5, block_words=50, blocks_per_shard=20)
 
 
-@pytest.fixture(autouse=True)
-def small_slices(monkeypatch):
-    monkeypatch.setattr(mixing, "DOCUMENTS_PER_SLICE", 25)
-
-
-def test_targets_stop_at_their_caps_and_the_excess_is_reshared():
-    assert capped_targets([10, 60, 230], [3, 2, 1], 1.5, 2) == [20, 120, 310]
-    assert capped_targets([0, 100, 100], [3, 1, 2], 1.5, 2) == [0, 100, 200]
-    assert capped_targets([100, 100], [0, 1], 1.5, 2) == [0, 200]
+def spark_hash(*values):
+    """Spark's xxhash64 of texts, and of numbers given with their width in bytes."""
+    state = 42
+    for value, width in values:
+        if value is not None:
+            data = value.to_bytes(width, "little", signed=True) if width else value.encode()
+            state = xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def targets_of(sizes, weights):
+    capped = set()
+    while True:
+        budget = 1.5 * sum(sizes) - sum(2 * sizes[n] for n in capped)
+        share = budget / sum(weight for n, weight in enumerate(weights) if n not in capped)
+        over = {n for n, weight in enumerate(weights) if share * weight > 2 * sizes[n]}
+        if over <= capped:
+            return [min(share * weight, 2 * size) for size, weight in zip(sizes, weights)]
+        capped |= over
+
+
+def simulated_plan():
+    """Blocks, their permutation, the tree and the shuffle, one after another on lists."""
+
+    def lot(unit, *epoch):
+        return spark_hash((42, 4), *epoch, (unit[0], 8), (spark_hash((unit[1], 0)), 8))
+
+    copies, names = Counter(ROWS), ["Z", "b", "hot", "silent", "é", None]
+    size = {unit: len(words_of(unit[1])) for unit in copies}
+    totals = [sum(size[row] for row in ROWS if row[3] == name) for name in names]
+    targets, slots = targets_of(totals, [3, 1, 2] * 2), []
+    for number, (name, total, target) in enumerate(zip(names, totals, targets)):
+        blocks, wanted = defaultdict(list), math.floor(target + 0.5)
+        for unit in sorted((unit for unit in copies if unit[3] == name and size[unit]), key=lot):
+            blocks[lot(unit) % math.ceil(total / 50)].append(unit)
+        slots.append([])
+        for epoch in range(2):
+            place = {n: spark_hash((42, 4), (epoch, 4), (number, 8), (n, 8)) for n in blocks}
+            for block in sorted(blocks, key=place.get):
+                slots[-1] += [[]] * (wanted > 0)
+                for unit in blocks[block]:
+                    if (n_words := min(size[unit], math.floor(wanted / copies[unit] + 0.5))) > 0:
+                        slots[-1][-1].append((unit, epoch, n_words))
+                    wanted -= size[unit] * copies[unit]
+
+    n_blocks, draws = sum(map(len, slots)), defaultdict(list)
+    n_shards = math.ceil(n_blocks / 20)
+
+    def split(low, high, held):
+        if high - low == 1:
+            drawn, position = [draw for own in held for block in own for draw in block], 0
+            drawn.sort(key=lambda draw: (lot(draw[0], (draw[1], 4)), draw[0][3] or ""))
+            for unit, epoch, n_words in drawn:
+                draws[unit].append((epoch, low, position, n_words))
+                position += copies[unit]
+            return
+        middle, random = (low + high) // 2, np.random.default_rng([42, low, high])
+        n_left = n_blocks * middle // n_shards - n_blocks * low // n_shards
+        left = hypergeometric(np.array(list(map(len, held))), n_left, random)
+        split(low, middle, [own[:n] for own, n in zip(held, left) if own[:n]])
+        split(middle, high, [own[n:] for own, n in zip(held, left) if own[n:]])
+
+    split(0, n_shards, list(filter(None, slots)))
+    figures = dict(zip(names, zip(totals, map(float, targets))))
+    return [
+        (row[0], size[row], *figures[row[3]], sum(d[-1] for d in draws[row]), row[3], draws[row])
+        for row in ROWS
+    ]
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_plan_equals_a_simulation_whatever_the_partitioning(spark, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(windows, "MIN_SLICED_ROWS", 20)
+    plan = MIXER.plan(documents(spark, ROWS, 7 if is_large else 2)).collect()
+    found = ordered((*row[:-1], list(map(tuple, row.draws))) for row in plan)
+    assert found == ordered((*row[:-1], sorted(row[-1])) for row in simulated_plan())
+    assert all(0 <= row.taken <= 2 * row.size for row in plan)
+    for source, target in {(row.source, row.target) for row in plan}:
+        assert abs(sum(row.taken for row in plan if row.source == source) - target) <= 1
+
+
+@pytest.mark.parametrize(
+    ("sizes", "weights", "targets"),
+    [
+        ([10, 60, 230], [3, 2, 1], [20, 120, 310]),
+        ([0, 100, 100], [3, 1, 2], [0, 100, 200]),
+        ([100, 100], [0, 1], [0, 200]),
+    ],
+)
+def test_targets_stop_at_their_caps_and_the_excess_is_reshared(spark, sizes, weights, targets):
+    sources = table(spark, zip(sizes, weights), "source_size bigint, weight double")
+    assert rows_of(with_targets(sources, 1.5, 2)) == list(zip(sizes, weights, targets))
     with pytest.raises(ValueError, match="negative"):
-        capped_targets([1], [-1], 1, 1)
-
+        SourceMixer([*weights, -1])
 
-def test_shards_split_each_quota_exactly_into_adjoining_ranges():
-    quotas = np.array([1000, 0, 37, 1, 250])
-    earlier, own = map(np.array, zip(*[shard_quotas(quotas, 13, shard, 1) for shard in range(13)]))
-    assert (own.sum(axis=0) == quotas).all() and (earlier == own.cumsum(axis=0) - own).all()
-    assert set(own.sum(axis=1)) == {99, 100}
 
+@pytest.mark.parametrize("blocks_per_task", [10_000, 300])
+def test_shards_split_each_quota_exactly_into_adjoining_ranges(spark, monkeypatch, blocks_per_task):
+    monkeypatch.setattr(shard_tree, "BLOCKS_PER_TASK", blocks_per_task)
+    quotas = {0: 1_000, 2: 37, 3: 1, 4: 250}
+    dealt = shards_of_slots(table(spark, quotas.items(), "source_no bigint, quota bigint"), 100, 1)
+    slots = dealt.toPandas().sort_values("slot")
+    for source_no, own in slots.groupby("source_no"):
+        assert list(own.slot) == list(range(quotas[source_no]))
+        assert own.shard.is_monotonic_increasing
+    assert set(slots.shard.value_counts()) == {99, 100}
+    assert slots.shard[slots.source_no == 0].value_counts().between(60, 92).all()
 
-def test_a_shard_has_the_hypergeometric_mean_and_variance():
-    drawn = np.array([shard_quotas(np.array([30, 50]), 8, 5, seed)[1][0] for seed in range(2000)])
-    assert drawn.mean() == pytest.approx(10 * 3 / 8, abs=0.1)
-    assert drawn.var() == pytest.approx(10 * 3 / 8 * 5 / 8 * 70 / 79, abs=0.15)
 
+@pytest.mark.parametrize("unit", [1, 10**11])
+def test_a_draw_has_the_hypergeometric_mean_and_variance(unit):
+    random, counts = np.random.default_rng(0), np.array([30, 45, 5]) * unit
+    drawn = np.array([hypergeometric(counts, 50 * unit, random) for _ in range(4_000)])
+    variance = 50 * unit * 3 / 8 * 5 / 8 * 30 * unit / (80 * unit - 1)
+    assert (drawn.sum(axis=1) == 50 * unit).all()
+    assert abs(drawn[:, 0].mean() - 50 * unit * 3 / 8) < 0.06 * variance**0.5
+    assert drawn[:, 0].var() == pytest.approx(variance, rel=0.08)
 
-@pytest.mark.parametrize("size", [1, 2, 16, 17, 1000])
-def test_blocks_are_permuted_without_loss(size):
-    images = permuted(np.arange(size), np.full(size, size), np.full(size, 7, np.uint64))
-    assert sorted(images) == list(range(size))
-    assert size < 16 or (images != np.arange(size)).mean() > 0.7
-
-
-def test_the_plan_meets_every_target_whatever_the_partitioning(spark):
-    plan = MIXER.plan(documents(spark, ROWS)).collect()
-    assert ordered(plan) == ordered(MIXER.plan(documents(spark, ROWS[::-1], 7)).collect())
-    sizes = ordered((row[0], len(words_of(row[1]))) for row in ROWS)
-    assert ordered((row.doc_id, row.size) for row in plan) == sizes
-    assert all(0 <= row.taken <= 2 * row.size for row in plan)
-    assert all(draw.shard is not None for row in plan for draw in row.draws)
 
-    names = ["Z", "b", "hot", "silent", "é", None]
-    members = [[row for row in plan if row.source == name] for name in names]
-    totals = [sum(row.size for row in rows) for rows in members]
-    for rows, total, target in zip(members, totals, capped_targets(totals, [3, 1, 2] * 2, 1.5, 2)):
-        assert {(row.source_size, row.target) for row in rows} == {(total, float(target))}
-        assert abs(sum(row.taken for row in rows) - target) <= 1
+def test_every_document_may_be_a_source_of_its_own(spark):
+    docs = spark.range(100_001).selectExpr("id AS doc_id", "'a b' AS text", "string(id) AS source")
+    plan = SourceMixer([1], scale=1.5).plan(docs)
+    assert rows_of(plan.groupBy("taken").count()) == [(3, 100_001)]
 
 
-def test_the_mix_holds_whole_rows_as_often_as_they_are_drawn(spark):
+def test_the_mix_holds_whole_rows_where_they_are_drawn(spark):
     docs = documents(spark, ROWS)
     mixer = replace(MIXER, weights={"hot": 1, "Z": 1, None: 1}, scale=0.5)
-    mixed = mixer.mix(docs, shard_column="shard")
+    mixed = mixer.mix(docs, shard_column="shard", position_column="head")
     rows = mixed.collect()
     plan = mixer.plan(docs, whole_documents=True).collect()
-    drawn = Counter((row.doc_id, draw.shard) for row in plan for draw in row.draws)
+    drawn = Counter((draw.shard, draw.position, row.doc_id) for row in plan for draw in row.draws)
+    places = [(shard, at + n, id_) for (shard, at, id_), k in drawn.items() for n in range(k)]
     assert mixed.columns == docs.columns
-    assert Counter((row.doc_id, row.shard) for row in rows) == drawn
+    assert sorted((row.shard, row.head, row.doc_id) for row in rows) == sorted(places)
     assert {row[:4] for row in rows} <= {row for row in ROWS if row[3] in mixer.weights}
     first_shard = [row for row in rows if row.shard == 0]
     assert {row.source for row in first_shard} == set(mixer.weights)
+    assert [row.head for row in first_shard] == list(range(len(first_shard)))
     assert first_shard != sorted(first_shard, key=lambda row: row.doc_id)
 
 
