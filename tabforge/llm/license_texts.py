@@ -10,16 +10,11 @@ class Family(NamedTuple):
     names: tuple[str, ...]
     notices: tuple[str, ...] = ()
 
-    @property
-    def tags(self) -> list[str]:
-        """The SPDX lines that declare these licences."""
-        return [f"SPDX-License-Identifier: {identifier}" for identifier in self.identifiers]
 
-
-def _gnu(short: str, title: str, versions: tuple[str, ...]) -> Family:
+def _gnu(short: str, title: str, versions: tuple[str, ...], *old_titles: str) -> Family:
     return Family(
         tuple(f"{short}-{version}{scope}" for version in versions for scope in ("", "-or-later")),
-        (title, short, *[f"{short}v{version[0]}" for version in versions]),
+        (title, *old_titles, short, f"GNU {short}", *[f"{short}v{own[0]}" for own in versions]),
         (
             "This program is free software: you can redistribute it and/or modify it under the "
             f"terms of the {title} as published by the Free Software Foundation.",
@@ -64,7 +59,12 @@ FAMILIES = {
     "cc-by-nd": _creative_commons(("BY-ND", "Attribution-NoDerivatives")),
     "cc-by-sa": _creative_commons(("BY-SA", "Attribution-ShareAlike")),
     "gpl": _gnu("GPL", "GNU General Public License", ("2.0", "3.0")),
-    "lgpl": _gnu("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    "lgpl": _gnu(
+        "LGPL",
+        "GNU Lesser General Public License",
+        ("2.1", "3.0"),
+        "GNU Library General Public License",
+    ),
     "mit": Family(
         ("MIT",),
         ("MIT License", "MIT Licence", "Expat License"),
@@ -102,20 +102,90 @@ FAMILIES = {
     ),
 }
 
-# Ways to put a work under a named licence.
-GRANTS = (
-    "Available under a {}.",
-    "Content is provided under {} unless otherwise noted.",
-    "Distributed under the terms of the {}.",
-    "License: {}",
-    "Licensed under {}.",
-    "Licensed under the {}.",
-    "Released under the {}.",
-    "This project is covered by the {}; see the LICENSE file for details.",
-    "This work is licensed under the {}.",
-    "Use of this source code is governed by a {}.",
+# What stands before a licence's name in a grant: after a work, after its users, and as a field.
+PASSIVE_GRANTS = (
+    "available under",
+    "covered by",
+    "distributed under",
+    "governed by",
+    "licenced under",
+    "licensed under",
+    "offered under",
+    "provided under",
+    "published under",
+    "released under",
+    "subject to",
+)
+ACTIVE_GRANTS = tuple(
+    f"{verb} it under" for verb in ("copy", "distribute", "modify", "redistribute", "share", "use")
+)
+SPDX_FIELD = "SPDX-License-Identifier:"
+FIELDS = ("Licence:", "License:", SPDX_FIELD)
+# Words that may stand between a grant and a name, or between two names of one grant.
+JOINERS = (
+    "a an and any both conditions either gnu international later of only or provisions terms the "
+    "unported v version"
+).split()
+
+# The other parts of made-up notices.
+WORKS = (
+    "All content",
+    "It",
+    "Our library",
+    "The data",
+    "The software",
+    "The text",
+    "This document",
+    "This file",
+    "This package",
+    "This work",
+    "Use of this source code",
 )
+USERS = ("Anyone may", "Feel free to", "Permission is granted to", "You can", "You may", "")
+ARTICLES = ("", "a", "the", "the", "the", "the terms of the")
 VERSIONS = ("", "", "", ", version 2", ", version 3", " 2.0", " 3.0 or later", " 4.0 International")
+ENDINGS = (".", ".", ".", " unless otherwise noted.", "; see the LICENSE file for details.")
+NEGATIONS = ("are not", "cannot be", "is no longer", "is not", "isn't", "may not be", "was never")
+RIGHTS = ("copy", "distribute", "modify", "publish", "redistribute", "reproduce", "sell", "use")
+
+# Made-up grants that name no licence.
+NAMELESS_GRANTS = (
+    "Anyone is free to {} this software, for any purpose.",
+    "Everyone is permitted to {} this file, provided that this notice is preserved.",
+    "Permission is granted to {} this work without fee.",
+    "Permission to {} this material is hereby granted, as long as the copyright notice stays.",
+    "The author hereby grants permission to {} the code, with or without charge.",
+)
+
+# Made-up sentences that speak of a licence and grant nothing.
+MENTIONS = (
+    "A lawyer explained what the {} means for companies.",
+    "Chapter four discusses the {} and its history.",
+    "Is the {} compatible with our policy?",
+    "Many developers prefer the {} because it is well known.",
+    "Popular choices, such as the {}, are listed in the appendix.",
+    "Should we switch to the {}?",
+    "The {} was first drafted long ago.",
+    "The talk compares two texts, one of them the {}.",
+    "Unlike the {}, our contract covers support.",
+    "What happens if my code uses a tool that is licensed under the {}?",
+)
+
+# Made-up clauses in the style of a licence's body, where other licences are only referred to.
+CLAUSES = (
+    '"Secondary License" means the {}, or any later version of it.',
+    "Each contributor disclaims all warranties, to the extent permitted by applicable law.",
+    "For the purposes of this License, a covered work is the program or a work based on it.",
+    "If you would rather permit that, choose the {} in place of this License.",
+    "Nothing in this section limits your rights under the {}.",
+    "Notwithstanding the above, a covered work may be combined with a work licensed under the {}.",
+    "Some other programs are covered by the {} instead.",
+    "The terms of this License continue to apply to the part that is not under the {}.",
+    "This License incorporates and supplements the {}.",
+    "You have permission to link any covered work to a library released under the {}.",
+    "You must give every recipient a copy of this License and keep all notices intact.",
+    "Your rights under this License end if you fail to comply with any of its provisions.",
+)
 
 # Made-up sentences that share words with notices but grant nothing.
 LOOKALIKES = (

@@ -1,57 +1,74 @@
 """Finding the licence notices in documents with a paragraph classifier.
 
-A multinomial logistic regression over the presence of word n-grams tells the licence families
-apart, and from ordinary prose and notices of unlisted licences. It learns from damaged copies of
-standard notices set in prose from the corpus. Held-out copies calibrate its probabilities and the
-confidence below which a notice is of an ``unknown`` family. Each prediction is then compared with
-the family's templates, which confirms it or not.
+Logistic regressions over the presence of hashed word n-grams say whether a paragraph is a notice,
+and for each family whether such a notice grants it. They learn from notices, and from negated
+grants, mere mentions and clauses of licence texts, all set in prose from the corpus. Held-out
+examples calibrate the probabilities and the confidence below which a notice is of an ``unknown``
+family. Each predicted family is then compared with its templates, which confirms it or not.
 
 A paragraph ends at a blank line, or at a line break after the end of a sentence, so that a notice
 that is wrapped over several lines stays whole.
 """
 
-import random
-import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tabforge.llm.arrays import (
     LOWER_CASE,
     Words,
-    as_lists,
-    as_records,
     offsets_of,
     owners,
     positions_in,
+    ranges,
     run_hashes,
     run_starts,
     text_bytes,
     text_function,
 )
 from tabforge.llm.documents import WORD, bind, computed_once, with_fields
-from tabforge.llm.license_texts import FAMILIES, GRANTS, LOOKALIKES, VERSIONS, Family
+from tabforge.llm.license_examples import Example, ExampleWriter
+from tabforge.llm.license_templates import NGRAM_SIZES, Templates
+from tabforge.llm.license_texts import FAMILIES, Family
 from tabforge.stages import PortableStage, Stage
 
-# The first two classes; the families follow.
-PROSE, UNKNOWN = 0, 1
-NGRAM_SIZES = (1, 2, 3)
-MAX_EXAMPLE_CHARS = 2_000
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
+# Rights that are reserved within this many characters of a grant belong to its copyright line.
+COPYRIGHT_REACH = 200
 HELD_OUT_EVERY = 4
+MIN_CHI_SQUARE = 12
+EPOCHS, BATCH_SIZE, STEP_SIZE = 20, 64, 0.06
 
 IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-FINDINGS_TYPE = (
-    "array<struct<start: bigint, end: bigint, family: string, probability: double, "
-    "similarity: double, confirmed: boolean>>"
+FINDING = pa.struct(
+    {
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "family": pa.string(),
+        "probability": pa.float64(),
+        "similarity": pa.float64(),
+        "confirmed": pa.bool_(),
+    }
 )
 
 
+class _Finding(NamedTuple):
+    start: int
+    end: int
+    family: str
+    probability: float
+    similarity: float
+    confirmed: bool
+
+
 @dataclass(frozen=True)
 class Features:
     """A sparse 0/1 matrix of paragraphs by n-grams: the columns of each row, end to end."""
@@ -70,9 +87,10 @@ class Features:
         rows, columns = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(vocabulary))
         return cls(columns, np.searchsorted(rows, np.arange(len(edges))))
 
-    def row(self, number: int) -> np.ndarray:
-        """The n-grams of one paragraph."""
-        return self.columns[self.offsets[number] : self.offsets[number + 1]]
+    def take(self, rows: np.ndarray) -> "Features":
+        """Some of the paragraphs."""
+        starts, sizes = self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows]
+        return Features(self.columns[ranges(starts, sizes)], offsets_of(sizes))
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix that has a row per n-gram."""
@@ -81,219 +99,207 @@ class Features:
         product[filled] = np.add.reduceat(matrix[self.columns], self.offsets[:-1][filled])
         return product
 
-    def as_shares(self, n_columns: int) -> np.ndarray:
-        """The dense transpose, scaled so that each paragraph's n-grams add up to one."""
-        rows = owners(self.offsets)
-        shares = np.zeros((n_columns, len(self.offsets) - 1))
-        shares[self.columns, rows] = 1 / np.diff(self.offsets)[rows]
-        return shares
-
 
 @dataclass(frozen=True)
 class Scan:
-    """What a task needs to scan texts."""
+    """What a task needs to scan texts. The first output is for any notice; the families' follow."""
 
-    classes: Sequence[str]
+    families: Sequence[str]
     vocabulary: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
     min_confidence: float
-    template_shares: np.ndarray
-    template_classes: np.ndarray
+    templates: Templates
     min_similarity: float
 
     def findings(self, texts: pa.Array) -> pa.Array:
-        """The paragraphs of each text that are more likely a notice than prose."""
+        """The families of each text's paragraphs that are more likely a notice than not."""
         data, offsets = text_bytes(texts)
         edges = _paragraph_edges(data, offsets)
         features = Features.of(data, edges, self.vocabulary)
-        chances = _softmax(features.times(self.weights) + self.biases)
-        notices = np.flatnonzero((chances[:, PROSE] < 0.5) & (np.diff(features.offsets) > 0))
-        chances = chances[notices]
-        best = UNKNOWN + chances[:, UNKNOWN:].argmax(axis=1)
-        best[_confidence(chances, best) < self.min_confidence] = UNKNOWN
-        chances[:, UNKNOWN] = 1 - chances[:, PROSE]
-        similarity = np.array([*map(self._similarity, map(features.row, notices), best)], float)
-
-        text = np.searchsorted(offsets, edges[notices], "right") - 1
+        margins = features.times(self.weights[:, :1].copy())[:, 0] + self.biases[0]
+        notices = np.flatnonzero((margins > 0) & (np.diff(features.offsets) > 0))
+        chances = _sigmoid(features.take(notices).times(self.weights) + self.biases)
         characters_before = offsets_of(data & 0xC0 != 0x80)
-        text_start = characters_before[offsets[text]]
-        records = as_records(
-            start=characters_before[edges[notices]] - text_start,
-            end=characters_before[edges[notices + 1]] - text_start,
-            family=pa.array(self.classes).take(best),
-            probability=chances[np.arange(len(best)), best],
-            similarity=similarity,
-            confirmed=similarity >= self.min_similarity,
-        )
-        return as_lists(np.searchsorted(text, np.arange(len(offsets))), records)
-
-    def _similarity(self, ngrams: np.ndarray, label: int) -> float:
-        held = self.template_shares[ngrams].sum(axis=0)
-        return held[self.template_classes == label].max(initial=0).round(6)
+        similarities, found = cache(self.templates.similarities), [[] for _ in range(len(texts))]
+        for notice, (of_notice, *of_families) in zip(notices, chances.tolist()):
+            start, end = edges[notice : notice + 2]
+            text_no = np.searchsorted(offsets, start, "right") - 1
+            span = characters_before[[start, end]] - characters_before[offsets[text_no]]
+            named = zip(self.families, of_families)
+            likely = {name: chance for name, chance in named if chance >= self.min_confidence}
+            for name, chance in (likely or {UNKNOWN: 1}).items():
+                similarity = similarities(data[start:end].tobytes().decode(errors="replace"))[name]
+                verdict = of_notice * chance, similarity, similarity >= self.min_similarity
+                found[text_no].append(_Finding(*span.tolist(), name, *verdict))
+        return pa.array(map(_without_copyright_lines, found), pa.list_(FINDING))
 
 
 @dataclass(eq=False)
 class LicenseModel(PortableStage):
-    """The calibrated classifier and the templates of its families.
+    """The calibrated classifier and its families, and how it did on the ``held_out`` examples.
 
     ``transform`` appends two columns, in place of any with the same names. ``findings`` lists the
-    notices of the whole text in order: the paragraph's character span ``start, end``, its
-    ``family``, the ``probability`` of that family (for ``unknown``, of any notice), its
-    ``similarity``, the largest share of a template's n-grams that it holds, and whether that
-    ``confirmed`` it. ``licenses`` lists the confirmed families, sorted. A tie between families
-    goes to the one listed first. Null and empty texts have empty lists, repeated rows agree, and an
-    empty table stays empty.
+    notices of the whole text in order, once for each family, so families never tie: the paragraph's
+    character span ``start, end``, the ``family``, its ``probability`` (for ``unknown``, that of any
+    notice), the ``similarity`` to its templates, and whether that ``confirmed`` it. ``licenses``
+    lists the confirmed families, sorted. Rights that are reserved beside a grant are no finding.
+    Null and empty texts have empty lists, repeated rows agree, and an empty table stays empty.
     """
 
-    classes: Sequence[str]
+    families: Mapping[str, Family]
     vocabulary: Sequence[int]
     weights: Sequence[Sequence[float]]
     biases: Sequence[float]
     min_confidence: float
-    templates: Mapping[str, int]
     min_similarity: float
-
-    def _transform(self, docs: DataFrame) -> DataFrame:
-        vocabulary = np.array(self.vocabulary, np.uint64)
-        scan = Scan(
-            self.classes,
-            vocabulary,
-            np.asarray(self.weights, np.float32),
+    held_out: Mapping[str, float]
+
+    @property
+    def scan(self) -> Scan:
+        """The model as tasks take it."""
+        return Scan(
+            list(self.families),
+            np.array(self.vocabulary, np.uint64),
+            np.asarray(self.weights),
             np.asarray(self.biases),
             self.min_confidence,
-            _features(list(self.templates), vocabulary).as_shares(len(vocabulary)),
-            np.array(list(self.templates.values())),
+            Templates({name: Family(*family) for name, family in self.families.items()}),
             self.min_similarity,
         )
 
+    def _transform(self, docs: DataFrame) -> DataFrame:
         def summarised(findings: Column) -> Column:
             confirmed = F.filter(findings, lambda finding: finding["confirmed"])["family"]
             licenses = F.sort_array(F.array_distinct(confirmed))
             return F.struct(licenses.alias("licenses"), findings.alias("findings"))
 
-        findings = text_function(scan.findings, FINDINGS_TYPE, "text")
-        return with_fields(docs, bind(findings, summarised))
+        kind = from_arrow_type(pa.list_(FINDING)).simpleString()
+        return with_fields(docs, bind(text_function(self.scan.findings, kind, "text"), summarised))
 
 
 @dataclass(eq=False)
 class LicenseScanner(Stage):
-    """Train on ``examples_per_class`` notices per family and up to ``prose_lines`` corpus lines.
+    """Train on ``examples_per_class`` notices per family, set in a bounded sample of the corpus.
 
-    Those are the distinct lines with the lowest hashes, less any that holds a template; an empty
-    corpus gives none. The confidence threshold lets about ``unknown_rate`` of the held-out notices
-    of known families fall to ``unknown``, and is at least one half.
+    That sample is up to ``prose_lines`` lines of at most ``prose_chars`` characters: the distinct
+    ones with the lowest hashes, less any that holds a template. An empty corpus gives none. The
+    confidence threshold lets about ``unknown_rate`` of the held-out grants of listed families fall
+    to ``unknown``, and is at least one half.
     """
 
     families: Mapping[str, Family] = field(default_factory=FAMILIES.copy)
     prose_lines: int = 2_000
+    prose_chars: int = 2_000
     examples_per_class: int = 300
     l2: float = 3e-4
     unknown_rate: float = 0.01
     min_similarity: float = 0.8
     seed: int = 42
 
-    def _fit(self, docs: DataFrame) -> LicenseModel:
-        classes = ["prose", "unknown", *self.families]
-        templates = {
-            text: classes.index(name)
-            for name, family in self.families.items()
-            for text in (*family.tags, *family.names, *family.notices)
-        }
-        wording = [*templates, *GRANTS, *VERSIONS, *LOOKALIKES]
-        ngrams = _ngrams(*text_bytes(pa.array(wording)))
-        vocabulary = np.unique(np.concatenate([hashes for _, hashes in ngrams]))
-
-        lines = self._sample_lines(docs)
-        shares = _features(list(templates), vocabulary).as_shares(len(vocabulary))
-        closest = _features(lines, vocabulary).times(shares).max(axis=1)
+    def examples(self, lines: Sequence[str]) -> list[Example]:
+        """What the classifier learns from, given some lines of the corpus."""
+        resemblances = map(Templates(self.families).similarities, lines)
+        closest = (max(own.values(), default=0) for own in resemblances)
         prose = [line for line, share in zip(lines, closest) if share < self.min_similarity]
-        texts, labels = zip(*self._examples(prose))
-        features, labels = _features(texts, vocabulary), np.array(labels)
-
-        held_out = np.arange(len(labels)) % HELD_OUT_EVERY == 0
-        training = [(labels[row], features.row(row)) for row in np.flatnonzero(~held_out)]
-        weights, biases = self._regression(docs.sparkSession, training, len(vocabulary))
-        sharpness, min_confidence = self._calibration(
-            (features.times(weights) + biases)[held_out], labels[held_out]
-        )
-        return LicenseModel(
-            classes,
-            vocabulary,
-            sharpness * weights,
-            sharpness * biases,
-            min_confidence,
-            templates,
-            self.min_similarity,
+        writer = ExampleWriter(self.families, prose, self.seed)
+        return [example for _ in range(self.examples_per_class) for example in writer.batch()]
+
+    def fit_examples(self, examples: Sequence[Example]) -> LicenseModel:
+        """Learn from labelled paragraphs. Any of their n-grams may become a feature."""
+        texts, random = [own.text for own in examples], np.random.default_rng(self.seed)
+        labels = np.array(
+            [[own.is_notice, *[name in own.families for name in self.families]] for own in examples]
         )
+        shuffled = random.permutation(len(texts))
+        held_out, training = np.split(shuffled, [len(texts) // HELD_OUT_EVERY])
+        vocabulary = _telling_ngrams([texts[row] for row in training], labels[training])
+        features = _features(texts, vocabulary)
+
+        weights, biases = np.zeros((len(vocabulary), labels.shape[1])), np.zeros(labels.shape[1])
+        order = np.concatenate([random.permutation(training) for _ in range(EPOCHS)])
+        for start in range(0, len(order), BATCH_SIZE):
+            rows, step = order[start : start + BATCH_SIZE], STEP_SIZE * (1 - start / len(order))
+            self._descend(weights, biases, features.take(rows), labels[rows], step)
+
+        margins, labels = features.take(held_out).times(weights) + biases, labels[held_out]
+        sharpness = _sharpness(margins, labels)
+        chances = _sigmoid(sharpness * margins)
+        confidences = chances[:, 1:][labels[:, 1:]]
+        threshold = max(float(np.quantile(confidences, self.unknown_rate)), 0.5)
+        classifier = vocabulary, sharpness * weights, sharpness * biases, threshold
+        report = _report(chances, labels, threshold)
+        return LicenseModel(self.families, *classifier, self.min_similarity, report)
+
+    def _fit(self, docs: DataFrame) -> LicenseModel:
+        return self.fit_examples(self.examples(self._sample_lines(docs)))
 
     def _sample_lines(self, docs: DataFrame) -> list[str]:
         """Each text offers one of its lines, so that few are shuffled to find the distinct ones."""
         lines = F.split("text", "\n")
         line = bind(lines, lambda found: F.get(found, F.pmod(F.hash("text"), F.size(found))))
         offered = docs.select(computed_once(line).alias("line"))
-        usable = offered.where((F.length("line") <= MAX_EXAMPLE_CHARS) & F.col("line").rlike(WORD))
+        usable = offered.where((F.length("line") <= self.prose_chars) & F.col("line").rlike(WORD))
         lowest = usable.distinct().orderBy(F.xxhash64(F.lit(self.seed), "line"), "line")
         return [row.line for row in lowest.take(self.prose_lines)]
 
-    def _examples(self, prose: Sequence[str]) -> Iterator[tuple[str, int]]:
-        chance = random.Random(self.seed)
-
-        def made_up_name() -> str:
-            return "".join(chance.choices(string.ascii_lowercase, k=7))
-
-        def granted(name: str) -> str:
-            return chance.choice(GRANTS).format(name + chance.choice(VERSIONS))
-
-        def damaged(notice: str) -> str:
-            words = notice.split()
-            return " ".join(w for w in words if len(words) < 10 or chance.random() > 0.1)
-
-        def maybe_prose() -> str:
-            return chance.choice([chance.choice(prose or [""]), "", ""])
-
-        def in_context(text: str, *openings: str) -> str:
-            before, after = maybe_prose(), maybe_prose()
-            return " ".join([before, chance.choice(["", "", *openings]), text, after])
-
-        yield from ((line, PROSE) for line in prose)
-        for _ in range(self.examples_per_class):
-            holder = f"Copyright (c) {chance.randint(1990, 2030)} {made_up_name()}."
-            reserved = f"{holder} All rights reserved."
-            unlisted = made_up_name() + chance.choice([" License", " Licence", " Public License"])
-            batch = [(in_context(granted(unlisted), holder), UNKNOWN), (made_up_name(), PROSE)]
-            for count in (1, 1, 3):
-                batch.append((in_context(" ".join(chance.sample(LOOKALIKES, count))), PROSE))
-            for label, family in enumerate(self.families.values(), UNKNOWN + 1):
-                forms = [*map(granted, family.names * 2), *map(damaged, family.notices)]
-                openings = [holder, reserved] if family.names else [holder]
-                batch.append((in_context(chance.choice(forms + family.tags), *openings), label))
-            yield from chance.sample(batch, len(batch))
-
-    def _regression(
-        self, spark: SparkSession, examples: Sequence[tuple[int, np.ndarray]], n_columns: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        rows = [
-            (float(label), SparseVector(n_columns, columns, np.ones(len(columns))))
-            for label, columns in examples
-        ]
-        learner = LogisticRegression(
-            family="multinomial", regParam=self.l2, standardization=False, maxIter=60
-        )
-        # One partition fixes the order of the sums, so that reruns give the same weights.
-        fitted = learner.fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(1))
-        return fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
+    def _descend(
+        self, weights: np.ndarray, biases: np.ndarray, batch: Features, y: np.ndarray, step: float
+    ) -> None:
+        """One step of gradient descent. The families learn from notices only."""
+        errors = _sigmoid(batch.times(weights) + biases) - y
+        errors[:, 1:] *= y[:, :1]
+        order = batch.columns.argsort()
+        used, starts = np.unique(batch.columns[order], return_index=True)
+        slopes = np.add.reduceat(errors[owners(batch.offsets)[order]], starts)
+        weights[used] -= step * (slopes + len(y) * self.l2 * weights[used])
+        biases -= step * errors.sum(axis=0)
+
+
+def _telling_ngrams(texts: Sequence[str], labels: np.ndarray) -> np.ndarray:
+    """The sorted hashes of the n-grams that go with some label more or less than chance allows."""
+    hashes = np.concatenate([own for _, own in _ngrams(*text_bytes(pa.array(texts)))])
+    distinct, counts = np.unique(hashes, return_counts=True)
+    repeated = distinct[counts > 1]
+    features = _features(texts, repeated)
+    n, rows = np.bincount(features.columns), owners(features.offsets)
+    is_telling = np.zeros(len(repeated), bool)
+    for label in labels.T:
+        surplus = np.bincount(features.columns, label[rows]) - n * label.mean()
+        is_telling |= surplus**2 > MIN_CHI_SQUARE * (1 + n * label.var())
+    return repeated[is_telling]
+
+
+def _sharpness(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The factors on the margins with the least log loss: one for notices, one for all families."""
+
+    def best(signed: np.ndarray) -> float:
+        return min(np.geomspace(0.5, 2, 25), key=lambda f: np.logaddexp(0, -f * signed).sum())
 
-    def _calibration(self, margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-        """The factor on the margins with the least log loss, and the threshold that follows."""
+    signed = np.where(labels, margins, -margins)
+    return np.append(best(signed[:, 0]), [best(signed[labels[:, 0], 1:])] * (labels.shape[1] - 1))
 
-        def log_loss(factor: float) -> float:
-            return -np.log(_softmax(factor * margins)[np.arange(len(labels)), labels]).sum()
 
-        sharpness = float(min(np.geomspace(0.5, 2, 25), key=log_loss))
-        known = labels > UNKNOWN
-        confidence = _confidence(_softmax(sharpness * margins[known]), labels[known])
-        return sharpness, max(float(np.quantile(confidence, self.unknown_rate)), 0.5)
+def _report(chances: np.ndarray, labels: np.ndarray, threshold: float) -> dict[str, float]:
+    """Precision and recall of the families, and the mean error of ten bins of probability."""
+    predicted, truth = (chances[:, :1] > 0.5) & (chances[:, 1:] >= threshold), labels[:, 1:]
+    gaps = np.bincount((10 * chances[:, 0]).astype(int).clip(0, 9), chances[:, 0] - labels[:, 0])
+    return {
+        "precision": float((predicted & truth).sum() / max(predicted.sum(), 1)),
+        "recall": float(predicted[truth].mean()),
+        "calibration_error": float(abs(gaps).sum() / len(labels)),
+    }
+
+
+def _without_copyright_lines(findings: Sequence[_Finding]) -> list[_Finding]:
+    grants = [own for own in findings if own.family != PROPRIETARY]
+    starts, ends = [own.start for own in grants], [own.end for own in grants]
+
+    def is_near_grant(own: _Finding) -> bool:
+        ended_before = bisect_left(ends, own.start - COPYRIGHT_REACH)
+        return bisect_right(starts, own.end + COPYRIGHT_REACH) > ended_before
+
+    return [own for own in findings if own.family != PROPRIETARY or not is_near_grant(own)]
 
 
 def _paragraph_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -318,11 +324,5 @@ def _features(paragraphs: Sequence[str], vocabulary: np.ndarray) -> Features:
     return Features.of(*text_bytes(pa.array(paragraphs, pa.string())), vocabulary)
 
 
-def _softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
-def _confidence(chances: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The probability of each label, given that the paragraph is a notice."""
-    return chances[np.arange(len(labels)), labels] / chances[:, UNKNOWN:].sum(axis=1)
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)

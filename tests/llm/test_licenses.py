@@ -1,5 +1,11 @@
+import math
+import re
+
+import numpy as np
 import pytest
 
+from tabforge.llm.arrays import Words, run_hashes
+from tabforge.llm.license_texts import FAMILIES
 from tabforge.llm.licenses import LicenseScanner
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import saved_and_loaded
@@ -18,6 +24,28 @@ NOTICES = {
 }
 UNLISTED = "This work is licensed under the Quillfeather Public License."
 MENTIONS = ["Long ago they studied at MIT.", "The Apache server is down.", "A seat is reserved."]
+# Hard cases, made up for the test around the public BSD, GPL and ISC wording.
+BSD_HEADER = (
+    "Copyright (c) 2011 Example.\nAll rights reserved.\n\nRedistribution and use in source and "
+    "binary forms, with or without\nmodification, are permitted provided that the conditions below "
+    "are met:"
+)
+HARD_CASES = {
+    BSD_HEADER: ["bsd"],
+    "This project is not licensed under the MIT License.": [],
+    "We compared the MIT License with others in class.": [],
+    "Dual licensed under the MIT License or the Apache License, Version 2.0.": ["apache", "mit"],
+    "SPDX-License-Identifier: MIT OR GPL-3.0": ["gpl", "mit"],
+    "If this is what you want to do, use the GNU Lesser General Public License instead.": [],
+    "It complements the GNU General Public License, which is a copyleft license.": [],
+    "Notwithstanding any other provision of this License, you have permission to link or combine "
+    "any covered work with a work licensed under version 3 of the GNU Affero General Public "
+    "License into a single combined work.": [],
+}
+ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted."
+)
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +67,41 @@ def test_reworded_notices_are_found_located_and_confirmed(spark, model):
 
 
 def test_an_unlisted_licence_is_reported_as_unknown(spark, model):
-    (row,) = scan(spark, model, [UNLISTED])
-    assert row.licenses == []
-    assert [(found.family, found.confirmed) for found in row.findings] == [("unknown", False)]
+    for row in scan(spark, model, [UNLISTED, ISC_GRANT]):
+        assert row.licenses == []
+        assert [(found.family, found.confirmed) for found in row.findings] == [("unknown", False)]
+
+
+def test_only_grants_count_and_each_family_of_one_does(spark):
+    examples = LicenseScanner().examples([prose(n, 15) for n in range(300)])
+    unseen = [own for own in examples if not any(case in own.text for case in HARD_CASES)]
+    model = LicenseScanner().fit_examples(unseen)
+    assert [row.licenses for row in scan(spark, model, HARD_CASES)] == list(HARD_CASES.values())
+
+
+def test_probability_and_similarity_equal_a_plain_version(spark, model):
+    def ngrams(text):
+        words = re.findall("[a-z0-9]+", text.lower())
+        return {tuple(words[at : at + n]) for n in (1, 2, 3) for at in range(len(words) - n + 1)}
+
+    def hashed(ngram):
+        data = np.frombuffer(" ".join(ngram).encode(), np.uint8)
+        return run_hashes(Words.of(data, np.array([0, len(data)])).hashes, len(ngram))[0]
+
+    paragraph = BSD_HEADER.split("\n\n")[1]
+    weights = dict(zip(model.vocabulary, model.weights))
+    margins = model.biases + sum(weights.get(hashed(ngram), 0) for ngram in ngrams(paragraph))
+    probability = math.prod(1 / (1 + np.exp(-margins[[0, 1 + list(FAMILIES).index("bsd")]])))
+    template = ngrams(FAMILIES["bsd"].notices[0])
+    similarity = len(template & ngrams(paragraph)) / len(template)
+    (found,) = scan(spark, model, [paragraph])[0].findings
+    assert [found.probability, found.similarity] == pytest.approx([probability, similarity], 1e-12)
+    assert 0.8 < similarity < 1
+
+
+def test_held_out_examples_are_recognised_with_calibrated_probabilities(model):
+    assert model.held_out["precision"] > 0.98 and model.held_out["recall"] > 0.95
+    assert model.held_out["calibration_error"] < 0.01
 
 
 def test_prose_mentions_and_odd_texts_have_no_findings(spark, model):
@@ -50,7 +110,8 @@ def test_prose_mentions_and_odd_texts_have_no_findings(spark, model):
 
 
 def test_a_saved_model_lists_each_family_once(spark, model, tmp_path):
-    text = "Released under the MIT License.\nAll rights reserved.\nReleased under the MIT License."
+    grant = "Released under the MIT License."
+    text = f"\n{prose(3, 60)}.\n".join([grant, "All rights reserved.", grant])
     first, second = scan(spark, saved_and_loaded(spark, model, tmp_path), [text, text])
     assert first.licenses == ["mit", "proprietary"]
     assert len(first.findings) == 3 and first.findings == second.findings
