@@ -11,9 +11,9 @@ encoded alone, stay those two (Berglund and van der Merwe 2023). Only such steps
 score, so the one finite path is what encoding the document in one go would give.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property, reduce
+from functools import cache, cached_property, lru_cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +25,8 @@ from tabforge.llm.arrays import as_lists, list_offsets, text_bytes
 # Appended to a model, this protobuf field turns off its dummy prefix and its trimming of spaces.
 VERBATIM_NORMALIZER = b"\x1a\x04\x18\x00\x20\x00"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+REMEMBERED_STEPS = 2**17
+NO_PATH = "no sequence of pieces encodes the text; is this a BPE model?"
 
 Span = tuple[int, int]
 
@@ -63,8 +65,26 @@ class Lattice:
         """Whether no piece runs from the end of a word into the space after it."""
         return not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
 
+    @cached_property
+    def stay_apart(self) -> Callable[[str, str], bool]:
+        """Whether the lattice has a step from one piece to another. Either may be empty."""
+
+        @lru_cache(REMEMBERED_STEPS)
+        def has_step(left: str, right: str) -> bool:
+            return self.processor.encode(left + right) == self._ids(left) + self._ids(right)
+
+        return has_step
+
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        """The ids of normalised texts. Each distinct word is encoded once, if words stay apart."""
+        """The ids of whole normalised texts, from the model's own encoder."""
+        return self._by_words(texts, partial(self.processor.encode, num_threads=1))
+
+    def trace(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids along the path through each of some :meth:`stretch` results."""
+        return self._by_words(texts, lambda words: list(map(self._backtrace, words)))
+
+    def _by_words(self, texts: Sequence[str], ids_of: Callable[[list], list]) -> pa.ListArray:
+        """Every path passes between words that stay apart, so each distinct one is done once."""
         data, edges = text_bytes(pa.array(texts, pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[edges] = True
@@ -76,7 +96,7 @@ class Lattice:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         coded = words.dictionary_encode()
-        distinct = self.processor.encode(coded.dictionary.to_pylist(), num_threads=1)
+        distinct = ids_of(coded.dictionary.to_pylist())
         ids = pa.array(distinct, pa.list_(pa.int32())).take(coded.indices)
         return as_lists(list_offsets(ids)[np.searchsorted(cuts, edges)], ids.flatten())
 
@@ -116,12 +136,38 @@ class Lattice:
             self._paths(text, entries, [(first, first)]), self._paths(text, [(last, last)], exits)
         )
 
-    def trace(self, text: str, begin: int, end: int, entry_state: int, exit_state: int) -> str:
-        """A chunk's part of the path: from the entry state's piece up to the exit state's."""
+    def stretch(self, text: str, begin: int, end: int, entry_state: int, exit_state: int) -> str:
+        """What a chunk has to trace: from the entry state's piece up to the exit state's."""
         start, _ = self.states(text, begin)[entry_state]
         stop, _ = self.states(text, end)[exit_state]
         return text[start:stop]
 
+    def _backtrace(self, text: str) -> list[int]:
+        """Walk the lattice's steps back from the end, trying the longest piece first.
+
+        Only one chain of steps leads back to any position, so a dead end is never tried again.
+        """
+        pieces, stay_apart, dead_ends = self.pieces, self.stay_apart, set()
+        path, end = [""], len(text)
+        while end:
+            for start in range(max(end - self.longest, 0), end):
+                piece = text[start:end]
+                is_piece = piece in pieces or start + 1 == end
+                if is_piece and start not in dead_ends and stay_apart(piece, path[-1]):
+                    path.append(piece)
+                    end = start
+                    break
+            else:
+                if len(path) == 1:
+                    raise ValueError(NO_PATH)
+                dead_ends.add(end)
+                end += len(path.pop())
+        return [piece_id for piece in path[:0:-1] for piece_id in self._ids(piece)]
+
+    def _ids(self, piece: str) -> list[int]:
+        """A piece's own id, or those of a character's bytes."""
+        return [self.pieces[piece]] if piece in self.pieces else self.processor.encode(piece)
+
     def _is_gap(self, text: str, cut: int) -> bool:
         return all(start == cut for start, _ in self.states(text, cut))
 
@@ -136,16 +182,12 @@ class Lattice:
             piece = self.processor.id_to_piece(piece_id)
             return len(piece) if piece in self.pieces else 1
 
-        def stay_apart(*pair: str) -> bool:
-            left, right = ([self.pieces[p]] if p in self.pieces else encode(p) for p in pair)
-            return encode("".join(pair)) == left + right
-
         @cache
         def path(opening: str, between: str, closing: str) -> float:
             ids = encode(between)
             second = between[: width(ids[0])] if ids else closing
             last_but_one = between[-width(ids[-1]) :] if ids else opening
-            if stay_apart(opening, second) and stay_apart(last_but_one, closing):
+            if self.stay_apart(opening, second) and self.stay_apart(last_but_one, closing):
                 return score(opening) + score(between)
             return -np.inf
 
@@ -165,7 +207,7 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     while len(below := levels[-1]) > 1:
         levels.append([reduce(max_plus, below[i : i + 2]) for i in range(0, len(below), 2)])
     if not np.isfinite(levels.pop()[0][0, 0]):
-        raise ValueError("no sequence of pieces encodes the text; is this a BPE model?")
+        raise ValueError(NO_PATH)
     states = [0, 0]
     for level in reversed(levels):
         refined = [0]

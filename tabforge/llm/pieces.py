@@ -60,9 +60,9 @@ class PieceCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``piece_ids``, and ``round_trip``: whether they decode to the ``text``.
 
-        A null text has null ids, and an empty one none. Every row comes back as often as it came.
-        Equal giant texts are encoded once, ties between merges go to the leftmost as in the model's
-        own encoder, other columns pass through, and an empty table stays empty.
+        A null text has null ids, and an empty one none. Every row comes back as often as it came,
+        in any order. Equal giant texts are encoded once, ties between merges go to the leftmost as
+        in the model's own encoder, other columns pass through, and an empty table stays empty.
         """
         is_giant = F.coalesce(F.length("text") > self.giant_chars, F.lit(False))
         encode = partial(_encode_whole, Lattice(self.model))
@@ -137,7 +137,7 @@ def _encode_whole(lattice: Lattice, texts: pa.Array) -> pa.Array:
 
 def _encode_traced(lattice: Lattice, *chunks_and_states: pa.Array) -> pa.Array:
     columns = [column.to_pylist() for column in chunks_and_states]
-    return lattice.encode(list(map(lattice.trace, *columns)))
+    return lattice.trace(list(map(lattice.stretch, *columns)))
 
 
 def _chunks(

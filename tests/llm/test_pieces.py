@@ -26,8 +26,8 @@ def test_chunks_cut_anywhere_give_the_ids_of_the_whole_text(lattice, runs):
     text = lattice.original.normalize(raw)
     chunks = list(pairwise([*range(0, len(text), 32), len(text)]))
     states = best_states([lattice.transfer(text, *chunk) for chunk in chunks])
-    traced = [lattice.trace(text, *chunk, *ends) for chunk, ends in zip(chunks, pairwise(states))]
-    assert lattice.encode(traced).flatten().to_pylist() == lattice.original.encode(raw)
+    parts = [lattice.stretch(text, *chunk, *ends) for chunk, ends in zip(chunks, pairwise(states))]
+    assert lattice.trace(parts).flatten().to_pylist() == lattice.original.encode(raw)
 
 
 def test_the_scan_finds_the_best_of_all_paths():
