@@ -5,7 +5,8 @@ most the sum of their coordinates' minima. A box holds the maxima of the points
 same sum bounds the overlap with every one of them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,10 @@ from tabforge.llm.arrays import ranges
 FAN_OUT = 8
 PACKING_DIMENSIONS = 4
 PAIRS_PER_STEP = 2_048
+STEPS_PER_SELECTION = 256
+
+# The positions of probes and of points, and the most that each pair's similarity can be.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Points(NamedTuple):
@@ -49,8 +54,8 @@ class CountTree:
             low, high = self.levels[-1]
             self.levels.append((low.reduced(np.minimum), high.reduced(np.maximum)))
 
-    def search(self, probes: Points, min_percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of probes and of points whose bound allows that Jaccard similarity."""
+    def search(self, probes: Points, min_percent: int) -> Iterator[Pairs]:
+        """The pairs of a probe and a point whose bound allows that Jaccard similarity."""
         everyone = np.arange(len(probes.tile))
         stack = [(len(self.levels) - 1, everyone, np.zeros_like(everyone))]
         while stack:
@@ -58,9 +63,9 @@ class CountTree:
             if len(probe) > PAIRS_PER_STEP:
                 stack.append((level, probe[PAIRS_PER_STEP:], box[PAIRS_PER_STEP:]))
                 probe, box = probe[:PAIRS_PER_STEP], box[:PAIRS_PER_STEP]
-            probe, box = _promising(probes, probe, *self.levels[level], box, min_percent)
+            probe, box, bound = _promising(probes, probe, *self.levels[level], box, min_percent)
             if level == 0:
-                yield probe, self.order[box]
+                yield probe, self.order[box], bound
             elif len(probe):
                 n_below = len(self.levels[level - 1][0].tile)
                 n_children = np.minimum(n_below - FAN_OUT * box, FAN_OUT)
@@ -68,6 +73,17 @@ class CountTree:
                 stack.append((level - 1, np.repeat(probe, n_children), children))
 
 
+def likeliest(found: Iterable[Pairs], n: int) -> Pairs:
+    """Each probe's ``n`` pairs with the highest bounds."""
+    kept = np.empty(0, int), np.empty(0, int), np.empty(0)
+    for steps in batched(found, STEPS_PER_SELECTION):
+        probe, point, bound = map(np.concatenate, zip(kept, *steps))
+        order = np.lexsort((-bound, probe))
+        order = order[ranges(0, np.bincount(probe)) < n]
+        kept = probe[order], point[order], bound[order]
+    return kept
+
+
 def _packing_order(points: Points) -> np.ndarray:
     """Sort by tile, then by label where it fills a box, then along a grid over the counts."""
     _, label_no, n_alike = np.unique(points.label, return_inverse=True, return_counts=True)
@@ -79,12 +95,13 @@ def _packing_order(points: Points) -> np.ndarray:
 
 def _promising(
     probes: Points, probe: np.ndarray, low: Points, high: Points, box: np.ndarray, min_percent: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Pairs:
     tile, label = probes.tile[probe], probes.label[probe]
     in_tile = (low.tile[box] <= tile) & (tile <= high.tile[box])
     worth_bounding = in_tile & ((low.label[box] != label) | (high.label[box] != label))
     probe, box = probe[worth_bounding], box[worth_bounding]
     overlap = np.minimum(probes.counts[probe], high.counts[box]).sum(axis=1)
     overlap = np.minimum(overlap, np.minimum(probes.reach[probe], high.reach[box]))
-    enough = (100 + min_percent) * overlap >= min_percent * (probes.size[probe] + low.size[box])
-    return probe[enough], box[enough]
+    union = probes.size[probe] + low.size[box] - overlap
+    enough = 100 * overlap >= min_percent * union
+    return probe[enough], box[enough], overlap[enough] / union[enough]

@@ -7,18 +7,21 @@
 4. The pairs that survive its bound are verified on their shingles.
 
 Classes need only enough links to connect them. So each cell's most central set probes first, and
-afterwards only the sets outside the cell's largest class do. A group of near copies then costs
-about one comparison per member, and still no link between two classes is missed.
+afterwards only the sets outside the cell's largest class do: at first just for their likeliest
+partners, for as long as that joins classes, and then for all. A group of near copies or of pages
+from one template then costs a few comparisons per member, and still no link between two classes is
+missed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.llm.arrays import (
@@ -34,13 +37,25 @@ from tabforge.llm.arrays import (
     text_function,
 )
 from tabforge.llm.components import component_roots, with_component_minimum, with_roots
-from tabforge.llm.count_tree import CountTree, Points
+from tabforge.llm.count_tree import CountTree, Points, likeliest
 from tabforge.llm.documents import KEY, computed_once, join_documents, keyed, unpacked, whole_row
 from tabforge.operators.joins import Measured, join_lookup
 
 # To show that a text has too many shingles of its own, this many times that share is looked up.
 WITNESS_MARGIN = 1.6
 ENTRY_FIELDS = ("node", "label", "size", "reach", "counts")
+N_LIKELIEST = 4
+# The likeliest partners are tried again while at least this share of the sets that tried link.
+MIN_SUCCESS = 0.5
+CANDIDATES = "a bigint, b bigint, bound double, is_partial boolean"
+
+
+class _Partners(Enum):
+    """Whom a set is compared with in each of its cells."""
+
+    HUB = auto()
+    LIKELIEST = auto()
+    ALL = auto()
 
 
 @dataclass(frozen=True)
@@ -96,7 +111,8 @@ class JaccardJoin:
         second gives each row's ``doc_id`` the ``representative`` that stands for its set there.
         """
         members, sets = self._sets(docs)
-        links = self._links(self._points(sets), roots=None, from_hubs=False)
+        points = self._points(sets)
+        links = self._verified(self._candidates(points, None, _Partners.ALL), points.rows)
         for end in "ab":
             firsts = sets.select(F.col("node").alias(end), F.col("first").alias(f"first_{end}"))
             links = links.join(firsts, end)
@@ -112,14 +128,29 @@ class JaccardJoin:
     def _classified(self, docs: DataFrame) -> DataFrame:
         """Each row's key and size, and the ``first`` of its class; null if it cannot have one."""
         members, sets = self._sets(docs)
-        points = self._points(sets)
-        roots = component_roots(self._links(points, roots=None, from_hubs=True))
-        further = Measured.of(self._links(points, roots, from_hubs=False).select("a", "b"))
-        if further.n_bytes:
-            roots = component_roots(further.rows.union(roots.rows))
+        roots = self._roots(self._points(sets))
         firsts = with_component_minimum(sets.select("node", "set_key", "first"), roots, "first")
         return join_lookup(members, firsts.drop("node"), ["set_key"])
 
+    def _roots(self, points: Measured) -> Measured:
+        """Connect the points by as few comparisons as will show every class."""
+        to_hubs = self._candidates(points, None, _Partners.HUB)
+        roots, partners = component_roots(self._verified(to_hubs, points.rows)), _Partners.LIKELIEST
+        while True:
+            tried = Measured.of(self._candidates(points, roots, partners)).rows
+            n_tried, is_partial = tried.agg(F.count_distinct("a"), F.bool_or("is_partial")).first()
+            if not n_tried:
+                return roots
+            involved = Measured.of(_ends(tried)).join_side
+            links = self._verified(tried, points.rows.join(involved, "node", "left_semi"))
+            links = Measured.of(links.select("a", "b")).rows
+            if n_linked := _ends(links).count():
+                roots = component_roots(links.union(roots.rows))
+            if not is_partial:
+                return roots
+            if n_linked < MIN_SUCCESS * n_tried:
+                partners = _Partners.ALL
+
     def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each row's ``set_key``, and a ``node`` for each set that has copies or may link."""
         own = self._own_shingles(docs)
@@ -180,17 +211,37 @@ class JaccardJoin:
             .withColumn("counts", _count_vector("shared", self.groups))
         )
 
-    def _links(self, points: Measured, roots: Measured | None, from_hubs: bool) -> DataFrame:
-        """Verified ``a, b, similarity`` between sets that ``roots`` do not connect yet."""
+    def _candidates(
+        self, points: Measured, roots: Measured | None, partners: _Partners
+    ) -> DataFrame:
+        """The probes ``a`` and points ``b`` that may link and that ``roots`` do not connect yet.
+
+        ``is_partial`` holds for some row if any such pair may have been left out.
+        """
         if roots is None:
             labelled = points.rows.withColumn("label", F.col("node"))
         else:
             labelled = with_roots(points.rows, roots).withColumnRenamed("root", "label")
-        entries = self._entries(labelled, from_hubs)
-        tiles = self._tiles(entries.join(points.join_side.select("node", "counts"), "node"))
-        search = partial(_search, groups=self.groups, min_percent=self.min_percent)
-        pairs = tiles.mapInArrow(search, "a bigint, b bigint").distinct()
-        shingles = points.rows.select("node", "size", "shared").hint("merge")
+        entries = self._entries(labelled, from_hubs=partners is _Partners.HUB)
+        is_brief = partners is _Partners.LIKELIEST
+        counts = points.join_side.select("node", "counts")
+        search = partial(_search, self.groups, self.min_percent, N_LIKELIEST if is_brief else None)
+        found = self._tiles(entries.join(counts, "node"), is_brief).mapInArrow(search, CANDIDATES)
+        if not is_brief:
+            return found
+        place = F.dense_rank().over(Window.partitionBy("a").orderBy(F.desc("bound"), "b"))
+        is_partial = F.bool_or(F.col("is_partial") | (F.col("place") > N_LIKELIEST))
+        return (
+            found.withColumn("place", place)
+            .withColumn("is_partial", is_partial.over(Window.partitionBy("a")))
+            .where(F.col("place") <= N_LIKELIEST)
+        )
+
+    def _verified(self, candidates: DataFrame, points: DataFrame) -> DataFrame:
+        """``a, b, similarity`` for the distinct candidates that link."""
+        ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+        pairs = candidates.where("a != b").select(ordered).distinct()
+        shingles = points.select("node", "size", "shared").hint("merge")
         for end in "ab":
             pairs = pairs.join(shingles.toDF(end, f"size_{end}", f"shared_{end}"), end)
         overlap = computed_once(F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint"))
@@ -251,8 +302,11 @@ class JaccardJoin:
         probed = Measured.of(left.where("n_probes > 0 AND n_members > 1"))
         return viable.drop("n_members").join(probed.join_side, "cell")
 
-    def _tiles(self, entries: DataFrame) -> DataFrame:
-        """One row for each block of a cell's members with each block of its probes."""
+    def _tiles(self, entries: DataFrame, is_brief: bool) -> DataFrame:
+        """One row for each block of a cell's members with each block of its probes.
+
+        In a brief search, a probe meets only the block that it is a member of.
+        """
 
         def blocks(count: str) -> tuple[Column, Column]:
             n_blocks = F.ceil(F.col(count) / self.tile_size)
@@ -262,19 +316,22 @@ class JaccardJoin:
             return F.struct(indexed.alias("i"), probing.alias("j"), F.lit(probes).alias("probes"))
 
         (own_i, every_i), (own_j, every_j) = blocks("n_members"), blocks("n_probes")
+        if is_brief:
+            every_i, own_j, every_j = F.array(own_i), own_i, F.array(own_i)
         as_point = F.transform(every_j, lambda j: role(own_i, j, False))
         as_probe = F.transform(every_i, lambda i: role(i, own_j, True))
         roles = F.when(F.col("is_probe"), F.concat(as_point, as_probe)).otherwise(as_point)
         entry = F.struct(*ENTRY_FIELDS)
+        is_partial = (F.lit(is_brief) & (F.col("n_members") > self.tile_size)).alias("is_partial")
         return (
-            entries.select("cell", *ENTRY_FIELDS, F.inline(roles))
-            .groupBy("cell", "i", "j")
+            entries.select("cell", is_partial, *ENTRY_FIELDS, F.inline(roles))
+            .groupBy("cell", "i", "j", "is_partial")
             .agg(
                 F.collect_list(F.when(~F.col("probes"), entry)).alias("points"),
                 F.collect_list(F.when(F.col("probes"), entry)).alias("probes"),
             )
             .where("size(points) > 0 AND size(probes) > 0")
-            .select("points", "probes")
+            .select("points", "probes", "is_partial")
         )
 
     def _min_overlap(self, size: Column) -> Column:
@@ -292,6 +349,10 @@ def _place() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("has_no_id"), *KEY)
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
 def _shingle_sets(texts: pa.Array, n: int, limit: int) -> pa.Array:
     data, edges = text_bytes(texts)
     words = Words.of(LOWER_CASE[data], edges)
@@ -322,9 +383,13 @@ def _count_vector(hashes: str, groups: int) -> Column:
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], groups: int, min_percent: int
+    groups: int, min_percent: int, n_likeliest: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Index a batch of tiles in one tree, and emit the pairs that its bound lets through."""
+    """Index a batch of tiles in one tree, and emit the pairs that its bound lets through.
+
+    With ``n_likeliest``, each probe keeps one pair more than that, which shows that there were
+    more. A probe that has met only a part of its cell says so in a pair with itself.
+    """
 
     def nodes_and_points(tiles: pa.Array) -> tuple[np.ndarray, Points]:
         *numbers, counts = tiles.flatten().flatten()
@@ -335,6 +400,17 @@ def _search(
     for batch in batches:
         point_nodes, points = nodes_and_points(batch["points"])
         probe_nodes, probes = nodes_and_points(batch["probes"])
-        for probe, point in CountTree(points).search(probes, min_percent):
-            ends = probe_nodes[probe], point_nodes[point]
-            yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends)})
+        found = CountTree(points).search(probes, min_percent)
+        if n_likeliest:
+            found = [likeliest(found, n_likeliest + 1)]
+        for probe, point, bound in found:
+            yield _candidate_rows(probe_nodes[probe], point_nodes[point], bound, False)
+        unfinished = probe_nodes[np.array(batch["is_partial"])[probes.tile]]
+        yield _candidate_rows(unfinished, unfinished, np.zeros(len(unfinished)), True)
+
+
+def _candidate_rows(
+    a: np.ndarray, b: np.ndarray, bound: np.ndarray, is_partial: bool
+) -> pa.RecordBatch:
+    flags = np.full(len(a), is_partial)
+    return pa.record_batch({"a": a, "b": b, "bound": bound, "is_partial": flags})

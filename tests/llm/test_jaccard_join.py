@@ -82,6 +82,24 @@ def test_one_row_of_each_class_stays_with_all_its_columns(results):
     assert all(row.first == row.row == "extra" and row["a.b"] == {1: 2} for row in results["kept"])
 
 
+def test_pages_from_one_template_cost_a_few_comparisons_each(spark, monkeypatch):
+    def page(choices):
+        return " ".join(f"w{n}-{choices[n // 25] if n % 25 == 12 else ''}" for n in range(400))
+
+    def counted(self, candidates, points):
+        compared.append(candidates.select("a", "b").where("a != b").distinct().count())
+        return verified(self, candidates, points)
+
+    compared, verified = [], JaccardJoin._verified
+    monkeypatch.setattr(JaccardJoin, "_verified", counted)
+    slots = np.random.default_rng(0).integers(0, 3, (1_000, 16))
+    found = JaccardJoin(tile_size=200).classes(documents(spark, list(enumerate(map(page, slots)))))
+    # Pages that differ in d slots share 396 - 5d of their 396 shingles, which links up to d = 8.
+    links = np.argwhere((slots[:, None] != slots).sum(axis=2) <= 8)
+    assert [row.component_id for row in sorted(found.collect())] == first_ids(range(1_000), links)
+    assert sum(compared) < 8 * 1_000 < len(links) / 10
+
+
 def test_an_empty_table_has_no_classes(results):
     assert results["empty"] == []
 
@@ -97,4 +115,4 @@ def test_the_tree_returns_exactly_the_pairs_that_the_bound_allows():
     allowed = 100 * overlap >= 80 * (np.add.outer(size, size) - overlap)
     allowed &= np.equal.outer(tile, tile) & np.not_equal.outer(label, label)
     found = np.concatenate(list(CountTree(points).search(points, 80)), axis=1)
-    assert sorted(found.T.tolist()) == np.argwhere(allowed).tolist() != []
+    assert sorted(found[:2].T.tolist()) == np.argwhere(allowed).tolist() != []
