@@ -1,4 +1,4 @@
-"""Exact near-duplicate detection among embeddings, by tiled comparison along principal axes.
+"""Near-duplicate detection among embeddings, by tiled comparison along principal axes.
 
 Unit vectors are rotated onto their principal axes, which puts most of a dot product into its first
 terms. Each group is sorted along the first axis and cut into tiles, and tiles too far apart on it
@@ -6,13 +6,15 @@ never meet. Two tiles accumulate their dot products a few axes at a time. What t
 can add is at most the product of the two remaining norms, so a vector drops out as soon as none of
 its pairs can reach the threshold. The rest is checked on the original values.
 
-No link is missed. In the worst case, when no axis stands out, the work grows with the square of a
-group's distinct vectors; it is then spread evenly over pairs of tiles.
+The tiles miss no link, but where no axis stands out their work grows with the square of a group.
+A large group is therefore first dealt to the cells of an index (see ``cell_index``), and each cell
+is tiled on its own. A pair counts in the first cell that it shares.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
+from tabforge.llm.arrays import as_lists
+from tabforge.llm.cell_index import CellIndex
 from tabforge.llm.components import component_roots, local_roots, with_component_minimum
 from tabforge.operators.joins import Measured, join_lookup
 from tabforge.operators.windows import over_ordered_groups
@@ -30,14 +34,19 @@ SLACK = 1e-9
 SLACK_PER_AXIS = 2.0**-20
 ROWS_PER_STRIP = 64
 GROUP = ("label", "length")
+CELL = (*GROUP, "cell")
 
 
 @dataclass(frozen=True)
 class Tile:
-    """Vectors as given, rotated to unit length, and with the norms of what follows each axis."""
+    """Vectors as given, rotated to unit length, and with the norms of what follows each axis.
+
+    ``earlier`` has each vector's cells that come before the tile's own, and NaN for the others.
+    """
 
     nodes: np.ndarray
     copies: np.ndarray
+    earlier: np.ndarray
     vectors: np.ndarray
     rotated: np.ndarray
     rest: np.ndarray
@@ -45,12 +54,13 @@ class Tile:
 
     @classmethod
     def of(cls, members: pa.StructArray, axes: np.ndarray) -> "Tile":
-        """Unpack structs of ``node, copies, vector``."""
-        nodes, copies, vectors = map(members.field, ("node", "copies", "vector"))
-        vectors = _matrix(vectors)
+        """Unpack structs of ``node, copies, earlier, vector``."""
+        nodes, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
+        earlier = np.array(members.field("earlier").flatten(), float).reshape(len(nodes), -1)
+        vectors = _matrix(members.field("vector"))
         rotated = _rotated(vectors, axes)
         rest = np.sqrt(np.cumsum(np.pad(rotated, ((0, 0), (0, 1)))[:, ::-1] ** 2, axis=1))[:, ::-1]
-        return cls(nodes.to_numpy(), copies.to_numpy(), vectors, *map(np.float32, (rotated, rest)))
+        return cls(nodes, copies, earlier, vectors, *map(np.float32, (rotated, rest)))
 
     def terms(self, places: np.ndarray, start: int, stop: int) -> np.ndarray:
         """Some vectors along a range of axes, then their norms after and before that range."""
@@ -100,7 +110,10 @@ class TileComparison:
                 continue
             x, y = left.vectors[rows], right.vectors[columns]
             cosines = x @ y.T / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1))
-            row, column = np.nonzero(cosines >= self.min_cosine)
+            is_new_link = cosines >= self.min_cosine
+            for own, other in product(left.earlier[rows].T, right.earlier[columns].T):
+                is_new_link &= own[:, None] != other
+            row, column = np.nonzero(is_new_link)
             pairs = np.stack([rows[row], columns[column]])
             yield pairs[:, pairs[0] < pairs[1]] if left is right else pairs
 
@@ -141,7 +154,11 @@ class EmbeddingDedup:
     A cosine that equals the threshold links. Other columns are ignored, and an empty table gives
     an empty result.
 
-    A vector is shuffled once for each tile that its own meets, so larger tiles shuffle less.
+    A label gets a cell for every ``vectors_per_cell`` distinct vectors, and each vector joins
+    ``probes`` of them. The index is fitted on a sample of at most ``max_cells`` vectors. It can
+    miss a link and never invents one. Labels so small that cells would save no work are compared in
+    full, and so is every label if ``exact`` is set. A vector is shuffled once for each tile that
+    its own meets, so larger tiles shuffle less.
     """
 
     min_cosine: float = 0.93
@@ -150,6 +167,10 @@ class EmbeddingDedup:
     label: str = "label"
     tile_size: int = 4_096
     axes_per_step: int = 16
+    exact: bool = False
+    vectors_per_cell: int = 512
+    probes: int = 5
+    max_cells: int = 8_192
 
     def __post_init__(self) -> None:
         if not -1 <= self.min_cosine <= 1:
@@ -166,21 +187,25 @@ class EmbeddingDedup:
             col(self.label).alias("label"),
             col(self.vector).alias("vector"),
         )
+        is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+        is_usable = F.col("label").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0)
+        halves = [F.xxhash64(F.lit(n), "label", "vector").alias(f"half_{n}") for n in (1, 2)]
+        rows = rows.withColumn("digest", F.when(is_usable, F.struct(halves)))
         nodes = self._distinct(rows)
         axes = principal_axes(nodes)
         compare = TileComparison(axes, self.min_cosine, self.axes_per_step).compare
-        compared = self._tile_pairs(nodes, axes).mapInArrow(compare, "a bigint, n bigint, b bigint")
-        found = Measured.of(compared).rows
+        tile_pairs = self._tile_pairs(self._in_cells(nodes, len(axes)), axes)
+        found = Measured.of(tile_pairs.mapInArrow(compare, "a bigint, n bigint, b bigint")).rows
         degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
         linked = (
             nodes.join(degrees, "node", "left")
             .withColumn("n_links", F.zeroifnull("n") + F.col("copies") - 1)
             .where("n_links > 0")
-            .select("node", "label", "vector", "n_links", "first")
+            .select("node", "digest", "n_links", "first")
         )
         results = with_component_minimum(linked, component_roots(found), "first")
         component_id = F.coalesce("first", "id")
-        return join_lookup(rows, results, ["label", "vector"]).select(
+        return join_lookup(rows.select("id", "digest"), results, ["digest"]).select(
             F.col("id").alias(self.key),
             F.zeroifnull("n_links").alias("n_links"),
             component_id.alias("component_id"),
@@ -189,17 +214,46 @@ class EmbeddingDedup:
 
     def _distinct(self, rows: DataFrame) -> DataFrame:
         """One numbered ``node`` for each usable vector of each label."""
-        is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-        is_usable = is_finite & F.exists("vector", lambda value: value != 0)
         return Measured.of(
-            rows.where(F.col("label").isNotNull() & is_usable)
-            .groupBy("label", "vector")
+            rows.where(F.col("digest").isNotNull())
+            .groupBy("digest", "label", "vector")
             .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
             .withColumns({"length": F.size("vector"), "node": F.monotonically_increasing_id()})
         ).rows
 
+    def _in_cells(self, nodes: DataFrame, length: int) -> DataFrame:
+        """Each node once for each ``cell`` that it joins, with its ``earlier`` cells."""
+        undivided = {"cell": F.lit(0), "earlier": F.array().cast("array<int>")}
+        # Cells cut the pairs by their number, and multiply them by the square of the probes.
+        n_cells = F.ceil(F.count("*") / self.vectors_per_cell).alias("n_cells")
+        large = nodes.where(F.col("length") == length).groupBy(*GROUP).agg(n_cells)
+        large = large.where(F.col("n_cells") > self.probes**2)
+        if self.exact or large.isEmpty():
+            return nodes.withColumns(undivided)
+        drawn = nodes.where(F.col("length") == length).orderBy("digest").limit(self.max_cells)
+        sample = _unit(_matrix(drawn.toArrow()["vector"].combine_chunks()))
+        index, probes = CellIndex.of(sample, 2 * max(self.min_cosine, 0) ** 2 - 1), self.probes
+        if len(index.pivots) <= probes**2:
+            return nodes.withColumns(undivided)
+
+        @F.arrow_udf("array<int>")
+        def nearest_cells(vectors: pa.Array, n_cells: pa.Array) -> pa.Array:
+            units, counts = _unit(_matrix(vectors)), n_cells.to_numpy()
+            cells = np.empty((len(units), probes), np.int32)
+            for count in np.unique(counts):
+                cells[counts == count] = index.cells(units[counts == count], count, probes)
+            return as_lists(probes * np.arange(len(cells) + 1), cells.ravel())
+
+        sized = join_lookup(nodes, large, GROUP)
+        indexed = sized.dropna(subset="n_cells")
+        indexed = Measured.of(indexed.withColumn("cells", nearest_cells("vector", "n_cells"))).rows
+        earlier = F.transform("cells", lambda cell: F.when(cell < F.col("cell"), cell))
+        divided = indexed.withColumn("cell", F.explode("cells")).withColumn("earlier", earlier)
+        others = sized.where("n_cells IS NULL").withColumns(undivided)
+        return others.unionByName(divided.drop("cells"))
+
     def _tile_pairs(self, nodes: DataFrame, axes: np.ndarray) -> DataFrame:
-        """The members of every two tiles of a group that lie near enough along the first axis."""
+        """The members of every two tiles of a cell that lie near enough along the first axis."""
 
         @F.arrow_udf("double")
         def along_first_axis(vectors: pa.Array) -> pa.Array:
@@ -211,30 +265,30 @@ class EmbeddingDedup:
 
         ranked = over_ordered_groups(
             nodes.withColumn("at", along_first_axis("vector")),
-            GROUP,
+            CELL,
             ["at", "node"],
             lambda groups: groups.with_running_totals({"rank": F.lit(1)}),
             sized_like=nodes,
         )
         tiles = Measured.of(
-            ranked.groupBy(*GROUP, F.expr(f"(rank_so_far - 1) div {self.tile_size} AS tile")).agg(
+            ranked.groupBy(*CELL, F.expr(f"(rank_so_far - 1) div {self.tile_size} AS tile")).agg(
                 F.min("at").alias("low"),
                 F.max("at").alias("high"),
-                F.collect_list(F.struct("node", "copies", "vector")).alias("members"),
+                F.collect_list(F.struct("node", "copies", "earlier", "vector")).alias("members"),
             )
         ).rows
         # Sweep along the axis: where a tile's reach ends, the last tile begun is its last partner.
         reach = F.col("high") + math.sqrt(2 - 2 * self.min_cosine + SLACK)
-        events = tiles.select(*GROUP, "tile", F.posexplode(F.array("low", reach)))
-        sweep = Window.partitionBy(*GROUP).orderBy("col")
+        events = tiles.select(*CELL, "tile", F.posexplode(F.array("low", reach)))
+        sweep = Window.partitionBy(*CELL).orderBy("col")
         pairs = (
             events.withColumn("last", F.max("tile").over(sweep))
             .where("pos = 1")
-            .select(*GROUP, "tile", F.explode(F.sequence("tile", "last")).alias("partner"))
+            .select(*CELL, "tile", F.explode(F.sequence("tile", "last")).alias("partner"))
         )
-        members = tiles.select(*GROUP, "tile", "members").hint("merge")
+        members = tiles.select(*CELL, "tile", "members").hint("merge")
         partners = members.withColumnsRenamed({"tile": "partner", "members": "others"})
-        met = pairs.join(members, [*GROUP, "tile"]).join(partners, [*GROUP, "partner"])
+        met = pairs.join(members, [*CELL, "tile"]).join(partners, [*CELL, "partner"])
         return met.select("members", F.expr("IF(tile = partner, NULL, others) AS others"))
 
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -22,6 +23,10 @@ def unit(vector):
     return values / np.linalg.norm(values)
 
 
+def members(vectors):
+    return [dict(node=n, copies=1, earlier=[], vector=list(v)) for n, v in enumerate(vectors)]
+
+
 def brute_force(rows):
     ids, units = [row[0] for row in rows], [unit(row[1]) for row in rows]
     usable = [n for n, row in enumerate(rows) if units[n] is not None and row[2] is not None]
@@ -53,6 +58,22 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch):
     assert ordered(found) == ordered(brute_force(rows))
 
 
+def test_the_index_finds_nearly_every_link_once_and_invents_none(spark):
+    random = np.random.default_rng(5)
+    bases, turns = np.linalg.qr(random.normal(size=(500, 64, 2))).Q.transpose(2, 0, 1)
+    cosines = np.where(np.arange(500) < 400, 0.931, 0.929)[:, None]
+    copies = random.normal(size=64) + 0.1 * random.normal(size=(500, 64))
+    vectors = np.vstack([bases, cosines * bases + np.sqrt(1 - cosines**2) * turns, copies])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    rows += [(2_000 + n, vector, 1) for n, vector in enumerate(copies[:9].tolist())]
+    embeddings, expected = table(spark, rows, SCHEMA), np.array(brute_force(rows))
+    dedup = EmbeddingDedup(vectors_per_cell=5, tile_size=200)
+    found = np.array(sorted(dedup.classes(embeddings).collect()))
+    assert (found[1_000:] == expected[1_000:]).all() and (found[:, 1] <= expected[:, 1]).all()
+    assert found[:1_000, 1].sum() >= 0.98 * expected[:1_000, 1].sum() > 0
+    assert (sorted(replace(dedup, exact=True).classes(embeddings).collect()) == expected).all()
+
+
 def test_a_cosine_on_the_threshold_links_and_one_below_does_not(spark):
     rows = [(1, [1.0, 0, 0, 0], 7), (2, [1.0, 1, 1, 1], 7), (3, [1.0, -1, -1, -1.000000001], 7)]
     found = EmbeddingDedup(min_cosine=0.5).classes(table(spark, rows, SCHEMA)).collect()
@@ -69,16 +90,14 @@ def test_the_leading_axis_comes_first_and_the_bound_keeps_only_what_can_link(spa
     rows = [(32, vector) for vector in vectors]
     axes = principal_axes(table(spark, rows, "length int, vector array<double>"))
     assert abs(axes[9, 0]) == pytest.approx(1, abs=0.1)
-    members = [{"node": n, "copies": 1, "vector": list(v)} for n, v in enumerate(vectors)]
-    tile, everyone = Tile.of(pa.array(members), axes), np.arange(200)
+    tile, everyone = Tile.of(pa.array(members(vectors)), axes), np.arange(200)
     rows, columns = TileComparison(axes, 0.93, 8).survivors(tile, everyone, tile, everyone)
     assert rows.tolist() == columns.tolist() == [20, 150]
 
 
 def compared(vectors, axes_per_step):
     """The rows that one tile of these vectors yields, along random axes."""
-    members = [{"node": n, "copies": 1, "vector": list(v)} for n, v in enumerate(vectors)]
-    tiles = pa.array([members, None])
+    tiles = pa.array([members(vectors), None])
     batch = pa.record_batch({"members": tiles[:1], "others": tiles[1:]})
     axes = np.linalg.qr(np.random.default_rng(2).normal(size=2 * [len(vectors[0])])).Q
     (found,) = TileComparison(axes, 0.93, axes_per_step).compare([batch])
