@@ -11,10 +11,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import col
+from tabforge.functions.columns import ColumnOrName, col
 from tabforge.llm.arrays import (
     Words,
     as_lists,
@@ -87,11 +87,28 @@ class QualityClassifier(Stage):
     l2: float = 1e-4
     seed: int = 42
 
+    def fit_by_id(self, docs: DataFrame, labels: DataFrame) -> QualityModel:
+        """``fit`` with a table of one label per ``doc_id``, to which no text has to travel."""
+        offers = self._offers(docs, "doc_id")
+        labelled = labels.select("doc_id", col(self.label).alias("y"))
+        return self._trained(docs, offers.join(labelled.hint("merge"), "doc_id"))
+
     def _fit(self, docs: DataFrame) -> QualityModel:
+        return self._trained(docs, self._offers(docs, col(self.label).alias("y")))
+
+    def _offers(self, docs: DataFrame, other: ColumnOrName) -> DataFrame:
+        """The ``lot`` and size of each text with words, and another column."""
+        described = [self._lot().alias("lot"), F.octet_length("text").alias("n_bytes"), other]
+        return docs.where(F.col("text").rlike(WORD)).select(described)
+
+    def _lot(self) -> Column:
+        return F.xxhash64(F.lit(self.seed), "text")
+
+    def _trained(self, docs: DataFrame, offers: DataFrame) -> QualityModel:
         network = GatedAttention(N_FEATURES, self.n_encoded, self.n_gates)
         random = np.random.default_rng(self.seed)
         state = np.outer([1, 0, 0], network.initial_parameters(random)).astype(np.float32)
-        x, offsets, labels = self._sample(docs)
+        x, offsets, labels = self._sample(docs, offers)
         if not len(labels):
             return QualityModel(0 * state[0], self.n_encoded, self.n_gates, self.passage_words)
         sizes = np.diff(offsets)
@@ -103,18 +120,16 @@ class QualityClassifier(Stage):
             adam_step(state, gradient + self.l2 * state[0], step + 1, step_size)
         return QualityModel(state[0], self.n_encoded, self.n_gates, self.passage_words)
 
-    def _sample(self, docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _sample(self, docs: DataFrame, offers: DataFrame) -> tuple[np.ndarray, ...]:
         """The passages of the sampled texts, their offsets by text, and the labels."""
-        labelled = docs.where(col(self.label).isin(0, 1) & F.col("text").rlike(WORD)).select(
-            F.xxhash64(F.lit(self.seed), "text").alias("lot"), "text", col(self.label).alias("y")
-        )
-        texts = labelled.groupBy("lot").agg(F.avg("y"), F.max(F.octet_length("text")))
+        texts = offers.where(F.col("y").isin(0, 1)).groupBy("lot").agg(F.avg("y"), F.max("n_bytes"))
         labels, room = {}, self.max_bytes
         for lot, label, n_bytes in texts.orderBy("lot").take(self.max_documents):
             if n_bytes <= room:
                 labels[lot], room = label, room - n_bytes
         lots = small_table(docs.sparkSession, [(lot,) for lot in labels], "lot bigint")
-        chosen = labelled.join(F.broadcast(lots), "lot", "left_semi").dropDuplicates(["lot"])
+        drawn = docs.select(self._lot().alias("lot"), "text")
+        chosen = drawn.join(F.broadcast(lots), "lot", "left_semi").dropDuplicates(["lot"])
         describe = partial(_flat_features, passage_words=self.passage_words)
         table = chosen.select("lot", text_function(describe, "array<float>", "text")).toArrow()
         features = table.sort_by("lot").column(1).combine_chunks()

@@ -6,6 +6,7 @@ defaults to the environment variable ``TOKENIZER_DIR``.
 """
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,7 +89,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _in_fold(0, of=5).alias("held_out"), "text"
     )
     labels = _quality_by_id(read(spark, data_dir, "labels").where(~_in_fold(0, of=5)))
-    model = QualityClassifier("quality").fit(join_documents(docs, labels, "inner", ["doc_id"]))
+    model = QualityClassifier("quality").fit_by_id(docs, labels)
     predicted = flag(F.col("score") >= MIN_QUALITY_SCORE).alias("predicted")
     return model.transform(docs).select("doc_id", "held_out", "score", predicted, "attention")
 
@@ -120,12 +121,14 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame) -> QualityRulesModel:
     return QualityRules().fit(marked.withColumn("trusted", F.col("quality") == 1))
 
 
-def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per row: ``doc_id``, ``n_pieces``, ``round_trip`` and ``piece_ids``."""
+def encode_and_verify(
+    docs: DataFrame, tokenizer_dir: str | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_pieces``, ``round_trip``, ``piece_ids`` and the carried columns."""
     codec = PieceCodec.from_file(_vocabulary(tokenizer_dir, PIECE_MODEL))
     n_pieces = F.zeroifnull(F.array_size("piece_ids")).cast("bigint").alias("n_pieces")
-    encoded = codec.encode(docs.select("doc_id", "text"))
-    return encoded.select("doc_id", n_pieces, "round_trip", "piece_ids")
+    encoded = codec.encode(docs.select("doc_id", "text", *carried))
+    return encoded.select("doc_id", n_pieces, "round_trip", "piece_ids", *carried)
 
 
 def _quality_by_id(labels: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tabforge.llm.attention import GatedAttention
 from tabforge.llm.quality_classifier import QualityClassifier
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import saved_and_loaded
 
 LEARNER = QualityClassifier("good", passage_words=20, steps=400)
@@ -43,6 +43,58 @@ def test_gradients_equal_finite_differences():
     np.testing.assert_allclose(network.gradient(start, x, offsets, y), differences, atol=1e-7)
 
 
+def plain_features(text):
+    """One row per passage, word by word."""
+    words, rows = [word.encode() for word in words_of(text)], []
+    n_passages = -(-len(words) // LEARNER.passage_words)
+    for passage in range(n_passages):
+        places = [at for at in range(len(words)) if at * n_passages // len(words) == passage]
+        data, lengths = b"".join(words[at] for at in places), [len(words[at]) for at in places]
+        row = [(data.count(byte) / len(data)) ** 0.5 for byte in range(256)]
+        row += [np.mean(np.minimum(lengths, 16) == length) ** 0.5 for length in range(1, 17)]
+        for n in (1, 2, 5):
+            runs = [words[at : at + n] for at in range(len(words) - n + 1)]
+            for since in (places[0], 0):
+                row.append(np.mean([words[at : at + n] in runs[since:at] for at in places]))
+        rows.append([*row, np.log(len(places) / LEARNER.passage_words)])
+    return rows
+
+
+def plain_score(parameters, passages):
+    """Gated attention, passage by passage."""
+    weights = iter(parameters.tolist())
+
+    def layer(n_inputs, n_outputs):
+        *rows, biases = [[next(weights) for _ in range(n_outputs)] for _ in range(n_inputs + 1)]
+        return lambda values: np.dot(values, rows) + biases
+
+    encode, signal, gate = layer(len(passages[0]), 32), layer(32, 16), layer(32, 16)
+    weigh, output = layer(16, 1), layer(32, 1)
+    encoded = [np.maximum(encode(passage), 0) for passage in passages]
+    odds = [np.exp(weigh(np.tanh(signal(h)) / (1 + np.exp(-gate(h)))))[0] for h in encoded]
+    pooled = sum(own * h for own, h in zip(odds, encoded)) / sum(odds)
+    return 1 / (1 + np.exp(-output(pooled)[0])), np.divide(odds, sum(odds))
+
+
+def test_scores_and_attention_equal_a_plain_version(spark, model):
+    texts = [text_of(300), text_of(301), "a b c d e f " * 9, *ODD_TEXTS[3:]]
+    for row in model.transform(documents(spark, list(enumerate(texts)))).collect():
+        score, attention = plain_score(model.parameters, plain_features(row.text))
+        np.testing.assert_allclose([row.score, *row.attention], [score, *attention], atol=1e-5)
+
+
+def test_labels_in_their_own_table_give_the_same_model(spark, model):
+    docs = labelled(spark, range(120))
+    by_id = LEARNER.fit_by_id(docs.drop("good"), docs.select("doc_id", "good"))
+    assert (by_id.parameters == model.parameters).all()
+
+
+def test_a_text_with_conflicting_labels_learns_their_mean(spark):
+    docs = documents(spark, [(n, text_of(0)) for n in range(4)])
+    docs = docs.withColumn("good", F.sign("doc_id"))
+    assert LEARNER.fit(docs).transform(docs).first().score == pytest.approx(0.75, abs=0.01)
+
+
 def test_attention_finds_the_bad_passage_of_held_out_documents(spark, model, tmp_path):
     held_out = labelled(spark, range(200, 260)).dropna(subset="doc_id")
     for row in saved_and_loaded(spark, model, tmp_path).transform(held_out).collect():

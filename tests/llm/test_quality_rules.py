@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,14 @@ def test_the_filter_agrees_with_the_verdicts_of_a_saved_model(spark, docs, model
     assert {row.score for row in judged} == {"extra"}
 
 
+def test_a_score_on_the_threshold_is_kept(docs, model, judged):
+    row = next(row for row in judged if row.kept and row.doc_id is not None)
+    own = docs.where((F.col("doc_id") == row.doc_id) & (F.col("text") == row.text))
+    for min_score, is_kept in [(row.log_ratio, True), (math.nextafter(row.log_ratio, 9), False)]:
+        moved = replace(model, min_score=min_score)
+        assert moved.transform(own).first().kept == own.select(moved.keeps()).first()[0] == is_kept
+
+
 def test_scoring_needs_neither_python_nor_a_shuffle(spark, model):
     scored = model.transform(spark.range(3).selectExpr("string(id) AS text"))
     assert not re.search("Python|Arrow|Exchange", plan_of(scored))

@@ -1,16 +1,19 @@
 """The queries and the pipeline with their production settings, on the supplied tables."""
 
+import math
 import zlib
 from collections import Counter
 from functools import partial
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabforge.cli import queries_of
 from tabforge.llm import __main__ as command_line
 from tabforge.llm import queries
+from tabforge.llm.quality_classifier import QualityModel
 from tabforge.plans import sql_definition
 from tabforge.runtime import concurrently
 from tabforge.sources.tables import table_path
@@ -128,11 +131,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
         labelled = table(spark, labels, "doc_id bigint, quality int")
         labelled.write.parquet(table_path(tmp_path / name, "labels"))
 
-    inputs = []
+    inputs, files = [], []
 
     def recorded(stage, spark, docs, folder):
         if folder.endswith("full"):
             inputs.append(docs.collect())
+            files[:] = [(file, pd.read_parquet(file).doc_id) for file in docs.inputFiles()]
         return stage(spark, docs, folder)
 
     stages = [(name, partial(recorded, stage)) for name, stage in corpus_pipeline.STAGES]
@@ -149,3 +153,33 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert all(own[0].asDict().keys() == inputs[0][0].asDict().keys() for own in inputs)
     assert Counter(row.doc_id for row in encoded) == mixed
     assert all(row.round_trip for row in encoded) and nothing == []
+    for file, ids in files:
+        in_order = sorted((r.position, r.doc_id) for r in encoded if f"part-{r.shard:05}" in file)
+        assert in_order == [(n, None if pd.isna(own) else own) for n, own in enumerate(ids)]
+    assert mixed[33] and sum(len(ids) for _, ids in files) == len(encoded)
+
+
+def test_each_stage_alone_handles_odd_rows(spark, tiny_dir):
+    long, plain = prose("long", 9_000), prose("plain", 60)
+    rows = [*enumerate(ODD_TEXTS), (7, long), (None, plain), (8, plain), (8, plain)]
+    docs = documents(spark, rows)
+    runs = [partial(stage, spark, docs, tiny_dir) for _, stage in corpus_pipeline.STAGES]
+    results = concurrently(spark, *runs)
+    assert all(result.columns == docs.columns for result in results[:-1])
+    filtered, distinct, cut, mixed = (Counter(row[:2] for row in r.collect()) for r in results[:-1])
+    assert set(filtered) <= set(rows[6:]) and filtered[8, plain] == 2 * filtered[None, plain]
+    assert distinct == Counter([*rows[:7], (8, plain)])
+    assert cut == Counter([*rows[:7], *rows[-2:]])
+    assert set(mixed) == set(rows[3:]) and mixed[8, plain] in (2, 4)
+    encoded = results[-1].collect()
+    assert Counter(row.doc_id for row in encoded) == Counter(doc_id for doc_id, _ in rows)
+    assert all(row.round_trip and (row.piece_ids is None) == (row.doc_id == 0) for row in encoded)
+
+
+def test_a_quality_score_on_the_threshold_counts_as_good(spark, tiny_dir, monkeypatch):
+    def fixed(_, docs):
+        score = F.when(F.col("doc_id") % 2 == 0, 0.3).otherwise(math.nextafter(0.3, 0))
+        return docs.withColumns({"score": score, "attention": F.array()})
+
+    monkeypatch.setattr(QualityModel, "_transform", fixed)
+    assert queries.quality_scores(spark, tiny_dir).where("predicted = doc_id % 2").isEmpty()
