@@ -2,7 +2,8 @@
 
 Each stage is a function of a session, the previous stage's table and the folder of input tables.
 All but the last return the columns that they were given. What a stage does with nulls, empty
-texts, ties and repeated rows is stated with it, and an empty table stays empty.
+texts, ties and repeated rows is stated with it. In every stage, very long texts are processed
+whole, further columns may have any names, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -23,7 +24,8 @@ from tabforge.session import build_session
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive or unlike the well-labelled documents.
 
-    Null and empty texts go. Repeated rows share their verdict.
+    Null and empty texts go, and a score on the threshold stays. A very long text is judged whole.
+    Repeated rows share their verdict. Other columns pass through, whatever their names.
     """
     return docs.where(fit_quality_rules(docs, read(spark, sf_dir, "labels")).keeps())
 
@@ -31,7 +33,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near copies, that with the smallest id; null ids come last.
 
-    Texts without words are copies of nothing, and stay.
+    Texts without words are copies of nothing, and stay. Very long ones are compared whole. Of
+    repeated rows one stays. Other columns pass through, whatever their names.
     """
     return JaccardJoin().deduplicate(docs)
 
@@ -39,7 +42,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of each passage of 50 words, and recount ``n_chars``.
 
-    A document that loses every word goes. Null, empty and short texts stay as they are.
+    A document that loses every word goes. Null, empty and short texts stay as they are, and very
+    long ones are searched whole. The smallest id has the first occurrence, and repeated rows are
+    one document that is cut alike in each. Other columns pass through, whatever their names.
     """
     cut = PassageDedup().deduplicate(docs)
     return cut.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -48,14 +53,27 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until the sources meet their targets, and shuffle.
 
-    Null is a source of its own. Texts without words are never drawn.
+    Null is a source of its own. Texts without words are never drawn, very long ones are drawn
+    whole, and repeated rows together. Ties in the random order go to the smaller id. Other columns
+    pass through, whatever their names.
     """
     return MIXER.mix(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into SentencePiece ids, null for a null text, and check that they decode."""
-    return encode_and_verify(docs)
+    """Turn every row into SentencePiece ids, and check that they decode.
+
+    ``shard`` and ``position`` keep the mix: they are the number of the file that the row was read
+    from and its place there, or null if there is none. A null text has null ids and an empty one
+    none. Very long texts are encoded whole, ties between merges go to the leftmost, and repeated
+    rows all come back. No other column is read.
+    """
+    places = dict.fromkeys(["shard", "position"], F.lit(None).cast("bigint"))
+    if docs.inputFiles():
+        stored = docs.metadataColumn("_metadata")
+        number = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+        places = {"shard": number, "position": stored["row_index"]}
+    return encode_and_verify(docs.withColumns(places), carried=list(places))
 
 
 STAGES = [
