@@ -5,11 +5,20 @@ write files also take ``output_dir``; without it they use a new folder in the sh
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 
 def sql_definition(query: Callable) -> str | None:
-    """The DuckDB SQL beside a query's code that states its result, if there is any."""
+    """The DuckDB SQL beside a query's code that states its result, if there is any.
+
+    A comment ``-- include <file>`` stands for the text of that file.
+    """
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    return _expanded(path) if path.exists() else None
+
+
+def _expanded(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"-- include (\S+)\n", lambda line: _expanded(path.parent / line[1]), text)
