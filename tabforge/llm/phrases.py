@@ -50,6 +50,7 @@ IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + BLANKS))
 # The sample's threshold lies this many standard deviations below a just frequent phrase's mean.
 SAFETY_DEVIATIONS = 2
 SCORE_UNITS = 1_000
+SHARES_PER_HEAT = 256
 BUCKETS_PER_SHUFFLE_PARTITION = 3
 # The phrases of a bundle, one per line, have each been seen ``f`` times.
 BUNDLES = "bucket int, lang string, is_border boolean, f bigint, phrases string"
@@ -201,8 +202,12 @@ def _wide(count: Column) -> Column:
 
 
 def _ranked(scored: DataFrame, top: int) -> DataFrame:
-    """Rank hashed shares of each language first, so that only their leaders meet in one task."""
-    for keys in (["lang", F.pmod(F.xxhash64("phrase"), _shuffle_partitions(scored))], ["lang"]):
+    """Rank hashed shares of each language first, so that a task meets only a few leaders."""
+    heats, n_shares = [], _shuffle_partitions(scored)
+    while n_shares > 1:
+        heats.append(["lang", F.pmod(F.xxhash64("phrase"), n_shares)])
+        n_shares = math.ceil(n_shares / SHARES_PER_HEAT)
+    for keys in [*heats, ["lang"]]:
         order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
         scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return scored.withColumn("rank", F.col("rank").cast("bigint"))
