@@ -11,6 +11,7 @@ whole, further columns may have any names, and an empty table stays empty.
 import argparse
 from contextlib import ExitStack
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +69,11 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     none. Very long texts are encoded whole, ties between merges go to the leftmost, and repeated
     rows all come back. No other column is read.
     """
-    places = dict.fromkeys(["shard", "position"], F.lit(None).cast("bigint"))
-    if docs.inputFiles():
+    try:
         stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        places = dict.fromkeys(["shard", "position"], F.lit(None).cast("bigint"))
+    else:
         number = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
         places = {"shard": number, "position": stored["row_index"]}
     return encode_and_verify(docs.withColumns(places), carried=list(places))

@@ -7,6 +7,7 @@ validates the average of the epoch before, and several networks can train in it
 Features should be standardised.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -27,7 +28,11 @@ from tabforge.models.samples import Samples
 from tabforge.operators.splits import TEST, holdouts, random_holdout
 from tabforge.runtime import small_table
 
+log = logging.getLogger(__name__)
+
 COPIES_SETTING, DEFAULT_COPIES = "spark.tabforge.network.copies", 4
+# An epoch of a copy with this many rows takes about a minute.
+SLOW_ROWS_PER_COPY = 10_000_000
 # A copy meets its rows in the order of their hashes, and in each epoch shuffles so many at once.
 SHUFFLED_ROWS = 100_000
 
@@ -144,6 +149,8 @@ class _NetworkLearner(Learner):
         columns, units = zip(*map(self._example, samples.tables))
         rows = samples.stacked(columns)
         sizes = sample_sizes(rows, len(columns))
+        if max(sizes) > copies * SLOW_ROWS_PER_COPY:
+            log.warning("%d copies share %d rows; raise %s", copies, max(sizes), COPIES_SETTING)
         runs = [_Run(self._new_replica(hidden, sample_no)) for hidden, sample_no in variants]
         how = Descent(self.is_classifier, self.l2, self.batch_size, self.step_size)
         with Blocks.hashed(rows, sizes, [copies] * len(sizes), ["key"]) as blocks:

@@ -86,7 +86,8 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     for stage_no, (head, *rest) in groupby(sorted(lines, key=itemgetter("place")), _stage_no):
         kind = PortableStage.kinds[head["kind"]]
         items = {kind.long_field: [line["item"] for line in rest]} if kind.long_field else {}
-        tables = {n: spark.read.parquet(_table_path(path, stage_no, n)) for n in head["tables"]}
+        names = head.get("tables", [])
+        tables = {name: spark.read.parquet(_table_path(path, stage_no, name)) for name in names}
         stages.append(kind(**head["state"], **items, **tables))
     return PipelineModel(stages)
 
