@@ -5,22 +5,23 @@ their label and bins if it cuts only between bins. One aggregation reduces the r
 to such cells, and every later pass reads the cells alone.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
-from tabforge.models.base import feature_array
-from tabforge.models.blocks import SAMPLE, Block, Blocks, n_parts, sample_sizes
+from tabforge.models.base import NoTrainingRows, feature_array
+from tabforge.models.blocks import SAMPLE, Block, Blocks, n_parts
 from tabforge.models.grid import FeatureGrid, to_bins, with_bins
 from tabforge.models.samples import Samples
-from tabforge.runtime import checkpoint, concurrently
+from tabforge.runtime import checkpoint
 
 CELLS_PER_TASK = 8_000
+CELLS_PER_BIN = 32
 
 
 class Cells(NamedTuple):
@@ -32,15 +33,18 @@ class Cells(NamedTuple):
 
 
 def exact_cells(samples: Samples, features: Sequence[str], label: str, max_bins: int) -> Cells:
-    """Cells that also have their values ``x``. One grid serves all samples."""
+    """Cells that also have their values ``x``.
+
+    An exact search finds the same cuts in any grid, so one serves all samples, and it is placed by
+    the cells with the lowest seeds instead of by further passes.
+    """
     columns = {"x": feature_array(features), "label": col(label).cast("double")}
-    counted, grid = concurrently(
-        samples.rows.sparkSession,
-        lambda: _counted(samples.stacked([columns] * len(samples.parts))),
-        lambda: FeatureGrid.fit(samples.rows, features, max_bins),
-    )
-    prepare = partial(_with_own_bins, grid.edges)
-    return _packed(counted, list(columns), [grid] * len(samples.parts), prepare)
+    cells, sizes = _counted(samples, [columns] * len(samples.parts))
+    drawn = cells.orderBy("seed").limit(CELLS_PER_BIN * max_bins).select("x").toArrow()
+    x = drawn["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(features))
+    grid = FeatureGrid.of_values(features, x, max_bins)
+    blocks = _packed(cells, sizes, list(columns), partial(_with_own_bins, grid.edges))
+    return Cells(blocks, [grid] * len(sizes), sizes)
 
 
 def binned_cells(samples: Samples, features: Sequence[str], label: str, max_bins: int) -> Cells:
@@ -48,24 +52,27 @@ def binned_cells(samples: Samples, features: Sequence[str], label: str, max_bins
     grids = FeatureGrid.fit_each(samples, features, max_bins)
     rows, lists = with_bins(samples.rows, grids)
     columns = [{"bins": bins, "label": col(label).cast("double")} for bins in lists]
-    counted = _counted(samples._replace(rows=rows).stacked(columns))
-    return _packed(counted, ["bins", "label"], grids, _by_columns)
+    cells, sizes = _counted(samples._replace(rows=rows), columns)
+    return Cells(_packed(cells, sizes, ["bins", "label"], _by_columns), grids, sizes)
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    cells = rows.groupBy(rows.columns).agg(F.count("*").alias("counts"))
-    return checkpoint(cells.withColumn("seed", F.xxhash64(*rows.drop(SAMPLE).columns)))
+def _counted(samples: Samples, columns: Sequence[Mapping]) -> tuple[DataFrame, list[int]]:
+    """The stored cells of all samples, and how many each sample has."""
+    observation, key = Observation(), list(columns[0])
+    counts = [F.count_if(F.col(SAMPLE) == n).alias(str(n)) for n in range(len(columns))]
+    cells = samples.stacked(columns).groupBy(SAMPLE, *key).agg(F.count("*").alias("counts"))
+    stored = checkpoint(cells.withColumn("seed", F.xxhash64(*key)).observe(observation, *counts))
+    sizes = [observation.get.get(str(n)) for n in range(len(columns))]
+    if not all(sizes):
+        raise NoTrainingRows()
+    return stored, sizes
 
 
 def _packed(
-    cells: DataFrame,
-    key: Sequence[str],
-    grids: Sequence[FeatureGrid],
-    prepare: Callable[[Block], Block],
-) -> Cells:
-    sizes = sample_sizes(cells, len(grids))
+    cells: DataFrame, sizes: Sequence[int], key: Sequence[str], prepare: Callable[[Block], Block]
+) -> Blocks:
     counts = [n_parts(size, CELLS_PER_TASK) for size in sizes]
-    return Cells(Blocks.hashed(cells, sizes, counts, key, prepare), grids, sizes)
+    return Blocks.hashed(cells, sizes, counts, key, prepare)
 
 
 def _with_own_bins(edges: Sequence[Sequence[float]], cells: Block) -> Block:

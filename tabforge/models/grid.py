@@ -42,8 +42,7 @@ class FeatureGrid(NamedTuple):
         cls, samples: Samples, features: Sequence[str], max_bins: int
     ) -> list["FeatureGrid"]:
         """The grid that each sample would get alone, all from the same passes."""
-        if not 2 <= max_bins <= MOST_BINS:
-            raise ValueError(f"max_bins must lie between 2 and {MOST_BINS}")
+        _check(max_bins)
         grids = []
         for found in value_bins(samples.rows, features, max_bins, F.col(PART), samples.parts):
             if not all(found):
@@ -55,6 +54,18 @@ class FeatureGrid(NamedTuple):
             grids.append(cls(features, edges, sum(each.size for each in found[0])))
         return grids
 
+    @classmethod
+    def of_values(cls, features: Sequence[str], x: np.ndarray, max_bins: int) -> "FeatureGrid":
+        """The like for a rows-by-features matrix that is at hand."""
+        _check(max_bins)
+        edges = []
+        for values in x.T:
+            highs = np.unique(values)
+            if len(highs) >= max_bins:
+                highs = np.unique(np.sort(values)[np.arange(1, max_bins) * len(x) // max_bins])
+            edges.append(np.nextafter(highs, np.inf).tolist())
+        return cls(features, edges, len(x))
+
     @property
     def widths(self) -> list[int]:
         """The number of bins of each feature."""
@@ -91,3 +102,8 @@ def to_bins(edges: Sequence[Sequence[float]], matrix: np.ndarray) -> np.ndarray:
     """The bins of a rows-by-features matrix, exactly as :func:`with_bins` finds them."""
     bins = [np.searchsorted(starts, values, "right") for starts, values in zip(edges, matrix.T)]
     return np.array(bins, np.int16).T
+
+
+def _check(max_bins: int) -> None:
+    if not 2 <= max_bins <= MOST_BINS:
+        raise ValueError(f"max_bins must lie between 2 and {MOST_BINS}")

@@ -65,7 +65,7 @@ def _study_budget(table: DataFrame, output: JobOutput) -> DataFrame:
     task = Task.classification(table, KEY, TREE_FEATURES, "is_aaa").stored()
     label = task.label
     tree = TreeClassifier(task.features, label, class_sizes=task.counts[TRAIN]).fit(task.train)
-    scored = checkpoint(tree.transform(task.test).select(KEY, label, PROBABILITY, PREDICTED_LABEL))
+    scored = tree.transform(task.test).select(KEY, label, PROBABILITY, PREDICTED_LABEL)
     roc, cells = concurrently(
         output.spark,
         lambda: roc_analysis(scored, label, PROBABILITY),
@@ -90,8 +90,8 @@ def _study_budget(table: DataFrame, output: JobOutput) -> DataFrame:
 
 
 def _explanations(name: str, task: Task, tree: DecisionTree) -> dict[str, DataFrame]:
-    importances = tree.importances(task.rows.sparkSession)
+    spark = task.rows.sparkSession
     return {
-        f"{name}_rules": tree.segments(task.train, task.label),
-        f"{name}_importances": rank_features(importances, len(task.features)),
+        f"{name}_rules": tree.training_segments(spark),
+        f"{name}_importances": rank_features(tree.importances(spark), len(task.features)),
     }

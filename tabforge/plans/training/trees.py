@@ -30,7 +30,7 @@ def tree_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of both trees: its split, its training rows and their mean target."""
 
     def explain(task: Task, tree: DecisionTree) -> DataFrame:
-        return tree.segments(task.train, task.label).drop("rule")
+        return tree.training_segments(spark).drop("rule")
 
     return _explain_both(spark, data_dir, explain)
 

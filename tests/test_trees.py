@@ -44,6 +44,7 @@ def test_a_rule_selects_exactly_its_segment(spark, tiny_dir):
     nodes = tree.segments(task.train, task.label).collect()
     counted = task.train.agg(*[F.count_if(F.expr(node.rule)) for node in nodes]).first()
     assert list(counted) == [node.n_rows for node in nodes]
+    assert tree.training_segments(spark).collect() == nodes
 
 
 def test_the_month_matters_most_to_both_trees(spark, small_dir):
