@@ -32,7 +32,7 @@ PREDICTION_FIELDS = {"lang_pred": "string", "score": "double", "code_bits": "dou
 PREDICTION_TYPE = ", ".join(map(" ".join, PREDICTION_FIELDS.items()))
 HAS_LETTER = r"\p{L}"
 # Up to this many codes, of 16 bytes each, travel to the texts. More are fetched by blocks of texts.
-MAX_BROADCAST_CODES = 2_000_000
+MAX_BROADCAST_CODES = 2**23
 BLOCK_BYTES = 2**20
 
 
