@@ -93,7 +93,7 @@ def _search(
     for _ in range(2):
         totals, drifts, errors, is_impure, cuts, spans = yield probe(
             measure=partial(_pieces_of_grid, tree, nodes, means, candidates, widths),
-            conclude=partial(_surveyed, candidates, min_leaf),
+            conclude=partial(_assessed, candidates, min_leaf),
             n_slots=int(candidates.sum(axis=0) @ widths),
         )
         # The root's mean is not known beforehand. If the guess cost too many digits, ask again.
@@ -225,7 +225,7 @@ def _ordinal(values: np.ndarray) -> np.ndarray:
     return (bits ^ (bits >> 63 | np.int64(-(2**63)))).view(np.uint64)
 
 
-def _surveyed(candidates: np.ndarray, min_leaf: int, pieces: _Pieces) -> tuple:
+def _assessed(candidates: np.ndarray, min_leaf: int, pieces: _Pieces) -> tuple:
     """Each node's amounts, mean deviation, squared error and impurity, then :func:`_judged`."""
     slots, *tallies = pieces
     node, feature = np.nonzero(candidates)
