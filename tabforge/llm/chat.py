@@ -251,4 +251,5 @@ def _loss_spans(segments: Column) -> Column:
         return F.struct((start + length).alias("end"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(segments, F.struct(F.lit(0).alias("end"), none.alias("spans")), step)["spans"]
+    start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
+    return F.aggregate(segments, start, step)["spans"]
