@@ -24,8 +24,8 @@ from tabforge.functions.numeric import sigmoid
 from tabforge.models.backprop import Descent, descend, forward, initial_parameters, layers_of
 from tabforge.models.base import Learner, Predictor, batch_score
 from tabforge.models.blocks import Block, Blocks, sample_sizes
-from tabforge.models.samples import Samples
-from tabforge.operators.splits import TEST, holdouts, random_holdout
+from tabforge.models.samples import PART, Samples
+from tabforge.operators.splits import TEST, holdouts_of_samples
 from tabforge.runtime import small_table
 
 log = logging.getLogger(__name__)
@@ -146,7 +146,8 @@ class _NetworkLearner(Learner):
         if copies < 1:
             raise ValueError("a network needs at least one copy")
         samples = samples.filtered(self._usable_rows)
-        columns, units = zip(*map(self._example, samples.tables))
+        units = self._units(samples)
+        columns = list(map(self._example, self._validation_rows(samples), units))
         rows = samples.stacked(columns)
         sizes = sample_sizes(rows, len(columns))
         if max(sizes) > copies * SLOW_ROWS_PER_COPY:
@@ -173,26 +174,33 @@ class _NetworkLearner(Learner):
             for run in runs
         ]
 
-    def _example(self, rows: DataFrame) -> tuple[dict[str, Column], tuple[float, float]]:
-        """A row as tasks take it, and the center and spread of the rows' label."""
-        center, spread = 0.0, 1.0
-        if not self.is_classifier:
-            center, spread = rows.agg(F.avg(col(self.label)), F.stddev_pop(col(self.label))).first()
-        columns = {
+    def _example(self, validates: Column, units: tuple[float, float]) -> dict[str, Column]:
+        """A row as tasks take it."""
+        center, spread = units
+        return {
             "key": col(self.key),
-            "validates": self._validates(rows),
+            "validates": validates,
             "x": F.array(*map(finite, self.features)).cast("array<float>"),
             "y": ((finite(self.label) - center) / (spread or 1)).cast("float"),
         }
-        return columns, (center, spread)
 
-    def _validates(self, rows: DataFrame) -> Column:
-        if not self.validation:
-            return F.lit(False)
-        seed = f"{self.seed}:validation"
+    def _units(self, samples: Samples) -> list[tuple[float, float]]:
+        """The center and spread of each sample's label, all from one pass."""
         if self.is_classifier:
-            return holdouts(rows, self.key, self.label, 2, self.validation, seed)[0].part == TEST
-        return random_holdout(rows, self.key, self.validation, seed).part == TEST
+            return [(0.0, 1.0)] * len(samples.parts)
+        labels = [F.when(F.col(PART).isin(*own), col(self.label)) for own in samples.parts]
+        moments = [F.struct(F.avg(label), F.stddev_pop(label)) for label in labels]
+        return list(map(tuple, samples.rows.agg(*moments).first()))
+
+    def _validation_rows(self, samples: Samples) -> list[Column]:
+        """Per sample, whether a row is held out to rate the epochs."""
+        if not self.validation:
+            return [F.lit(False)] * len(samples.parts)
+        label, seed = self.label if self.is_classifier else None, f"{self.seed}:validation"
+        splits = holdouts_of_samples(
+            samples.rows, self.key, PART, samples.parts, label, self.validation, seed
+        )
+        return [split.part == TEST for split in splits]
 
     def _new_replica(self, hidden: Sequence[int], sample_no: int) -> _Replica:
         widths = [len(self.features), *hidden, 1]

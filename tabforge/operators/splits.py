@@ -8,7 +8,7 @@ comparison with that token.
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -76,6 +76,46 @@ def holdouts(
     return tokens.holdouts(test_size)
 
 
+def holdouts_of_samples(
+    df: DataFrame,
+    key: str,
+    group: str,
+    samples: Sequence[Collection[int]],
+    label: str | None = None,
+    test_size: float = 0.3,
+    seed: Seed = 42,
+) -> list[Holdout]:
+    """The split that each sample would get alone, all from the same two passes over ``df``.
+
+    A sample is the rows whose ``group`` is one of some numbers, so samples may overlap. With a
+    ``label``, of up to ``MAX_INLINE_CLASSES`` classes, splits are stratified. Without one they are
+    random, and all rows count under the class 0. Rows outside a sample are not in its test part.
+    """
+    groups = sorted(set().union(*samples))
+    value = F.lit(0) if label is None else nan_to_null(df.schema[label])
+    stratum = F.struct(col(group).alias("group"), value.alias("value"))
+    rows, max_strata = df.where(col(group).isin(groups)), len(groups) * MAX_INLINE_CLASSES
+    tokens = _Tokens.of(rows, shuffle_token(key, seed), stratum, max_strata)
+    strata = tokens.sizes
+    if len({each.value for each in strata}) > MAX_INLINE_CLASSES:
+        raise ValueError(f"{label} has over {MAX_INLINE_CLASSES} classes")
+
+    sizes, quotas = {frozenset(own): Counter() for own in samples}, {}
+    for own, classes in sizes.items():
+        for each, size in strata.items():
+            if each.group in own:
+                classes[each.value] += size
+        quotas[own] = _quotas(classes, _test_rows(classes.total(), test_size))
+    wanted = {_SampleClass(own, c): quota for own in quotas for c, quota in quotas[own].items()}
+    ends = dict(zip(wanted, tokens.cuts(list(wanted.items()))))
+
+    def holdout(own: frozenset[int]) -> Holdout:
+        is_test = tokens.below({each: end for each, end in ends.items() if each.groups == own})
+        return _holdout(is_test, sizes[own], quotas[own])
+
+    return [holdout(frozenset(own)) for own in samples]
+
+
 def split_stratified(
     df: DataFrame, key: str, label: str, test_size: float = 0.3, seed: Seed = 42
 ) -> DataFrame:
@@ -142,6 +182,14 @@ def held_out_rows(df: DataFrame) -> DataFrame:
     return filter_equals(df, SPLIT, TEST)
 
 
+@dataclass(frozen=True)
+class _SampleClass:
+    """One class of one sample. It spans several strata, which are pairs of group and value."""
+
+    groups: frozenset[int]
+    value: Hashable
+
+
 @dataclass
 class _Cut:
     """The search for a text that a given number of one class's tokens lie below.
@@ -157,7 +205,7 @@ class _Cut:
 
     def narrow(self, counts: _PrefixCounts) -> None:
         """Move on to the longer prefix within which the cut falls."""
-        for prefix, size in counts[self.stratum]:
+        for prefix, size in _counts_of(counts, self.stratum):
             if not prefix.startswith(self.prefix):
                 continue
             if self.ahead < size:
@@ -202,12 +250,14 @@ class _Tokens:
         ends = dict(zip(quotas, self.cuts(list(quotas.items()))))
 
         def holdout(sizes: Mapping[Hashable, int]) -> Holdout:
-            is_test = any_of(_in_class(self.stratum, c) & (self.token < ends[c]) for c in sizes)
-            train, test = {c: sizes[c] - quotas[c] for c in sizes}, {c: quotas[c] for c in sizes}
-            return Holdout(_part(is_test), {TRAIN: train, TEST: test})
+            return _holdout(self.below({c: ends[c] for c in sizes}), sizes, quotas)
 
         return holdout(self.sizes), holdout({ALL: self.total})
 
+    def below(self, ends: Mapping[Hashable, str]) -> Column:
+        """Whether a row is of one of some classes, and its token lies below that class's end."""
+        return any_of(_in_class(self.stratum, c) & (self.token < end) for c, end in ends.items())
+
     def cuts(self, wanted: Sequence[tuple[Hashable, int]]) -> list[str]:
         """For each class and number, a text that exactly so many of its tokens lie below."""
         cuts = [_Cut(stratum, ahead) for stratum, ahead in wanted]
@@ -241,10 +291,29 @@ def _by_stratum(rows: Sequence[Row]) -> _PrefixCounts:
     return {stratum: sorted(prefixes.items()) for stratum, prefixes in counts.items()}
 
 
+def _counts_of(counts: _PrefixCounts, stratum: Hashable) -> Sequence[tuple[str, int]]:
+    if not isinstance(stratum, _SampleClass):
+        return counts[stratum]
+    merged = Counter()
+    for group in stratum.groups:
+        merged.update(dict(counts.get((group, stratum.value), ())))
+    return sorted(merged.items())
+
+
 def _in_class(stratum: Column, value: Hashable) -> Column:
+    if isinstance(value, _SampleClass):
+        in_sample = stratum["group"].isin(sorted(value.groups))
+        return in_sample & stratum["value"].eqNullSafe(value.value)
     return F.lit(True) if value is ALL else stratum.eqNullSafe(value)
 
 
+def _holdout(
+    is_test: Column, sizes: Mapping[Hashable, int], quotas: Mapping[Hashable, int]
+) -> Holdout:
+    train, test = {c: sizes[c] - quotas[c] for c in sizes}, {c: quotas[c] for c in sizes}
+    return Holdout(_part(is_test), {TRAIN: train, TEST: test})
+
+
 def _test_rows(rows: int, test_size: float) -> int:
     if not 0 <= test_size <= 1:
         raise ValueError("test_size must lie between 0 and 1")

@@ -3,7 +3,7 @@
 import csv
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -35,6 +35,22 @@ def matrix_table(spark, x: np.ndarray, y: np.ndarray, partitions: int = 3) -> Da
     return spark.createDataFrame(columns).repartition(partitions)
 
 
+def with_scan_counter(df: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same table, and a function that says how often it was read since it was last asked."""
+    rows_read, n_rows = df.sparkSession.sparkContext.accumulator(0), df.count()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def scans() -> float:
+        so_far, rows_read.value = rows_read.value, 0
+        return so_far / n_rows
+
+    return df.mapInArrow(counted, df.schema), scans
+
+
 def column_by_id(df: DataFrame, name: str) -> np.ndarray:
     """One column's values in the order of ``id``, with NaN for null."""
     return df.select("id", name).toPandas().sort_values("id")[name].to_numpy(float)

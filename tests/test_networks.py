@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabforge.models import backprop, blocks
+from tabforge.models.base import NoTrainingRows
 from tabforge.models.networks import COPIES_SETTING, NetworkClassifier, NetworkRegressor
+from tabforge.models.samples import PART, Samples
 from tabforge.operators.splits import held_out_rows, split_stratified
 from tabforge.plans.tasks import budget_task
 from tabforge.plans.training import networks
@@ -15,6 +17,7 @@ from tests.support import (
     rows_of,
     saved_and_loaded,
     settings_changed,
+    with_scan_counter,
 )
 
 LEARNER = NetworkClassifier(["a", "b"], "y", key="id", hidden=(16, 8), max_epochs=25)
@@ -66,6 +69,22 @@ def test_networks_depend_on_neither_the_cluster_nor_company(spark, xor, kind):
     assert (alone.parameters == in_company.parameters).all()
 
 
+@pytest.mark.parametrize("kind", [NetworkClassifier, NetworkRegressor])
+def test_nested_samples_share_their_scans_and_get_their_own_networks(xor, kind):
+    learner = kind(["a", "b"], "y", key="id", hidden=(4,), max_epochs=2)
+    plain = xor.where("id < 6000").withColumn(PART, F.expr("int(id % 7)"))
+    (rows, scans), counts = with_scan_counter(plain), []
+    for ends in ([3, 7], range(1, 8)):
+        together = learner.fit_samples(Samples(rows, [range(end) for end in ends]))
+        counts.append(scans())
+    assert counts[0] == counts[1] <= 5
+    alone = learner.fit(plain.where(f"{PART} < 3"))
+    assert together[2].validation_scores == alone.validation_scores
+    assert (together[2].parameters == alone.parameters).all()
+    with pytest.raises(NoTrainingRows):
+        learner.fit_samples(Samples(plain, [[0], [9]]))
+
+
 def test_one_copy_is_one_adam_run_over_all_rows_however_they_are_stored(spark, xor, monkeypatch):
     rows = xor.where("id < 3000")
     data = rows.orderBy(F.xxhash64("id")).select("a", "b", "y").toPandas().to_numpy(np.float32)

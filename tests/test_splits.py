@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -46,6 +48,30 @@ def test_many_classes_with_one_huge_class_split_the_same_way(spark):
     assert rows_of(splits.stratified_sizes(df, "id", "label")) == rows_of(counted)
 
 
+@pytest.mark.parametrize("listed", [1, 20_000])
+@pytest.mark.parametrize("label", ["label", None])
+def test_overlapping_samples_are_each_split_as_if_alone(spark, monkeypatch, label, listed):
+    monkeypatch.setattr(splits, "MAX_LISTED_TOKENS", listed)
+    classes = [None, "a", "b", "b", "b", "", "b"]
+    rows = [(n, n % 5 if n % 41 else None, classes[n % 7]) for n in range(3000)] + [(-1, 3, "rare")]
+    df = table(spark, rows, "id int, part int, label string")
+    samples = [[0], [0, 1], range(5), [1, 3], [1, 0], [9], []]
+    found = splits.holdouts_of_samples(df, "id", "part", samples, label)
+    parts = dict(df.select("id", F.array(*[split.part for split in found])).collect())
+    for place, (own, split) in enumerate(zip(samples, found, strict=True)):
+        labels = {key: value if label else 0 for key, part, value in rows if part in own}
+        expected = held_out_keys(labels)
+        assert {key for key in parts if parts[key][place] == splits.TEST} == expected
+        assert +Counter(split.sizes[splits.TEST]) == Counter(map(labels.get, expected))
+        assert sum(split.sizes[splits.TRAIN].values()) == len(labels) - len(expected)
+
+
+def test_samples_with_too_many_classes_are_refused(spark):
+    df = spark.range(200).selectExpr("id", "id % 2 AS part", "id % 100 AS label")
+    with pytest.raises(ValueError, match="over 64 classes"):
+        splits.holdouts_of_samples(df, "id", "part", [[0], [1]], "label")
+
+
 @pytest.mark.parametrize("rows", [3, 378])
 def test_samples_are_nested_prefixes_of_the_order(spark, rows):
     samples = dict(splits.with_nested_samples(spark.range(rows), "id", "first").collect())
