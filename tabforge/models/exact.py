@@ -39,6 +39,8 @@ FINER, LISTED_ROWS = 256, 1_024
 PIECES_PER_SPAN = 256
 # A piece's slot is the number of its span, followed by this many bits for its place in the span.
 PLACE_BITS = 40
+# A span lies within one bin of the grid, except for the first ones, whose pieces are the bins.
+ALL_BINS = -1
 
 # Ahead of its amounts, a piece sums by how much its targets lie above and below the node's mean,
 # and their squares. It also has the least and the most of its values and of those deviations.
@@ -111,9 +113,10 @@ def _search(
         asked, spans = _within_slots(spans, spans["n_slots"])
         asked = asked[np.lexsort((asked["low"], asked["feature"], asked["node"]))]
         finer_cuts, finer_spans = yield probe(
-            measure=partial(_pieces_of_spans, tree, nodes, means, asked),
+            measure=partial(_pieces_of_spans, tree, nodes, means, asked, widths),
             conclude=partial(_judged, asked, best, slack, min_leaf, PIECES_PER_SPAN),
             n_slots=int(asked["n_slots"].sum()),
+            concerns=partial(_near_any_span, tree, nodes, asked, widths),
         )
         cuts = _contenders(np.concatenate([cuts, finer_cuts]), best, slack)
         # The newest spans go first, so that few are ever waiting.
@@ -156,16 +159,22 @@ def _pieces_of_grid(
 
 
 def _pieces_of_spans(
-    tree: Tree, nodes: np.ndarray, means: np.ndarray, spans: np.ndarray, examples: Examples
+    tree: Tree,
+    nodes: np.ndarray,
+    means: np.ndarray,
+    spans: np.ndarray,
+    widths: Sequence[int],
+    examples: Examples,
 ) -> _Pieces:
     """A block's pieces within the spans, which are sorted by node, feature and value."""
     (all_cells, all_places), parts = _located(tree, nodes, examples), []
     for feature in np.unique(spans["feature"]):
         numbers = np.flatnonzero(spans["feature"] == feature)
         node, low, high, shift = (spans[name][numbers] for name in ("node", "low", "high", "shift"))
-        values = examples.x[:, feature].take(all_cells)
-        near = np.isin(all_places, node) & (low.min() <= values) & (values <= high.max())
-        cells, places, values = all_cells[near], all_places[near], values[near]
+        bins = examples.bins[:, feature].take(all_cells)
+        near = _in_bins_of(spans[numbers], len(nodes), widths[feature], all_places, bins)
+        cells, places = all_cells[near], all_places[near]
+        values = examples.x[cells, feature]
         # Complex numbers sort by their real and then their imaginary part.
         span = np.searchsorted(node + 1j * low, places + 1j * values, "right") - 1
         inside = (span >= 0) & (node[span] == places) & (values <= high[span])
@@ -177,6 +186,30 @@ def _pieces_of_spans(
     return _merged(parts)
 
 
+def _near_any_span(
+    tree: Tree,
+    nodes: np.ndarray,
+    spans: np.ndarray,
+    widths: Sequence[int],
+    x: np.ndarray,
+    bins: np.ndarray,
+) -> np.ndarray:
+    places, is_near = tree.places_among(nodes, x), np.zeros(len(x), bool)
+    for feature in np.unique(spans["feature"]):
+        own = spans[spans["feature"] == feature]
+        is_near |= _in_bins_of(own, len(nodes), widths[feature], places, bins[:, feature])
+    return is_near & (places >= 0)
+
+
+def _in_bins_of(
+    spans: np.ndarray, n_nodes: int, width: int, places: np.ndarray, bins: np.ndarray
+) -> np.ndarray:
+    """Which cells share their node and bin with one of a feature's spans."""
+    has_span = np.zeros((n_nodes, width), bool)
+    has_span[spans["node"], spans["bin"]] = True
+    return has_span.take(places * width + bins)
+
+
 def _located(tree: Tree, nodes: np.ndarray, examples: Examples) -> tuple[np.ndarray, np.ndarray]:
     """The cells that count towards one of the nodes, and that node's place."""
     places = tree.places_among(nodes, examples.x)
@@ -241,7 +274,8 @@ def _assessed(candidates: np.ndarray, min_leaf: int, pieces: _Pieces) -> tuple:
     is_impure[filled] = least[DEVIATION] < most[DEVIATION]
 
     nothing = np.zeros((len(node), 1))
-    spans = records(node=node, feature=feature, before=nothing, after=nothing)
+    bins = np.full(len(node), ALL_BINS)
+    spans = records(node=node, feature=feature, bin=bins, before=nothing, after=nothing)
     best = np.where(is_impure, -np.inf, np.inf)
     cuts, open_spans = _judged(spans, best, TIE_SHARE * errors, min_leaf, 1, pieces)
     return totals, drifts, errors, is_impure, cuts, open_spans
@@ -289,9 +323,11 @@ def _judged(
     rows, n_pieces = np.add.reduceat(own[ROWS, live], starts), last - first + 1
     n_steps = np.where(rows <= LISTED_ROWS * n_pieces, 2 ** (PLACE_BITS - 1), FINER * n_pieces)
     step = (_ordinal(high) - _ordinal(low)) / n_steps
+    outer_bin = spans["bin"][span[first]]
     return cuts, records(
         node=node[first],
         feature=feature[first],
+        bin=np.where(outer_bin == ALL_BINS, slots[first] % 2**PLACE_BITS, outer_bin),
         low=low,
         high=high,
         shift=np.maximum(np.frexp(step)[1] - 1, 0).astype(np.uint64),

@@ -8,6 +8,8 @@ from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Se
 from functools import partial
 from typing import Any, NamedTuple
 
+import numpy as np
+
 from tabforge.models.blocks import Add, Block, Blocks
 from tabforge.models.growing import Examples
 
@@ -20,7 +22,9 @@ COLLECTED_SLOTS = 2**19
 class Probe(NamedTuple):
     """What to ``measure`` in each block, how to ``add`` that up, and what to ``conclude`` from it.
 
-    The probe carries a tree of ``n_nodes``, and its histogram has at most ``n_slots``.
+    The probe carries a tree of ``n_nodes``, and its histogram has at most ``n_slots``. If only some
+    cells can count, ``concerns`` marks them by their values and bins. Leaving out the others, whose
+    targets may be costly to work out, does not change the answer.
     """
 
     measure: Callable[[Examples], Any]
@@ -28,6 +32,7 @@ class Probe(NamedTuple):
     conclude: Callable[[Any], Any]
     n_nodes: int
     n_slots: int
+    concerns: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
 
 type Grower[Result] = Generator[Probe, Any, Result]
@@ -38,7 +43,7 @@ Source = tuple[int, Callable[[Block], Examples]]
 def grow_together[Result](
     blocks: Blocks,
     growers: Sequence[Grower[Result]],
-    source_of: Callable[[int], Source],
+    source_of: Callable[[int, Probe], Source],
     before_pass: Callable[[Sequence[int]], None] | None = None,
 ) -> list[Result]:
     """Run growers of one kind to their ends. ``before_pass`` is told which ones take part."""
@@ -78,9 +83,10 @@ def fits_budget(n_nodes: int) -> bool:
 
 
 def _answers(
-    blocks: Blocks, probes: Mapping[int, Probe], source_of: Callable[[int], Source]
+    blocks: Blocks, probes: Mapping[int, Probe], source_of: Callable[[int, Probe], Source]
 ) -> dict[int, Any]:
-    measure = partial(_measure, {n: (*source_of(n), probe.measure) for n, probe in probes.items()})
+    questions = {n: (*source_of(n, probe), probe.measure) for n, probe in probes.items()}
+    measure = partial(_measure, questions)
     (add,) = {probe.add for probe in probes.values()}
     if blocks.fan_in * sum(probe.n_slots for probe in probes.values()) <= COLLECTED_SLOTS:
         return {n: probes[n].conclude(total) for n, total in blocks.sums(measure, add).items()}

@@ -26,6 +26,7 @@ from tests.support import (
     rows_of,
     saved_and_loaded,
     table,
+    with_scan_counter,
 )
 
 FEATURES = ["a", "b", "c"]
@@ -103,6 +104,28 @@ def test_only_the_lighter_of_two_siblings_is_counted(examples, monkeypatch):
     assert len(shares) > 9 and 0 < min(shares) and max(shares) <= 0.5
 
 
+@pytest.mark.parametrize("exact", [False, True])
+def test_margins_are_worked_out_only_for_the_cells_that_a_pass_concerns(spark, monkeypatch, exact):
+    def counted_margin(name, start, newest, cells):
+        n_margins.add(len(cells["label"]))
+        return margin(name, start, newest, cells)
+
+    def of_all_cells(run, probe):
+        return source(run, probe._replace(concerns=None))
+
+    n_margins = spark.sparkContext.accumulator(0)
+    margin, source = boosting._margin, boosting._Run.source
+    monkeypatch.setattr(boosting, "_margin", counted_margin)
+    x = np.random.default_rng(4).normal(size=(4_000, 3))
+    df = matrix_table(spark, x, 1 * (x[:, 0] * x[:, 1] + x[:, 0] > x[:, 2]))
+    learner = GradientBoosting(["x0", "x1"], "y", n_trees=3, exact=exact)
+    sparing, spared_count = learner.fit(df), n_margins.value
+    monkeypatch.setattr(boosting._Run, "source", of_all_cells)
+    thorough, full_count = learner.fit(df), n_margins.value - spared_count
+    assert 0 < spared_count < 0.75 * full_count
+    assert (probabilities(sparing, df) == probabilities(thorough, df)).all()
+
+
 def test_gradient_boosting_equals_the_textbook_version(local, examples):
     model = GradientBoosting(FEATURES, "y", n_trees=25, subsample=1).fit(examples)
     for n_trees in (4, 25):
@@ -171,20 +194,13 @@ def test_shared_passes_and_many_blocks_change_nothing(examples, monkeypatch, lea
 
 
 def test_overlapping_samples_share_their_scans_and_get_their_own_models(spark):
-    def counted(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
-    rows_read = spark.sparkContext.accumulator(0)
     columns = ["id", "id * 7 % 1000 AS x", "int(sin(id * 7 % 1000 / 90) > sin(id)) AS y"]
     plain = spark.range(2_000).selectExpr(*columns, f"int(id % 7) AS {PART}")
-    rows, learners, scans = plain.mapInArrow(counted, plain.schema), all_three(["x"], 2), []
+    (rows, scans), learners, counts = with_scan_counter(plain), all_three(["x"], 2), []
     for ends in ([3, 7], range(1, 8)):
-        before = rows_read.value
         together = fit_each(Samples(rows, [range(end) for end in ends]), learners)
-        scans.append((rows_read.value - before) / 2_000)
-    assert scans[0] == scans[1] <= 8
+        counts.append(scans())
+    assert counts[0] == counts[1] <= 8
     for name, alone in fit_ensembles(plain.where(f"{PART} < 3"), learners).items():
         assert (probabilities(together[name][2], plain) == probabilities(alone, plain)).all()
 
