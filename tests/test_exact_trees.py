@@ -8,7 +8,7 @@ import pytest
 from tabforge.models import blocks, exact, passes
 from tabforge.models.boosting import BoostedRegressor
 from tabforge.models.grid import to_bins
-from tabforge.models.growing import Examples, Rules
+from tabforge.models.growing import Examples, Rules, Sieve
 from tabforge.models.subtrees import cell_layout, grow_subtrees
 from tabforge.models.trees import TreeClassifier, TreeRegressor
 from tests.local_models import boosted_outputs, exact_tree
@@ -141,3 +141,39 @@ def test_the_boosted_regressor_equals_the_textbook_version(spark, tmp_path):
     model = BoostedRegressor(FEATURES, "y", n_trees=6).fit(df.where("id < 2000"))
     predictions = column_by_id(saved_and_loaded(spark, model, tmp_path).transform(df), "prediction")
     np.testing.assert_allclose(predictions, boosted_outputs(x[:2_000], y[:2_000], x, 6))
+
+
+def grown_with_passes(x, target, weight, rules, sieve=None):
+    """A tree from one block with a grid of eight bins, and the passes that it took."""
+    bins = to_bins(np.quantile(x, np.arange(1, 8) / 8, axis=0).T, x)
+    examples = Examples(x, bins, target, weight, np.ones_like(weight), sieve=sieve)
+    grower, answer, n_passes = exact.grow_exactly(rules, [8] * x.shape[1], 1), None, 0
+    with pytest.raises(StopIteration) as end:
+        while True:
+            probe = grower.send(answer)
+            answer, n_passes = probe.conclude(probe.add([probe.measure(examples)])), n_passes + 1
+    tree = end.value.value.tree
+    return cuts_by_path(~tree.is_leaf, tree.feature, tree.cut), n_passes
+
+
+@pytest.mark.parametrize("unit", [np.uint8(1), np.uint32(2**20)])
+def test_sieved_tallies_by_class_equal_the_exhaustive_search(unit):
+    for seed in range(4, 90, 6):
+        x, _, weight = random_problem(seed)
+        random = np.random.default_rng(seed)
+        target, drawn = random.random(len(x)) < 0.3, np.arange(len(x)) % 3 != 2
+        counts = (weight * drawn).astype(unit.dtype) * unit
+        expected, _ = exact_tree(x[drawn], 1.0 * target[drawn], weight[drawn], 4, 2)
+        assert grown_with_passes(x, target, counts, Rules(4, 2), Sieve(x))[0] == expected, seed
+
+
+def test_noisy_nodes_are_narrowed_down_together_instead_of_queueing(monkeypatch):
+    random = np.random.default_rng(0)
+    x = np.column_stack([random.permutation(60_000) + 60_000.0, random.integers(0, 8, 60_000)])
+    problem = x, 9.0 * x[:, 1] + random.normal(size=60_000), np.ones(60_000), Rules(4, 5)
+    monkeypatch.setattr(exact, "SLOTS_PER_PROBE", 2_000)
+    monkeypatch.setattr(exact, "FINE_SLOTS", 10**9)
+    listed, many_passes = grown_with_passes(*problem)
+    monkeypatch.setattr(exact, "FINE_SLOTS", 1_000)
+    narrowed, few_passes = grown_with_passes(*problem)
+    assert narrowed == listed and few_passes < 0.6 * many_passes
