@@ -104,6 +104,27 @@ def test_only_the_lighter_of_two_siblings_is_counted(examples, monkeypatch):
     assert len(shares) > 9 and 0 < min(shares) and max(shares) <= 0.5
 
 
+@pytest.fixture
+def collected_sums(monkeypatch):
+    """How many numbers each pass has brought back from each part, and from how many parts."""
+
+    def recorded(self, *arguments):
+        totals = sums(self, *arguments)
+        sizes.append((sum(total.size for total in totals.values()), self.fan_in))
+        return totals
+
+    sizes, sums = [], blocks.Blocks.sums
+    monkeypatch.setattr(blocks.Blocks, "sums", recorded)
+    return sizes
+
+
+def test_many_parts_do_not_each_send_tables_of_all_pairs(spark, monkeypatch, collected_sums):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 200)
+    x = np.random.default_rng(7).normal(size=(2_000, 2))
+    AdaBoost(["x0", "x1"], "y", n_trees=1).fit(matrix_table(spark, x, 1 * (x.prod(axis=1) > 0.3)))
+    assert max(size * parts for size, parts in collected_sums) < boosting.PAIR_BINS_PER_PASS
+
+
 @pytest.mark.parametrize("exact", [False, True])
 def test_margins_are_worked_out_only_for_the_cells_that_a_pass_concerns(spark, monkeypatch, exact):
     def counted_margin(name, start, newest, cells):
