@@ -125,6 +125,12 @@ def test_many_parts_do_not_each_send_tables_of_all_pairs(spark, monkeypatch, col
     assert max(size * parts for size, parts in collected_sums) < boosting.PAIR_BINS_PER_PASS
 
 
+def test_a_wide_feature_does_not_swell_the_histograms_of_the_others(spark, collected_sums):
+    df = spark.range(2_000).selectExpr("id a", "id % 2 b", "id % 3 c", "int(sin(id) > 0.3) y")
+    AdaBoost(FEATURES, "y", n_trees=1, max_depth=1).fit(df)
+    assert max(size for size, _ in collected_sums) <= 2 * (DEFAULT_BINS + 2 + 3)
+
+
 @pytest.mark.parametrize("exact", [False, True])
 def test_margins_are_worked_out_only_for_the_cells_that_a_pass_concerns(spark, monkeypatch, exact):
     def counted_margin(name, start, newest, cells):
