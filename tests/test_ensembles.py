@@ -131,6 +131,17 @@ def test_a_wide_feature_does_not_swell_the_histograms_of_the_others(spark, colle
     assert max(size for size, _ in collected_sums) <= 2 * (DEFAULT_BINS + 2 + 3)
 
 
+def test_executors_add_up_the_histograms_of_very_many_parts(
+    local, examples, monkeypatch, collected_sums
+):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 6)
+    model = AdaBoost(FEATURES, "y", n_trees=2).fit(examples)
+    ((label_totals, parts),) = collected_sums
+    assert label_totals == 2 and parts > 32
+    expected = local_models.sigmoid(local_models.adaboost_margins(*local, 2, 3))
+    np.testing.assert_allclose(probabilities(model, examples), expected)
+
+
 @pytest.mark.parametrize("exact", [False, True])
 def test_margins_are_worked_out_only_for_the_cells_that_a_pass_concerns(spark, monkeypatch, exact):
     def counted_margin(name, start, newest, cells):
