@@ -243,6 +243,15 @@ def test_overlapping_samples_share_their_scans_and_get_their_own_models(spark):
         assert (probabilities(together[name][2], plain) == probabilities(alone, plain)).all()
 
 
+def test_full_blocks_share_tasks_in_whole_waves(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
+    rows = spark.range(1_900).selectExpr("id", f"0 AS {blocks.SAMPLE}")
+    with cores_reported(spark, 3), blocks.Blocks.hashed(rows, [1_900], [19], ["id"]) as packed:
+        sizes = packed.sums(lambda _, part, own: [(part, len(block["id"])) for block in own])
+        assert packed._table.rdd.getNumPartitions() == 6
+    assert len(sizes) == 19 and sum(sizes.values()) == 1_900
+
+
 def test_different_boosters_can_share_their_passes(examples):
     learners = [
         AdaBoost(FEATURES, "y", n_trees=3, max_depth=1),
