@@ -252,6 +252,19 @@ def test_full_blocks_share_tasks_in_whole_waves(spark, monkeypatch):
     assert len(sizes) == 19 and sum(sizes.values()) == 1_900
 
 
+def test_a_forest_tallies_classes_in_few_parts_and_three_sums(spark, monkeypatch):
+    def recorded(self, *arguments):
+        totals = sums(self, *arguments)
+        shapes.update((self.fan_in, len(amounts)) for _, amounts, _, _ in totals.values())
+        return totals
+
+    shapes, sums = set(), blocks.Blocks.sums
+    monkeypatch.setattr(blocks.Blocks, "sums", recorded)
+    df = spark.range(40_000).selectExpr("id", "int(id > 12345) AS y")
+    RandomForest(["id"], "y", key="id", n_trees=2, max_depth=1).fit(df)
+    assert shapes == {(2, 3)}
+
+
 def test_different_boosters_can_share_their_passes(examples):
     learners = [
         AdaBoost(FEATURES, "y", n_trees=3, max_depth=1),
