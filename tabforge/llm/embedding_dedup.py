@@ -7,8 +7,8 @@ can add is at most the product of the two remaining norms, so a vector drops out
 its pairs can reach the threshold. The rest is checked on the original values.
 
 The tiles miss no link, but where no axis stands out their work grows with the square of a group.
-A large group is therefore first dealt to the cells of an index (see ``cell_index``), and each cell
-is tiled on its own. A pair counts in the first cell that it shares.
+On request, a large group is first dealt to the cells of an approximate index (see ``cell_index``),
+and each cell is tiled on its own. A pair counts in the first cell that it shares.
 """
 
 import math
@@ -154,11 +154,13 @@ class EmbeddingDedup:
     A cosine that equals the threshold links. Other columns are ignored, and an empty table gives
     an empty result.
 
-    A label gets a cell for every ``vectors_per_cell`` distinct vectors, and each vector joins
-    ``probes`` of them. The index is fitted on a sample of at most ``max_cells`` vectors. It can
-    miss a link and never invents one. Labels so small that cells would save no work are compared in
-    full, and so is every label if ``exact`` is set. A vector is shuffled once for each tile that
-    its own meets, so larger tiles shuffle less.
+    Every link is found, however large a label is. A task holds two tiles at a time. A vector is
+    shuffled once for each tile that its own meets, so larger tiles shuffle less.
+
+    ``exact=False`` trades links for time. A label then gets a cell for every ``vectors_per_cell``
+    distinct vectors, and each vector joins ``probes`` of them. The index is fitted on a sample of
+    at most ``max_cells`` vectors. It can miss a link and never invents one. Labels so small that
+    cells would save no work are still compared in full.
     """
 
     min_cosine: float = 0.93
@@ -167,7 +169,7 @@ class EmbeddingDedup:
     label: str = "label"
     tile_size: int = 4_096
     axes_per_step: int = 16
-    exact: bool = False
+    exact: bool = True
     vectors_per_cell: int = 512
     probes: int = 5
     max_cells: int = 8_192

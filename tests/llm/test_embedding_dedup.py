@@ -67,13 +67,23 @@ def test_the_index_finds_nearly_every_link_once_and_invents_none(spark):
     rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
     rows += [(2_000 + n, vector, 1) for n, vector in enumerate(copies[:9].tolist())]
     embeddings, expected = table(spark, rows, SCHEMA), np.array(brute_force(rows))
-    dedup = EmbeddingDedup(vectors_per_cell=5, tile_size=200)
+    dedup = EmbeddingDedup(vectors_per_cell=5, tile_size=200, exact=False)
     found = np.array(sorted(dedup.classes(embeddings).collect()))
     assert (found[1_000:] == expected[1_000:]).all() and (found[:, 1] <= expected[:, 1]).all()
     assert found[:1_000, 1].sum() >= 0.98 * expected[:1_000, 1].sum() > 0
     assert (sorted(replace(dedup, exact=True).classes(embeddings).collect()) == expected).all()
 
 
+def test_a_label_large_enough_for_the_index_loses_no_link_by_default(spark):
+    random = np.random.default_rng(9)
+    bases, turns = np.linalg.qr(random.normal(size=(150, 64, 2))).Q.transpose(2, 0, 1)
+    vectors = np.vstack([bases, 0.931 * bases + np.sqrt(1 - 0.931**2) * turns])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    dedup = EmbeddingDedup(vectors_per_cell=5, probes=1, tile_size=100)
+    found = dedup.classes(table(spark, rows, SCHEMA)).collect()
+    assert ordered(found) == ordered(brute_force(rows))
+
+
 def test_a_cosine_on_the_threshold_links_and_one_below_does_not(spark):
     rows = [(1, [1.0, 0, 0, 0], 7), (2, [1.0, 1, 1, 1], 7), (3, [1.0, -1, -1, -1.000000001], 7)]
     found = EmbeddingDedup(min_cosine=0.5).classes(table(spark, rows, SCHEMA)).collect()
