@@ -9,11 +9,15 @@
 The border is never listed, since it holds every pair of proposed words. Tasks recognise it in the
 text. The proposal travels as Bloom filters of bounded size; whatever else they hold by chance is
 merely proposed too. Phrases are counted by their text, so neither sample nor hashes affect a count.
+
+Nearly all of the first border is rare. The first pass is therefore screened (Park, Chen and Yu,
+1995): short hashes, or *tags*, are counted ahead of it, and a phrase whose tag is rare is never
+spelled out or shuffled. A tag occurs at least as often as each of its phrases, so none is lost.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -52,6 +56,11 @@ SAFETY_DEVIATIONS = 2
 SCORE_UNITS = 1_000
 SHARES_PER_HEAT = 256
 BUCKETS_PER_SHUFFLE_PARTITION = 3
+# A tag is the number of a bucket, followed by a code of this many bits.
+CODE_BITS = 32
+# A task adds up about this many tags before it sends them on.
+TAGS_PER_DISPATCH = 2**20
+TAG_BUNDLES = "bucket int, f bigint, codes array<int>"
 # The phrases of a bundle, one per line, have each been seen ``f`` times.
 BUNDLES = "bucket int, lang string, is_border boolean, f bigint, phrases string"
 
@@ -136,16 +145,15 @@ class PhraseMiner:
     def _counted(self, texts: DataFrame, proposal: Sequence[Broadcast]) -> DataFrame:
         """The frequent ones among the phrases that the proposal's newest filter brings in.
 
-        Most of the border occurs once in a task, so that adding up there gains little. Phrases
-        cross the shuffle in bundles instead, which takes half the bytes of a row for each.
+        Phrases cross the shuffle in bundles, which takes half the bytes of a row for each.
         """
         n_buckets = _shuffle_partitions(texts)
-        if len(proposal) == 1:
-            n_buckets *= BUCKETS_PER_SHUFFLE_PARTITION
+        screen = self._screen(texts, proposal) if len(proposal) == 1 else None
+        count = partial(_count_phrases, self.max_words, n_buckets, proposal, screen)
         phrase = F.explode(F.split("phrases", "\n")).alias("phrase")
         return (
             _for_tasks(texts)
-            .mapInArrow(partial(_count_phrases, self.max_words, n_buckets, proposal), BUNDLES)
+            .mapInArrow(count, BUNDLES)
             .repartitionById(n_buckets, "bucket")
             .select("bucket", "lang", "is_border", "f", phrase)
             .groupBy("bucket", "lang", "phrase")
@@ -154,6 +162,22 @@ class PhraseMiner:
             .drop("bucket")
         )
 
+    def _screen(self, texts: DataFrame, proposal: Sequence[Broadcast]) -> Broadcast:
+        """The frequent tags among those of the proposed phrases and their border."""
+        n_buckets = BUCKETS_PER_SHUFFLE_PARTITION * _shuffle_partitions(texts)
+        hashes = (
+            _for_tasks(texts)
+            .mapInArrow(partial(_count_tags, self.max_words, n_buckets, proposal), TAG_BUNDLES)
+            .repartitionById(n_buckets, "bucket")
+            .select("bucket", "f", F.explode("codes").alias("code"))
+            .groupBy("bucket", "code")
+            .agg(F.sum("f").alias("f"))
+            .where(F.col("f") >= self.min_count)
+            .mapInArrow(_tag_hashes, "hash bigint")
+        )
+        screen = _Screen(bloom_filter(hashes, self.filter_bytes), n_buckets)
+        return texts.sparkSession.sparkContext.broadcast(screen)
+
 
 def _unabsorbed(phrases: DataFrame, percent: int) -> DataFrame:
     """Counts only fall as a phrase grows, so a phrase one word longer absorbs it if any does."""
@@ -228,6 +252,16 @@ class _Proposed(NamedTuple):
     reach: int
 
 
+class _Screen(NamedTuple):
+    """Lets every frequent phrase through, and few others."""
+
+    frequent_tags: BloomFilter
+    n_buckets: int
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        return self.frequent_tags.holds(scramble(_tags(hashes, self.n_buckets)))
+
+
 class _Text:
     """The words of some documents end to end. A phrase is known by the place of its first word."""
 
@@ -304,8 +338,55 @@ def _whole_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"hash": hashes.view(np.int64)})
 
 
-def _count_phrases(
+def _tags(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return hashes % (n_buckets << CODE_BITS)
+
+
+def _count_tags(
     max_words: int, n_buckets: int, proposal: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    filters = [each.value for each in proposal]
+    seen = (
+        _tags(text.phrase_hashes(firsts, length), n_buckets)
+        for text in _Text.each(batches)
+        for length, (firsts, _) in enumerate(text.to_count(filters, max_words), start=1)
+    )
+    for some in _gathered(seen, TAGS_PER_DISPATCH):
+        tags, counts = np.unique(some, return_counts=True)
+        keys = counts * n_buckets + (tags >> CODE_BITS).view(np.int64)
+        order = keys.argsort(kind="stable")
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        count, bucket = np.divmod(keys[order[starts]], n_buckets)
+        codes = as_lists(np.append(starts, len(order)), tags[order].astype(np.int32))
+        yield pa.record_batch([bucket.astype(np.int32), count, codes], ["bucket", "f", "codes"])
+
+
+def _gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Join neighbouring arrays until they reach a size. None of the results is empty."""
+    held, length = [], 0
+    for array in arrays:
+        held.append(array)
+        length += len(array)
+        if length >= size:
+            yield np.concatenate(held)
+            held, length = [], 0
+    if length:
+        yield np.concatenate(held)
+
+
+def _tag_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bucket, code = (batch[name].to_numpy().view(np.uint32) for name in ("bucket", "code"))
+        tags = bucket.astype(np.uint64) << CODE_BITS | code
+        yield pa.record_batch({"hash": scramble(tags).view(np.int64)})
+
+
+def _count_phrases(
+    max_words: int,
+    n_buckets: int,
+    proposal: Sequence[Broadcast],
+    screen: Broadcast | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     filters = [each.value for each in proposal]
     for text in _Text.each(batches):
@@ -316,10 +397,13 @@ def _count_phrases(
             zeros, empty = np.zeros_like(present), pa.repeat("", len(present))
             yield _bundles(empty, languages.dictionary, np.stack([zeros, present, zeros, n_words]))
         for length, (firsts, is_border) in enumerate(text.to_count(filters, max_words), start=1):
+            hashes = text.phrase_hashes(firsts, length)
+            if screen:
+                kept = np.flatnonzero(screen.value.passes(hashes))
+                firsts, is_border, hashes = firsts[kept], is_border[kept], hashes[kept]
             spelled = words.take((firsts[:, None] + np.arange(length)).ravel())
             phrases = pc.binary_join(as_lists(length * np.arange(len(firsts) + 1), spelled), " ")
             # Hashes bring equal phrases together, but only equal texts are added up.
-            hashes = text.phrase_hashes(firsts, length)
             order = hashes.argsort()
             phrases, language = phrases.take(order), language_of[firsts[order]]
             is_new = np.diff(language, prepend=-1) != 0

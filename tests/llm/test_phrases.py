@@ -91,6 +91,21 @@ def test_a_pass_counts_the_proposal_and_its_border_and_little_else(spark):
     assert needed <= found and len(found) < 1.02 * len(needed) < len(COUNTS) / 2
 
 
+def test_rare_phrases_of_the_first_border_are_not_shuffled_as_text(spark, monkeypatch):
+    def counted_bundles(texts, *others):
+        n_sent.add(len(texts))
+        return bundles(texts, *others)
+
+    n_sent, bundles = spark.sparkContext.accumulator(0), phrases._bundles
+    monkeypatch.setattr(phrases, "_bundles", counted_bundles)
+    monkeypatch.setattr(phrases, "TAGS_PER_DISPATCH", 500, raising=False)
+    # Forty made-up words, each of them frequent, in 1,600 pairs that occur once.
+    rows = [(a, ". ".join(f"w{a} w{b}" for b in range(40)), "aa") for a in range(40)]
+    found = replace(MINER, sample_share=1).frequent(documents(spark, rows))
+    assert rows_of(found) == sorted([("aa", "", 3_200), *[("aa", f"w{n}", 80) for n in range(40)]])
+    assert 40 < n_sent.value < 400
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 10**14 + 1, 3 * 10**14 + 3, 10**15 + 7, 9 * 10**15 + 62
     rows = [("aa", "x y", a), ("aa", "x", left), ("aa", "y", right), ("aa", "", n)]
