@@ -13,6 +13,8 @@ from tabforge.models.growing import LEAF_CUT, Tree, midpoints
 from tabforge.models.records import run_starts
 
 POINTS_PER_LEAF = 64
+# A search holds at most about this many pairs of a point and a box, or of two points, at once.
+PAIRS_PER_STEP = 2**17
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -47,9 +49,18 @@ class KdTree(NamedTuple):
         tree = Tree(*map(np.array, zip(*splits)), max(depths))
         return cls(tree, np.array(low), np.array(high), units)
 
+    def steps(self, points: np.ndarray) -> list[np.ndarray]:
+        """The points in runs so short that each may meet every leaf, or all points of one."""
+        size = max(PAIRS_PER_STEP // max(self.tree.is_leaf.sum(), POINTS_PER_LEAF), 1)
+        return np.split(points, range(size, len(points), size))
+
     def within(self, x: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a point and a leaf whose box lies within the point's reach."""
-        points, nodes, found = np.arange(len(x)), np.zeros(len(x), int), []
+        found = [self._within(x, reach, some) for some in self.steps(np.arange(len(x)))]
+        return tuple(np.hstack(found))
+
+    def _within(self, x: np.ndarray, reach: np.ndarray, points: np.ndarray) -> np.ndarray:
+        nodes, found = np.zeros(len(points), int), []
         while len(points) or not found:
             own = x[points]
             gaps = own - own.clip(self.low[nodes], self.high[nodes])
@@ -59,7 +70,7 @@ class KdTree(NamedTuple):
             found.append(np.stack([points, nodes])[:, left == nodes])
             points, left = points[left != nodes], left[left != nodes]
             points, nodes = np.tile(points, 2), np.concatenate([left, left + 1])
-        return tuple(np.hstack(found))
+        return np.hstack(found)
 
 
 def distances(gaps: np.ndarray, units: np.ndarray) -> np.ndarray:
@@ -93,8 +104,10 @@ def nearest(
             kept = np.lexsort((whose, far))[:, :k]
             best[rows], places[rows] = (np.take_along_axis(a, kept, 1) for a in (far, whose))
 
-    visit(np.arange(len(asking)), own_homes)
-    askers, leaves = boxes.within(asking["x"], np.minimum(reach, best[:, -1]))
-    is_elsewhere = leaves != own_homes[askers]
-    visit(askers[is_elsewhere], leaves[is_elsewhere])
+    # Askers of one step lie side by side, so that they visit the same few leaves.
+    for some in boxes.steps(np.argsort(own_homes, kind="stable")):
+        visit(some, own_homes[some])
+        at, leaves = boxes.within(asking["x"][some], np.minimum(reach[some], best[some, -1]))
+        is_elsewhere = leaves != own_homes[some[at]]
+        visit(some[at[is_elsewhere]], leaves[is_elsewhere])
     return best, places

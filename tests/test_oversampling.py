@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from tabforge.models import kdtree, neighbours
 from tabforge.models.neighbours import nearest_neighbours
 from tabforge.models.oversampling import oversample
+from tabforge.models.records import records
 from tests.local_models import nearest_others, synthetic_rows
 from tests.support import NAN, matrix_table, plan_of, rows_of, table
 
@@ -38,6 +40,19 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, x):
     assert not re.search("Cartesian|NestedLoop", plan_of(found))
 
 
+def test_a_search_holds_only_a_step_of_its_pairs_at_once():
+    points = records(no=np.arange(6_000), x=np.random.default_rng(3).normal(size=(6_000, 7)))
+    tracemalloc.start()
+    try:
+        _, places = kdtree.nearest(points, points, np.full(6_000, np.inf), 5, np.ones(7))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    far = ((points["x"][::100, None] - points["x"]) ** 2).sum(axis=2)
+    assert (places[::100] == far.argsort(axis=1)[:, 1:6]).all()
+    assert peak < 20 * 2**20
+
+
 def test_synthetic_rows_equal_the_textbook_version(spark):
     x = np.column_stack([RANDOM.integers(0, 50, 400), RANDOM.normal(size=400), np.full(400, 3)])
     y = 1 * (RANDOM.random(400) < 0.1)
