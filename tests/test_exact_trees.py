@@ -5,9 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tabforge.models import blocks, exact, passes
+from tabforge.models import blocks, exact, passes, tallied
 from tabforge.models.boosting import BoostedRegressor
-from tabforge.models.grid import to_bins
+from tabforge.models.grid import sole_values, to_bins
 from tabforge.models.growing import Examples, Rules, Sieve
 from tabforge.models.subtrees import cell_layout, grow_subtrees
 from tabforge.models.trees import TreeClassifier, TreeRegressor
@@ -90,6 +90,45 @@ def test_adjacent_doubles_are_parted(grow, low):
     assert grow(x, np.array([0.0, 1.0]), np.ones(2), Rules(1)) == {"T": (0, low)}
 
 
+def test_tallied_subtrees_equal_the_sorted_ones_down_to_their_leaves(monkeypatch):
+    monkeypatch.setattr(tallied, "BATCH_CELLS", 15)
+    for seed in range(36):
+        x, target, weight = random_problem(seed)
+        cells, n_roots = np.zeros(len(x), cell_layout(3)), min(1 + seed % 4, len(x))
+        cells["x"], cells["target"], cells["weight"] = x, target, weight
+        cells["root"], cells["rows"] = np.arange(len(x)) % n_roots, np.ceil(weight / 2)
+        rules = Rules([None, 6][seed % 5 == 0], [1, 1, 3, 1, 2][seed % 5], 2 + seed % 7)
+        problem = rules, np.zeros(n_roots, np.uint64), np.arange(n_roots, dtype=np.int32), cells
+        found = grow_subtrees(*problem)
+        with monkeypatch.context() as patch:
+            patch.setattr(Rules, "tries_all", lambda *_: False)
+            expected = grow_subtrees(*problem)
+        for name in ("root", "depth", "split", "feature", "cut", "n_rows"):
+            np.testing.assert_array_equal(found[name], expected[name], f"{name} of {seed}")
+        for name in ("gain", "output"):
+            slack = 1e-12 * abs(expected[name]).max()
+            np.testing.assert_allclose(found[name], expected[name], rtol=0, atol=slack)
+
+
+def test_bins_with_one_value_per_block_are_searched_exactly(monkeypatch):
+    monkeypatch.setattr(exact, "ROWS_PER_TURN", 40)
+    for seed in range(36):
+        x, target, weight = random_problem(seed)
+        # A bin of the last feature holds three values, and each of three blocks just one of them.
+        x[:, 2] = np.argsort(np.argsort(target)) * 12 // len(x)
+        bins = to_bins([*np.quantile(x[:, :2], [0.2, 0.5, 0.9], axis=0).T, [3, 6, 9]], x)
+        whole = x, bins, target, weight, np.ones(len(x))
+        parts = [[values[x[:, 2] % 3 == rest] for values in whole] for rest in range(3)]
+        parts = [Examples(*own, sole_values=sole_values([4] * 3, *own[:2])) for own in parts]
+        grower, answer = exact.grow_exactly(Rules(3, 2), [4] * 3), None
+        with pytest.raises(StopIteration) as end:
+            while True:
+                probe = grower.send(answer)
+                answer = probe.conclude(probe.add(map(probe.measure, parts)))
+        tree, (expected, _) = end.value.value.tree, exact_tree(x, target, weight, 3, 2)
+        assert cuts_by_path(~tree.is_leaf, tree.feature, tree.cut) == expected, seed
+
+
 def assert_same_tree(tree, expected):
     splits, leaves = expected
     assert tree.splits == {path: (FEATURES[f], cut) for path, (f, cut) in splits.items()}
